@@ -1,0 +1,57 @@
+"""Folders of headerless, unquoted CSV files on any Hadoop file system.
+
+Every file in the folder and below it is read, whatever its extension, except those that Spark
+treats as hidden (names starting with `_` or `.`).
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pulsegrid.shape import HEARTBEAT, SignalShape
+
+BYTES_PER_BATCH = 2**40
+
+# By default a file stream ignores files a week older than the newest that it has seen.
+_NEVER_TOO_OLD = "36500d"
+
+
+def cell_names(shape: SignalShape) -> list[str]:
+    """The positional columns of a labelled file: one per sample, then the class."""
+    return [f"c{position}" for position in range(shape.width + 1)]
+
+
+def cells_schema(shape: SignalShape) -> str:
+    """The positional columns as a schema of text cells."""
+    return ", ".join(f"{name} string" for name in cell_names(shape))
+
+
+def read_csv_cells(spark: SparkSession, folder: str, shape: SignalShape = HEARTBEAT) -> DataFrame:
+    """`file_name` and the positional text cells. Short lines are padded and long ones cut."""
+    cells = spark.read.csv(folder, cells_schema(shape), quote="", recursiveFileLookup=True)
+    return cells.select(_file_name(), "*")
+
+
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_name` and the unchanged `line`, for callers that must not pad or cut anything."""
+    return _named_lines(spark.read.text(folder, recursiveFileLookup=True))
+
+
+def stream_csv_lines(
+    spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """`read_csv_lines` as a stream of arriving files.
+
+    `bytes_per_batch` bounds the work that is lost when a load is stopped.
+    """
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_NEVER_TOO_OLD)
+    return _named_lines(reader.text(folder, recursiveFileLookup=True))
+
+
+def _named_lines(text: DataFrame) -> DataFrame:
+    return text.select(_file_name(), F.col("value").alias("line"))
+
+
+def _file_name():
+    # File metadata is percent-encoded, but a plus sign in it stands for itself.
+    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")

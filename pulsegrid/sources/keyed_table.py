@@ -1,0 +1,98 @@
+"""Upserts on plain Parquet, at a cost that follows the batch rather than the table."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pulsegrid.sources.storage import last_number, write_once
+
+Merge = Callable[[DataFrame], DataFrame]
+
+_VERSION = "version"
+_FAN_IN = 16
+
+
+def keep_newest(keys: Sequence[str]) -> Merge:
+    """The merge by which a key's later row replaces its earlier one."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in (*keys, _VERSION)]
+        newest = F.max_by(F.struct(*values), _VERSION).alias("newest")
+        return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+
+    return merge
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table that reads as one row per key, however many batches have touched the key.
+
+    `merge` reduces the rows of each key to one row with the same columns. It must not matter how
+    the rows were grouped into batches, as with sums, minima or `keep_newest`.
+
+    Each upsert adds one folder, `version=N`, all or nothing, and reading merges the folders. To
+    keep those few, every 16th version absorbs the 15 before it, every 256th the 255 before it, and
+    so on. Nothing is deleted, so readers are never disturbed; `current_folders` tells a retention
+    job what to keep. A table has one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    merge: Merge
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Merge rows with distinct keys into the table.
+
+        A stream passes each of its batch ids as `version`. A replay then changes nothing and
+        returns False.
+        """
+        if version is None:
+            version = self._last_version() + 1
+        absorbed = _covering(version - 1, down_to=version - _span(version) + 1)
+        if absorbed:
+            new = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
+            rows = self.merge(new.unionByName(self._scan(rows.sparkSession, absorbed)))
+        return write_once(rows.drop(_VERSION), self._folder(version))
+
+    def read(self) -> DataFrame:
+        """The table as of its last complete upsert."""
+        versions = _covering(self._last_version())
+        rows = self._scan(self.spark, versions)
+        merged = self.merge(rows) if len(versions) > 1 else rows
+        return merged.select(*rows.drop(_VERSION).columns)
+
+    def current_folders(self) -> list[str]:
+        """The folders that make up the table now. All older ones have been absorbed."""
+        return [self._folder(version) for version in _covering(self._last_version())]
+
+    def _last_version(self) -> int:
+        return last_number(self.spark, f"{self.path}/{_VERSION}=")
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{_VERSION}={version}"
+
+    def _scan(self, spark: SparkSession, versions: list[int]) -> DataFrame:
+        reader = spark.read.schema(f"{self.schema}, {_VERSION} bigint")
+        if versions:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*map(self._folder, versions))
+
+
+def _span(version: int) -> int:
+    """How many upserts the version's folder holds, its own included."""
+    span = 1
+    while (version + 1) % (span * _FAN_IN) == 0:
+        span *= _FAN_IN
+    return span
+
+
+def _covering(last: int, down_to: int = 0) -> list[int]:
+    """The versions whose folders together hold the upserts from `down_to` to `last`."""
+    versions = []
+    while last >= down_to:
+        versions.append(last)
+        last -= _span(last)
+    return versions

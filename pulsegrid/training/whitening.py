@@ -1,0 +1,28 @@
+"""A change of basis under which linear fits need far fewer passes over the data.
+
+Neighbouring samples of a signal are almost equal, which leaves the optimiser crawling along narrow
+valleys even after standardisation. Without a penalty, a linear model on `basis @ x` is just the
+model `weights @ basis` on x, with the same loss, so the fit may as well run on uncorrelated inputs.
+"""
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.sql import DataFrame
+
+# Directions with less than this share of one sample's variance are mostly noise: they are kept,
+# but not blown up to full size.
+_DAMPING = 0.01
+
+
+def whitening_basis(beats: DataFrame) -> np.ndarray:
+    """The matrix that standardises and decorrelates the `features` of at least two beats.
+
+    Constant positions are mapped to zero, so a model fitted in this basis gives them no weight.
+    """
+    vectors = beats.select(array_to_vector("features").alias("features"))
+    deviation = vectors.select(Summarizer.std(vectors["features"])).first()[0].toArray()
+    correlation = Correlation.corr(vectors, "features").first()[0].toArray()
+    variances, directions = np.linalg.eigh(np.nan_to_num(correlation))
+    decorrelate = directions / np.sqrt(np.abs(variances) + _DAMPING) @ directions.T
+    return decorrelate * np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
