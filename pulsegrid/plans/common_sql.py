@@ -1 +1,91 @@
-TRAINING_LINES = ""
+"""Building blocks of the DuckDB statements that the tests hold the queries to.
+
+The `*_sql` modules state each exact result in the plainest way, with no regard for scale and no
+code shared with the Spark side. They expect the warehouse tables as views under their own names.
+"""
+
+_SPACE = r"[ \t\n\x0B\f\r]*"
+_NUMBER = rf"{_SPACE}([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_SPACE}"
+
+IS_BLANK = f"(line IS NULL OR regexp_full_match(line, '{_SPACE}'))"
+IS_COUNTED = "NOT isnan(label) AND NOT isnan(prediction)"
+
+
+def number(cell: str, number_type: str) -> str:
+    """The text as a finite number, or null."""
+    value = f"TRY_CAST(regexp_extract({cell}, '^{_NUMBER}$', 1) AS {number_type})"
+    return f"CASE WHEN isfinite({value}) THEN {value} END"
+
+
+def class_scores(signal: str, model: str = "model") -> str:
+    """The list of a saved model's class scores for a list of doubles."""
+    hidden = (
+        f"list_transform({model}.hidden_weights, lambda u, j: "
+        f"1 / (1 + exp(least(700, -(list_dot_product(u, {signal}) + {model}.hidden_bias[j])))))"
+    )
+    inputs = f"CASE WHEN {model}.family = 'network' THEN {hidden} ELSE {signal} END"
+    return (
+        f"list_transform([{inputs}], lambda z: list_transform({model}.weights, "
+        f"lambda w, k: list_dot_product(w, z) + {model}.bias[k]))[1]"
+    )
+
+
+def predicted_class(signal: str, model: str = "model") -> str:
+    """The class with the highest of the `class_scores`, the lowest on ties."""
+    scores = class_scores(signal, model)
+    return f"list_transform([{scores}], lambda s: list_position(s, list_max(s)) - 1)[1]::DOUBLE"
+
+
+def class_tallies(source: str, keys: str) -> str:
+    """A statement with the labelled, predicted and correct rows of each group and class."""
+    return f"""
+    SELECT {keys}, class_value, sum(labelled)::BIGINT AS n_labelled,
+           sum(1 - labelled)::BIGINT AS n_predicted, sum(correct)::BIGINT AS n_correct
+    FROM (SELECT {keys}, label AS class_value, 1 AS labelled, (label = prediction)::INT AS correct
+          FROM {source} WHERE {IS_COUNTED}
+          UNION ALL
+          SELECT {keys}, prediction, 0, 0 FROM {source} WHERE {IS_COUNTED})
+    GROUP BY ALL
+    """
+
+
+def group_scores(source: str, keys: str) -> str:
+    """A statement with the rows, accuracy and weighted F1 of each group."""
+    return f"""
+    SELECT {keys}, sum(n_labelled)::BIGINT AS n, sum(n_correct) / sum(n_labelled) AS accuracy,
+           sum(n_labelled * 2 * n_correct / (n_labelled + n_predicted)) / sum(n_labelled) AS f1
+    FROM ({class_tallies(source, keys)}) GROUP BY ALL
+    """
+
+
+TRAINING_LINES = f"""
+training_lines AS (
+    SELECT *, numbers[1:187]::DOUBLE[] AS features, numbers[188]::DOUBLE + 0 AS label,
+           CASE WHEN {IS_BLANK} THEN 'blank'
+                WHEN len(numbers) != 188 THEN 'width'
+                WHEN list_count(numbers[1:187]) < 187 THEN 'sample'
+                WHEN NOT coalesce(numbers[188] IN (0, 1, 2, 3, 4), false) THEN 'label' END AS reason
+    FROM (SELECT *, list_transform(string_split(line, ','), lambda c: {number("c", "FLOAT")})
+                    AS numbers
+          FROM csv_lines))
+"""
+
+FEED_LINES = f"""
+feed_lines AS (
+    SELECT *, CASE WHEN {IS_BLANK} THEN 'blank'
+                   WHEN len(features) != 187 THEN 'width'
+                   WHEN list_count(features) < 187 THEN 'sample' END AS reason
+    FROM (SELECT *, list_transform(string_split(line, ','), lambda c: {number("c", "DOUBLE")})
+                    AS features
+          FROM live_lines)),
+valid_lines AS MATERIALIZED (SELECT * FROM feed_lines WHERE reason IS NULL)
+"""
+
+SCREENED_BEATS = """
+scorable_beats AS MATERIALIZED (
+    SELECT beat_id, features::DOUBLE[] AS features, label FROM beats
+    WHERE len(features) = 187 AND len(list_filter(features, lambda v: isfinite(v))) = 187),
+usable_beats AS (SELECT * FROM scorable_beats WHERE label IN (0, 1, 2, 3, 4))
+"""
+
+NEWEST_MODEL = "(SELECT * FROM saved_models ORDER BY model_id DESC LIMIT 1)"
