@@ -12,13 +12,16 @@ from pulsegrid.sources.model_store import ARRAYS, ModelStore
 from pulsegrid.sources.storage import scratch_folder
 from pulsegrid.sources.tables import local_table, read_table
 from pulsegrid.training.any_shape import fit_and_predict_all_families
-from pulsegrid.training.trainer import FitRequest, Trainer
+from pulsegrid.training.trainer import FitRequest, Trainer, TrainingSettings
 
 LASSO_STRENGTHS = (1.0, 0.1, 0.01)
 
 _UNPENALISED = GridPoint(reg_param=0.0, max_iter=DEFAULT_MAX_ITER)
 _UNTIL_CONVERGED = 5000
 _RIDGE = GridPoint(reg_param=1.0, elastic_net=0.0, max_iter=_UNTIL_CONVERGED)
+# An L1 fit ends by trading weight between neighbouring samples for hundreds of steps. This stops it
+# within about 0.05% of the lowest objective.
+_LASSO_SETTINGS = TrainingSettings(tolerance=1e-5)
 _CLASS_WEIGHTS = (
     "reg_param double, label double, n bigint, bias double, weights array<double>, "
     "n_nonzero int, objective double"
@@ -65,7 +68,7 @@ def svm_ridge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic weights under falling L1 penalties, which show the positions that matter most."""
     points = [GridPoint(strength, 1.0, None, _UNTIL_CONVERGED) for strength in LASSO_STRENGTHS]
-    return _class_weights(spark, data_dir, LOGISTIC, points).drop("n")
+    return _class_weights(spark, data_dir, LOGISTIC, points, _LASSO_SETTINGS).drop("n")
 
 
 def network_fit_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -108,10 +111,14 @@ def _fit_and_score(
 
 
 def _class_weights(
-    spark: SparkSession, data_dir: str, family: str, points: list[GridPoint]
+    spark: SparkSession,
+    data_dir: str,
+    family: str,
+    points: list[GridPoint],
+    settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """One row per point and class that occurs; none if there is nothing to tell apart."""
-    trainer = Trainer(usable_beats(spark, data_dir))
+    trainer = Trainer(usable_beats(spark, data_dir), settings)
     fits = trainer.fit_all([FitRequest(family, point) for point in points])
     class_counts = trainer.class_counts()
     rows = [

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 
 from pulsegrid.families import LOGISTIC, NETWORK, SVM
@@ -29,8 +30,14 @@ class Solution:
 
 def fit_softmax(rows: DataFrame, **params) -> Solution:
     """Multinomial logistic regression, with one row of weights per class even for two classes."""
-    fitted = LogisticRegression(family="multinomial", **params).fit(rows)
-    weights, bias = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+    # Padding zeros make MLlib choose its sparse matrix product, which takes twice as long on these
+    # signals. Centring removes the zeros and moves only the biases, which are not penalised.
+    scaler = StandardScaler(withMean=True, withStd=False, inputCol="features", outputCol="centred")
+    centring = scaler.fit(rows)
+    estimator = LogisticRegression(family="multinomial", featuresCol="centred", **params)
+    fitted = estimator.fit(centring.transform(rows))
+    weights = fitted.coefficientMatrix.toArray()
+    bias = fitted.interceptVector.toArray() - weights @ centring.mean.toArray()
     model = Classifier(LOGISTIC, weights, bias - bias.mean())
     return _solution(model, fitted.summary, fitted.getMaxIter())
 

@@ -35,8 +35,9 @@ ABSENT_CLASS_SCORE = -1e9
 
 _BYTES_PER_SAMPLE = 8
 _BYTES_PER_TASK = 128 * 2**20
-# Below this, a task takes longer to launch than to run.
-_SMALLEST_TASK_BYTES = 4 * 2**20
+# Below this, a task takes longer to launch and merge than to run.
+_SMALLEST_TASK_BYTES = 24 * 2**20
+_CACHE_BYTES_PER_CORE = 256 * 2**20
 _PARTIALS_PER_MERGE = 64
 
 
@@ -98,8 +99,8 @@ class Trainer:
 
     The beats are dealt into even partitions and checkpointed once, so no fit repeats the parsing
     and screening, a lost executor costs only a re-read, and results don't depend on file layout.
-    Pass `tuning=True` when many fits will follow: they then run side by side, as far as the cluster
-    has room, and the linear ones share a decorrelated copy of the beats.
+    Fits run side by side as far as the cluster has room. With `decorrelate`, the linear fits
+    without a penalty share a second, decorrelated copy of the beats, which pays off in a search.
     """
 
     def __init__(
@@ -107,16 +108,15 @@ class Trainer:
         beats: DataFrame,
         settings: TrainingSettings = TrainingSettings(),
         *,
-        tuning: bool = False,
+        decorrelate: bool = False,
     ):
         self.settings = settings
-        self._tuning = tuning
+        self._decorrelate = decorrelate
         folded, self._counts = _deal_folds(beats.select("beat_id", "features", "label"), settings)
         self._partitions, self.concurrency = plan_tasks(
             n_bytes=self.n_beats * settings.shape.width * _BYTES_PER_SAMPLE,
             cores=beats.sparkSession.sparkContext.defaultParallelism,
             max_fits=settings.max_concurrent_fits,
-            tuning=tuning,
         )
         dealt = folded.repartition(self._partitions, "beat_id").sortWithinPartitions("beat_id")
         self.beats = checkpoint(dealt)
@@ -204,7 +204,7 @@ class Trainer:
             rows = _training_rows(self.beats, problem.held_out, label)
             return fit_network(rows, settings.layers, seed=settings.seed, **params)
 
-        whiten = self._tuning and problem.reg_param == 0
+        whiten = self._decorrelate and problem.reg_param == 0
         beats, basis = self._whitened_beats() if whiten else (self.beats, None)
         depth = max(2, math.ceil(math.log(self._partitions, _PARTIALS_PER_MERGE)))
         params.update(regParam=problem.reg_param, aggregationDepth=depth)
@@ -229,17 +229,16 @@ class Trainer:
             return self._whitened
 
 
-def plan_tasks(n_bytes: int, cores: int, max_fits: int, tuning: bool) -> tuple[int, int]:
+def plan_tasks(n_bytes: int, cores: int, max_fits: int) -> tuple[int, int]:
     """How many partitions the training data gets, and how many fits may run at once.
 
-    MLlib caches a copy of the data for each running fit, so fits only overlap while all copies
-    together come to one full task per core; larger data keeps the cluster busy with a single fit.
-    Smaller data is spread over idle cores, unless concurrent fits will occupy them.
+    MLlib caches a copy of the data for each running fit, so fits overlap only while all copies fit
+    in memory. Data too large for that keeps the cluster busy with a single fit.
     """
-    concurrency = min(max_fits, max(1, cores * _BYTES_PER_TASK // max(n_bytes, 1)))
-    cores_per_fit = math.ceil(cores / concurrency) if tuning else cores
-    spread = min(cores_per_fit, n_bytes // _SMALLEST_TASK_BYTES)
-    return max(1, spread, math.ceil(n_bytes / _BYTES_PER_TASK)), concurrency
+    spread = min(cores, n_bytes // _SMALLEST_TASK_BYTES)
+    partitions = max(1, spread, math.ceil(n_bytes / _BYTES_PER_TASK))
+    copies = cores * _CACHE_BYTES_PER_CORE // max(n_bytes, 1)
+    return partitions, max(1, min(max_fits, copies))
 
 
 def _deal_folds(beats: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, np.ndarray]:
