@@ -21,29 +21,33 @@ def weighted_f1(matrices: np.ndarray) -> np.ndarray:
     return _from_tallies(labelled, predicted, np.diagonal(matrices, axis1=-2, axis2=-1))
 
 
-def bootstrap_f1_deviation(cells: Column, seed: Column) -> Column:
-    """The standard deviation of weighted F1 when the rows are redrawn with replacement.
+def bootstrap_f1(cells: Column, seed: Column) -> Column:
+    """A struct of weighted `f1` and `f1_std`, its spread when the rows are drawn with replacement.
 
     `cells` is an array of the structs (label, prediction, n). Redrawing rows only changes how many
     fall in each cell, so a replicate is one multinomial draw, however many rows there are.
     """
 
-    @F.arrow_udf("double")
-    def bootstrap_f1(groups: pa.Array, seeds: pa.Array) -> pa.Array:
+    @F.arrow_udf("f1 double, f1_std double")
+    def resample_cells(groups: pa.Array, seeds: pa.Array) -> pa.Array:
         ends = np.cumsum(groups.value_lengths().to_numpy())[:-1]
         fields = (np.split(field.to_numpy(), ends) for field in groups.flatten().flatten())
-        return pa.array(map(_deviation, *fields, seeds.to_numpy().view(np.uint64)), pa.float64())
+        estimates = np.array(list(map(_resample, *fields, seeds.to_numpy().view(np.uint64))))
+        return pa.StructArray.from_arrays(list(estimates.T), ["f1", "f1_std"])
 
-    return bootstrap_f1(F.sort_array(cells), F.xxhash64(seed))
+    return resample_cells(F.sort_array(cells), F.xxhash64(seed))
 
 
-def _deviation(labels: np.ndarray, predictions: np.ndarray, counts: np.ndarray, seed: int) -> float:
+def _resample(
+    labels: np.ndarray, predictions: np.ndarray, counts: np.ndarray, seed: int
+) -> tuple[float, float]:
     classes = np.unique(labels)
     labelled, predicted = labels[:, None] == classes, predictions[:, None] == classes
     total = counts.sum()
-    draws = np.random.default_rng(seed).multinomial(total, counts / total, BOOTSTRAP_REPLICATES)
-    draws = draws.astype(np.float64)
-    return _from_tallies(draws @ labelled, draws @ predicted, draws @ (labelled & predicted)).std()
+    redrawn = np.random.default_rng(seed).multinomial(total, counts / total, BOOTSTRAP_REPLICATES)
+    draws = np.vstack([counts, redrawn], dtype=np.float64)
+    f1 = _from_tallies(draws @ labelled, draws @ predicted, draws @ (labelled & predicted))
+    return f1[0], f1[1:].std()
 
 
 def _from_tallies(labelled: np.ndarray, predicted: np.ndarray, correct: np.ndarray) -> np.ndarray:

@@ -33,14 +33,19 @@ class Classifier:
     hidden_weights: np.ndarray = field(default_factory=lambda: np.empty(0))
     hidden_bias: np.ndarray = field(default_factory=lambda: np.empty(0))
 
+    @property
+    def has_hidden_layer(self) -> bool:
+        return self.hidden_bias.size > 0
+
     @property
     def width(self) -> int:
-        return (self.hidden_weights if self.hidden_bias.size else self.weights).shape[1]
+        """The number of samples in the signals that the model takes."""
+        return (self.hidden_weights if self.has_hidden_layer else self.weights).shape[1]
 
     def scores(self, signals: np.ndarray) -> np.ndarray:
         """One row of class scores for each row of `signals`."""
         with np.errstate(over="ignore", invalid="ignore"):
-            if self.hidden_bias.size:
+            if self.has_hidden_layer:
                 signals = 1 / (1 + np.exp(-_affine(signals, self.hidden_weights, self.hidden_bias)))
             return _affine(signals, self.weights, self.bias)
 
@@ -96,13 +101,13 @@ def predict_routed(
     return predict_signals(features, route.cast("int"))
 
 
-def change_basis(features: Column, basis: np.ndarray) -> Column:
-    """The signal x as `basis @ x`."""
+def change_basis(features: Column, origin: np.ndarray, basis: np.ndarray) -> Column:
+    """The signal x as `basis @ (x - origin)`."""
 
     @F.arrow_udf("array<double>")
     def project_signals(lists: pa.Array) -> pa.Array:
         signals, usable = _to_matrix(lists, basis.shape[1])
-        return _with_gaps(_to_lists(signals @ basis.T), usable)
+        return _with_gaps(_to_lists((signals - origin) @ basis.T), usable)
 
     return project_signals(features)
 

@@ -3,7 +3,7 @@
 A number is ASCII decimal or scientific notation with an optional sign, surrounded by optional ASCII
 white space, that is finite in the target type. Spark's own cast is more generous: it also takes
 `NaN`, `inf`, `1f`, hexadecimal floats and control characters. All of those need a character that no
-number contains, so spoiling such characters first leaves the rest of the grammar to the cast.
+number contains, so ruling out such characters first leaves the rest of the grammar to the cast.
 """
 
 from pyspark.sql import Column
@@ -26,7 +26,7 @@ def count_cells(line: Column) -> Column:
 
 def parse_number(cell: Column, number_type: str) -> Column:
     """The cell as `number_type`: null if it is malformed, infinite if it overflows."""
-    return _spoil_foreign(cell).try_cast(number_type)
+    return F.when(~cell.rlike(_FOREIGN_CHARACTER), cell.try_cast(number_type))
 
 
 def parse_numbers(line: Column, n_cells: int, number_type: str) -> Column:
@@ -60,4 +60,6 @@ def all_finite(values: Column) -> Column:
 
 
 def _spoil_foreign(text: Column) -> Column:
-    return F.regexp_replace(text, _FOREIGN_CHARACTER, "?")
+    # Searching is cheaper than replacing, and nearly all lines have nothing to replace.
+    spoiled = F.regexp_replace(text, _FOREIGN_CHARACTER, "?")
+    return F.when(text.rlike(_FOREIGN_CHARACTER), spoiled).otherwise(text)

@@ -1,8 +1,8 @@
 """Classification metrics for any number of models at once.
 
 Predictions are scanned once, by `count_pairs`. Its partial aggregate leaves at most one row per
-pair of classes of each group, so a group of any size is small by the time it is shuffled. Every
-other function here starts from those cells. `keys` are the columns that tell the groups apart.
+pair of classes of each group, so a group of any size is small by the time it is shuffled. Most
+other functions here start from those `cells`. `keys` are the columns that tell the groups apart.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.expressions import sum_if
-from pulsegrid.functions.f1 import bootstrap_f1_deviation
+from pulsegrid.functions.f1 import bootstrap_f1
 from pulsegrid.functions.validity import is_known
 from pulsegrid.shape import HEARTBEAT, SignalShape
 
@@ -132,11 +132,62 @@ def class_frequencies(rows: DataFrame, keys: Keys) -> DataFrame:
 
 def f1_with_deviation(cells: DataFrame, keys: Keys) -> DataFrame:
     """`n`, `f1` and `f1_std`, a repeatable bootstrap estimate of its standard deviation."""
-    gathered = F.collect_list(F.struct("label", "prediction", "n")).alias("cells")
-    groups = _colocated(cells, keys).groupBy(*keys).agg(gathered)
-    deviation = bootstrap_f1_deviation(F.col("cells"), seed=F.struct(*keys))
-    scored = overall_scores(cells, keys).join(groups, list(keys))
-    return scored.select(*keys, "n", "f1", deviation.alias("f1_std"))
+    # Resampling costs more than the cells' size suggests. Unless the number of tasks is given,
+    # Spark merges them into a few.
+    spread = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *keys)
+    gathered = F.collect_list(F.struct("label", "prediction", "n"))
+    groups = spread.groupBy(*keys).agg(F.sum("n").alias("n"), gathered.alias("cells"))
+    estimate = bootstrap_f1(F.col("cells"), seed=F.struct(*keys)).alias("estimate")
+    return groups.select(*keys, "n", estimate).select(*keys, "n", "estimate.*")
+
+
+def scores_by_recording(predictions: DataFrame, beats: DataFrame) -> DataFrame:
+    """`overall_scores` and the distinct `n_beats` per `record_id` of the predicted beats."""
+    cells = count_pairs(predictions, ["beat_id"])
+    recordings = beats.select("beat_id", "record_id").where(F.col("record_id").isNotNull())
+    # Counting each beat on its first cell saves a second, distinct aggregate over the join.
+    first = F.row_number().over(Window.partitionBy("beat_id").orderBy("label", "prediction")) == 1
+    located = cells.withColumn("n_beats", first.cast("bigint")).join(recordings, "beat_id")
+    pooled = sum_columns(located, ["record_id", "label", "prediction"], ["n", "n_beats"])
+    return overall_scores(pooled, ["record_id"], totals=["n_beats"])
+
+
+def cells_by_family(predictions: DataFrame, searches: DataFrame) -> DataFrame:
+    """The cells of all searches of each `family`, with `n_searches` and `share_of_label`."""
+    label_total = F.sum("n").over(Window.partitionBy("family", "label"))
+    return (
+        count_pairs(predictions, ["search_id"])
+        .join(searches.select("search_id", "family"), "search_id")
+        .groupBy("family", "label", "prediction")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("n_searches"))
+        .withColumn("share_of_label", F.col("n") / label_total)
+    )
+
+
+def calibration(scored: DataFrame, keys: Keys, n_bins: int = 10) -> DataFrame:
+    """How often a model is right when it is this sure, per group and bin of equal width.
+
+    `scored` has a `label`, a `prediction` and the class `probability`. The `confidence` of a row is
+    its highest probability. In a well-calibrated model, each bin's `accuracy` matches its mean.
+    """
+    confidence = F.array_max("probability")
+    bin_no = F.least(F.floor(confidence * n_bins), F.lit(n_bins - 1)).cast("int")
+    return scored.groupBy(*keys, bin_no.alias("bin_no")).agg(
+        F.count("*").alias("n"),
+        F.avg(confidence).alias("confidence"),
+        _accuracy().alias("accuracy"),
+    )
+
+
+def log_loss(scored: DataFrame) -> DataFrame:
+    """`n`, `accuracy` and `loss`, the mean negative log of the label's softmax probability."""
+    # Going through the winner's probability avoids the logarithm of one that has underflowed.
+    shortfall = F.array_max("scores") - F.get("scores", F.col("label").cast("int"))
+    return scored.agg(
+        F.count("*").alias("n"),
+        F.avg(shortfall - F.log(F.array_max("probability"))).alias("loss"),
+        _accuracy().alias("accuracy"),
+    )
 
 
 def sum_columns(rows: DataFrame, keys: Keys, names: Keys) -> DataFrame:
@@ -149,6 +200,10 @@ def _colocated(cells: DataFrame, keys: Keys) -> DataFrame:
     return cells.repartition(keys[0])
 
 
+def _accuracy() -> Column:
+    return F.avg((F.col("prediction") == F.col("label")).cast("double"))
+
+
 def _class_f1() -> Column:
     return 2 * F.col("n_correct") / (F.col("n_labelled") + F.col("n_predicted"))
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.numbers import is_finite, parse_number
 from pulsegrid.shape import HEARTBEAT, SignalShape
 
-# The reciprocal of the rank error of approximate quantiles.
-QUANTILE_ACCURACY = 400
+_BAND = (("p05", 0.05), ("p50", 0.5), ("p95", 0.95))
+# A KLL sketch of this size takes about 12 kB and is good to 0.3% in rank, whatever it has seen.
+_SKETCH_SIZE = 1000
 
 
 def audit_files(parsed: DataFrame, shape: SignalShape = HEARTBEAT) -> DataFrame:
@@ -79,19 +80,16 @@ def class_profiles(beats: DataFrame) -> DataFrame:
     )
 
 
-def class_quantile_bands(beats: DataFrame) -> DataFrame:
+def class_quantile_bands(beats: DataFrame, shape: SignalShape = HEARTBEAT) -> DataFrame:
     """The approximate 5%, 50% and 95% quantile of each class of usable beats at each position."""
-    band = F.percentile_approx("value", [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
-    return (
-        _samples(beats)
-        .groupBy("label", "sample_no")
-        .agg(
-            F.count("*").alias("n"),
-            band[0].alias("p05"),
-            band[1].alias("p50"),
-            band[2].alias("p95"),
-        )
-    )
+    # With one group per class and position, Spark would sort every sample before sketching it. With
+    # one group per class and a sketch for each position, all sketches stay in memory.
+    features = F.col("features")
+    sketches = (F.kll_sketch_agg_float(features[i], _SKETCH_SIZE) for i in range(shape.width))
+    classes = beats.groupBy("label").agg(F.count("*").alias("n"), F.array(*sketches).alias("all"))
+    positions = classes.select("label", "n", F.posexplode("all").alias("sample_no", "sketch"))
+    band = (F.kll_sketch_get_quantile_float("sketch", F.lit(q)).alias(name) for name, q in _BAND)
+    return positions.select("label", "sample_no", "n", *band)
 
 
 def _samples(beats: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Reports on how the final models of past searches did on their test sets."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.operators import metrics
 from pulsegrid.sources.keyed_table import KeyedTable, keep_newest
@@ -32,7 +31,7 @@ def evaluation_report(spark: SparkSession, data_dir: str, output: str | None = N
 
 def class_frequency_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of each test set by falling frequency: the order of its confusion matrix."""
-    return metrics.class_frequencies(read_table(spark, data_dir, "test_predictions"), _SEARCH)
+    return metrics.class_frequencies(_predictions(spark, data_dir), _SEARCH)
 
 
 def per_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,29 +51,19 @@ def f1_bootstrap_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """All test results pooled by family, to see which classes each family mixes up."""
-    families = read_table(spark, data_dir, "tuning_searches").select("search_id", "family")
-    label_total = F.sum("n").over(Window.partitionBy("family", "label"))
-    return (
-        _cells(spark, data_dir)
-        .join(families, "search_id")
-        .groupBy("family", "label", "prediction")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_searches"))
-        .withColumn("share_of_label", F.col("n") / label_total)
-    )
+    searches = read_table(spark, data_dir, "tuning_searches")
+    return metrics.cells_by_family(_predictions(spark, data_dir), searches)
 
 
 def recording_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy and weighted F1 per recording, to find those on which the models fail."""
-    cells = metrics.count_pairs(read_table(spark, data_dir, "test_predictions"), ["beat_id"])
-    recordings = read_table(spark, data_dir, "beats").select("beat_id", "record_id")
-    # Counting each beat on its first cell saves a second, distinct aggregate over the join.
-    first = F.row_number().over(Window.partitionBy("beat_id").orderBy("label", "prediction")) == 1
-    located = cells.withColumn("n_beats", first.cast("bigint")).join(
-        recordings.where(F.col("record_id").isNotNull()), "beat_id"
-    )
-    pooled = metrics.sum_columns(located, ["record_id", "label", "prediction"], ["n", "n_beats"])
-    return metrics.overall_scores(pooled, ["record_id"], totals=["n_beats"])
+    beats = read_table(spark, data_dir, "beats")
+    return metrics.scores_by_recording(_predictions(spark, data_dir), beats)
+
+
+def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "test_predictions")
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.count_pairs(read_table(spark, data_dir, "test_predictions"), _SEARCH)
+    return metrics.count_pairs(_predictions(spark, data_dir), _SEARCH)

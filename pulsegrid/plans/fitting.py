@@ -12,7 +12,8 @@ from pulsegrid.sources.model_store import ARRAYS, ModelStore
 from pulsegrid.sources.storage import scratch_folder
 from pulsegrid.sources.tables import local_table, read_table
 from pulsegrid.training.any_shape import fit_and_predict_all_families
-from pulsegrid.training.trainer import FitRequest, Trainer, TrainingSettings
+from pulsegrid.training.settings import DEFAULT_SETTINGS, TrainingSettings
+from pulsegrid.training.trainer import FitRequest, Trainer
 
 LASSO_STRENGTHS = (1.0, 0.1, 0.01)
 
@@ -74,14 +75,14 @@ def logistic_lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_fit_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the network on all beats; return its weights, log loss and accuracy."""
     trainer, store = Trainer(usable_beats(spark, data_dir)), output_store(spark, output)
-    if not trainer.n_beats:
+    if not trainer.data.n_beats:
         return local_table(spark, [], _NETWORK_EXPORT)
     model = trainer.fit(NETWORK, _UNPENALISED).model
     saved = store.get(store.publish(model, _UNPENALISED._asdict()))
 
     # Going through the winner's probability avoids the logarithm of one that has underflowed.
     shortfall = F.array_max("scores") - F.get("scores", F.col("label").cast("int"))
-    quality = with_scores(trainer.beats, saved).agg(
+    quality = with_scores(trainer.data.beats, saved).agg(
         F.count("*").alias("n"),
         F.avg(shortfall - F.log(F.array_max("probability"))).alias("loss"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
@@ -115,12 +116,12 @@ def _class_weights(
     data_dir: str,
     family: str,
     points: list[GridPoint],
-    settings: TrainingSettings = TrainingSettings(),
+    settings: TrainingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """One row per point and class that occurs; none if there is nothing to tell apart."""
     trainer = Trainer(usable_beats(spark, data_dir), settings)
     fits = trainer.fit_all([FitRequest(family, point) for point in points])
-    class_counts = trainer.class_counts()
+    class_counts = trainer.data.class_counts()
     rows = [
         {
             "reg_param": point.reg_param,

@@ -4,12 +4,11 @@ The prediction logs dwarf the search log, so they are always reduced to scores o
 joined afterwards. No table here has a bounded size, so none is broadcast by hand.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.families import GRID_LISTS, HOLDOUT, KFOLD
-from pulsegrid.functions.validity import is_known
-from pulsegrid.operators import grids, metrics, selection
+from pulsegrid.operators import folds, grids, metrics, selection
 from pulsegrid.operators.timing import with_elapsed_times
 from pulsegrid.sources.tables import read_table
 from pulsegrid.training.settings_report import explain_searches
@@ -49,24 +48,7 @@ def tuning_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_missing_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes that a cross-validation fold lacks in its validation or its training part."""
-    labelled = _validations(spark, data_dir).where(is_known(F.col("label")))
-    beats = labelled.groupBy("search_id", "label", "beat_id")
-    beats = beats.agg(F.sort_array(F.collect_set("fold")).alias("folds"))
-    any_fold = F.collect_set("folds")
-    classes = beats.groupBy("search_id", "label").agg(
-        F.count("*").alias("n_class_beats"), F.array_distinct(F.flatten(any_fold)).alias("folds")
-    )
-    search_folds = F.array_distinct(F.flatten(any_fold.over(Window.partitionBy("search_id"))))
-    missing_from = F.when(~F.array_contains("folds", F.col("fold")), "validation").when(
-        F.size("folds") == 1, "training"
-    )
-    return (
-        _tuned_by(KFOLD, classes, data_dir)
-        .withColumn("search_folds", search_folds)
-        .withColumn("fold", F.explode("search_folds"))
-        .select("search_id", "fold", "label", missing_from.alias("missing_from"), "n_class_beats")
-        .where(F.col("missing_from").isNotNull())
-    )
+    return _tuned_by(KFOLD, folds.missing_classes(_validations(spark, data_dir)), data_dir)
 
 
 def holdout_grid_choice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.expressions import floor_time, micros_between
 from pulsegrid.operators.metrics import sum_columns
-from pulsegrid.operators.profiling import QUANTILE_ACCURACY
 from pulsegrid.streaming.runner import LIVE, Pace
 from pulsegrid.streaming.serving import PREVIEW_ROWS
 from pulsegrid.streaming.sinks import merge_rows, replace_rows
 
+# The reciprocal of the rank error of the delay quantiles.
+_QUANTILE_ACCURACY = 400
+
 
 def log_arrivals(parsed: DataFrame, folder: str, pace: Pace = LIVE) -> DataFrame:
     """One row per second of arrival, with its valid and rejected lines and their range of ids."""
@@ -90,7 +92,7 @@ def track_latest_beats(classified: DataFrame, folder: str, pace: Pace = LIVE) ->
 def track_delays(feed: DataFrame, folder: str, pace: Pace = LIVE) -> DataFrame:
     """Each monitor's longest delay, and its median and 95% quantile from a mergeable sketch."""
     delay = micros_between(F.col("sent_at"), F.col("received_at"))
-    quantiles = F.percentile_approx(delay, [0.5, 0.95], QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(delay, [0.5, 0.95], _QUANTILE_ACCURACY)
     delays = (
         _attributed(feed)
         .groupBy("monitor_id")

@@ -8,7 +8,8 @@ from pulsegrid.functions.inference import predict_each
 from pulsegrid.functions.validity import is_known, is_signal
 from pulsegrid.shape import SignalShape
 from pulsegrid.sources.tables import local_table
-from pulsegrid.training.trainer import FitRequest, Trainer, TrainingSettings
+from pulsegrid.training.settings import TrainingSettings
+from pulsegrid.training.trainer import FitRequest, Trainer
 
 # More distinct labels than this are ids or measurements, not classes.
 MAX_CLASSES = 10_000

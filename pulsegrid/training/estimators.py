@@ -1,14 +1,15 @@
 """Single MLlib fits, returned as plain arrays.
 
-Each function takes rows with a `features` vector and a `label` counted from 0.
+Each function takes rows with a `features` vector and a class `label`, and MLlib's own parameters.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulsegrid.families import LOGISTIC, NETWORK, SVM
 from pulsegrid.functions.inference import Classifier
@@ -28,25 +29,21 @@ class Solution:
         return max_iter == self.max_iter or self.iterations < min(max_iter, self.max_iter)
 
 
-def fit_softmax(rows: DataFrame, **params) -> Solution:
-    """Multinomial logistic regression, with one row of weights per class even for two classes."""
-    # Padding zeros make MLlib choose its sparse matrix product, which takes twice as long on these
-    # signals. Centring removes the zeros and moves only the biases, which are not penalised.
-    scaler = StandardScaler(withMean=True, withStd=False, inputCol="features", outputCol="centred")
-    centring = scaler.fit(rows)
-    estimator = LogisticRegression(family="multinomial", featuresCol="centred", **params)
-    fitted = estimator.fit(centring.transform(rows))
-    weights = fitted.coefficientMatrix.toArray()
-    bias = fitted.interceptVector.toArray() - weights @ centring.mean.toArray()
-    model = Classifier(LOGISTIC, weights, bias - bias.mean())
-    return _solution(model, fitted.summary, fitted.getMaxIter())
+def fit_softmax(rows: DataFrame, classes: Sequence[int], **params) -> Solution:
+    """Multinomial logistic regression, with a row of weights for each of the classes that occur."""
+    rank = F.array_position(F.lit(list(classes)), F.col("label").cast("int")) - 1.0
+    fitted = LogisticRegression(family="multinomial", **params).fit(rows.withColumn("label", rank))
+    weights, bias = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+    history = fitted.summary.objectiveHistory
+    return _solution(Classifier(LOGISTIC, weights, bias), history, fitted.getMaxIter())
 
 
-def fit_plane(rows: DataFrame, **params) -> Solution:
-    """A linear SVM that separates label 1 from label 0, as a model with a single row."""
-    fitted = LinearSVC(**params).fit(rows)
+def fit_plane(rows: DataFrame, label: int, **params) -> Solution:
+    """A linear SVM that separates one class from the rest, as a model with a single row."""
+    is_member = (F.col("label") == label).cast("double")
+    fitted = LinearSVC(**params).fit(rows.withColumn("label", is_member))
     model = Classifier(SVM, np.array([fitted.coefficients.toArray()]), np.array([fitted.intercept]))
-    return _solution(model, fitted.summary(), fitted.getMaxIter())
+    return _solution(model, fitted.summary().objectiveHistory, fitted.getMaxIter())
 
 
 def fit_network(rows: DataFrame, layers: tuple[int, int, int], **params) -> Solution:
@@ -63,9 +60,8 @@ def fit_network(rows: DataFrame, layers: tuple[int, int, int], **params) -> Solu
         hidden_weights.reshape(inputs, hidden).T,
         hidden_bias,
     )
-    return _solution(model, fitted.summary(), fitted.getMaxIter())
+    return _solution(model, fitted.summary().objectiveHistory, fitted.getMaxIter())
 
 
-def _solution(model: Classifier, summary, max_iter: int) -> Solution:
-    history = summary.objectiveHistory
-    return Solution(model, history[-1], len(history) - 1, max_iter)
+def _solution(model: Classifier, objectives: list[float], max_iter: int) -> Solution:
+    return Solution(model, objectives[-1], len(objectives) - 1, max_iter)

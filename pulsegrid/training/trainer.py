@@ -1,4 +1,4 @@
-"""Fitting many models to one set of beats with as few passes over it as possible.
+"""Fitting many MLlib models to one set of beats with as few passes over it as possible.
 
 Every optimiser step is a Spark job over all training beats, so the cost of tuning is the number of
 steps. A `Trainer` cuts it in four ways, none of which narrows the search:
@@ -7,7 +7,7 @@ steps. A `Trainer` cuts it in four ways, none of which narrows the search:
 * A fit that converged also answers every other iteration limit that it did not reach.
 * Searches share their fits: hold-out tuning is one fold of cross-validation, and both often end
   with the same refit.
-* Linear fits without a penalty run on decorrelated features.
+* Fits run in well-conditioned coordinates.
 """
 
 import math
@@ -17,52 +17,23 @@ from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from pulsegrid.families import DEFAULT_MAX_ITER, FAMILIES, LOGISTIC, NETWORK, SVM, GridPoint
-from pulsegrid.functions.inference import Classifier, change_basis
-from pulsegrid.operators.splits import DEFAULT_SEED, N_FOLDS, fold_of
-from pulsegrid.shape import HEARTBEAT, SignalShape
-from pulsegrid.sources.storage import checkpoint
+from pulsegrid.functions.inference import Classifier
+from pulsegrid.training.conditioning import centred, decorrelated
 from pulsegrid.training.estimators import Solution, fit_network, fit_plane, fit_softmax
+from pulsegrid.training.settings import DEFAULT_SETTINGS, TrainingSettings
 from pulsegrid.training.threads import map_concurrently
-from pulsegrid.training.whitening import whitening_basis
+from pulsegrid.training.training_set import TrainingSet
 
 # The constant score of a class without training beats: finite, but never the highest.
 ABSENT_CLASS_SCORE = -1e9
 
-_BYTES_PER_SAMPLE = 8
-_BYTES_PER_TASK = 128 * 2**20
-# Below this, a task takes longer to launch and merge than to run.
-_SMALLEST_TASK_BYTES = 24 * 2**20
-_CACHE_BYTES_PER_CORE = 256 * 2**20
+# The most partial gradients that are added up in one place.
 _PARTIALS_PER_MERGE = 64
 
 
-@dataclass(frozen=True)
-class TrainingSettings:
-    """What all fits of a job have in common.
-
-    `seed` drives the splits and the network's starting weights. A fit has converged when its mean
-    loss has improved by less than the tolerance over the last 20 steps. Models that are kept use
-    `tolerance`, MLlib's default; a search's candidates, which are only ranked and then discarded,
-    use `candidate_tolerance`.
-    """
-
-    shape: SignalShape = HEARTBEAT
-    hidden_units: int = 8
-    seed: int = DEFAULT_SEED
-    tolerance: float = 1e-6
-    candidate_tolerance: float = 1e-4
-    max_concurrent_fits: int = 10
-
-    @property
-    def layers(self) -> tuple[int, int, int]:
-        return self.shape.width, self.hidden_units, self.shape.n_classes
-
-
 class FitRequest(NamedTuple):
     """One model to fit: on all beats, or on all but the fold `held_out`."""
 
@@ -88,6 +59,11 @@ class _Problem(NamedTuple):
     classes: tuple[int, ...]
 
 
+class _Part(NamedTuple):
+    problem: _Problem
+    max_iter: int
+
+
 @dataclass
 class _Attempts:
     lock: threading.Lock = field(default_factory=threading.Lock)
@@ -95,44 +71,29 @@ class _Attempts:
 
 
 class Trainer:
-    """Fits models to usable beats with a `beat_id`, `features` and a `label`. Thread-safe.
+    """Fits models to usable beats with a unique `beat_id`, `features` and a `label`. Thread-safe.
+
+    With `decorrelate`, the linear fits without a penalty share a decorrelated copy of the beats.
+    Making it takes a few passes, which a search wins back many times over.
 
-    The beats are dealt into even partitions and checkpointed once, so no fit repeats the parsing
-    and screening, a lost executor costs only a re-read, and results don't depend on file layout.
-    Fits run side by side as far as the cluster has room. With `decorrelate`, the linear fits
-    without a penalty share a second, decorrelated copy of the beats, which pays off in a search.
+    Attributes:
+        data: The beats, with their folds and class counts.
+        concurrency: How many fits run side by side.
     """
 
     def __init__(
         self,
         beats: DataFrame,
-        settings: TrainingSettings = TrainingSettings(),
+        settings: TrainingSettings = DEFAULT_SETTINGS,
         *,
         decorrelate: bool = False,
     ):
         self.settings = settings
+        self.data = TrainingSet(beats, settings)
+        self.concurrency = self.data.concurrent_fits()
         self._decorrelate = decorrelate
-        folded, self._counts = _deal_folds(beats.select("beat_id", "features", "label"), settings)
-        self._partitions, self.concurrency = plan_tasks(
-            n_bytes=self.n_beats * settings.shape.width * _BYTES_PER_SAMPLE,
-            cores=beats.sparkSession.sparkContext.defaultParallelism,
-            max_fits=settings.max_concurrent_fits,
-        )
-        dealt = folded.repartition(self._partitions, "beat_id").sortWithinPartitions("beat_id")
-        self.beats = checkpoint(dealt)
         self._attempts: dict[_Problem, _Attempts] = {}
         self._slots = threading.Semaphore(self.concurrency)
-        self._whitening_lock = threading.Lock()
-        self._whitened: tuple[DataFrame, np.ndarray] | None = None
-
-    @property
-    def n_beats(self) -> int:
-        return int(self._counts.sum())
-
-    def class_counts(self, held_out: int | None = None) -> dict[int, int]:
-        """The number of beats of each class that occurs outside the held-out fold."""
-        counts = self._counts.sum(axis=0) - (0 if held_out is None else self._counts[held_out])
-        return {label: int(n) for label, n in enumerate(counts) if n}
 
     def fit(self, family: str, point: GridPoint = GridPoint()) -> Fit:
         """One model, fitted to all beats."""
@@ -142,22 +103,21 @@ class Trainer:
         """One fit per request, in order."""
         parts = [self._parts(request) for request in requests]
         # Short fits go first, so that a thread seldom waits for another to finish the same problem.
-        distinct = sorted({part for own in parts for part in own}, key=lambda part: part[1])
-        solutions = map_concurrently(
-            self.beats.sparkSession, lambda part: self._solve(*part), distinct, self.concurrency
-        )
-        solved = dict(zip(distinct, solutions))
+        distinct = sorted({part for own in parts for part in own}, key=lambda part: part.max_iter)
+        spark = self.data.beats.sparkSession
+        solutions = map_concurrently(spark, self._solve, distinct, self.concurrency)
+        solved = dict(zip(distinct, solutions, strict=True))
         return [
-            self._assemble(request, {part[0]: solved[part] for part in own})
-            for request, own in zip(requests, parts)
+            self._assemble(request, {part.problem: solved[part] for part in own})
+            for request, own in zip(requests, parts, strict=True)
         ]
 
-    def _parts(self, request: FitRequest) -> list[tuple[_Problem, int]]:
-        """The MLlib fits behind a request, each as a problem and its iteration limit."""
+    def _parts(self, request: FitRequest) -> list[_Part]:
+        """The MLlib fits behind a request; none if the beats leave nothing to learn."""
         family, point, held_out = request
         if family not in FAMILIES:
             raise ValueError(f"Unknown classifier family {family!r}; expected one of {FAMILIES}.")
-        classes = tuple(self.class_counts(held_out))
+        classes = tuple(self.data.class_counts(held_out))
         reg_param = point.reg_param or 0.0
         elastic_net = (point.elastic_net or 0.0) if reg_param else 0.0
         if family == NETWORK:
@@ -169,7 +129,7 @@ class Trainer:
         else:
             problems = [_Problem(LOGISTIC, reg_param, elastic_net, held_out, classes)]
         max_iter = DEFAULT_MAX_ITER if point.max_iter is None else point.max_iter
-        return [(problem, max_iter) for problem in problems]
+        return [_Part(problem, max_iter) for problem in problems]
 
     def _assemble(self, request: FitRequest, solved: dict[_Problem, Solution]) -> Fit:
         """A model with a score for every class of the shape, seen in training or not."""
@@ -180,89 +140,42 @@ class Trainer:
             untrained = Classifier(NETWORK, *map(np.zeros, shapes))
             return Fit(next((done.model for done in solved.values()), untrained), objectives)
         weights, bias = np.zeros((n_classes, width)), np.full(n_classes, ABSENT_CLASS_SCORE)
-        bias[list(self.class_counts(request.held_out))] = 0.0
+        bias[list(self.data.class_counts(request.held_out))] = 0.0
         for problem, solution in solved.items():
             rows = list(problem.classes)
             weights[rows], bias[rows] = solution.model.weights, solution.model.bias
+            if request.family == LOGISTIC:
+                # A softmax fixes its biases only up to a common shift.
+                bias[rows] -= bias[rows].mean()
         return Fit(Classifier(request.family, weights, bias), objectives)
 
-    def _solve(self, problem: _Problem, max_iter: int) -> Solution:
-        attempts = self._attempts.setdefault(problem, _Attempts())
+    def _solve(self, part: _Part) -> Solution:
+        attempts = self._attempts.setdefault(part.problem, _Attempts())
         with attempts.lock:
             for solution in attempts.solutions:
-                if solution.answers(max_iter):
+                if solution.answers(part.max_iter):
                     return solution
             with self._slots:
-                attempts.solutions.append(self._optimise(problem, max_iter))
+                attempts.solutions.append(self._optimise(*part))
             return attempts.solutions[-1]
 
     def _optimise(self, problem: _Problem, max_iter: int) -> Solution:
-        settings, label = self.settings, F.col("label")
-        tolerance = settings.tolerance if problem.held_out is None else settings.candidate_tolerance
-        params = {"maxIter": max_iter, "tol": tolerance}
-        if problem.family == NETWORK:
-            rows = _training_rows(self.beats, problem.held_out, label)
-            return fit_network(rows, settings.layers, seed=settings.seed, **params)
-
-        whiten = self._decorrelate and problem.reg_param == 0
-        beats, basis = self._whitened_beats() if whiten else (self.beats, None)
-        depth = max(2, math.ceil(math.log(self._partitions, _PARTIALS_PER_MERGE)))
-        params.update(regParam=problem.reg_param, aggregationDepth=depth)
-        if problem.family == SVM:
-            rows = _training_rows(beats, problem.held_out, label == problem.classes[0])
-            solution = fit_plane(rows, **params)
+        family, reg_param, elastic_net, held_out, classes = problem
+        settings, data = self.settings, self.data
+        # A network fitted to decorrelated beats converges sooner too, but learns their noise.
+        decorrelate = self._decorrelate and family != NETWORK and reg_param == 0
+        rows, coordinates = data.vectors(decorrelated if decorrelate else centred, held_out)
+        partitions = data.partitions(settings.hidden_units if family == NETWORK else len(classes))
+        rows = rows.coalesce(partitions)
+
+        tolerance = settings.tolerance if held_out is None else settings.candidate_tolerance
+        limits = {"maxIter": max_iter, "tol": tolerance}
+        depth = max(2, math.ceil(math.log(partitions, _PARTIALS_PER_MERGE)))
+        linear = {"regParam": reg_param, "aggregationDepth": depth, **limits}
+        if family == NETWORK:
+            solution = fit_network(rows, settings.layers, seed=settings.seed, **limits)
+        elif family == SVM:
+            solution = fit_plane(rows, classes[0], **linear)
         else:
-            rank = F.array_position(F.lit(list(problem.classes)), label.cast("int")) - 1
-            rows = _training_rows(beats, problem.held_out, rank)
-            solution = fit_softmax(rows, elasticNetParam=problem.elastic_net, **params)
-        if basis is None:
-            return solution
-        model = replace(solution.model, weights=solution.model.weights @ basis)
-        return replace(solution, model=model)
-
-    def _whitened_beats(self) -> tuple[DataFrame, np.ndarray]:
-        with self._whitening_lock:
-            if self._whitened is None:
-                basis = whitening_basis(self.beats)
-                features = change_basis(F.col("features"), basis)
-                self._whitened = checkpoint(self.beats.withColumn("features", features)), basis
-            return self._whitened
-
-
-def plan_tasks(n_bytes: int, cores: int, max_fits: int) -> tuple[int, int]:
-    """How many partitions the training data gets, and how many fits may run at once.
-
-    MLlib caches a copy of the data for each running fit, so fits overlap only while all copies fit
-    in memory. Data too large for that keeps the cluster busy with a single fit.
-    """
-    spread = min(cores, n_bytes // _SMALLEST_TASK_BYTES)
-    partitions = max(1, spread, math.ceil(n_bytes / _BYTES_PER_TASK))
-    copies = cores * _CACHE_BYTES_PER_CORE // max(n_bytes, 1)
-    return partitions, max(1, min(max_fits, copies))
-
-
-def _deal_folds(beats: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, np.ndarray]:
-    """The beats with a `fold`, and their number by fold and class."""
-    folded = beats.withColumn("fold", fold_of(settings.seed))
-    counts = _count_by_fold(folded, settings.shape)
-    if counts.sum(axis=1).all():
-        return folded, counts
-    if counts.sum() > 1000:
-        raise ValueError("A fold is empty although there are many beats: beat_id must be unique.")
-    # Chance leaves a fold empty only among a few dozen beats. Those are dealt out in turn instead.
-    turn = F.row_number().over(Window.orderBy("fold", "beat_id")) - 1
-    folded = folded.withColumn("fold", turn % N_FOLDS)
-    return folded, _count_by_fold(folded, settings.shape)
-
-
-def _count_by_fold(folded: DataFrame, shape: SignalShape) -> np.ndarray:
-    counts = np.zeros((N_FOLDS, shape.n_classes), dtype=np.int64)
-    for fold, label, n in folded.groupBy("fold", "label").count().collect():
-        counts[fold, int(label)] = n
-    return counts
-
-
-def _training_rows(beats: DataFrame, held_out: int | None, label: Column) -> DataFrame:
-    kept = beats if held_out is None else beats.where(F.col("fold") != held_out)
-    features = array_to_vector("features")
-    return kept.select(features.alias("features"), label.cast("double").alias("label"))
+            solution = fit_softmax(rows, classes, elasticNetParam=elastic_net, **linear)
+        return replace(solution, model=coordinates.restore(solution.model))
