@@ -5,6 +5,7 @@ a fit can run in whichever coordinates suit the optimiser, and be translated bac
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -21,6 +22,23 @@ _DAMPING = 0.01
 _DIGITS = 7
 
 
+class Moments:
+    """The `mean` and sample standard `deviation` of each position of some beats."""
+
+    def __init__(self, beats: DataFrame):
+        self._vectors = beats.select(array_to_vector("features").alias("features"))
+        summary = Summarizer.metrics("mean", "std").summary(self._vectors["features"])
+        vectors = self._vectors.select(summary).first()[0]
+        mantissas, exponents = np.frexp([vector.toArray() for vector in vectors])
+        self.mean, self.deviation = np.ldexp(mantissas.round(_DIGITS), exponents)
+
+    @cached_property
+    def correlation(self) -> np.ndarray:
+        """Between every two positions. It takes further passes, so it is computed on demand."""
+        matrix = Correlation.corr(self._vectors, "features").first()[0]
+        return np.nan_to_num(matrix.toArray()).round(_DIGITS)
+
+
 @dataclass(frozen=True, eq=False)
 class Coordinates:
     """Describes a signal x as `basis @ (x - mean)`. Constant positions are left out."""
@@ -45,44 +63,38 @@ class Coordinates:
         return plain, bias - plain @ self.mean
 
 
-def centred(beats: DataFrame) -> Coordinates:
+def standardised(moments: Moments) -> Coordinates:
+    """Coordinates in which each position has mean 0 and standard deviation 1."""
+    return Coordinates(moments.mean, np.diag(_reciprocal(moments.deviation)))
+
+
+def centred(moments: Moments) -> Coordinates:
     """Coordinates in which each position has mean 0 and a standard deviation of at most 1.
 
-    They keep a network's sigmoids from saturating, and spare the linear fits MLlib's slower sparse
+    They keep a network's sigmoids from saturating, and spare logistic fits MLlib's slower sparse
     arithmetic. Penalties are unchanged, since MLlib applies them to standardised features.
     """
-    mean, deviation = _moments(beats)
-    return Coordinates(mean, np.diag(_shrinkage(deviation)))
+    return Coordinates(moments.mean, np.diag(_shrinkage(moments.deviation)))
 
 
-def decorrelated(beats: DataFrame) -> Coordinates:
+def decorrelated(moments: Moments) -> Coordinates:
     """`centred` coordinates that are also nearly uncorrelated. They suit only unpenalised fits.
 
     Neighbouring samples of a signal are almost equal, which otherwise leaves the optimiser crawling
     along narrow valleys.
     """
-    mean, deviation = _moments(beats)
-    correlation = Correlation.corr(_vectors(beats), "features").first()[0].toArray()
+    deviation = moments.deviation
     spread = np.minimum(deviation, 1)
-    covariance = np.nan_to_num(correlation).round(_DIGITS) * np.outer(spread, spread)
-    variances, directions = np.linalg.eigh(covariance)
+    variances, directions = np.linalg.eigh(moments.correlation * np.outer(spread, spread))
     floor = _DAMPING * variances.mean() if deviation.any() else 1.0
     whitening = directions / np.sqrt(np.abs(variances) + floor) @ directions.T
     varies = deviation[:, None] > 0
-    return Coordinates(mean, whitening * varies * _shrinkage(deviation))
-
-
-def _vectors(beats: DataFrame) -> DataFrame:
-    return beats.select(array_to_vector("features").alias("features"))
+    return Coordinates(moments.mean, whitening * varies * _shrinkage(deviation))
 
 
-def _moments(beats: DataFrame) -> np.ndarray:
-    """The mean and the standard deviation of each position."""
-    vectors = _vectors(beats)
-    summary = vectors.select(Summarizer.metrics("mean", "std").summary(vectors["features"]))
-    mantissas, exponents = np.frexp([vector.toArray() for vector in summary.first()[0]])
-    return np.ldexp(mantissas.round(_DIGITS), exponents)
+def _reciprocal(deviation: np.ndarray) -> np.ndarray:
+    return 1 / np.where(deviation > 0, deviation, np.inf)
 
 
 def _shrinkage(deviation: np.ndarray) -> np.ndarray:
-    return np.where(deviation > 0, 1 / np.maximum(deviation, 1), 0.0)
+    return np.minimum(_reciprocal(deviation), 1)

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.families import LOGISTIC, NETWORK, SVM
+from pulsegrid.families import LOGISTIC, NETWORK
 from pulsegrid.functions.inference import Classifier
 
 
@@ -38,14 +38,6 @@ def fit_softmax(rows: DataFrame, classes: Sequence[int], **params) -> Solution:
     return _solution(Classifier(LOGISTIC, weights, bias), history, fitted.getMaxIter())
 
 
-def fit_plane(rows: DataFrame, label: int, **params) -> Solution:
-    """A linear SVM that separates one class from the rest, as a model with a single row."""
-    is_member = (F.col("label") == label).cast("double")
-    fitted = LinearSVC(**params).fit(rows.withColumn("label", is_member))
-    model = Classifier(SVM, np.array([fitted.coefficients.toArray()]), np.array([fitted.intercept]))
-    return _solution(model, fitted.summary().objectiveHistory, fitted.getMaxIter())
-
-
 def fit_network(rows: DataFrame, layers: tuple[int, int, int], **params) -> Solution:
     """A network with one sigmoid hidden layer and a softmax output."""
     fitted = MultilayerPerceptronClassifier(layers=list(layers), **params).fit(rows)

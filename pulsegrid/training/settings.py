@@ -16,7 +16,8 @@ class TrainingSettings:
         seed: Drives the splits and the network's starting weights.
         tolerance: MLlib's convergence tolerance for the models that are kept.
         candidate_tolerance: The same for a search's candidates, which are only ranked.
-        max_concurrent_fits: The most fits that run side by side.
+        svm_tolerance: The share of its objective that a separating plane may have left to gain.
+        max_concurrent_fits: The most MLlib fits that run side by side.
         cache_bytes_per_core: The executor memory that those fits may fill. MLlib caches a copy of
             the beats for each, so beats that need all of it are fitted one model at a time.
     """
@@ -26,6 +27,7 @@ class TrainingSettings:
     seed: int = DEFAULT_SEED
     tolerance: float = 1e-6
     candidate_tolerance: float = 1e-4
+    svm_tolerance: float = 1e-3
     max_concurrent_fits: int = 10
     cache_bytes_per_core: int = 512 * 2**20
 

@@ -1,19 +1,23 @@
-"""Fitting many MLlib models to one set of beats with as few passes over it as possible.
+"""Fitting many models to one set of beats with as few passes over it as possible.
 
 Every optimiser step is a Spark job over all training beats, so the cost of tuning is the number of
-steps. A `Trainer` cuts it in four ways, none of which narrows the search:
+steps. A `Trainer` cuts it in five ways, none of which narrows the search:
 
 * Grid points that pose the same problem are solved once.
 * A fit that converged also answers every other iteration limit that it did not reach.
 * Searches share their fits: hold-out tuning is one fold of cross-validation, and both often end
   with the same refit.
 * Fits run in well-conditioned coordinates.
+* All of a search's SVMs share each pass.
 """
 
 import math
 import threading
-from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
+from functools import partial
+from operator import call
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +26,8 @@ from pyspark.sql import DataFrame
 from pulsegrid.families import DEFAULT_MAX_ITER, FAMILIES, LOGISTIC, NETWORK, SVM, GridPoint
 from pulsegrid.functions.inference import Classifier
 from pulsegrid.training.conditioning import centred, decorrelated
-from pulsegrid.training.estimators import Solution, fit_network, fit_plane, fit_softmax
+from pulsegrid.training.estimators import Solution, fit_network, fit_softmax
+from pulsegrid.training.planes import Plane, fit_planes
 from pulsegrid.training.settings import DEFAULT_SETTINGS, TrainingSettings
 from pulsegrid.training.threads import map_concurrently
 from pulsegrid.training.training_set import TrainingSet
@@ -50,7 +55,7 @@ class Fit(NamedTuple):
 
 
 class _Problem(NamedTuple):
-    """Everything but the iteration limit that decides the outcome of one MLlib fit."""
+    """Everything but the iteration limit that decides the outcome of one optimisation."""
 
     family: str
     reg_param: float
@@ -59,41 +64,21 @@ class _Problem(NamedTuple):
     classes: tuple[int, ...]
 
 
-class _Part(NamedTuple):
-    problem: _Problem
-    max_iter: int
-
-
-@dataclass
-class _Attempts:
-    lock: threading.Lock = field(default_factory=threading.Lock)
-    solutions: list[Solution] = field(default_factory=list)
-
-
 class Trainer:
-    """Fits models to usable beats with a unique `beat_id`, `features` and a `label`. Thread-safe.
+    """Fits models to usable beats with a unique `beat_id`, `features` and a `label`.
 
-    With `decorrelate`, the linear fits without a penalty share a decorrelated copy of the beats.
-    Making it takes a few passes, which a search wins back many times over.
+    Different families may be fitted from different threads at the same time.
 
     Attributes:
         data: The beats, with their folds and class counts.
-        concurrency: How many fits run side by side.
     """
 
-    def __init__(
-        self,
-        beats: DataFrame,
-        settings: TrainingSettings = DEFAULT_SETTINGS,
-        *,
-        decorrelate: bool = False,
-    ):
+    def __init__(self, beats: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS):
         self.settings = settings
         self.data = TrainingSet(beats, settings)
-        self.concurrency = self.data.concurrent_fits()
-        self._decorrelate = decorrelate
-        self._attempts: dict[_Problem, _Attempts] = {}
-        self._slots = threading.Semaphore(self.concurrency)
+        self._concurrency = self.data.concurrent_fits()
+        self._slots = threading.Semaphore(self._concurrency)
+        self._solutions: dict[_Problem, list[Solution]] = defaultdict(list)
 
     def fit(self, family: str, point: GridPoint = GridPoint()) -> Fit:
         """One model, fitted to all beats."""
@@ -101,40 +86,42 @@ class Trainer:
 
     def fit_all(self, requests: Sequence[FitRequest]) -> list[Fit]:
         """One fit per request, in order."""
-        parts = [self._parts(request) for request in requests]
-        # Short fits go first, so that a thread seldom waits for another to finish the same problem.
-        distinct = sorted({part for own in parts for part in own}, key=lambda part: part.max_iter)
-        spark = self.data.beats.sparkSession
-        solutions = map_concurrently(spark, self._solve, distinct, self.concurrency)
-        solved = dict(zip(distinct, solutions, strict=True))
-        return [
-            self._assemble(request, {part.problem: solved[part] for part in own})
-            for request, own in zip(requests, parts, strict=True)
-        ]
-
-    def _parts(self, request: FitRequest) -> list[_Part]:
-        """The MLlib fits behind a request; none if the beats leave nothing to learn."""
+        limits = defaultdict(set)
+        for request in requests:
+            for problem in self._problems(request):
+                if not self._recall(problem, _max_iter(request)):
+                    limits[problem].add(_max_iter(request))
+        planes = {problem: own for problem, own in limits.items() if problem.family == SVM}
+        jobs = [partial(self._solve, *entry) for entry in limits.items() if entry[0] not in planes]
+        if planes:
+            jobs.append(partial(self._solve_planes, planes, set().union(*planes.values())))
+        map_concurrently(self.data.beats.sparkSession, call, jobs, self._concurrency)
+        return [self._assemble(request) for request in requests]
+
+    def _problems(self, request: FitRequest) -> list[_Problem]:
+        """The optimisations behind a request; none if the beats leave nothing to learn."""
         family, point, held_out = request
         if family not in FAMILIES:
             raise ValueError(f"Unknown classifier family {family!r}; expected one of {FAMILIES}.")
         classes = tuple(self.data.class_counts(held_out))
         reg_param = point.reg_param or 0.0
-        elastic_net = (point.elastic_net or 0.0) if reg_param else 0.0
         if family == NETWORK:
-            problems = [_Problem(NETWORK, 0.0, 0.0, held_out, classes)] if classes else []
-        elif len(classes) < 2:
-            problems = []
-        elif family == SVM:
-            problems = [_Problem(SVM, reg_param, 0.0, held_out, (label,)) for label in classes]
-        else:
-            problems = [_Problem(LOGISTIC, reg_param, elastic_net, held_out, classes)]
-        max_iter = DEFAULT_MAX_ITER if point.max_iter is None else point.max_iter
-        return [_Part(problem, max_iter) for problem in problems]
+            return [_Problem(NETWORK, 0.0, 0.0, held_out, classes)] if classes else []
+        if len(classes) < 2:
+            return []
+        if family == SVM:
+            return [_Problem(SVM, reg_param, 0.0, held_out, (label,)) for label in classes]
+        elastic_net = (point.elastic_net or 0.0) if reg_param else 0.0
+        return [_Problem(LOGISTIC, reg_param, elastic_net, held_out, classes)]
+
+    def _recall(self, problem: _Problem, max_iter: int) -> Solution | None:
+        return next((done for done in self._solutions[problem] if done.answers(max_iter)), None)
 
-    def _assemble(self, request: FitRequest, solved: dict[_Problem, Solution]) -> Fit:
+    def _assemble(self, request: FitRequest) -> Fit:
         """A model with a score for every class of the shape, seen in training or not."""
-        width, hidden, n_classes = self.settings.layers
+        solved = {part: self._recall(part, _max_iter(request)) for part in self._problems(request)}
         objectives = {k: done.objective for part, done in solved.items() for k in part.classes}
+        width, hidden, n_classes = self.settings.layers
         if request.family == NETWORK:
             shapes = (n_classes, hidden), n_classes, (hidden, width), hidden
             untrained = Classifier(NETWORK, *map(np.zeros, shapes))
@@ -149,33 +136,42 @@ class Trainer:
                 bias[rows] -= bias[rows].mean()
         return Fit(Classifier(request.family, weights, bias), objectives)
 
-    def _solve(self, part: _Part) -> Solution:
-        attempts = self._attempts.setdefault(part.problem, _Attempts())
-        with attempts.lock:
-            for solution in attempts.solutions:
-                if solution.answers(part.max_iter):
-                    return solution
-            with self._slots:
-                attempts.solutions.append(self._optimise(*part))
-            return attempts.solutions[-1]
+    def _solve_planes(self, problems: Iterable[_Problem], limits: set[int]) -> None:
+        # One of the candidates will be refitted on all beats, so those fits ride along.
+        planes = {
+            problem._replace(held_out=fold): Plane(*problem.classes, problem.reg_param, fold)
+            for problem in problems
+            for fold in (problem.held_out, None)
+        }
+        solved = fit_planes(self.data, list(planes.values()), limits, self.settings.svm_tolerance)
+        for problem, plane in planes.items():
+            self._solutions[problem] += solved[plane]
+
+    def _solve(self, problem: _Problem, limits: set[int]) -> None:
+        for max_iter in sorted(limits):
+            if not self._recall(problem, max_iter):
+                with self._slots:
+                    self._solutions[problem].append(self._optimise(problem, max_iter))
 
     def _optimise(self, problem: _Problem, max_iter: int) -> Solution:
         family, reg_param, elastic_net, held_out, classes = problem
         settings, data = self.settings, self.data
         # A network fitted to decorrelated beats converges sooner too, but learns their noise.
-        decorrelate = self._decorrelate and family != NETWORK and reg_param == 0
+        decorrelate = family == LOGISTIC and reg_param == 0
         rows, coordinates = data.vectors(decorrelated if decorrelate else centred, held_out)
         partitions = data.partitions(settings.hidden_units if family == NETWORK else len(classes))
         rows = rows.coalesce(partitions)
 
         tolerance = settings.tolerance if held_out is None else settings.candidate_tolerance
         limits = {"maxIter": max_iter, "tol": tolerance}
-        depth = max(2, math.ceil(math.log(partitions, _PARTIALS_PER_MERGE)))
-        linear = {"regParam": reg_param, "aggregationDepth": depth, **limits}
         if family == NETWORK:
             solution = fit_network(rows, settings.layers, seed=settings.seed, **limits)
-        elif family == SVM:
-            solution = fit_plane(rows, classes[0], **linear)
         else:
-            solution = fit_softmax(rows, classes, elasticNetParam=elastic_net, **linear)
+            depth = max(2, math.ceil(math.log(partitions, _PARTIALS_PER_MERGE)))
+            penalty = {"regParam": reg_param, "elasticNetParam": elastic_net}
+            solution = fit_softmax(rows, classes, aggregationDepth=depth, **penalty, **limits)
         return replace(solution, model=coordinates.restore(solution.model))
+
+
+def _max_iter(request: FitRequest) -> int:
+    return DEFAULT_MAX_ITER if request.point.max_iter is None else request.point.max_iter

@@ -1,27 +1,30 @@
-"""Usable beats, dealt into folds and laid out for the hundreds of passes that a fit makes."""
+"""Usable beats, dealt into folds and laid out for the many passes that a fit makes."""
 
 import math
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.operators.splits import N_FOLDS, fold_of
 from pulsegrid.shape import SignalShape
 from pulsegrid.sources.storage import checkpoint
-from pulsegrid.training.conditioning import Coordinates
+from pulsegrid.training.conditioning import Coordinates, Moments
 from pulsegrid.training.settings import TrainingSettings
 
-Conditioning = Callable[[DataFrame], Coordinates]
+Conditioning = Callable[[Moments], Coordinates]
 
 _BYTES_PER_SAMPLE = 8
-_BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_PARTITION = 128 * 2**20
+# A task that emits megabytes of sums works through this many partitions first.
+_PARTITIONS_PER_SUM = 8
 # In multiplications. Sharing a pass between tasks adds a stage that merges their gradients, which
 # takes longer than a smaller pass, and launching a task takes longer than running a smaller one.
 _SMALLEST_SHARED_PASS = 20_000_000
 _SMALLEST_TASK = 5_000_000
+_FEWEST_BEATS_PER_SUM = 1000
 # Among more beats than this, chance leaves no fold empty.
 _FEW_BEATS = 1000
 
@@ -39,14 +42,19 @@ class TrainingSet:
     def __init__(self, beats: DataFrame, settings: TrainingSettings):
         self._settings = settings
         self.beats, self._counts = _deal(beats.select("beat_id", "features", "label"), settings)
-        self._copies: dict[Conditioning, tuple[DataFrame, Coordinates]] = {}
-        self._lock = threading.Lock()
+        self._made = {}
+        self._lock = threading.RLock()
 
     @property
     def n_beats(self) -> int:
         """The number of beats in all folds."""
         return int(self._counts.sum())
 
+    @property
+    def moments(self) -> Moments:
+        """The statistics of the samples in all folds. They owe nothing to the labels."""
+        return self._once("moments", lambda: Moments(self.beats))
+
     def class_counts(self, held_out: int | None = None) -> dict[int, int]:
         """The number of beats of each class that occurs outside the held-out fold."""
         counts = self._counts.sum(axis=0) - (0 if held_out is None else self._counts[held_out])
@@ -55,23 +63,30 @@ class TrainingSet:
     def partitions(self, n_scores: int) -> int:
         """How many tasks should share a pass that computes `n_scores` weighted sums per beat."""
         work = self.n_beats * self._settings.shape.width * n_scores
-        worthwhile = 1 if work < _SMALLEST_SHARED_PASS else min(self._cores, work // _SMALLEST_TASK)
-        return max(worthwhile, math.ceil(self._n_bytes / _BYTES_PER_TASK))
+        return self._partitions_for(work // _SMALLEST_TASK if work >= _SMALLEST_SHARED_PASS else 1)
 
     def concurrent_fits(self) -> int:
-        """How many fits can hold their copy of the beats in memory at the same time."""
+        """How many MLlib fits can hold their copy of the beats in memory at the same time."""
         copies = self._cores * self._settings.cache_bytes_per_core // max(self._n_bytes, 1)
         return max(1, min(self._settings.max_concurrent_fits, copies))
 
+    def signals(self) -> tuple[DataFrame, int]:
+        """All beats as `fold`, `label` and plain `features`, and how many tasks should sum them."""
+        partitions = self._partitions_for(self.n_beats // _FEWEST_BEATS_PER_SUM)
+        rows = self._once("signals", lambda: self._copy(F.col("features"), partitions))
+        return rows, max(min(partitions, self._cores), partitions // _PARTITIONS_PER_SUM)
+
     def vectors(
         self, conditioning: Conditioning, held_out: int | None
     ) -> tuple[DataFrame, Coordinates]:
         """The beats outside the held-out fold as MLlib vectors, and the coordinates of those."""
-        with self._lock:
-            if conditioning not in self._copies:
-                coordinates = conditioning(self.beats)
-                self._copies[conditioning] = self._copy(coordinates), coordinates
-        rows, coordinates = self._copies[conditioning]
+
+        def convert() -> tuple[DataFrame, Coordinates]:
+            coordinates = conditioning(self.moments)
+            partitions = self.partitions(max(self._settings.layers[1:]))
+            return self._copy(coordinates.of(F.col("features")), partitions), coordinates
+
+        rows, coordinates = self._once(conditioning, convert)
         return rows if held_out is None else rows.where(F.col("fold") != held_out), coordinates
 
     @property
@@ -82,11 +97,19 @@ class TrainingSet:
     def _cores(self) -> int:
         return self.beats.sparkSession.sparkContext.defaultParallelism
 
-    def _copy(self, coordinates: Coordinates) -> DataFrame:
-        _, hidden_units, n_classes = self._settings.layers
-        dealt = self.beats.repartition(self.partitions(max(hidden_units, n_classes)), "beat_id")
-        features = coordinates.of(F.col("features")).alias("features")
-        return checkpoint(dealt.sortWithinPartitions("beat_id").select("fold", "label", features))
+    def _partitions_for(self, worthwhile_tasks: int) -> int:
+        needed = math.ceil(self._n_bytes / _BYTES_PER_PARTITION)
+        return max(min(worthwhile_tasks, self._cores), needed)
+
+    def _once[Made](self, key: Hashable, make: Callable[[], Made]) -> Made:
+        with self._lock:
+            if key not in self._made:
+                self._made[key] = make()
+            return self._made[key]
+
+    def _copy(self, features: Column, partitions: int) -> DataFrame:
+        dealt = self.beats.repartition(partitions, "beat_id").sortWithinPartitions("beat_id")
+        return checkpoint(dealt.select("fold", "label", features.alias("features")))
 
 
 def _deal(beats: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, np.ndarray]:
