@@ -92,5 +92,18 @@ def class_quantile_bands(beats: DataFrame, shape: SignalShape = HEARTBEAT) -> Da
     return positions.select("label", "sample_no", "n", *band)
 
 
-def _samples(beats: DataFrame) -> DataFrame:
-    return beats.select("label", F.posexplode("features").alias("sample_no", "value"))
+def range_excursions(signals: DataFrame, beats: DataFrame) -> DataFrame:
+    """Per position: the range of the usable beats, and how many of the signals leave it."""
+    value = F.col("value")
+    ranges = sample_statistics(beats).select("sample_no", "min_value", "max_value")
+    # The ranges are one row per position, however many beats there are.
+    compared = _samples(signals).join(F.broadcast(ranges), "sample_no")
+    return compared.groupBy(*ranges.columns).agg(
+        F.count("*").alias("n"),
+        F.count_if(value < F.col("min_value")).alias("n_below"),
+        F.count_if(value > F.col("max_value")).alias("n_above"),
+    )
+
+
+def _samples(signals: DataFrame) -> DataFrame:
+    return signals.select("*", F.posexplode("features").alias("sample_no", "value"))

@@ -30,6 +30,16 @@ def with_scores(signals: DataFrame, model: SavedModel | None) -> DataFrame:
     return scored.select("*", "_classified.*").drop("_classified")
 
 
+def scores_per_model(signals: DataFrame, models: list[SavedModel]) -> DataFrame:
+    """`with_scores` for each of the models, from a single scan of the signals."""
+    if not models:
+        return with_scores(signals, None)
+    each = F.array(*(classify(F.col("features"), model.classifier) for model in models))
+    scored = signals.select("*", F.posexplode(each).alias("_place", "_classified"))
+    model_id = _identity(models, F.col("_place"))["model_id"].alias("model_id")
+    return scored.select(*signals.columns, model_id, "_classified.*")
+
+
 def with_prediction(signals: DataFrame, model: SavedModel | None) -> DataFrame:
     """Adds `model_id` and `prediction`; no rows without a model."""
     prediction = F.lit(None) if model is None else predict(F.col("features"), model.classifier)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.operators import profiling, screening, splits
+from pulsegrid.operators import parsing, profiling, screening, splits
 from pulsegrid.sources.storage import scratch_folder, stored
 from pulsegrid.sources.tables import read_table
 
@@ -36,6 +36,12 @@ def class_waveform_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.class_quantile_bands(usable_beats(spark, data_dir))
 
 
+def live_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often live samples leave the range that the models were trained on, per position."""
+    signals = parsing.accepted(parsing.parse_live_lines(read_table(spark, data_dir, "live_lines")))
+    return profiling.range_excursions(signals, usable_beats(spark, data_dir))
+
+
 def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a 90% training set and a 10% test set in one pass, and list who went where."""
     beats = usable_beats(spark, data_dir).withColumn("split", splits.train_or_test())

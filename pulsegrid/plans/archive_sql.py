@@ -1,6 +1,6 @@
 """DuckDB statements of the exact results of `archive`."""
 
-from pulsegrid.plans.common_sql import SCREENED_BEATS
+from pulsegrid.plans.common_sql import FEED_LINES, SCREENED_BEATS
 
 _SAMPLES = f"""
 {SCREENED_BEATS},
@@ -37,3 +37,14 @@ SELECT label, n, n / sum(n) OVER () AS share,
        list(mean ORDER BY sample_no) AS mean_features
 FROM means GROUP BY label, n
 """
+
+RANGE_EXCURSIONS = f"""
+WITH {_SAMPLES}, {FEED_LINES},
+ranges AS (
+    SELECT sample_no, min(value) AS min_value, max(value) AS max_value FROM samples GROUP BY ALL),
+live AS (SELECT unnest(range(187))::INT AS sample_no, unnest(features) AS value FROM valid_lines)
+SELECT sample_no, min_value, max_value, count(*) AS n,
+       count(*) FILTER (value < min_value) AS n_below,
+       count(*) FILTER (value > max_value) AS n_above
+FROM ranges JOIN live USING (sample_no) GROUP BY sample_no, min_value, max_value
+"""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.operators import parsing, profiling
-from pulsegrid.shape import HEARTBEAT
-from pulsegrid.sources.csv_folder import cell_names
+from pulsegrid.shape import HEARTBEAT, SignalShape
+from pulsegrid.sources.csv_folder import cell_names, read_csv_cells
 from pulsegrid.sources.storage import scratch_folder, stored
 from pulsegrid.sources.tables import read_table, stream_table
 from pulsegrid.streaming.loading import CsvLoader
@@ -39,6 +39,17 @@ def assemble_features_and_label(spark: SparkSession, data_dir: str) -> DataFrame
     return parsing.assemble_cells(_cells(spark, data_dir)).select("row_id", "features", "label")
 
 
+def scan_csv_folder(
+    spark: SparkSession, csv_folder: str, shape: SignalShape = HEARTBEAT
+) -> DataFrame:
+    """A folder's beats straight from Spark's CSV reader, for a look at them without a load.
+
+    Nothing is written or quarantined, and unlike a load this cuts an overlong line to size.
+    """
+    cells = parsing.gather_cells(read_csv_cells(spark, csv_folder, shape), cell_names(shape))
+    return parsing.assemble_cells(cells, shape)
+
+
 def stream_csv_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append newly arrived lines to the training table and return its totals per class."""
     loader = CsvLoader(spark, output or scratch_folder(spark, "csv-arrivals"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.families import DEFAULT_MAX_ITER, LOGISTIC, NETWORK, SVM, GridPoint
 from pulsegrid.operators import splits
+from pulsegrid.operators.metrics import log_loss
 from pulsegrid.operators.scoring import with_scores
 from pulsegrid.plans.archive import usable_beats
 from pulsegrid.sources.model_store import ARRAYS, ModelStore
@@ -79,14 +80,7 @@ def network_fit_weights(spark: SparkSession, data_dir: str, output: str | None =
         return local_table(spark, [], _NETWORK_EXPORT)
     model = trainer.fit(NETWORK, _UNPENALISED).model
     saved = store.get(store.publish(model, _UNPENALISED._asdict()))
-
-    # Going through the winner's probability avoids the logarithm of one that has underflowed.
-    shortfall = F.array_max("scores") - F.get("scores", F.col("label").cast("int"))
-    quality = with_scores(trainer.data.beats, saved).agg(
-        F.count("*").alias("n"),
-        F.avg(shortfall - F.log(F.array_max("probability"))).alias("loss"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-    )
+    quality = log_loss(with_scores(trainer.data.beats, saved))
     arrays = {name: getattr(model, name).tolist() for name in ARRAYS}
     return local_table(spark, [quality.first().asDict() | arrays], _NETWORK_EXPORT)
 

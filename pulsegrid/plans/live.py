@@ -24,9 +24,10 @@ def serve_live_feed(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def replay_to_console(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the console preview on the recorded feed, in place of a socket; return what it showed."""
-    feed, store = _feed(spark, data_dir), ModelStore.in_warehouse(spark, data_dir)
-    return serving.serve_to_console(feed, store, _folder(spark, output), UNTIL_CAUGHT_UP)
+    """Classify the recorded feed in place of a socket, printing each batch's first classes."""
+    server = serving.FeedServer(spark, _folder(spark, output), echo=True)
+    server.serve(_feed(spark, data_dir), ModelStore.in_warehouse(spark, data_dir), UNTIL_CAUGHT_UP)
+    return server.predictions()
 
 
 def stream_model_rollover(

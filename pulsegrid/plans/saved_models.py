@@ -62,7 +62,7 @@ def sampled_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model_changeover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which predictions change from the previous model to the newest, and whether for the better."""
+    """Which predictions the newest model changes from the previous, and whether for the better."""
     new, old, *_ = *ModelStore.in_warehouse(spark, data_dir).latest(2), None, None
     beats = screening.scorable(read_table(spark, data_dir, "beats")).where(F.lit(old is not None))
     label = F.col("label")
@@ -77,6 +77,14 @@ def saved_model_changeover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def saved_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the newest logistic model and network are right as often as they claim to be."""
+    store = ModelStore.in_warehouse(spark, data_dir)
+    models = [model for family in (LOGISTIC, NETWORK) if (model := store.newest(family))]
+    scored = scoring.scores_per_model(usable_beats(spark, data_dir), models)
+    return metrics.calibration(scored, ["model_id"])
+
+
 def csv_to_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's confusion matrix on a delivery of labelled CSV lines, zeros included."""
     parsed = parsing.parse_training_lines(read_table(spark, data_dir, "csv_lines"))

@@ -28,6 +28,15 @@ LOGISTIC_PROBABILITIES = _scored_archive("logistic", _PROBABILITY)
 SVM_MARGINS = _scored_archive("svm", "scores AS margins")
 NETWORK_PROBABILITIES = _scored_archive("network", _PROBABILITY)
 
+CALIBRATION = f"""
+WITH {SCREENED_BEATS},
+scored AS (SELECT *, list_max(probability) AS top
+           FROM (({LOGISTIC_PROBABILITIES}) UNION ALL ({NETWORK_PROBABILITIES})))
+SELECT model_id, least(floor(top * 10), 9)::INT AS bin_no, count(*) AS n, avg(top) AS confidence,
+       avg((prediction = label)::INT) AS accuracy
+FROM scored JOIN usable_beats USING (beat_id) GROUP BY ALL
+"""
+
 LEADERBOARD = f"""
 WITH {SCREENED_BEATS},
 predicted AS MATERIALIZED (

@@ -1,4 +1,4 @@
-"""A session with the settings that the library's jobs run best under. Any other session works too."""
+"""A session with the settings that the library's jobs run best under. Any other works too."""
 
 from pyspark.sql import SparkSession
 

@@ -4,15 +4,11 @@ Every file in the folder and below it is read, whatever its extension, except th
 treats as hidden (names starting with `_` or `.`).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.shape import HEARTBEAT, SignalShape
-
-BYTES_PER_BATCH = 2**40
-
-# By default a file stream ignores files a week older than the newest that it has seen.
-_NEVER_TOO_OLD = "36500d"
+from pulsegrid.sources.arrivals import arriving_files
 
 
 def cell_names(shape: SignalShape) -> list[str]:
@@ -31,27 +27,13 @@ def read_csv_cells(spark: SparkSession, folder: str, shape: SignalShape = HEARTB
     return cells.select(_file_name(), "*")
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and the unchanged `line`, for callers that must not pad or cut anything."""
-    return _named_lines(spark.read.text(folder, recursiveFileLookup=True))
-
-
-def stream_csv_lines(
-    spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """`read_csv_lines` as a stream of arriving files.
-
-    `bytes_per_batch` bounds the work that is lost when a load is stopped.
-    """
-    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_NEVER_TOO_OLD)
-    return _named_lines(reader.text(folder, recursiveFileLookup=True))
-
-
-def _named_lines(text: DataFrame) -> DataFrame:
+def stream_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_name` and the unchanged `line` of arriving files. Nothing is padded or cut."""
+    text = arriving_files(spark).text(folder, recursiveFileLookup=True)
     return text.select(_file_name(), F.col("value").alias("line"))
 
 
-def _file_name():
+def _file_name() -> Column:
     # File metadata is percent-encoded, but a plus sign in it stands for itself.
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return F.url_decode(encoded).alias("file_name")

@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.sources.arrivals import arriving_files
 from pulsegrid.sources.tables import SCHEMAS
 
+DEFAULT_HOST, DEFAULT_PORT = "localhost", 9999
+
 
 def folder_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files that a receiver drops into a folder. They can be replayed after a stop."""
-    reader = spark.readStream.schema(SCHEMAS["live_lines"])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return arriving_files(spark, files_per_batch).schema(SCHEMAS["live_lines"]).parquet(folder)
 
 
-def socket_feed(spark: SparkSession, host: str = "localhost", port: int = 9999) -> DataFrame:
+def socket_feed(
+    spark: SparkSession, host: str = DEFAULT_HOST, port: int = DEFAULT_PORT
+) -> DataFrame:
     """Text lines from a TCP connection.
 
     A socket names no sender, numbers no line and cannot be replayed, so it suits a console

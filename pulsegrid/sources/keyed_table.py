@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.sources.storage import last_number, write_once
+from pulsegrid.sources.storage import exists, write_once
 
 Merge = Callable[[DataFrame], DataFrame]
 
 _VERSION = "version"
 _FAN_IN = 16
+# Enough for a century of one-second batches.
+_LEVELS = 8
 
 
 def keep_newest(keys: Sequence[str]) -> Merge:
@@ -69,7 +71,12 @@ class KeyedTable:
         return [self._folder(version) for version in _covering(self._last_version())]
 
     def _last_version(self) -> int:
-        return last_number(self.spark, f"{self.path}/{_VERSION}=")
+        """Probes only the current folders, since the others may be gone or too many to list."""
+        last = -1
+        for span in (_FAN_IN**level for level in reversed(range(_LEVELS))):
+            while exists(self.spark, self._folder(last + span)):
+                last += span
+        return last
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_VERSION}={version}"

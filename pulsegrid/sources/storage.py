@@ -62,23 +62,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def last_number(spark: SparkSession, prefix: str) -> int:
-    """The highest n of the consecutive paths `<prefix>0`, `<prefix>1`, ...; -1 if there is none.
-
-    A binary search, since a stream of one-second batches makes too many paths to list.
-    """
-    present, absent = -1, 0
-    while exists(spark, f"{prefix}{absent}"):
-        present, absent = absent, 2 * absent + 1
-    while absent - present > 1:
-        middle = (present + absent) // 2
-        if exists(spark, f"{prefix}{middle}"):
-            present = middle
-        else:
-            absent = middle
-    return present
-
-
 @contextmanager
 def staged(spark: SparkSession, path: str) -> Iterator[str]:
     """A hidden folder to fill, which becomes `path` if the block ends without an error.

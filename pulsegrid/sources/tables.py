@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pulsegrid.shape import HEARTBEAT
+from pulsegrid.sources.arrivals import arriving_files
 from pulsegrid.sources.csv_folder import cells_schema
 
 SCHEMAS = {
@@ -49,7 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream: its present files, and any that are added to it later."""
     # The file source refuses a plain file but accepts a glob that matches one.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return arriving_files(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def local_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Single MLlib fits, returned as plain arrays.
+"""MLlib's logistic regression and network, with the fitted models as plain arrays.
 
-Each function takes rows with a `features` vector and a class `label`, and MLlib's own parameters.
+Each function takes rows with a `features` vector and a class `label`, some iteration limits and
+MLlib's own parameters. It yields a solution per limit, lowest first, until one has converged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pulsegrid.families import LOGISTIC, NETWORK
 from pulsegrid.functions.inference import Classifier
 
+Layers = tuple[int, int, int]
+
 
 @dataclass(frozen=True)
 class Solution:
@@ -24,35 +27,62 @@ class Solution:
     iterations: int
     max_iter: int
 
+    @property
+    def converged(self) -> bool:
+        return self.iterations < self.max_iter
+
     def answers(self, max_iter: int) -> bool:
         """Whether the optimiser would stop at the same place under another iteration limit."""
-        return max_iter == self.max_iter or self.iterations < min(max_iter, self.max_iter)
+        return max_iter == self.max_iter or (self.converged and self.iterations < max_iter)
 
 
-def fit_softmax(rows: DataFrame, classes: Sequence[int], **params) -> Solution:
+def fit_softmax(
+    rows: DataFrame, classes: Sequence[int], limits: Collection[int], **params
+) -> Iterator[Solution]:
     """Multinomial logistic regression, with a row of weights for each of the classes that occur."""
     rank = F.array_position(F.lit(list(classes)), F.col("label").cast("int")) - 1.0
-    fitted = LogisticRegression(family="multinomial", **params).fit(rows.withColumn("label", rank))
-    weights, bias = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
-    history = fitted.summary.objectiveHistory
-    return _solution(Classifier(LOGISTIC, weights, bias), history, fitted.getMaxIter())
+    estimator = LogisticRegression(family="multinomial", **params)
+    for max_iter in sorted(limits):
+        fitted = estimator.setMaxIter(max_iter).fit(rows.withColumn("label", rank))
+        weights, bias = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+        model = Classifier(LOGISTIC, weights, bias)
+        solution = _solution(model, fitted.summary.objectiveHistory, max_iter)
+        yield solution
+        if solution.converged:
+            return
+
+
+def fit_network(
+    rows: DataFrame, layers: Layers, limits: Collection[int], **params
+) -> Iterator[Solution]:
+    """A network with a sigmoid hidden layer. Each higher limit carries on from the one before."""
+    estimator = MultilayerPerceptronClassifier(layers=list(layers), **params)
+    tolerance, earlier = estimator.getTol(), []
+    for max_iter in sorted(limits):
+        fitted = estimator.setMaxIter(max_iter - len(earlier)).fit(rows)
+        objectives = earlier + fitted.summary().objectiveHistory
+        solution = _solution(_unpack(fitted.weights.toArray(), layers), objectives, max_iter)
+        yield solution
+        if solution.converged:
+            return
+        earlier = objectives[:-1]
+        # MLlib's tolerance is relative to the loss at which a fit starts.
+        estimator.setTol(tolerance * objectives[0] / max(objectives[-1], tolerance))
+        estimator.setInitialWeights(fitted.weights)
 
 
-def fit_network(rows: DataFrame, layers: tuple[int, int, int], **params) -> Solution:
-    """A network with one sigmoid hidden layer and a softmax output."""
-    fitted = MultilayerPerceptronClassifier(layers=list(layers), **params).fit(rows)
+def _unpack(packed: np.ndarray, layers: Layers) -> Classifier:
+    """MLlib packs each layer as its weight matrix, column by column, followed by its biases."""
     inputs, hidden, outputs = layers
-    # MLlib packs each layer as its weight matrix, column by column, followed by its biases.
     ends = np.cumsum([inputs * hidden, hidden, hidden * outputs])
-    hidden_weights, hidden_bias, weights, bias = np.split(fitted.weights.toArray(), ends)
-    model = Classifier(
+    hidden_weights, hidden_bias, weights, bias = np.split(packed, ends)
+    return Classifier(
         NETWORK,
         weights.reshape(hidden, outputs).T,
         bias,
         hidden_weights.reshape(inputs, hidden).T,
         hidden_bias,
     )
-    return _solution(model, fitted.summary().objectiveHistory, fitted.getMaxIter())
 
 
 def _solution(model: Classifier, objectives: list[float], max_iter: int) -> Solution:

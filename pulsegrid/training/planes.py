@@ -6,6 +6,7 @@ gradient and curvature, and about 20 damped Newton steps finish all of them toge
 follows Chapelle, "Training a Support Vector Machine in the Primal" (2007).
 """
 
+import math
 from collections.abc import Collection, Sequence
 from itertools import batched
 from typing import NamedTuple
@@ -21,8 +22,9 @@ from pulsegrid.training.conditioning import standardised
 from pulsegrid.training.estimators import Solution
 from pulsegrid.training.training_set import TrainingSet
 
-# Planes share a pass as long as their sums fit in this much: about 115 planes for heartbeats.
-_BYTES_PER_PASS = 16 * 2**20
+# These bound a task's memory, whatever the number of classes and the width of the signals.
+_MOST_PLANES_PER_PASS = 128
+_MOST_SUMS_PER_PASS = 2_000_000
 _FIRST_DAMPING = 1e-2
 # Relative to the curvature. It covers the rounding of single-precision sums.
 _LEAST_DAMPING = 1e-6
@@ -47,7 +49,7 @@ def fit_planes(
     """Where each plane stands after each of the iteration limits."""
     coordinates = standardised(data.moments)
     size = len(coordinates.mean) + 1
-    planes_per_pass = max(1, _BYTES_PER_PASS // (4 * size * (size + 5)))
+    planes_per_pass = min(_MOST_PLANES_PER_PASS, math.ceil(_MOST_SUMS_PER_PASS / (size**2 / 2)))
     descents = [_Descent(p, data.class_counts(p.held_out), size, tolerance) for p in planes]
     solutions = {plane: [] for plane in planes}
     for limit in sorted(limits):

@@ -148,12 +148,6 @@ class Trainer:
             self._solutions[problem] += solved[plane]
 
     def _solve(self, problem: _Problem, limits: set[int]) -> None:
-        for max_iter in sorted(limits):
-            if not self._recall(problem, max_iter):
-                with self._slots:
-                    self._solutions[problem].append(self._optimise(problem, max_iter))
-
-    def _optimise(self, problem: _Problem, max_iter: int) -> Solution:
         family, reg_param, elastic_net, held_out, classes = problem
         settings, data = self.settings, self.data
         # A network fitted to decorrelated beats converges sooner too, but learns their noise.
@@ -162,15 +156,17 @@ class Trainer:
         partitions = data.partitions(settings.hidden_units if family == NETWORK else len(classes))
         rows = rows.coalesce(partitions)
 
-        tolerance = settings.tolerance if held_out is None else settings.candidate_tolerance
-        limits = {"maxIter": max_iter, "tol": tolerance}
+        params = {"tol": settings.tolerance if held_out is None else settings.candidate_tolerance}
         if family == NETWORK:
-            solution = fit_network(rows, settings.layers, seed=settings.seed, **limits)
+            solutions = fit_network(rows, settings.layers, limits, seed=settings.seed, **params)
         else:
             depth = max(2, math.ceil(math.log(partitions, _PARTIALS_PER_MERGE)))
-            penalty = {"regParam": reg_param, "elasticNetParam": elastic_net}
-            solution = fit_softmax(rows, classes, aggregationDepth=depth, **penalty, **limits)
-        return replace(solution, model=coordinates.restore(solution.model))
+            params.update(regParam=reg_param, elasticNetParam=elastic_net, aggregationDepth=depth)
+            solutions = fit_softmax(rows, classes, limits, **params)
+        with self._slots:
+            for found in solutions:
+                restored = replace(found, model=coordinates.restore(found.model))
+                self._solutions[problem].append(restored)
 
 
 def _max_iter(request: FitRequest) -> int:

@@ -39,6 +39,17 @@ def usable_arrays(data_dir: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, features, labels.astype(int)
 
 
+def columns(rows: DataFrame, order_by: str, *names: str) -> list[np.ndarray]:
+    """Some columns of a result as arrays, in order of another column."""
+    table = rows.toArrow().sort_by(order_by)
+    return [np.array(table[name].to_pylist()) for name in names]
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
 def plain_f1(labels, predictions) -> float:
     """Weighted F1 from its definition, through precision and recall."""
     pairs = Counter(zip(labels, predictions))

@@ -7,12 +7,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pulsegrid import HEARTBEAT, SignalShape
 from pulsegrid.families import FAMILIES, METHODS
-from pulsegrid.sources.tables import SCHEMAS, table_path
+from pulsegrid.sources.tables import SCHEMAS, local_table, table_path
 
 NAN, INF = float("nan"), float("inf")
 START = datetime(2026, 3, 2, 8, tzinfo=timezone.utc)
@@ -21,7 +22,8 @@ TINY = SignalShape(width=4, n_classes=3)
 ODD_NUMBERS = ["+0.3", ".25", "0.", "25E-2", " 0.5", "\t0.2\x0b", "-0", "1e-60", "3.5e+39", "007"]
 NOT_NUMBERS = [
     *("", " ", "x", "NaN", "inf", "-Infinity", "1e999", "-1e999", "4.1e", "e5", ".", "+", "+-1"),
-    *("1f", "2d", "0x1p3", "1_0", "0.3.1", "0.2 5", "\x010.5", "\xa00.25", "０.５", "−0.1", '"1"'),
+    *("1f", "2d", "0x1p3", "1_0", "0.3.1", "0.2 5", "\x010.5", "\xa00.25", '"1"'),
+    *("０.５", "−0.1"),
 ]
 CLASS_TEXTS = ["0", "1.0", "2e0", " 3 ", "+4.", "-0", "0\r", "5", "-1", "1.5", "N", "", "1e39"]
 
@@ -53,6 +55,14 @@ def separable_beats(labels, shape: SignalShape = TINY, noise: float = 0.1) -> li
     ]
 
 
+def beats_table(spark: SparkSession, beats: list[dict]) -> DataFrame:
+    return local_table(spark, beats, SCHEMAS["beats"])
+
+
+def as_line(values) -> str:
+    return ",".join(f"{value:.9e}" for value in values)
+
+
 def model_row(model_id: int, family: str, saved_at: datetime, scale: float = 1.0) -> dict:
     generator = np.random.default_rng(model_id)
     hidden = 8 if family == "network" else 0
@@ -115,7 +125,8 @@ def _cells(chance: random.Random) -> list[str]:
 
 def _line(chance: random.Random, cells: list[str]) -> str | None:
     line = ",".join(cells)
-    damaged = [None, "", " \t\r", "\xa0", ",", "," * 187, "," * 186, line[:99], line + ",", line * 3]
+    damaged = [None, "", " \t\r", "\xa0", ",", "," * 187, "," * 186]
+    damaged += [line[:99], line + ",", line * 3]
     return chance.choice(damaged) if chance.random() < 0.15 else line
 
 
@@ -142,10 +153,11 @@ def _beat(chance: random.Random, beat_id: int) -> dict:
 
 def _live_line(chance: random.Random, line_id: int) -> dict:
     sent = [START + timedelta(seconds=offset) for offset in (-86400, -0.5, 0, 59.999999, 60, 7200)]
+    before_epoch = datetime(1969, 1, 1, 0, 0, 30, tzinfo=timezone.utc)
     return {
         "line_id": line_id,
         "monitor_id": chance.choice([None, 1, 1, 1, 2, 3, 4]),
-        "sent_at": chance.choice([None, datetime(1969, 1, 1, 0, 0, 30, tzinfo=timezone.utc), *sent]),
+        "sent_at": chance.choice([None, before_epoch, *sent]),
         "received_at": START + timedelta(seconds=int(chance.expovariate(0.08)) / 4),
         "line": _line(chance, _cells(chance)),
     }
