@@ -20,34 +20,26 @@ _BEND = 10
 
 
 class HingeSums(NamedTuple):
-    """Sums over beats for one plane.
+    """Sums over beats, for one plane or with a leading axis for many.
 
     Attributes:
         hinge: The hinge loss itself.
         gap: How far the smooth loss's minimum can be from the hinge's: the duality gap.
         smooth: The smooth loss, at the given softness and at half of it.
         gradients: The gradient of each of those two.
-        curvature: The upper triangle of the Hessian of the first.
+        curvature: The upper triangle of the Hessian of the first, in single precision.
     """
 
-    hinge: float
-    gap: float
+    hinge: np.ndarray
+    gap: np.ndarray
     smooth: np.ndarray
     gradients: np.ndarray
     curvature: np.ndarray
 
-    def flatten(self) -> np.ndarray:
-        return np.concatenate([np.ravel(part) for part in self], dtype=np.float64)
-
-    @classmethod
-    def from_flat(cls, values: np.ndarray, n_weights: int) -> "HingeSums":
-        (hinge, gap), smooth, gradients, curvature = np.split(values, [2, 4, 4 + 2 * n_weights])
-        return cls(hinge, gap, smooth, gradients.reshape(2, n_weights), curvature)
-
 
 def hinge_sums(
     inputs: np.ndarray, sides: np.ndarray, planes: np.ndarray, softness: np.ndarray
-) -> list[HingeSums]:
+) -> HingeSums:
     """The sums for each row of `planes`, over the rows of `inputs`.
 
     `sides` has a row per plane that says where each beat belongs: 1, -1, or 0 to leave it out.
@@ -70,4 +62,4 @@ def hinge_sums(
     for bend, near in zip(bends, distance[:, 0] < _BEND):
         weighted = coarse[near] * bend[near, None]
         curvatures.append((weighted.T @ weighted)[triangle])
-    return list(map(HingeSums, hinge, gap, smooth, gradients, curvatures))
+    return HingeSums(hinge, gap, smooth, gradients, np.array(curvatures))

@@ -1,43 +1,50 @@
-"""Adding up a fixed-size array of statistics over all rows of a table."""
+"""Adding up fixed-size arrays of statistics over all rows of a table."""
 
 import math
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most partial sums that meet in one place.
-FAN_IN = 16
+Arrays = Sequence[np.ndarray]
+
+# The most partial sums that one task merges, and the most bytes of them that leave the executors.
+FAN_IN = 32
+MOST_BYTES_COLLECTED = 8 * 2**20
 
 
 def sum_over_batches(
-    rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], n_tasks: int
-) -> np.ndarray:
-    """The sum of `summarise`, a flat array of doubles, over the Arrow batches of non-empty rows.
+    rows: DataFrame, summarise: Callable[[pa.RecordBatch], Arrays], n_tasks: int, n_bytes: int
+) -> Arrays:
+    """The sums of the arrays that `summarise` makes of each Arrow batch of the non-empty rows.
 
-    Each of up to `n_tasks` tasks emits one partial sum. Those are merged in a tree, always in the
-    same order, so the result does not depend on which task finishes first.
+    Each of up to `n_tasks` tasks emits one partial sum of about `n_bytes`. Those are merged in a
+    tree, always in the same order, so the result does not depend on which task finishes first.
     """
 
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(summarise, batches))
-        if np.ndim(total):
-            yield pa.record_batch({"total": [total.tobytes()]})
+    def add(parts: Iterable[Arrays]) -> Arrays:
+        return reduce(lambda so_far, part: list(map(np.add, so_far, part)) or part, parts, [])
 
-    def add(partials: pa.Table) -> np.ndarray:
-        in_order = (partials["total"][row] for row in np.argsort(partials["place"].to_numpy()))
-        return sum(np.frombuffer(total.as_buffer()) for total in in_order)
+    def add_in_order(partials: pa.Table) -> Arrays:
+        places = np.argsort(partials["place"].to_numpy())
+        return add(pickle.loads(partials["sums"][row].as_buffer()) for row in places)
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sums := add(map(summarise, batches)):
+            yield pa.record_batch({"sums": [pickle.dumps(list(sums))]})
 
     def merge(partials: pa.Table) -> pa.Table:
         place = partials["place"][0].as_py() // FAN_IN
-        return pa.table({"total": [add(partials).tobytes()], "place": [place]})
+        return pa.table({"sums": [pickle.dumps(add_in_order(partials))], "place": [place]})
 
-    partials = rows.coalesce(n_tasks).mapInArrow(sum_partition, "total binary")
+    partials = rows.coalesce(n_tasks).mapInArrow(sum_partition, "sums binary")
     partials = partials.withColumn("place", F.spark_partition_id().cast("bigint"))
-    while n_tasks > FAN_IN:
+    while n_tasks > max(1, MOST_BYTES_COLLECTED // n_bytes):
         n_tasks = math.ceil(n_tasks / FAN_IN)
         neighbours = partials.groupBy(F.floor(F.col("place") / FAN_IN))
-        partials = neighbours.applyInArrow(merge, "total binary, place bigint")
-    return add(partials.toArrow())
+        partials = neighbours.applyInArrow(merge, "sums binary, place bigint")
+    return add_in_order(partials.toArrow())

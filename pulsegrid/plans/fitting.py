@@ -9,9 +9,9 @@ from pulsegrid.operators import splits
 from pulsegrid.operators.metrics import log_loss
 from pulsegrid.operators.scoring import with_scores
 from pulsegrid.plans.archive import usable_beats
-from pulsegrid.sources.model_store import ARRAYS, ModelStore
+from pulsegrid.sources.model_store import ModelStore, as_lists
 from pulsegrid.sources.storage import scratch_folder
-from pulsegrid.sources.tables import local_table, read_table
+from pulsegrid.sources.tables import MODEL_ARRAYS, local_table, read_table
 from pulsegrid.training.any_shape import fit_and_predict_all_families
 from pulsegrid.training.settings import DEFAULT_SETTINGS, TrainingSettings
 from pulsegrid.training.trainer import FitRequest, Trainer
@@ -28,10 +28,7 @@ _CLASS_WEIGHTS = (
     "reg_param double, label double, n bigint, bias double, weights array<double>, "
     "n_nonzero int, objective double"
 )
-_NETWORK_EXPORT = (
-    "n bigint, hidden_weights array<array<double>>, hidden_bias array<double>, "
-    "weights array<array<double>>, bias array<double>, loss double, accuracy double"
-)
+_NETWORK_EXPORT = f"n bigint, {MODEL_ARRAYS}, loss double, accuracy double"
 
 
 def output_store(spark: SparkSession, output: str | None) -> ModelStore:
@@ -76,13 +73,14 @@ def logistic_lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_fit_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the network on all beats; return its weights, log loss and accuracy."""
     trainer, store = Trainer(usable_beats(spark, data_dir)), output_store(spark, output)
-    if not trainer.data.n_beats:
-        return local_table(spark, [], _NETWORK_EXPORT)
-    model = trainer.fit(NETWORK, _UNPENALISED).model
-    saved = store.get(store.publish(model, _UNPENALISED._asdict()))
-    quality = log_loss(with_scores(trainer.data.beats, saved))
-    arrays = {name: getattr(model, name).tolist() for name in ARRAYS}
-    return local_table(spark, [quality.first().asDict() | arrays], _NETWORK_EXPORT)
+    rows = []
+    if trainer.data.n_beats:
+        model = trainer.fit(NETWORK, _UNPENALISED).model
+        saved = store.get(store.publish(model, _UNPENALISED._asdict()))
+        rows = [log_loss(with_scores(trainer.data.beats, saved)).first().asDict() | as_lists(model)]
+    return local_table(spark, rows, _NETWORK_EXPORT).select(
+        "n", "hidden_weights", "hidden_bias", "weights", "bias", "loss", "accuracy"
+    )
 
 
 def fit_other_signal_shape(spark: SparkSession, data_dir: str) -> DataFrame:

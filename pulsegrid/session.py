@@ -11,6 +11,10 @@ def session_builder(app_name: str = "pulsegrid") -> SparkSession.Builder:
         "spark.ui.showConsoleProgress": "false",
         # Lets Spark drop a trainer's checkpointed beats once the trainer is gone.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording where in Python each column was made takes longer than making it.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Lets streams share the session's compiled code and Python workers.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
     }
     return SparkSession.builder.appName(app_name).config(map=settings)

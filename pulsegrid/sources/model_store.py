@@ -23,6 +23,11 @@ _SCHEMA = (
 )
 
 
+def as_lists(classifier: Classifier) -> dict[str, list]:
+    """The classifier's `ARRAYS` as the values of a row."""
+    return {name: getattr(classifier, name).tolist() for name in ARRAYS}
+
+
 @dataclass(frozen=True)
 class SavedModel:
     """A classifier with its id and its release time in microseconds since the epoch."""
@@ -89,7 +94,7 @@ class ModelStore:
         model_id = 1 if last_id is None else last_id + 1
         row = {
             **settings,
-            **{name: getattr(classifier, name).tolist() for name in ARRAYS},
+            **as_lists(classifier),
             "model_id": model_id,
             "family": classifier.family,
             "saved_at": datetime.now(timezone.utc),

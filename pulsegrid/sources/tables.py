@@ -12,6 +12,11 @@ from pulsegrid.shape import HEARTBEAT
 from pulsegrid.sources.arrivals import arriving_files
 from pulsegrid.sources.csv_folder import cells_schema
 
+MODEL_ARRAYS = (
+    "weights array<array<double>>, bias array<double>, "
+    "hidden_weights array<array<double>>, hidden_bias array<double>"
+)
+
 SCHEMAS = {
     "csv_lines": "line_id bigint, file_name string, line_no bigint, line string",
     "csv_cells": f"row_id bigint, file_name string, {cells_schema(HEARTBEAT)}",
@@ -20,11 +25,7 @@ SCHEMAS = {
     "live_lines": (
         "line_id bigint, monitor_id bigint, sent_at timestamp, received_at timestamp, line string"
     ),
-    "saved_models": (
-        "model_id bigint, family string, saved_at timestamp, "
-        "weights array<array<double>>, bias array<double>, "
-        "hidden_weights array<array<double>>, hidden_bias array<double>"
-    ),
+    "saved_models": f"model_id bigint, family string, saved_at timestamp, {MODEL_ARRAYS}",
     "tuning_searches": (
         "search_id bigint, run_id bigint, family string, method string, "
         "reg_params array<double>, elastic_nets array<double>, step_sizes array<double>, "

@@ -5,12 +5,10 @@ a fit can run in whichever coordinates suit the optimiser, and be translated bac
 """
 
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 
 from pulsegrid.functions.inference import Classifier, change_basis
 
@@ -18,25 +16,17 @@ from pulsegrid.functions.inference import Classifier, change_basis
 # not blown up to full size.
 _DAMPING = 0.01
 
-# Statistics are rounded, so that the order in which their partial sums arrive cannot steer a fit.
-_DIGITS = 7
-
 
+@dataclass(frozen=True, eq=False)
 class Moments:
-    """The `mean` and sample standard `deviation` of each position of some beats."""
+    """The mean of some signals, and the sample covariance of their positions."""
 
-    def __init__(self, beats: DataFrame):
-        self._vectors = beats.select(array_to_vector("features").alias("features"))
-        summary = Summarizer.metrics("mean", "std").summary(self._vectors["features"])
-        vectors = self._vectors.select(summary).first()[0]
-        mantissas, exponents = np.frexp([vector.toArray() for vector in vectors])
-        self.mean, self.deviation = np.ldexp(mantissas.round(_DIGITS), exponents)
+    mean: np.ndarray
+    covariance: np.ndarray
 
-    @cached_property
-    def correlation(self) -> np.ndarray:
-        """Between every two positions. It takes further passes, so it is computed on demand."""
-        matrix = Correlation.corr(self._vectors, "features").first()[0]
-        return np.nan_to_num(matrix.toArray()).round(_DIGITS)
+    @property
+    def deviation(self) -> np.ndarray:
+        return np.sqrt(self.covariance.diagonal())
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,13 +73,11 @@ def decorrelated(moments: Moments) -> Coordinates:
     Neighbouring samples of a signal are almost equal, which otherwise leaves the optimiser crawling
     along narrow valleys.
     """
-    deviation = moments.deviation
-    spread = np.minimum(deviation, 1)
-    variances, directions = np.linalg.eigh(moments.correlation * np.outer(spread, spread))
-    floor = _DAMPING * variances.mean() if deviation.any() else 1.0
+    scale = _shrinkage(moments.deviation)
+    variances, directions = np.linalg.eigh(moments.covariance * np.outer(scale, scale))
+    floor = _DAMPING * variances.mean() if scale.any() else 1.0
     whitening = directions / np.sqrt(np.abs(variances) + floor) @ directions.T
-    varies = deviation[:, None] > 0
-    return Coordinates(moments.mean, whitening * varies * _shrinkage(deviation))
+    return Coordinates(moments.mean, whitening * (scale[:, None] > 0) * scale)
 
 
 def _reciprocal(deviation: np.ndarray) -> np.ndarray:

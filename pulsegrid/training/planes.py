@@ -7,24 +7,22 @@ follows Chapelle, "Training a Support Vector Machine in the Primal" (2007).
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from pulsegrid.families import SVM
 from pulsegrid.functions.hinge import HingeSums, hinge_sums
 from pulsegrid.functions.inference import Classifier
-from pulsegrid.operators.array_sum import sum_over_batches
-from pulsegrid.training.conditioning import standardised
+from pulsegrid.training.conditioning import Coordinates, standardised
 from pulsegrid.training.estimators import Solution
 from pulsegrid.training.training_set import TrainingSet
 
 # These bound a task's memory, whatever the number of classes and the width of the signals.
 _MOST_PLANES_PER_PASS = 128
-_MOST_SUMS_PER_PASS = 2_000_000
+_MOST_BYTES_PER_PASS = 8 * 2**20
 _FIRST_DAMPING = 1e-2
 # Relative to the curvature. It covers the rounding of single-precision sums.
 _LEAST_DAMPING = 1e-6
@@ -45,24 +43,21 @@ class Plane(NamedTuple):
 
 def fit_planes(
     data: TrainingSet, planes: Sequence[Plane], limits: Collection[int], tolerance: float
-) -> dict[Plane, list[Solution]]:
-    """Where each plane stands after each of the iteration limits."""
+) -> Iterator[list[Solution]]:
+    """Where each of the planes stands at each iteration limit, lowest first."""
     coordinates = standardised(data.moments)
     size = len(coordinates.mean) + 1
-    planes_per_pass = min(_MOST_PLANES_PER_PASS, math.ceil(_MOST_SUMS_PER_PASS / (size**2 / 2)))
+    planes_per_pass = min(_MOST_PLANES_PER_PASS, math.ceil(_MOST_BYTES_PER_PASS / _n_bytes(size)))
     descents = [_Descent(p, data.class_counts(p.held_out), size, tolerance) for p in planes]
-    solutions = {plane: [] for plane in planes}
     for limit in sorted(limits):
         while moving := [d for d in descents if not d.converged and d.iterations < limit]:
             for group in batched(moving, planes_per_pass):
-                for descent, sums in zip(group, _measure(data, group), strict=True):
-                    descent.advance(HingeSums.from_flat(sums / descent.n_beats, size))
-        for descent in descents:
-            model = Classifier(SVM, descent.best[None, :-1], descent.best[-1:])
-            solutions[descent.plane].append(
-                Solution(coordinates.restore(model), descent.objective, descent.iterations, limit)
-            )
-    return solutions
+                for descent, *sums in zip(group, *_measure(data, coordinates, group), strict=True):
+                    descent.advance(HingeSums(*(total / descent.n_beats for total in sums)))
+        solutions = [descent.solution(coordinates, limit) for descent in descents]
+        yield solutions
+        if all(solution.converged for solution in solutions):
+            return
 
 
 class _Descent:
@@ -95,6 +90,11 @@ class _Descent:
             self._aim()
         self.converged |= self.objective == 0
 
+    def solution(self, coordinates: Coordinates, limit: int) -> Solution:
+        """The best plane so far, as a model of the plain signal with a single row."""
+        model = coordinates.restore(Classifier(SVM, self.best[None, :-1], self.best[-1:]))
+        return Solution(model, float(self.objective), self.iterations, limit)
+
     def _step_on(self, means: HingeSums, penalty: float) -> None:
         upper = np.zeros((len(self.trial),) * 2)
         upper[np.triu_indices_from(upper)] = means.curvature
@@ -121,20 +121,21 @@ class _Descent:
         return self._gradient @ step
 
 
-def _measure(data: TrainingSet, descents: Sequence[_Descent]) -> np.ndarray:
-    """One pass over the beats, which gives a row of `HingeSums` for each plane's trial."""
-    coordinates = standardised(data.moments)
+def _measure(data: TrainingSet, coordinates: Coordinates, group: Sequence[_Descent]) -> HingeSums:
+    """One pass over the beats, which gives the sums for each plane's trial."""
     mean, scale = coordinates.mean, coordinates.basis.diagonal()
-    trials = np.array([descent.trial for descent in descents])
-    softness = np.array([descent.softness for descent in descents])
-    labels, _, held_out = np.array([descent.plane for descent in descents], float).T[:, :, None]
-
-    def summarise(batch: pa.RecordBatch) -> np.ndarray:
-        signals = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-        inputs = np.column_stack([(signals - mean) * scale, np.ones(len(batch))])
-        sides = np.where(batch["label"].to_numpy() == labels, 1.0, -1.0)
-        sides *= batch["fold"].to_numpy() != held_out
-        return np.concatenate([s.flatten() for s in hinge_sums(inputs, sides, trials, softness)])
-
-    rows, n_tasks = data.signals()
-    return sum_over_batches(rows, summarise, n_tasks).reshape(len(descents), -1)
+    trials = np.array([descent.trial for descent in group])
+    softness = np.array([descent.softness for descent in group])
+    planes = [(descent.plane.label, descent.plane.held_out) for descent in group]
+
+    def summary(signals: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> HingeSums:
+        inputs = np.column_stack([(signals - mean) * scale, np.ones(len(signals))])
+        sides = [np.where(labels == own, 1.0, -1.0) * (folds != spared) for own, spared in planes]
+        return hinge_sums(inputs, np.array(sides), trials, softness)
+
+    return HingeSums(*data.total(summary, len(trials) * _n_bytes(trials.shape[1])))
+
+
+def _n_bytes(size: int) -> int:
+    """The size of one plane's sums, nearly all of which is the curvature."""
+    return 2 * size * (size + 1)

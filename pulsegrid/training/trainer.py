@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pulsegrid.families import DEFAULT_MAX_ITER, FAMILIES, LOGISTIC, NETWORK, SVM, GridPoint
 from pulsegrid.functions.inference import Classifier
 from pulsegrid.training.conditioning import centred, decorrelated
-from pulsegrid.training.estimators import Solution, fit_network, fit_softmax
+from pulsegrid.training.estimators import fit_network, fit_softmax
+from pulsegrid.training.journal import Journal, Problem
 from pulsegrid.training.planes import Plane, fit_planes
 from pulsegrid.training.settings import DEFAULT_SETTINGS, TrainingSettings
 from pulsegrid.training.threads import map_concurrently
@@ -54,31 +55,27 @@ class Fit(NamedTuple):
     objectives: dict[int, float]
 
 
-class _Problem(NamedTuple):
-    """Everything but the iteration limit that decides the outcome of one optimisation."""
-
-    family: str
-    reg_param: float
-    elastic_net: float
-    held_out: int | None
-    classes: tuple[int, ...]
-
-
 class Trainer:
     """Fits models to usable beats with a unique `beat_id`, `features` and a `label`.
 
-    Different families may be fitted from different threads at the same time.
+    Different families may be fitted from different threads at the same time. With a `folder`, every
+    finished fit is kept there for a later trainer on the same beats and settings.
 
     Attributes:
         data: The beats, with their folds and class counts.
     """
 
-    def __init__(self, beats: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS):
+    def __init__(
+        self,
+        beats: DataFrame,
+        settings: TrainingSettings = DEFAULT_SETTINGS,
+        folder: str | None = None,
+    ):
         self.settings = settings
         self.data = TrainingSet(beats, settings)
+        self._journal = Journal(beats.sparkSession, folder)
         self._concurrency = self.data.concurrent_fits()
         self._slots = threading.Semaphore(self._concurrency)
-        self._solutions: dict[_Problem, list[Solution]] = defaultdict(list)
 
     def fit(self, family: str, point: GridPoint = GridPoint()) -> Fit:
         """One model, fitted to all beats."""
@@ -89,7 +86,7 @@ class Trainer:
         limits = defaultdict(set)
         for request in requests:
             for problem in self._problems(request):
-                if not self._recall(problem, _max_iter(request)):
+                if not self._journal.recall(problem, _max_iter(request)):
                     limits[problem].add(_max_iter(request))
         planes = {problem: own for problem, own in limits.items() if problem.family == SVM}
         jobs = [partial(self._solve, *entry) for entry in limits.items() if entry[0] not in planes]
@@ -98,7 +95,7 @@ class Trainer:
         map_concurrently(self.data.beats.sparkSession, call, jobs, self._concurrency)
         return [self._assemble(request) for request in requests]
 
-    def _problems(self, request: FitRequest) -> list[_Problem]:
+    def _problems(self, request: FitRequest) -> list[Problem]:
         """The optimisations behind a request; none if the beats leave nothing to learn."""
         family, point, held_out = request
         if family not in FAMILIES:
@@ -106,20 +103,18 @@ class Trainer:
         classes = tuple(self.data.class_counts(held_out))
         reg_param = point.reg_param or 0.0
         if family == NETWORK:
-            return [_Problem(NETWORK, 0.0, 0.0, held_out, classes)] if classes else []
+            return [Problem(NETWORK, 0.0, 0.0, held_out, classes)] if classes else []
         if len(classes) < 2:
             return []
         if family == SVM:
-            return [_Problem(SVM, reg_param, 0.0, held_out, (label,)) for label in classes]
+            return [Problem(SVM, reg_param, 0.0, held_out, (label,)) for label in classes]
         elastic_net = (point.elastic_net or 0.0) if reg_param else 0.0
-        return [_Problem(LOGISTIC, reg_param, elastic_net, held_out, classes)]
-
-    def _recall(self, problem: _Problem, max_iter: int) -> Solution | None:
-        return next((done for done in self._solutions[problem] if done.answers(max_iter)), None)
+        return [Problem(LOGISTIC, reg_param, elastic_net, held_out, classes)]
 
     def _assemble(self, request: FitRequest) -> Fit:
         """A model with a score for every class of the shape, seen in training or not."""
-        solved = {part: self._recall(part, _max_iter(request)) for part in self._problems(request)}
+        max_iter = _max_iter(request)
+        solved = {part: self._journal.recall(part, max_iter) for part in self._problems(request)}
         objectives = {k: done.objective for part, done in solved.items() for k in part.classes}
         width, hidden, n_classes = self.settings.layers
         if request.family == NETWORK:
@@ -136,18 +131,18 @@ class Trainer:
                 bias[rows] -= bias[rows].mean()
         return Fit(Classifier(request.family, weights, bias), objectives)
 
-    def _solve_planes(self, problems: Iterable[_Problem], limits: set[int]) -> None:
+    def _solve_planes(self, problems: Iterable[Problem], limits: set[int]) -> None:
         # One of the candidates will be refitted on all beats, so those fits ride along.
         planes = {
             problem._replace(held_out=fold): Plane(*problem.classes, problem.reg_param, fold)
             for problem in problems
             for fold in (problem.held_out, None)
         }
-        solved = fit_planes(self.data, list(planes.values()), limits, self.settings.svm_tolerance)
-        for problem, plane in planes.items():
-            self._solutions[problem] += solved[plane]
+        tolerance = self.settings.svm_tolerance
+        for solutions in fit_planes(self.data, list(planes.values()), limits, tolerance):
+            self._journal.record(list(zip(planes, solutions, strict=True)))
 
-    def _solve(self, problem: _Problem, limits: set[int]) -> None:
+    def _solve(self, problem: Problem, limits: set[int]) -> None:
         family, reg_param, elastic_net, held_out, classes = problem
         settings, data = self.settings, self.data
         # A network fitted to decorrelated beats converges sooner too, but learns their noise.
@@ -166,7 +161,7 @@ class Trainer:
         with self._slots:
             for found in solutions:
                 restored = replace(found, model=coordinates.restore(found.model))
-                self._solutions[problem].append(restored)
+                self._journal.record([(problem, restored)])
 
 
 def _max_iter(request: FitRequest) -> int:

@@ -5,9 +5,11 @@ import threading
 from collections.abc import Callable, Hashable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.operators.array_sum import Arrays, sum_over_batches
 from pulsegrid.operators.splits import N_FOLDS, fold_of
 from pulsegrid.shape import SignalShape
 from pulsegrid.sources.storage import checkpoint
@@ -15,16 +17,20 @@ from pulsegrid.training.conditioning import Coordinates, Moments
 from pulsegrid.training.settings import TrainingSettings
 
 Conditioning = Callable[[Moments], Coordinates]
+Summary = Callable[[np.ndarray, np.ndarray, np.ndarray], Arrays]
 
 _BYTES_PER_SAMPLE = 8
-_BYTES_PER_PARTITION = 128 * 2**20
+_MOST_BYTES_PER_PARTITION = 128 * 2**20
+_FEWEST_BEATS_PER_PARTITION = 2000
+# A shuffle spreads a few files over all cores and makes fits independent of the file layout. Beyond
+# about a terabyte it costs more than that is worth, and the scan's own splits are even enough.
+_MOST_SHUFFLED_PARTITIONS = 10_000
 # A task that emits megabytes of sums works through this many partitions first.
 _PARTITIONS_PER_SUM = 8
-# In multiplications. Sharing a pass between tasks adds a stage that merges their gradients, which
-# takes longer than a smaller pass, and launching a task takes longer than running a smaller one.
+# In multiplications. Sharing an MLlib pass between tasks adds a stage that merges their gradients,
+# which takes longer than a smaller pass, and launching a task takes longer than a smaller task.
 _SMALLEST_SHARED_PASS = 20_000_000
 _SMALLEST_TASK = 5_000_000
-_FEWEST_BEATS_PER_SUM = 1000
 # Among more beats than this, chance leaves no fold empty.
 _FEW_BEATS = 1000
 
@@ -32,28 +38,28 @@ _FEW_BEATS = 1000
 class TrainingSet:
     """Usable beats with a unique `beat_id`, `features` and a `label`. Thread-safe.
 
-    Fits read a checkpointed copy in even partitions. So no fit repeats the screening, a lost
-    executor costs only a re-read, and neither a large file nor a large class holds up a pass.
-
     Attributes:
-        beats: The beats as given, each with its cross-validation `fold`.
+        beats: A checkpointed copy of the beats in even partitions, each with its `fold`. So no fit
+            repeats the screening, a lost executor costs only a re-read, and neither a large file
+            nor a large class holds up a pass.
+        n_beats: Their number.
     """
 
     def __init__(self, beats: DataFrame, settings: TrainingSettings):
-        self._settings = settings
-        self.beats, self._counts = _deal(beats.select("beat_id", "features", "label"), settings)
-        self._made = {}
-        self._lock = threading.RLock()
-
-    @property
-    def n_beats(self) -> int:
-        """The number of beats in all folds."""
-        return int(self._counts.sum())
+        self._settings, self._made, self._lock = settings, {}, threading.RLock()
+        folded, self._counts = _deal(beats.select("beat_id", "features", "label"), settings)
+        self.n_beats = int(self._counts.sum())
+        self._n_bytes = self.n_beats * settings.shape.width * _BYTES_PER_SAMPLE
+        self._cores = beats.sparkSession.sparkContext.defaultParallelism
+        self._partitions = self._partitions_for(self.n_beats // _FEWEST_BEATS_PER_PARTITION)
+        if self._partitions <= _MOST_SHUFFLED_PARTITIONS:
+            folded = folded.repartition(self._partitions, "beat_id").sortWithinPartitions("beat_id")
+        self.beats = checkpoint(folded)
 
     @property
     def moments(self) -> Moments:
         """The statistics of the samples in all folds. They owe nothing to the labels."""
-        return self._once("moments", lambda: Moments(self.beats))
+        return self._once("moments", self._measure_moments)
 
     def class_counts(self, held_out: int | None = None) -> dict[int, int]:
         """The number of beats of each class that occurs outside the held-out fold."""
@@ -61,7 +67,7 @@ class TrainingSet:
         return {label: int(n) for label, n in enumerate(counts) if n}
 
     def partitions(self, n_scores: int) -> int:
-        """How many tasks should share a pass that computes `n_scores` weighted sums per beat."""
+        """How many tasks should share an MLlib pass with `n_scores` weighted sums per beat."""
         work = self.n_beats * self._settings.shape.width * n_scores
         return self._partitions_for(work // _SMALLEST_TASK if work >= _SMALLEST_SHARED_PASS else 1)
 
@@ -70,11 +76,15 @@ class TrainingSet:
         copies = self._cores * self._settings.cache_bytes_per_core // max(self._n_bytes, 1)
         return max(1, min(self._settings.max_concurrent_fits, copies))
 
-    def signals(self) -> tuple[DataFrame, int]:
-        """All beats as `fold`, `label` and plain `features`, and how many tasks should sum them."""
-        partitions = self._partitions_for(self.n_beats // _FEWEST_BEATS_PER_SUM)
-        rows = self._once("signals", lambda: self._copy(F.col("features"), partitions))
-        return rows, max(min(partitions, self._cores), partitions // _PARTITIONS_PER_SUM)
+    def total(self, summary: Summary, n_bytes: int) -> Arrays:
+        """One pass that adds up `summary(signals, labels, folds)`, of about `n_bytes`, by batch."""
+
+        def summarise(batch: pa.RecordBatch) -> Arrays:
+            signals = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+            return summary(signals, batch["label"].to_numpy(), batch["fold"].to_numpy())
+
+        n_tasks = max(min(self._partitions, self._cores), self._partitions // _PARTITIONS_PER_SUM)
+        return sum_over_batches(self.beats.drop("beat_id"), summarise, n_tasks, n_bytes)
 
     def vectors(
         self, conditioning: Conditioning, held_out: int | None
@@ -83,23 +93,15 @@ class TrainingSet:
 
         def convert() -> tuple[DataFrame, Coordinates]:
             coordinates = conditioning(self.moments)
-            partitions = self.partitions(max(self._settings.layers[1:]))
-            return self._copy(coordinates.of(F.col("features")), partitions), coordinates
+            features = coordinates.of(F.col("features")).alias("features")
+            return checkpoint(self.beats.select("fold", "label", features)), coordinates
 
         rows, coordinates = self._once(conditioning, convert)
         return rows if held_out is None else rows.where(F.col("fold") != held_out), coordinates
 
-    @property
-    def _n_bytes(self) -> int:
-        return self.n_beats * self._settings.shape.width * _BYTES_PER_SAMPLE
-
-    @property
-    def _cores(self) -> int:
-        return self.beats.sparkSession.sparkContext.defaultParallelism
-
     def _partitions_for(self, worthwhile_tasks: int) -> int:
-        needed = math.ceil(self._n_bytes / _BYTES_PER_PARTITION)
-        return max(min(worthwhile_tasks, self._cores), needed)
+        needed = math.ceil(self._n_bytes / _MOST_BYTES_PER_PARTITION)
+        return max(1, needed, min(worthwhile_tasks, self._cores))
 
     def _once[Made](self, key: Hashable, make: Callable[[], Made]) -> Made:
         with self._lock:
@@ -107,9 +109,17 @@ class TrainingSet:
                 self._made[key] = make()
             return self._made[key]
 
-    def _copy(self, features: Column, partitions: int) -> DataFrame:
-        dealt = self.beats.repartition(partitions, "beat_id").sortWithinPartitions("beat_id")
-        return checkpoint(dealt.select("fold", "label", features.alias("features")))
+    def _measure_moments(self) -> Moments:
+        # Measuring from one of the beats keeps the sums small, and those of a constant exactly 0.
+        origin = np.array(self.beats.first()["features"])
+
+        def power_sums(signals: np.ndarray, *_) -> Arrays:
+            offsets = signals - origin
+            return offsets.sum(axis=0), offsets.T @ offsets
+
+        sums, products = self.total(power_sums, _BYTES_PER_SAMPLE * origin.size**2)
+        scatter = products - np.outer(sums, sums) / self.n_beats
+        return Moments(origin + sums / self.n_beats, scatter / max(self.n_beats - 1, 1))
 
 
 def _deal(beats: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, np.ndarray]:

@@ -11,9 +11,9 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from pulsegrid.families import FAMILIES, HOLDOUT, KFOLD, LOGISTIC, NETWORK, SVM, Grid, GridPoint
-from pulsegrid.functions.hinge import hinge_sums
-from pulsegrid.operators.array_sum import FAN_IN, sum_over_batches
-from pulsegrid.training import estimators, planes
+from pulsegrid.functions.hinge import HingeSums, hinge_sums
+from pulsegrid.operators.array_sum import FAN_IN, MOST_BYTES_COLLECTED, sum_over_batches
+from pulsegrid.training import estimators, training_set
 from pulsegrid.training.search import Search, tune, validate
 from pulsegrid.training.settings import TrainingSettings
 from pulsegrid.training.trainer import FitRequest, Trainer
@@ -64,8 +64,9 @@ def test_a_held_out_fold_does_not_touch_its_planes(spark):
 def test_hinge_derivatives_match_finite_differences():
     sides = np.random.default_rng(1).choice([-1.0, 0.0, 1.0], (1, len(SIGNALS)))
 
-    def at(plane: np.ndarray):
-        return hinge_sums(SIGNALS, sides, plane[None], np.array([0.8]))[0]
+    def at(plane: np.ndarray) -> HingeSums:
+        sums = hinge_sums(SIGNALS, sides, plane[None], np.array([0.8]))
+        return HingeSums(*(values[0] for values in sums))
 
     plane, nudges = np.array([0.3, -0.2, 0.5, 0.1]), np.eye(4) * 1e-6
     here, nearby = at(plane), [at(plane + nudge) for nudge in nudges]
@@ -76,11 +77,21 @@ def test_hinge_derivatives_match_finite_differences():
 
 
 def test_many_partial_sums_are_merged_in_a_tree(spark):
-    def moments(batch):
-        return np.array([len(batch), batch["id"].to_numpy().sum()], dtype=np.float64)
+    def count_and_sum(batch):
+        return len(batch), batch["id"].to_numpy().sum()
 
-    rows = spark.range(0, 30, numPartitions=2 * FAN_IN + 8)
-    assert sum_over_batches(rows, moments, 2 * FAN_IN + 8).tolist() == [30, sum(range(30))]
+    rows = spark.range(0, 30, numPartitions=FAN_IN + 8)
+    totals = sum_over_batches(rows, count_and_sum, FAN_IN + 8, MOST_BYTES_COLLECTED)
+    assert list(totals) == [30, sum(range(30))]
+
+
+def test_moments_survive_a_large_offset_and_a_constant_position(spark):
+    signals = (SIGNALS * [1, 0, 1, 1] + [1e6, 0.1, 0, 0]).astype("float32").astype(float)
+    beats = [beat | {"features": list(signal)} for beat, signal in zip(OVERLAPPING, signals)]
+    moments = trainer_on(spark, beats).data.moments
+    assert moments.mean == pytest.approx(signals.mean(axis=0), rel=1e-12)
+    assert moments.covariance == pytest.approx(np.cov(signals.T), rel=1e-10)
+    assert moments.deviation[1] == 0
 
 
 def test_an_unpacked_network_predicts_like_mllibs(spark):
@@ -127,12 +138,22 @@ def test_both_svm_searches_and_their_refit_take_a_few_dozen_passes(spark, monkey
         return sum_over_batches(*arguments)
 
     passes, trainer = [], trainer_on(spark, OVERLAPPING)
-    monkeypatch.setattr(planes, "sum_over_batches", counted)
+    monkeypatch.setattr(training_set, "sum_over_batches", counted)
     for method in (KFOLD, HOLDOUT):
         tune(trainer, Search.usual(SVM, method))
     assert 0 < len(passes) <= 30
 
 
+def test_a_restarted_trainer_repeats_no_finished_fit(spark, tmp_path, monkeypatch):
+    beats = beats_table(spark, OVERLAPPING)
+    before = fit_each_family(Trainer(beats, SETTINGS, f"{tmp_path}/fits"))
+    for way_to_the_beats in ("total", "vectors"):
+        monkeypatch.delattr(training_set.TrainingSet, way_to_the_beats)
+    after = fit_each_family(Trainer(beats, SETTINGS, f"{tmp_path}/fits"))
+    for first, second in zip(before, after, strict=True):
+        assert np.array_equal(first.scores(SIGNALS), second.scores(SIGNALS))
+
+
 def test_an_iteration_limit_stops_a_plane_early(spark):
     requests = [FitRequest(SVM, GridPoint(max_iter=limit)) for limit in (0, 1, 100)]
     fits = trainer_on(spark, OVERLAPPING).fit_all(requests)
