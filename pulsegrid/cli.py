@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,7 +96,12 @@ def console(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a warehouse folder, and show or save its result."""
-    result = named_queries()[options.name](spark, options.data_dir)
+    function = named_queries()[options.name]
+    if options.output:
+        if "output" not in inspect.signature(function).parameters:
+            raise SystemExit(f"{options.name} takes no --output. Use --save for its result.")
+        function = partial(function, output=options.output)
+    result = function(spark, options.data_dir)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -140,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     report.add_argument("data_dir", help="the folder of Parquet tables")
     report.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
+    report.add_argument("--output", metavar="FOLDER", help="where a job keeps its tables or models")
     return parser
 
 

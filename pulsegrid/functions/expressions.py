@@ -11,7 +11,7 @@ def computed_once(value: Column) -> Column:
     """The value, shielded from being inlined into the filters and projections that use it.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
-    would parse a line once per use. It does not push filters through a generator's output.
+    would parse or score a line once per use. It pushes no filter through a generator's output.
     """
     return F.explode(F.array(value))
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pulsegrid.families import GRID_LISTS, KFOLD
 from pulsegrid.operators.splits import N_FOLDS
 
+# The columns that tell the logged fits apart.
+FIT_KEYS = ["search_id", "grid_idx", "fold"]
+
 
 def grid_size() -> Column:
     """The number of points of a search's grid."""
@@ -54,10 +57,9 @@ def redundant_points(searches: DataFrame) -> DataFrame:
 
 def unfinished_fits(searches: DataFrame, validation_predictions: DataFrame) -> DataFrame:
     """One row per search, `grid_idx` and `fold` for which no prediction has been logged."""
-    keys = ["search_id", "grid_idx", "fold"]
     folds = F.explode(F.sequence(F.lit(0), fits_per_point() - 1))
     needed = _numbered_points(searches).withColumn("fold", folds)
-    return needed.join(validation_predictions.select(*keys).distinct(), keys, "left_anti")
+    return needed.join(validation_predictions.select(*FIT_KEYS).distinct(), FIT_KEYS, "left_anti")
 
 
 def _numbered_points(searches: DataFrame) -> DataFrame:

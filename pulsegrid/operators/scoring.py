@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.expressions import computed_once
 from pulsegrid.functions.inference import classify, predict, predict_each, predict_routed
 from pulsegrid.operators.metrics import count_pairs
 from pulsegrid.sources.model_store import ModelStore, SavedModel
@@ -42,8 +43,11 @@ def scores_per_model(signals: DataFrame, models: list[SavedModel]) -> DataFrame:
 
 def with_prediction(signals: DataFrame, model: SavedModel | None) -> DataFrame:
     """Adds `model_id` and `prediction`; no rows without a model."""
-    prediction = F.lit(None) if model is None else predict(F.col("features"), model.classifier)
-    return _served_by(signals, model).withColumn("prediction", prediction.cast("double"))
+    if model is None:
+        prediction = F.lit(None).cast("double")
+    else:
+        prediction = computed_once(predict(F.col("features"), model.classifier))
+    return _served_by(signals, model).withColumn("prediction", prediction)
 
 
 def with_predictions(signals: DataFrame, models: dict[str, SavedModel | None]) -> DataFrame:

@@ -7,9 +7,10 @@ that have been added since.
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.operators import parsing
+from pulsegrid.plans import application
 from pulsegrid.sources.model_store import ModelStore
 from pulsegrid.sources.storage import scratch_folder
-from pulsegrid.sources.tables import stream_table
+from pulsegrid.sources.tables import stream_table, table_path
 from pulsegrid.streaming import monitoring, serving
 from pulsegrid.streaming.runner import BACKLOG, UNTIL_CAUGHT_UP
 from pulsegrid.streaming.running_scores import track_scores
@@ -18,16 +19,12 @@ from pulsegrid.streaming.sinks import append_rows
 
 def serve_live_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Classify the feed in one-second batches with the newest model, quarantining bad lines."""
-    server = serving.FeedServer(spark, _folder(spark, output))
-    server.serve(_feed(spark, data_dir), ModelStore.in_warehouse(spark, data_dir), UNTIL_CAUGHT_UP)
-    return server.predictions()
+    return _serve(spark, data_dir, output, echo=False)
 
 
 def replay_to_console(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Classify the recorded feed in place of a socket, printing each batch's first classes."""
-    server = serving.FeedServer(spark, _folder(spark, output), echo=True)
-    server.serve(_feed(spark, data_dir), ModelStore.in_warehouse(spark, data_dir), UNTIL_CAUGHT_UP)
-    return server.predictions()
+    return _serve(spark, data_dir, output, echo=True)
 
 
 def stream_model_rollover(
@@ -108,6 +105,11 @@ def stream_running_scores(
     return track_scores(predictions, _folder(spark, output), BACKLOG)
 
 
+def _serve(spark: SparkSession, data_dir: str, output: str | None, *, echo: bool) -> DataFrame:
+    feed, models = _feed(spark, data_dir), table_path(data_dir, "saved_models")
+    return application.serve(feed, models, _folder(spark, output), UNTIL_CAUGHT_UP, echo=echo)
+
+
 def _folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "stream")
 

@@ -54,19 +54,19 @@ def fold_missing_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_grid_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation F1 of every point of each hold-out search, with the best marked."""
     keys = ["search_id", "grid_idx"]
-    points = metrics.overall_scores(metrics.count_pairs(_validations(spark, data_dir), keys), keys)
-    return selection.mark_best_point(_tuned_by(HOLDOUT, points.drop("accuracy"), data_dir), "f1")
+    cells = _tuned_by(HOLDOUT, metrics.count_pairs(_validations(spark, data_dir), keys), data_dir)
+    return selection.mark_best_point(metrics.overall_scores(cells, keys).drop("accuracy"), "f1")
 
 
 def kfold_grid_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The F1 over the folds of every point of each cross-validation, with the best marked."""
-    points = selection.grid_point_scores(_validations(spark, data_dir))
-    return selection.mark_best_point(_tuned_by(KFOLD, points, data_dir), "mean_f1")
+    cells = _tuned_by(KFOLD, _cells_per_fit(spark, data_dir), data_dir)
+    return selection.mark_best_point(selection.grid_point_scores(cells), "mean_f1")
 
 
 def best_params_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning parameter values of every search, with their validation F1."""
-    points = selection.grid_point_scores(_validations(spark, data_dir))
+    points = selection.grid_point_scores(_cells_per_fit(spark, data_dir))
     return (
         selection.mark_best_point(points, "mean_f1")
         .where("chosen")
@@ -89,7 +89,7 @@ def champion_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_test_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per family and method, the F1 that validation promised against the F1 on the test set."""
-    points = selection.grid_point_scores(_validations(spark, data_dir))
+    points = selection.grid_point_scores(_cells_per_fit(spark, data_dir))
     promised = points.groupBy("search_id").agg(F.max("mean_f1").alias("validation_f1"))
     return (
         promised.join(_tested_searches(spark, data_dir), "search_id")
@@ -111,6 +111,10 @@ def _validations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "validation_predictions")
 
 
+def _cells_per_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.count_pairs(_validations(spark, data_dir), grids.FIT_KEYS)
+
+
 def _tuned_by(method: str, rows: DataFrame, data_dir: str) -> DataFrame:
     """The rows that belong to searches of one method."""
     searches = _searches(rows.sparkSession, data_dir).where(F.col("method") == method)

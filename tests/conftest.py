@@ -11,7 +11,8 @@ def spark(tmp_path_factory):
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "8g")
     session = (
         session_builder("pulsegrid-tests")
-        .master("local[*]")
+        # As on a cluster, a task that fails is tried again.
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()

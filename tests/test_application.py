@@ -93,3 +93,10 @@ def test_the_command_line_trains_reports_and_serves(spark, run, tmp_path, capsys
 def test_the_command_line_saves_a_named_query(spark, hostile_warehouse, tmp_path):
     cli.main(["query", "beats_training_check", hostile_warehouse, "--save", f"{tmp_path}/states"])
     assert sum(row.n_beats for row in spark.read.parquet(f"{tmp_path}/states").collect()) == 300
+
+
+def test_the_command_line_hands_a_job_its_folder(spark, hostile_warehouse, tmp_path):
+    cli.main(["query", "csv_rejected_lines", hostile_warehouse, "--output", str(tmp_path)])
+    assert not spark.read.parquet(f"{tmp_path}/quarantine").isEmpty()
+    with pytest.raises(SystemExit, match="takes no --output"):
+        cli.main(["query", "csv_file_audit", hostile_warehouse, "--output", str(tmp_path)])

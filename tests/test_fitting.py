@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from pulsegrid.families import FAMILIES
 from pulsegrid.plans import fitting
 from pulsegrid.sources.model_store import ARRAYS, ModelStore
 from tests import made_up
@@ -137,6 +138,14 @@ def test_width_and_classes_are_taken_from_the_data(spark, tmp_path):
     assert all((row.width, row.n_classes, row.prediction) == (4, 3, row.label) for row in rows)
 
 
+def test_other_signals_are_learnt_better_than_by_guessing(spark, sample_warehouse):
+    result = fitting.fit_other_signal_shape(spark, sample_warehouse)
+    families, labels, predictions = columns(result, "vec_id", "family", "label", "prediction")
+    guessing = np.unique_counts(labels).counts.max() / len(labels)
+    for family in FAMILIES:
+        assert np.mean((labels == predictions)[families == family]) > guessing
+
+
 @pytest.mark.parametrize(
     "query",
     [
