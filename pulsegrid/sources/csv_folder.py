@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from pulsegrid.shape import HEARTBEAT, SignalShape
 from pulsegrid.sources.arrivals import arriving_files
+from pulsegrid.sources.storage import require_visible_files
+
+# Only a line feed ends a line, so a stray carriage return cannot cut a damaged line into a valid
+# one. That of a Windows line ending is white space after the last number.
+_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def cell_names(shape: SignalShape) -> list[str]:
@@ -23,13 +28,15 @@ def cells_schema(shape: SignalShape) -> str:
 
 def read_csv_cells(spark: SparkSession, folder: str, shape: SignalShape = HEARTBEAT) -> DataFrame:
     """`file_name` and the positional text cells. Short lines are padded and long ones cut."""
-    cells = spark.read.csv(folder, cells_schema(shape), quote="", recursiveFileLookup=True)
+    require_visible_files(spark, folder)
+    cells = spark.read.csv(folder, cells_schema(shape), quote="", **_OPTIONS)
     return cells.select(_file_name(), "*")
 
 
 def stream_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`file_name` and the unchanged `line` of arriving files. Nothing is padded or cut."""
-    text = arriving_files(spark).text(folder, recursiveFileLookup=True)
+    require_visible_files(spark, folder)
+    text = arriving_files(spark).text(folder, **_OPTIONS)
     return text.select(_file_name(), F.col("value").alias("line"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.sources.arrivals import arriving_files
+from pulsegrid.sources.storage import require_visible_files
 from pulsegrid.sources.tables import SCHEMAS
 
 DEFAULT_HOST, DEFAULT_PORT = "localhost", 9999
@@ -11,6 +12,7 @@ DEFAULT_HOST, DEFAULT_PORT = "localhost", 9999
 
 def folder_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files that a receiver drops into a folder. They can be replayed after a stop."""
+    require_visible_files(spark, folder)
     return arriving_files(spark, files_per_batch).schema(SCHEMAS["live_lines"]).parquet(folder)
 
 

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -62,6 +63,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_visible_files(spark: SparkSession, folder: str) -> None:
+    """Refuse a local folder with names that Java, under an ASCII locale, would silently skip."""
+    file_system, location = _locate(spark, folder)
+    if file_system.getUri().getScheme() != "file" or _file_name_encoding(spark) == "UTF-8":
+        return
+    for path in Path(location.toUri().getPath()).rglob("*"):
+        if not path.name.isascii():
+            raise OSError(f"Spark cannot see {path}. Start it with LC_ALL=C.UTF-8.")
+
+
 @contextmanager
 def staged(spark: SparkSession, path: str) -> Iterator[str]:
     """A hidden folder to fill, which becomes `path` if the block ends without an error.
@@ -113,6 +124,10 @@ def read_or_empty(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(struct).parquet(*paths).select(*struct.names)
 
 
+def _file_name_encoding(spark: SparkSession) -> str:
+    return spark._jvm.System.getProperty("sun.jnu.encoding")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())

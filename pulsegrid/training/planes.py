@@ -23,10 +23,17 @@ from pulsegrid.training.training_set import TrainingSet
 # These bound a task's memory, whatever the number of classes and the width of the signals.
 _MOST_PLANES_PER_PASS = 128
 _MOST_BYTES_PER_PASS = 8 * 2**20
-_FIRST_DAMPING = 1e-2
-# Relative to the curvature. It covers the rounding of single-precision sums.
-_LEAST_DAMPING = 1e-6
-_ROUNDING = 1e-12
+
+# Damping shortens a step. It rises after one that overshot and falls after any other, down to a
+# share of the curvature that covers the error of single-precision sums.
+_FIRST_DAMPING, _LEAST_DAMPING = 1e-2, 1e-6
+_DAMPING_RISE, _DAMPING_FALL = 10, 3
+
+# The softness is halved once a step promises no more than this many times what smoothing costs.
+_GAIN_PER_GAP = 3
+
+# Losses that differ by less than this share are equal.
+_NOISE = 1e-12
 
 
 class Plane(NamedTuple):
@@ -61,7 +68,13 @@ def fit_planes(
 
 
 class _Descent:
-    """One plane's way to its minimum. Each `trial` is the weights, then the bias."""
+    """One plane's way to its minimum. A point on it is the weights, then the bias.
+
+    Attributes:
+        trial: The point that the next pass measures, at the current `softness`.
+        best: The point with the lowest true `objective` so far.
+        iterations: The steps taken. The first pass only measures the start.
+    """
 
     def __init__(self, plane: Plane, class_counts: dict[int, int], size: int, tolerance: float):
         self.plane, self.n_beats = plane, sum(class_counts.values())
@@ -73,7 +86,10 @@ class _Descent:
         self._constant_loss = 2 * min(share, 1 - share)
         self._tolerance = tolerance
         self._ridge = np.append(np.full(size - 1, plane.reg_param), 0.0)
-        self._damping, self._loss_to_beat = _FIRST_DAMPING, np.inf
+        self._damping = _FIRST_DAMPING
+        # The last point that was taken, and the smooth objective with its derivatives there.
+        self._origin, self._loss_to_beat = self.trial, np.inf
+        self._gradient, self._hessian = np.zeros(size), np.zeros((size, size))
 
     def advance(self, means: HingeSums) -> None:
         """Take the trial unless it raised the smooth loss, and choose the next one."""
@@ -81,13 +97,13 @@ class _Descent:
         penalty = self._ridge @ self.trial**2 / 2
         if means.hinge + penalty < self.objective:
             self.best, self.objective = self.trial, means.hinge + penalty
-        if means.smooth[0] + penalty <= self._loss_to_beat * (1 + _ROUNDING):
-            self._step_on(means, penalty)
+        if means.smooth[0] + penalty <= self._loss_to_beat * (1 + _NOISE):
+            self._take_trial(means, penalty)
         else:
             overshoot = self.trial - self._origin
             bend = -self._gradient @ overshoot / (overshoot @ overshoot)
-            self._damping = max(10 * self._damping, bend)
-            self._aim()
+            self._damping = max(_DAMPING_RISE * self._damping, bend)
+        self.trial = self._origin + self._newton_step(self._gradient, self._damping)
         self.converged |= self.objective == 0
 
     def solution(self, coordinates: Coordinates, limit: int) -> Solution:
@@ -95,30 +111,28 @@ class _Descent:
         model = coordinates.restore(Classifier(SVM, self.best[None, :-1], self.best[-1:]))
         return Solution(model, float(self.objective), self.iterations, limit)
 
-    def _step_on(self, means: HingeSums, penalty: float) -> None:
+    def _take_trial(self, means: HingeSums, penalty: float) -> None:
         upper = np.zeros((len(self.trial),) * 2)
         upper[np.triu_indices_from(upper)] = means.curvature
         self._origin, self._hessian = self.trial, upper + np.triu(upper, 1).T + np.diag(self._ridge)
-        self._damping = max(self._damping / 3, _LEAST_DAMPING * upper.diagonal().max())
+        least_damping = max(_LEAST_DAMPING * upper.diagonal().max(), _NOISE)
+        self._damping = max(self._damping / _DAMPING_FALL, least_damping)
         losses, gradients = means.smooth + penalty, means.gradients + self._ridge * self.trial
 
-        self._loss_to_beat, self._gradient = losses[0], gradients[0]
-        gain = self._aim()
-        # Without a penalty the minimum may be 0, which no relative tolerance would ever reach.
-        scale = self.objective if self.plane.reg_param else self._constant_loss
+        if self.plane.reg_param:
+            damping, scale = least_damping, self.objective
+        else:
+            # The minimum may be 0 and lie at infinity, so only a step's actual promise is counted.
+            damping, scale = self._damping, self._constant_loss
+        gain = -gradients[0] @ self._newton_step(gradients[0], damping)
         self.converged = gain + means.gap <= self._tolerance * scale
-        if gain <= 3 * means.gap:
-            # The smoothing now costs about as much as is left to gain under it, so it is halved.
-            self.softness /= 2
-            self._loss_to_beat, self._gradient = losses[1], gradients[1]
-            self._aim()
-
-    def _aim(self) -> float:
-        """Set the trial one Newton step from the origin, and return the gain that it promises."""
-        damped = self._hessian + self._damping * np.eye(len(self._origin))
-        step = np.linalg.solve(damped, self._gradient)
-        self.trial = self._origin - step
-        return self._gradient @ step
+
+        halvings = int(gain <= _GAIN_PER_GAP * means.gap)
+        self.softness /= 2**halvings
+        self._loss_to_beat, self._gradient = losses[halvings], gradients[halvings]
+
+    def _newton_step(self, gradient: np.ndarray, damping: float) -> np.ndarray:
+        return -np.linalg.solve(self._hessian + damping * np.eye(len(gradient)), gradient)
 
 
 def _measure(data: TrainingSet, coordinates: Coordinates, group: Sequence[_Descent]) -> HingeSums:

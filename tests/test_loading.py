@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from pulsegrid.plans import deliveries
+from pulsegrid.sources import storage
 from pulsegrid.streaming.loading import CsvLoader
 from tests.made_up import TINY
 
@@ -13,6 +14,7 @@ FILES = {
     "ward [1] é+%.csv": "1e-1,+.5,0.,25E-2,2e0\r\n1e-1,+.5,0.,25E-2,2\r\n",
     "2026/march/no extension": "a,b,c,d,class\n1,2,3,4,0\n\n1,2,3\n1,2,3,4,1,9\n1,NaN,3,4,0\n",
     "labels.csv": '1,2,3,4,3\n1,2,3,4,0.5\n1,2,3,"4",0',
+    "stray return.csv": "1,2\r1,2,3,4,0\n",
     "empty.csv": "",
 }
 REPEATED = ("ward [1] é+%.csv", [float(np.float32(0.1)), 0.5, 0.0, 0.25], 2.0)
@@ -40,6 +42,7 @@ def test_every_line_is_loaded_or_quarantined_with_its_reason(csv_folder, loader)
         ("a,b,c,d,class", "sample", 0),
         ("", "blank", None),
         ("1,2,3", "width", None),
+        ("1,2\r1,2,3,4,0", "width", None),
         ("1,2,3,4,1,9", "width", None),
         ("1,NaN,3,4,0", "sample", 1),
         ("1,2,3,4,3", "label", 4),
@@ -68,6 +71,12 @@ def test_a_folder_without_files_loads_as_empty_tables(tmp_path, loader):
     assert loader.beats().collect() == loader.quarantine().collect() == []
 
 
+def test_a_load_that_would_miss_accented_names_is_refused(csv_folder, loader, monkeypatch):
+    monkeypatch.setattr(storage, "_file_name_encoding", lambda spark: "ANSI_X3.4-1968")
+    with pytest.raises(OSError, match="cannot see .*é"):
+        loader.load_folder(str(csv_folder))
+
+
 def test_a_scan_cuts_an_overlong_line_to_size(spark, csv_folder):
     scanned = deliveries.scan_csv_folder(spark, str(csv_folder), TINY).collect()
     assert sorted(scanned) == sorted([*BEATS, ("no extension", [1.0, 2.0, 3.0, 4.0], 1.0)])

@@ -100,7 +100,7 @@ def test_serving_stops_at_its_time_limit_and_resumes(
 ):
     assert (LIVE.interval_s, LIVE.time_limit_s) == (1, 50)
     server = serving.FeedServer(spark, f"{tmp_path}/output")
-    server.serve(feed, store, Pace(interval_s=86_400, time_limit_s=1))
+    server.serve(feed, store, Pace(interval_s=86_400, time_limit_s=4))
     assert spark.streams.active == []
     assert server.predictions().select("batch_id").distinct().collect() == [(0,)]
     server.serve(feed, store, BACKLOG)

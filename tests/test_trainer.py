@@ -53,6 +53,14 @@ def test_planes_are_as_good_as_mllibs(spark, reg_param):
     assert objectives[1] <= 1.002 * objective(mllib.coefficients.toArray(), mllib.intercept)
 
 
+def test_a_plane_reaches_a_minimum_that_lies_on_the_hinge_itself(spark):
+    # Nine equal beats and one other are sqrt(187 * 10) apart once standardised. The best plane puts
+    # all of them exactly on its margin.
+    beats = [{"beat_id": i, "features": [i // 9] * 187, "label": i // 9} for i in range(10)]
+    fit = trainer_on(spark, beats, TrainingSettings()).fit(SVM, GridPoint(reg_param=1.0))
+    assert fit.objectives[1] == pytest.approx(2 / (187 * 10), rel=2e-3)
+
+
 def test_a_held_out_fold_does_not_touch_its_planes(spark):
     whole = trainer_on(spark, OVERLAPPING)
     (shared,) = whole.fit_all([FitRequest(SVM, held_out=2)])
