@@ -2,7 +2,7 @@
 
 MLlib has only a two-class SVM. One-vs-rest cross-validation fits it 50 times or more, each with its
 own copy of the beats and several hundred passes over it. Here one aggregation gives every plane's
-gradient and curvature, and about 20 damped Newton steps finish all of them together. The method
+gradient and curvature, and about 25 damped Newton steps finish all of them together. The method
 follows Chapelle, "Training a Support Vector Machine in the Primal" (2007).
 """
 
@@ -29,6 +29,9 @@ _MOST_BYTES_PER_PASS = 8 * 2**20
 _FIRST_DAMPING, _LEAST_DAMPING = 1e-2, 1e-6
 _DAMPING_RISE, _DAMPING_FALL = 10, 3
 
+# The part of a step that is tried next if the whole of it overshot.
+_RETREAT = 1 / 3
+
 # The softness is halved once a step promises no more than this many times what smoothing costs.
 _GAIN_PER_GAP = 3
 
@@ -99,11 +102,11 @@ class _Descent:
             self.best, self.objective = self.trial, means.hinge + penalty
         if means.smooth[0] + penalty <= self._loss_to_beat * (1 + _NOISE):
             self._take_trial(means, penalty)
+            step = self._newton_step(self._gradient, self._damping)
         else:
-            overshoot = self.trial - self._origin
-            bend = -self._gradient @ overshoot / (overshoot @ overshoot)
-            self._damping = max(_DAMPING_RISE * self._damping, bend)
-        self.trial = self._origin + self._newton_step(self._gradient, self._damping)
+            self._damping *= _DAMPING_RISE
+            step = (self.trial - self._origin) * _RETREAT
+        self.trial = self._origin + step
         self.converged |= self.objective == 0
 
     def solution(self, coordinates: Coordinates, limit: int) -> Solution:
