@@ -88,8 +88,9 @@ class Trainer:
             for problem in self._problems(request):
                 if not self._journal.recall(problem, _max_iter(request)):
                     limits[problem].add(_max_iter(request))
-        planes = {problem: own for problem, own in limits.items() if problem.family == SVM}
-        jobs = [partial(self._solve, *entry) for entry in limits.items() if entry[0] not in planes]
+        planes = {problem: limits.pop(problem) for problem in list(limits) if problem.family == SVM}
+        side_by_side = min(len(limits), self._concurrency)
+        jobs = [partial(self._solve, problem, own, side_by_side) for problem, own in limits.items()]
         if planes:
             jobs.append(partial(self._solve_planes, planes, set().union(*planes.values())))
         map_concurrently(self.data.beats.sparkSession, call, jobs, self._concurrency)
@@ -142,13 +143,14 @@ class Trainer:
         for solutions in fit_planes(self.data, list(planes.values()), limits, tolerance):
             self._journal.record(list(zip(planes, solutions, strict=True)))
 
-    def _solve(self, problem: Problem, limits: set[int]) -> None:
+    def _solve(self, problem: Problem, limits: set[int], side_by_side: int) -> None:
         family, reg_param, elastic_net, held_out, classes = problem
         settings, data = self.settings, self.data
         # A network fitted to decorrelated beats converges sooner too, but learns their noise.
         decorrelate = family == LOGISTIC and reg_param == 0
         rows, coordinates = data.vectors(decorrelated if decorrelate else centred, held_out)
-        partitions = data.partitions(settings.hidden_units if family == NETWORK else len(classes))
+        n_scores = settings.hidden_units if family == NETWORK else len(classes)
+        partitions = data.partitions(n_scores, side_by_side)
         rows = rows.coalesce(partitions)
 
         params = {"tol": settings.tolerance if held_out is None else settings.candidate_tolerance}

@@ -66,10 +66,14 @@ class TrainingSet:
         counts = self._counts.sum(axis=0) - (0 if held_out is None else self._counts[held_out])
         return {label: int(n) for label, n in enumerate(counts) if n}
 
-    def partitions(self, n_scores: int) -> int:
-        """How many tasks should share an MLlib pass with `n_scores` weighted sums per beat."""
+    def partitions(self, n_scores: int, n_fits: int) -> int:
+        """How many tasks should share an MLlib pass with `n_scores` weighted sums per beat.
+
+        The `n_fits` fits that run side by side divide the cores between them.
+        """
         work = self.n_beats * self._settings.shape.width * n_scores
-        return self._partitions_for(work // _SMALLEST_TASK if work >= _SMALLEST_SHARED_PASS else 1)
+        worthwhile = work // _SMALLEST_TASK if work >= _SMALLEST_SHARED_PASS else 1
+        return self._partitions_for(min(worthwhile, self._cores // n_fits))
 
     def concurrent_fits(self) -> int:
         """How many MLlib fits can hold their copy of the beats in memory at the same time."""
