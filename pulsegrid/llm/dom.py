@@ -1,7 +1,7 @@
 """The block structure of an HTML page, tolerant of missing and misplaced tags."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import groupby
@@ -45,7 +45,7 @@ _MOST_LAYOUT_PARTS = 8
 
 @dataclass(eq=False)
 class Element:
-    """An element that structures the page. Inline markup only counts towards its `style`.
+    """An element that structures the page. Inline markup only counts towards its style.
 
     Attributes:
         label: The tag with the words of its class, id and role.
@@ -64,12 +64,6 @@ class Element:
     children: list["Element"] = field(default_factory=list)
     inline_tags: set[str] = field(default_factory=set)
 
-    @property
-    def style(self) -> int:
-        """A hash of how the element presents its content."""
-        labels = [label for label, _ in groupby(child.label for child in self.children)]
-        return fingerprint(" ".join([*labels, *sorted(self.inline_tags)]))
-
 
 @dataclass
 class Page:
@@ -78,6 +72,14 @@ class Page:
     elements: list[Element]
     blocks: list[tuple[Element, str]]
 
+    def styles(self) -> dict[int, int]:
+        """For each key, a hash of the markup by which its elements present their content."""
+        markup = defaultdict(set)
+        for element in self.elements:
+            labels = [label for label, _ in groupby(child.label for child in element.children)]
+            markup[element.key].add(" ".join([*labels, *sorted(element.inline_tags)]))
+        return {key: fingerprint("/".join(sorted(own))) for key, own in markup.items()}
+
 
 def parse(html: str) -> Page:
     """The page's structure and visible text, with references decoded and white space collapsed."""

@@ -103,7 +103,7 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = Counter()
             for site, html in zip(*(column.to_pylist() for column in batch[step].columns)):
                 page = parse(html)
-                counts.update({(site, node.key, node.style, 0) for node in page.elements})
+                counts.update((site, node, style, 0) for node, style in page.styles().items())
                 counts.update(
                     {(site, node.key, fingerprint(text), len(text)) for node, text in page.blocks}
                 )
