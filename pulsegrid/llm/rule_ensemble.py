@@ -5,6 +5,7 @@ keeps few of them, and those compile to a plain column expression. See Friedman
 "Predictive Learning via Rule Ensembles" (2008).
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SHRINKAGE = 0.2
-_ROW_SHARE, _STATISTIC_SHARE = 0.6, 0.5
+_ROW_SHARE, _STATISTIC_SHARE, _FEWEST_STATISTICS = 0.6, 2 / 3, 4
 _SMALLEST_LEAF = 2
 _NEWTON_STEPS, _SWEEPS_PER_STEP, _TOLERANCE = 30, 30, 1e-4
 _LEAST_CURVATURE = 1e-4
@@ -65,25 +66,32 @@ class RuleEnsemble:
 def fit_rule_ensemble(
     statistics: Mapping[str, np.ndarray],
     labels: np.ndarray,
-    n_trees: int = 60,
+    n_fits: int = 8,
+    n_trees: int = 12,
     depth: int = 3,
     penalty: float = 3e-4,
     seed: int = 0,
 ) -> RuleEnsemble:
     """Fit to 0/1 labels, under an L1 `penalty` per unit of mean log loss.
 
-    Without examples of both labels there are no rules, and the odds are the smoothed base rate.
+    A lasso rests on a single rule if that happens to fit all examples. So the result is the mean of
+    `n_fits`, each with its own `n_trees` over a random two thirds of the statistics, or all if those
+    are few. Without examples of both labels there are no rules, only the smoothed base rate.
     """
     base = float(np.log((labels.sum() + 0.25) / (len(labels) - labels.sum() + 0.25)))
     if len(set(labels)) < 2:
         return RuleEnsemble(base, {})
-    # Of rules that pick the same examples, the shortest stands for all.
-    by_coverage = {}
-    for rule in sorted(_boost(statistics, labels, base, n_trees, depth, seed), key=len):
-        by_coverage.setdefault(_holds(rule, statistics).tobytes(), rule)
-    coverage = [np.ones(len(labels), bool), *(np.frombuffer(rows, bool) for rows in by_coverage)]
-    intercept, *weights = logistic_lasso(np.column_stack(coverage), labels, penalty).tolist()
-    return RuleEnsemble(intercept, {r: w for r, w in zip(by_coverage.values(), weights) if w})
+    random, weights = np.random.default_rng(seed), Counter()
+    for _ in range(n_fits):
+        own = {name: statistics[name] for name in _some_of(list(statistics), random)}
+        # Of rules that pick the same examples, the shortest stands for all.
+        by_coverage = {np.ones(len(labels), bool).tobytes(): ()}
+        for rule in sorted(_boost(own, labels, base, n_trees, depth, random), key=len):
+            by_coverage.setdefault(_holds(rule, own).tobytes(), rule)
+        coverage = np.column_stack([np.frombuffer(rows, bool) for rows in by_coverage])
+        fitted = logistic_lasso(coverage, labels, penalty) / n_fits
+        weights.update(dict(zip(by_coverage.values(), fitted.tolist())))
+    return RuleEnsemble(weights.pop(()), {rule: own for rule, own in weights.items() if own})
 
 
 def logistic_lasso(indicators: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
@@ -131,16 +139,15 @@ def _boost(
     base: float,
     n_trees: int,
     depth: int,
-    seed: int,
+    random: np.random.Generator,
 ) -> Iterator[Rule]:
     """The paths of trees that are each grown on the errors of those before them."""
-    random, odds = np.random.default_rng(seed), np.full(len(labels), base)
+    odds = np.full(len(labels), base)
     for _ in range(n_trees):
         fitted = _sigmoid(odds)
         errors, curvature = labels - fitted, fitted * (1 - fitted)
         drawn = random.random(len(labels)) < _ROW_SHARE
-        n_names = max(1, round(_STATISTIC_SHARE * len(statistics)))
-        names = random.choice(list(statistics), n_names, replace=False).tolist()
+        names = _some_of(list(statistics), random)
         nodes = [((), np.ones(len(labels), bool))]
         while nodes:
             path, inside = nodes.pop()
@@ -154,6 +161,11 @@ def _boost(
                 odds[inside] += _SHRINKAGE * errors[rows].sum() / (curvature[rows].sum() + 1)
 
 
+def _some_of(names: list[str], random: np.random.Generator) -> list[str]:
+    size = max(round(_STATISTIC_SHARE * len(names)), _FEWEST_STATISTICS)
+    return random.permutation(names).tolist()[:size]
+
+
 def _best_split(statistics: Mapping[str, np.ndarray], errors: np.ndarray) -> Condition | None:
     """The cut, midway between two values, that explains most of the errors' variance."""
     n, best, most = len(errors), None, 1e-9
