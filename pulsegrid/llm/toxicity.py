@@ -68,6 +68,7 @@ def fit_toxicity_model(
     max_confirmed: int = 10_000,
     max_unlabelled: int = 30_000,
     max_terms: int = 2000,
+    sensitivity: float = 1.5,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the `documents` whose `doc_id` is `confirmed` toxic, and from all as unlabelled.
@@ -76,6 +77,9 @@ def fit_toxicity_model(
     random `max_confirmed` and `max_unlabelled` documents, through the `max_terms` terms that are
     most clearly commoner in the confirmed ones. Null ids are skipped and a repeated id is one
     example. Without any confirmed document, the model finds nothing toxic.
+
+    The fit raises weights no further than its own examples need, which leaves new documents with a
+    little less evidence just short. `sensitivity` multiplies the weights to give those some room.
     """
     if not 0 < prior < 1:
         raise ValueError(f"The prior must lie strictly between 0 and 1, not at {prior}.")
@@ -89,7 +93,8 @@ def fit_toxicity_model(
         return ToxicityModel([], np.zeros(0), -np.inf)
 
     examples = examples.withColumn("text", readable("text"))
-    terms = _telling_terms(examples, sizes[True], sizes[False], prior, max_terms)
+    evidence = _telling_terms(examples, sizes[True], sizes[False], prior, max_terms)
+    terms = list(evidence)
     cells = text_function(
         partial(_density_lists, terms), "columns array<bigint>, values array<double>", F.col("text")
     )
@@ -99,8 +104,10 @@ def fit_toxicity_model(
     table = table.sort_by([("toxic", "ascending"), ("doc_id", "ascending")])
     (columns, offsets), (values, _) = from_lists(table["columns"]), from_lists(table["values"])
     matrix = SparseRows(len(table), rows_of(offsets), columns, values)
-    is_positive = table["toxic"].to_numpy()
-    return ToxicityModel(terms, *minimise_risk(matrix, len(terms), is_positive, prior))
+    # Weight comes cheap to terms with strong evidence, so doubtful ones only explain what is left.
+    penalties = np.array(list(evidence.values())) ** -2.0
+    weights, bias = minimise_risk(matrix, table["toxic"].to_numpy(), prior, penalties)
+    return ToxicityModel(terms, sensitivity * weights, bias)
 
 
 def fit_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -114,17 +121,14 @@ def fit_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def minimise_risk(
-    examples: SparseRows,
-    n_columns: int,
-    is_positive: np.ndarray,
-    prior: float,
-    penalty: float = 0.002,
+    examples: SparseRows, is_positive: np.ndarray, prior: float, penalties: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """The weights and bias with the least non-negative risk under the sigmoid loss, by Adam.
 
     Rows that are not positive are unlabelled. Weights stay at or above 0, so that no amount of
-    harmless words cancels a toxic one. `penalty` is their L1 cost, in errors on single examples.
+    harmless words cancels a toxic one. `penalties` are their L2 costs, in errors on single examples.
     """
+    n_columns = len(penalties)
     positive_share = prior * is_positive / is_positive.sum()
     negative_share = ~is_positive / (~is_positive).sum() - positive_share
     point = np.append(np.zeros(n_columns), -1.0)
@@ -136,7 +140,7 @@ def minimise_risk(
         slopes = -negative_share if overfitted else negative_share - positive_share
         slopes = slopes * scores * (1 - scores)
         gradient = np.bincount(examples.columns, examples.values * slopes[examples.rows], n_columns)
-        gradient = np.append(gradient + penalty / examples.n_rows, slopes.sum())
+        gradient = np.append(gradient + penalties * point[:-1] / examples.n_rows, slopes.sum())
         velocity += (1 - _MOMENTUM) * (gradient - velocity)
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
         point -= _STEP_SIZE * velocity / np.sqrt(scale / (1 - _SCALE_MEMORY**step) + 1e-24)
@@ -146,8 +150,8 @@ def minimise_risk(
 
 def _telling_terms(
     examples: DataFrame, n_positive: int, n_unlabelled: int, prior: float, most: int
-) -> list[str]:
-    """The terms with the strongest evidence that most documents which hold them are toxic."""
+) -> dict[str, float]:
+    """The terms whose documents are most evidently toxic, each with that evidence."""
     counts = examples.select("toxic", "text").mapInArrow(
         _count_documents, "term string, positive bigint, unlabelled bigint"
     )
@@ -162,7 +166,7 @@ def _telling_terms(
     least_share = prior + _LEAST_LIFT * (1 - prior)
     mostly_toxic = prior * positive / n_positive >= least_share * unlabelled / n_unlabelled
     telling = counts.where(mostly_toxic & (evidence >= _LEAST_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").take(most)]
+    return dict(telling.orderBy(evidence.desc(), "term").select("term", evidence).take(most))
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
