@@ -1,11 +1,14 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
+import codecs
 import json
 import os
+import re
+import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +23,21 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _MOST_CACHED_BYTES = 96 * 2**20
 _BYTES_PER_CACHE_ENTRY = 150
-_CHUNKS_PER_CALL = 4096
+
+_BYTES = np.arange(256)
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_IS_OTHER_ASCII = ~_IS_LETTER & (_BYTES < 128)
+_IS_BLANK = np.isin(_BYTES, list(string.whitespace.encode()))
 # The first bytes, in UTF-8, of every character that may be white space.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_START_SPACE = np.isin(_BYTES, [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Latin, Greek or Cyrillic letters, after a space or none.
+_SINGLE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# A byte-level vocabulary writes visible Latin-1 bytes as they are, and numbers the others from 256.
+_STAND_INS = map(chr, count(256))
+_BYTE_SYMBOLS = "".join(
+    symbol if symbol.isprintable() and symbol != " " else next(_STAND_INS)
+    for symbol in map(chr, range(256))
+)
 
 
 def token_pieces(
@@ -38,17 +53,22 @@ def token_pieces(
     The tokenizer file is read where the job is submitted, by default from `TOKENIZER_DIR`.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    cut = partial(_cut_documents, Path(path).read_text("utf-8"), max_tokens, end_id)
+    definition = Path(path).read_text("utf-8")
+    new_encoder = partial(_Encoder, definition, _never_merges_across_words(json.loads(definition)))
+    cut = partial(_cut_documents, new_encoder, max_tokens, end_id)
     texts = documents.select(documents["doc_id"].cast("bigint"), readable("text").alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def _cut_documents(
-    definition: str, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    new_encoder: Callable[[], "_Encoder"],
+    max_tokens: int,
+    end_id: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
     for batch in text_batches(batches):
-        encoder = encoder or _Encoder(definition)
+        encoder = encoder or new_encoder()
         ids, offsets = encoder.encode(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
         n_pieces = -(-sizes // max_tokens)
@@ -69,28 +89,21 @@ def _cut_documents(
 class _Encoder:
     """A tokenizer that encodes each distinct word once, where that cannot change the ids."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, by_word: bool):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _never_merges_across_words(json.loads(definition))
+        self._model, self._by_word = self._tokenizer.model, by_word
         self._cache: dict[str, bytes] = {}
         self._cached_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's start."""
         content, text_offsets = from_blobs(texts, np.uint8)
-        is_cut = np.zeros(len(content) + 1, dtype=bool)
-        if self._by_word:
-            spaces = np.flatnonzero(content[:-1] == ord(" "))
-            is_cut[spaces] = ~_MAY_START_SPACE[content[spaces + 1]]
-            # A text's last space is not followed by the next text's first word.
-            is_cut[text_offsets - 1] = False
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_starts(content, text_offsets) if self._by_word else np.unique(text_offsets)
         chunks = to_blobs(content, cuts).view(pa.string()).dictionary_encode()
         ids, offsets = from_blobs(self._encode_each(chunks.dictionary).take(chunks.indices), np.uintc)
         return ids, offsets[np.searchsorted(cuts, text_offsets)]
@@ -100,18 +113,36 @@ class _Encoder:
             self._cache, self._cached_bytes = {}, 0
         strings = chunks.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._cache.get, strings))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for places in batched(missing, _CHUNKS_PER_CALL):
-            new = [strings[place] for place in places]
-            results = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, chunk, result in zip(places, new, results, strict=True):
-                encoded[place] = self._cache[chunk] = array("I", result.ids).tobytes()
-                self._cached_bytes += _BYTES_PER_CACHE_ENTRY + len(chunk) + len(encoded[place])
+        for place in [place for place, ids in enumerate(encoded) if ids is None]:
+            chunk = strings[place]
+            encoded[place] = self._cache[chunk] = array("I", self._encode(chunk)).tobytes()
+            self._cached_bytes += _BYTES_PER_CACHE_ENTRY + len(chunk) + len(encoded[place])
         return pa.array(encoded, pa.large_binary())
 
+    def _encode(self, chunk: str) -> list[int]:
+        # A single word needs no splitting, which takes the tokenizer longer than the merges do.
+        if self._by_word and _SINGLE_WORD.fullmatch(chunk):
+            symbols = codecs.charmap_decode(chunk.encode(), "strict", _BYTE_SYMBOLS)[0]
+            return [token.id for token in self._model.tokenize(symbols)]
+        return self._tokenizer.encode(chunk, add_special_tokens=False).ids
+
+
+def _word_starts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 texts where a byte-level tokenizer always starts a new token."""
+    is_start = np.zeros(len(content) + 1, dtype=bool)
+    # An ASCII letter is never joined with a following ASCII character of another kind.
+    is_start[1:-1] = _IS_LETTER[content[:-1]] & _IS_OTHER_ASCII[content[1:]]
+    # The last white space before a word stands alone, unless it is a space, which joins the word.
+    is_last_blank = np.append(_IS_BLANK[content[:-1]] & ~_MAY_START_SPACE[content[1:]], [False] * 2)
+    is_last_blank[text_offsets - 1] = False
+    is_start |= is_last_blank[: len(is_start)]
+    is_start[1:] |= is_last_blank[: len(content)] & (content != ord(" "))
+    is_start[text_offsets] = True
+    return np.flatnonzero(is_start)
+
 
 def _never_merges_across_words(definition: dict) -> bool:
-    """Whether a new token always starts at a space that is followed by anything but white space."""
+    """Whether the tokenizer splits plain text by the byte-level rules that `_word_starts` uses."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
