@@ -54,10 +54,15 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive every page as a WARC record, then restore the records and describe them."""
-    archive = output or scratch_folder(spark, "archive")
-    content_archive.store(warc.page_records(read_table(spark, data_dir, "pages")), archive)
-    return warc.describe_pages(content_archive.restore(spark, archive))
+    """Archive every page as a WARC record, restore the archive as WARC files, and read those.
+
+    `output` keeps the content-addressed `archive` and the `files`.
+    """
+    output = output or scratch_folder(spark, "pages")
+    records = warc.page_records(read_table(spark, data_dir, "pages"))
+    content_archive.store(records, f"{output}/archive")
+    warc.write_files(content_archive.restore(spark, f"{output}/archive"), f"{output}/files")
+    return warc.describe_pages(warc.read_files(spark, f"{output}/files"))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
