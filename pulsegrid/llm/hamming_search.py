@@ -66,7 +66,10 @@ def nearest_codes(
     codes = codes.select("*", own(n_shards).alias("shard"), every(n_blocks).alias("block"))
     queries = queries.select("*", every(n_shards).alias("shard"), own(n_blocks).alias("block"))
     tiles = codes.withColumn("asks", F.lit(False)).union(queries.withColumn("asks", F.lit(True)))
-    found = tiles.groupBy("shard", "block", "n_bytes").applyInArrow(
+    tiles = tiles.withColumn("tile", (F.col("shard") * n_blocks + F.col("block")).cast("int"))
+    # A tile costs far more than its size suggests, so Spark must not merge several into one task.
+    tiles = tiles.repartitionById(n_shards * n_blocks, "tile")
+    found = tiles.groupBy("tile", "n_bytes").applyInArrow(
         search, "query_id bigint, vec_id bigint, distance int"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
