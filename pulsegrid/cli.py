@@ -22,15 +22,25 @@ from pulsegrid.plans import (
 )
 from pulsegrid.session import session_builder
 from pulsegrid.shape import HEARTBEAT, SignalShape
-from pulsegrid.sources.feeds import DEFAULT_HOST, DEFAULT_PORT, folder_feed, socket_feed
+from pulsegrid.sources.arrivals import PROMPT, Arrivals
+from pulsegrid.sources.feeds import DEFAULT_HOST, DEFAULT_PORT, folder_feed, socket_feed, text_feed
 from pulsegrid.sources.storage import scratch_folder
+from pulsegrid.sources.tables import SCHEMAS
 from pulsegrid.streaming.runner import LIVE, Pace
-from pulsegrid.training.comparison import usual_searches
+from pulsegrid.training.comparison import print_settings, usual_searches
 from pulsegrid.training.settings import DEFAULT_SETTINGS, TrainingSettings
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _QUERY_MODULES = (deliveries, archive, fitting, tuning, search_log, evaluation, saved_models, live)
+# The `TrainingSettings` that are options, and what each means.
+_SETTINGS = {
+    "test_share": "share of the beats on which the tuned models are compared",
+    "train_ratio": "share of the other beats that hold-out tuning fits to",
+    "n_folds": "folds of a cross-validation",
+    "hidden_units": "size of the network's hidden layer",
+    "seed": "seed of the splits and of the network's starting weights",
+}
 _REPORTED = (
     *("family", "method", "accuracy", "f1", *GRID_LISTS, "classes", "confusion"),
     *("elapsed_s", "run_total_s", "family_winner", "champion"),
@@ -63,21 +73,31 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a CSV folder, tune and compare the classifiers, and save the champion."""
-    settings = TrainingSettings(_shape(options), options.hidden_units, options.seed)
     training = application.TrainingRun(
         options.csv_folder,
         options.output,
         usual_searches(options.families),
-        settings,
+        _settings(options),
         repeat_search=not options.keep_best_point,
     )
     report = application.train_champion(spark, training)
+    print_settings(spark, f"{options.output}/tuning")
     report.orderBy("search_id").select(*_REPORTED).show(truncate=False, vertical=True)
 
 
+def promote(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Retrain the served family on a CSV folder, and publish whichever model does better."""
+    beats = spark.read.schema(SCHEMAS["beats"]).parquet(options.archive)
+    comparison = application.retrain_and_promote(
+        options.csv_folder, beats, options.models, options.output, _settings(options)
+    )
+    comparison.select("role", "model_id", "family", *GRID_LISTS, "f1", "serving").show()
+
+
 def serve(spark: SparkSession, options: argparse.Namespace) -> None:
     """Classify the live lines that arrive in a folder with the newest saved model."""
-    feed = folder_feed(spark, options.feed_folder, options.files_per_batch)
+    arrivals = Arrivals(options.bytes_per_core, options.files_per_batch, options.memory_days)
+    feed = (text_feed if options.text else folder_feed)(spark, options.feed_folder, arrivals)
     models = options.models or f"{options.output}/models"
     application.serve(feed, models, options.output, _pace(options), echo=options.echo)
 
@@ -97,10 +117,12 @@ def console(spark: SparkSession, options: argparse.Namespace) -> None:
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a warehouse folder, and show or save its result."""
     function = named_queries()[options.name]
-    if options.output:
-        if "output" not in inspect.signature(function).parameters:
-            raise SystemExit(f"{options.name} takes no --output. Use --save for its result.")
+    if "output" in inspect.signature(function).parameters:
+        if not options.output:
+            raise SystemExit(f"{options.name} needs --output, to keep its tables or models.")
         function = partial(function, output=options.output)
+    elif options.output:
+        raise SystemExit(f"{options.name} takes no --output. Use --save for its result.")
     result = function(spark, options.data_dir)
     if options.save:
         result.write.parquet(options.save)
@@ -112,6 +134,10 @@ def _shape(options: argparse.Namespace) -> SignalShape:
     return SignalShape(options.width, options.classes)
 
 
+def _settings(options: argparse.Namespace) -> TrainingSettings:
+    return TrainingSettings(_shape(options), **{name: getattr(options, name) for name in _SETTINGS})
+
+
 def _pace(options: argparse.Namespace) -> Pace:
     return Pace(options.interval, None if options.until_caught_up else options.seconds)
 
@@ -130,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(ingest, _csv_options, _output_option)
     add(train, _csv_options, _output_option, _training_options)
+    add(promote, _csv_options, _incumbent_options, _output_option, _settings_options)
 
     serving = add(serve, _feed_options, _output_option, _pace_options)
     serving.add_argument("--models", help="the model store (default: OUTPUT/models)")
@@ -160,10 +187,20 @@ def _output_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("output", help="the job's folder; give the same one again to resume")
 
 
+def _incumbent_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("archive", help="the Parquet table of beats on which models are compared")
+    parser.add_argument("models", help="the model store whose newest model is being served")
+
+
+def _settings_options(parser: argparse.ArgumentParser) -> None:
+    for name, meaning in _SETTINGS.items():
+        option, default = f"--{name.replace('_', '-')}", getattr(DEFAULT_SETTINGS, name)
+        parser.add_argument(option, type=type(default), default=default, help=meaning)
+
+
 def _training_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--families", nargs="+", choices=FAMILIES, default=FAMILIES)
-    parser.add_argument("--hidden-units", type=int, default=DEFAULT_SETTINGS.hidden_units)
-    parser.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
+    _settings_options(parser)
     parser.add_argument(
         "--keep-best-point",
         action="store_true",
@@ -173,7 +210,12 @@ def _training_options(parser: argparse.ArgumentParser) -> None:
 
 def _feed_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("feed_folder", help="where Parquet files of live lines arrive")
-    parser.add_argument("--files-per-batch", type=int, help="keeps the batches of a backlog small")
+    parser.add_argument("--text", action="store_true", help="the files are plain lines instead")
+    parser.add_argument("--bytes-per-core", type=int, default=PROMPT.bytes_per_core, help="per batch")
+    parser.add_argument("--files-per-batch", type=int, help="a limit in place of --bytes-per-core")
+    parser.add_argument(
+        "--memory-days", type=int, default=PROMPT.memory_days, help="ignore and forget older files"
+    )
     parser.add_argument("--echo", action="store_true", help="print each batch's first predictions")
 
 

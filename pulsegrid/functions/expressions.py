@@ -1,5 +1,7 @@
 """Small general-purpose column expressions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """A constant array of finite numbers, built with one call into the JVM instead of one each."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
 def uniform_draw(row_id: Column, purpose: str, seed: int) -> Column:
     """A number in [0, 1) that depends only on its arguments.
 

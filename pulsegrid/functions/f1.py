@@ -18,7 +18,13 @@ BOOTSTRAP_REPLICATES = 600
 def weighted_f1(matrices: np.ndarray) -> np.ndarray:
     """Weighted F1 of matrices whose last two axes are label and prediction; 0 if one is empty."""
     labelled, predicted = matrices.sum(axis=-1), matrices.sum(axis=-2)
-    return _from_tallies(labelled, predicted, np.diagonal(matrices, axis1=-2, axis2=-1))
+    return f1_from_tallies(labelled, predicted, np.diagonal(matrices, axis1=-2, axis2=-1))
+
+
+def f1_from_tallies(labelled: np.ndarray, predicted: np.ndarray, correct: np.ndarray) -> np.ndarray:
+    """Weighted F1 from how often each class, on the last axis, was labelled, predicted and right."""
+    class_f1 = 2 * correct / np.maximum(labelled + predicted, 1)
+    return (labelled * class_f1).sum(axis=-1) / np.maximum(labelled.sum(axis=-1), 1)
 
 
 def bootstrap_f1(cells: Column, seed: Column) -> Column:
@@ -46,10 +52,5 @@ def _resample(
     total = counts.sum()
     redrawn = np.random.default_rng(seed).multinomial(total, counts / total, BOOTSTRAP_REPLICATES)
     draws = np.vstack([counts, redrawn], dtype=np.float64)
-    f1 = _from_tallies(draws @ labelled, draws @ predicted, draws @ (labelled & predicted))
+    f1 = f1_from_tallies(draws @ labelled, draws @ predicted, draws @ (labelled & predicted))
     return f1[0], f1[1:].std()
-
-
-def _from_tallies(labelled: np.ndarray, predicted: np.ndarray, correct: np.ndarray) -> np.ndarray:
-    class_f1 = 2 * correct / np.maximum(labelled + predicted, 1)
-    return (labelled * class_f1).sum(axis=-1) / np.maximum(labelled.sum(axis=-1), 1)

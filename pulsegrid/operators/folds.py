@@ -13,22 +13,17 @@ def missing_classes(validation_predictions: DataFrame) -> DataFrame:
     fold has one. `n_class_beats` counts the distinct beats of the class in the whole search.
     """
     labelled = validation_predictions.where(is_known(F.col("label")))
-    sizes = labelled.groupBy("search_id", "label").agg(
-        F.count_distinct("beat_id").alias("n_class_beats")
-    )
-    # From here on, a search has one row per fold and class.
-    present = labelled.select("search_id", "label", "fold").distinct()
-    classes = (
-        present.withColumn("all_folds", F.collect_set("fold").over(Window.partitionBy("search_id")))
-        .groupBy("search_id", "label")
-        .agg(F.collect_set("fold").alias("own_folds"), F.first("all_folds").alias("all_folds"))
+    classes = labelled.groupBy("search_id", "label").agg(
+        F.count_distinct("beat_id").alias("n_class_beats"), F.collect_set("fold").alias("own_folds")
     )
+    # From here on, a search has one row per class.
+    all_folds = F.flatten(F.collect_set("own_folds").over(Window.partitionBy("search_id")))
+    classes = classes.withColumn("all_folds", F.array_distinct(all_folds))
     absent = ~F.array_contains("own_folds", F.col("fold"))
     missing_from = F.when(absent, "validation").when(F.size("own_folds") == 1, "training")
     return (
         classes.withColumn("fold", F.explode("all_folds"))
         .withColumn("missing_from", missing_from)
         .where(F.col("missing_from").isNotNull())
-        .join(sizes, ["search_id", "label"])
         .select("search_id", "fold", "label", "missing_from", "n_class_beats")
     )

@@ -111,6 +111,13 @@ def wide_confusion(cells: DataFrame, keys: Keys, shape: SignalShape = HEARTBEAT)
     return rows.select(*keys, "label", _frequency_rank(keys).alias("row_no"), *counts)
 
 
+def dense_confusion(shape: SignalShape = HEARTBEAT) -> Column:
+    """An aggregate of cells: the counts of all of the shape's classes, by label and prediction."""
+    cell = "coalesce(sum(n) FILTER (WHERE label = {} AND prediction = {}), 0)".format
+    rows = (", ".join(cell(label, k) for k in shape.classes) for label in shape.classes)
+    return F.expr(f"array({', '.join(f'array({row})' for row in rows)})")
+
+
 def dense_cells(cells: DataFrame, shape: SignalShape = HEARTBEAT) -> DataFrame:
     """The cells of a single group, with a zero for each pair of classes that does not occur."""
     pair = F.col("id")

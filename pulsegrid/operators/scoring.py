@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.expressions import computed_once
 from pulsegrid.functions.inference import classify, predict, predict_each, predict_routed
 from pulsegrid.operators.metrics import count_pairs
-from pulsegrid.sources.model_store import ModelStore, SavedModel
+from pulsegrid.sources.model_store import ModelStore, ReleaseCache, SavedModel
 from pulsegrid.sources.storage import checkpoint
 from pulsegrid.sources.tables import local_table
 
+Releases = ModelStore | ReleaseCache
+
 _CLASSIFIED = "struct<scores: array<double>, probability: array<double>, prediction: double>"
 _MODEL_CELLS = "model_id bigint, family string, label double, prediction double, n bigint"
 
@@ -75,7 +77,7 @@ def cells_per_model(beats: DataFrame, store: ModelStore) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def with_model_in_force(signals: DataFrame, store: ModelStore, moment: str) -> DataFrame:
+def with_model_in_force(signals: DataFrame, store: Releases, moment: str) -> DataFrame:
     """Classify each signal with the last model released at or before its `moment` column.
 
     Replaces `features` by `model_id`, `family` and `prediction`, all null before the first release.
@@ -84,7 +86,7 @@ def with_model_in_force(signals: DataFrame, store: ModelStore, moment: str) -> D
     return reduce(DataFrame.unionByName, parts)
 
 
-def _spans_in_force(signals: DataFrame, store: ModelStore, micros: Column) -> Iterator[DataFrame]:
+def _spans_in_force(signals: DataFrame, store: Releases, micros: Column) -> Iterator[DataFrame]:
     """Walk back through the releases a page at a time, as far as the signals reach."""
     page = store.released_before(None)
     while len(page) == store.page_size:

@@ -4,17 +4,22 @@ A beat's side depends only on its `beat_id` and the seed. So a split needs no sh
 the same for any file layout and after any task retry, and stays put when more beats are added.
 """
 
-from pyspark.sql import Column
+import math
+from bisect import bisect_right
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.expressions import uniform_draw
 
 DEFAULT_SEED = 0
 TEST_SHARE = 0.1
+TRAIN_RATIO = 0.8
 N_FOLDS = 5
 
-# Hold-out tuning validates on one fold, a fifth of the beats, and fits on the other four.
-HOLDOUT_FOLD = 0
+# Groups are ranked within 2**12 ranges of their hash, so that no task sorts all of them.
+_RANGE_BITS = 12
 
 
 def is_sampled(share: float, purpose: str, seed: int = DEFAULT_SEED) -> Column:
@@ -22,14 +27,57 @@ def is_sampled(share: float, purpose: str, seed: int = DEFAULT_SEED) -> Column:
     return uniform_draw(F.col("beat_id"), purpose, seed) < share
 
 
-def is_test(seed: int = DEFAULT_SEED) -> Column:
-    """True for the tenth of the beats that no fit or search may see."""
-    return is_sampled(TEST_SHARE, "test", seed)
+def is_test(seed: int = DEFAULT_SEED, share: float = TEST_SHARE) -> Column:
+    """True for the share of the beats that no fit or search may see."""
+    return is_sampled(share, "test", seed)
 
 
-def fold_of(seed: int = DEFAULT_SEED) -> Column:
+def fold_of(seed: int = DEFAULT_SEED, n_folds: int = N_FOLDS) -> Column:
     """The beat's cross-validation fold, independent of `is_test`."""
-    return (uniform_draw(F.col("beat_id"), "fold", seed) * N_FOLDS).cast("int")
+    return (uniform_draw(F.col("beat_id"), "fold", seed) * n_folds).cast("int")
+
+
+def validates(seed: int = DEFAULT_SEED, train_ratio: float = TRAIN_RATIO) -> Column:
+    """True for the beats on which hold-out tuning validates. At 80/20, that is fold 0 of five."""
+    return is_sampled(1 - train_ratio, "fold", seed)
+
+
+def with_folds(beats: DataFrame, n_folds: int, train_ratio: float, seed: int) -> DataFrame:
+    """Add `fold_of` as `fold`, and `validates`, except that no fold or side is left empty.
+
+    For that, one random beat is dealt to each fold first, and the first of those validates.
+    """
+    ids = beats.select("beat_id").distinct()
+    firsts = ids.orderBy(uniform_draw(F.col("beat_id"), "first", seed), "beat_id").take(n_folds)
+    first_ids = F.lit([row.beat_id for row in firsts]).cast("array<bigint>")
+    turn = F.nullif(F.array_position(first_ids, F.col("beat_id")), F.lit(0)).cast("int") - 1
+    return beats.withColumns(
+        {
+            "fold": F.coalesce(turn, fold_of(seed, n_folds)),
+            "validates": F.coalesce(turn == 0, validates(seed, train_ratio)),
+        }
+    )
+
+
+def group_fold(groups: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED) -> Column:
+    """A random fold for each of the distinct ids in a one-column table, as a function of the id.
+
+    The folds' numbers of groups differ by at most one. They are ranges of a hash, so the rows of a
+    group need no join to find theirs, however many they are.
+    """
+    code = F.xxhash64(F.lit(f"group:{seed}"), *groups.columns)
+    codes = groups.select(code.alias("code"), F.shiftright(code, 64 - _RANGE_BITS).alias("range"))
+    ranges = sorted(codes.groupBy("range").count().collect())
+    *starts, n_groups = accumulate((size for _, size in ranges), initial=0)
+    ranks = [math.ceil(fold * n_groups / n_folds) for fold in range(1, n_folds)]
+    places = [(rank, bisect_right(starts, rank) - 1) for rank in ranks if rank < n_groups]
+    wanted = [(ranges[place][0], rank - starts[place] + 1) for rank, place in places]
+
+    number = F.row_number().over(Window.partitionBy("range").orderBy("code"))
+    ranked = codes.where(F.col("range").isin([own for own, _ in wanted])).withColumn("no", number)
+    tests = ["false", *(f"(range = {own} AND no = {no})" for own, no in wanted)]
+    cuts = {(row.range, row.no): row.code for row in ranked.where(" OR ".join(tests)).collect()}
+    return sum(((code >= cuts[place]).cast("int") for place in wanted), F.lit(0))
 
 
 def train_or_test(seed: int = DEFAULT_SEED) -> Column:
@@ -39,8 +87,7 @@ def train_or_test(seed: int = DEFAULT_SEED) -> Column:
 
 def fit_validation_or_test(seed: int = DEFAULT_SEED) -> Column:
     """`train_or_test` with the training beats divided 80/20 into 'fit' and 'validation'."""
-    validation = fold_of(seed) == HOLDOUT_FOLD
-    return F.when(is_test(seed), "test").when(validation, "validation").otherwise("fit")
+    return F.when(is_test(seed), "test").when(validates(seed), "validation").otherwise("fit")
 
 
 def training_fold(seed: int = DEFAULT_SEED) -> Column:

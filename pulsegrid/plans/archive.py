@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import parsing, profiling, screening, splits
-from pulsegrid.sources.storage import scratch_folder, stored
+from pulsegrid.sources.provenance import stored
+from pulsegrid.sources.storage import scratch_folder
 from pulsegrid.sources.tables import read_table
 
 

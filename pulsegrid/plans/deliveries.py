@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.operators import parsing, profiling
 from pulsegrid.shape import HEARTBEAT, SignalShape
-from pulsegrid.sources.csv_folder import cell_names, read_csv_cells
-from pulsegrid.sources.storage import scratch_folder, stored
-from pulsegrid.sources.tables import read_table, stream_table
+from pulsegrid.sources.provenance import stored
+from pulsegrid.sources.storage import scratch_folder
+from pulsegrid.sources.tables import CELL_NAMES, read_table, stream_table
+from pulsegrid.sources.text_folder import read_lines
 from pulsegrid.streaming.loading import CsvLoader
 
 
@@ -42,12 +43,11 @@ def assemble_features_and_label(spark: SparkSession, data_dir: str) -> DataFrame
 def scan_csv_folder(
     spark: SparkSession, csv_folder: str, shape: SignalShape = HEARTBEAT
 ) -> DataFrame:
-    """A folder's beats straight from Spark's CSV reader, for a look at them without a load.
+    """What a load would make of every line of a folder, without writing anything.
 
-    Nothing is written or quarantined, and unlike a load this cuts an overlong line to size.
+    A valid line has its `features` and `label`, and any other the `reason` why it is rejected.
     """
-    cells = parsing.gather_cells(read_csv_cells(spark, csv_folder, shape), cell_names(shape))
-    return parsing.assemble_cells(cells, shape)
+    return parsing.parse_training_lines(read_lines(spark, csv_folder), shape)
 
 
 def stream_csv_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,4 +58,4 @@ def stream_csv_arrivals(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.gather_cells(read_table(spark, data_dir, "csv_cells"), cell_names(HEARTBEAT))
+    return parsing.gather_cells(read_table(spark, data_dir, "csv_cells"), CELL_NAMES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.operators import metrics
-from pulsegrid.sources.keyed_table import KeyedTable, keep_newest
+from pulsegrid.sources.batch_table import BatchTable, keep_newest
 from pulsegrid.sources.storage import scratch_folder
 from pulsegrid.sources.tables import read_table
 
@@ -24,8 +24,8 @@ def evaluation_report(spark: SparkSession, data_dir: str, output: str | None = N
     described = searches.select("search_id", "run_id", "family", "method")
     report = metrics.standard_report(_cells(spark, data_dir), _SEARCH)
     output = output or scratch_folder(spark, "evaluation")
-    table = KeyedTable(spark, f"{output}/report", _REPORT, keep_newest(_SEARCH))
-    table.upsert(report.join(described, "search_id", "left"))
+    with BatchTable(spark, f"{output}/report", _REPORT, keep_newest(_SEARCH)) as table:
+        table.add(report.join(described, "search_id", "left"))
     return table.read()
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.operators import parsing
 from pulsegrid.plans import application
+from pulsegrid.sources.arrivals import PROMPT
 from pulsegrid.sources.model_store import ModelStore
 from pulsegrid.sources.storage import scratch_folder
 from pulsegrid.sources.tables import stream_table, table_path
 from pulsegrid.streaming import monitoring, serving
+from pulsegrid.streaming.episodes import EpisodeTracker
 from pulsegrid.streaming.runner import BACKLOG, UNTIL_CAUGHT_UP
 from pulsegrid.streaming.running_scores import track_scores
 from pulsegrid.streaming.sinks import append_rows
@@ -23,7 +25,12 @@ def serve_live_feed(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def replay_to_console(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Classify the recorded feed in place of a socket, printing each batch's first classes."""
+    """Classify the recorded feed in place of a socket, printing each batch's first classes.
+
+    There are no rows if no model has been saved yet.
+    """
+    if ModelStore.in_warehouse(spark, data_dir).newest() is None:
+        return serving.FeedServer(spark, _folder(spark, output)).predictions()
     return _serve(spark, data_dir, output, echo=True)
 
 
@@ -31,7 +38,8 @@ def stream_model_rollover(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Classify each line with the model that was in force when it arrived."""
-    feed, store = _feed(spark, data_dir), ModelStore.in_warehouse(spark, data_dir)
+    feed = stream_table(spark, data_dir, "live_lines", PROMPT)
+    store = ModelStore.in_warehouse(spark, data_dir)
     predictions = serving.serve_with_rollover(feed, store, _folder(spark, output), BACKLOG)
     return predictions.drop("batch_id")
 
@@ -90,6 +98,15 @@ def stream_monitor_latest(
     return monitoring.track_latest_beats(classified, _folder(spark, output), BACKLOG)
 
 
+def stream_abnormal_episodes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep each monitor's runs of three or more abnormal beats, corrected by late lines."""
+    tracker = EpisodeTracker(spark, _folder(spark, output))
+    tracker.track(_classified(spark, data_dir), BACKLOG)
+    return tracker.episodes()
+
+
 def live_delay_quantiles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -106,7 +123,8 @@ def stream_running_scores(
 
 
 def _serve(spark: SparkSession, data_dir: str, output: str | None, *, echo: bool) -> DataFrame:
-    feed, models = _feed(spark, data_dir), table_path(data_dir, "saved_models")
+    feed = stream_table(spark, data_dir, "live_lines", PROMPT)
+    models = table_path(data_dir, "saved_models")
     return application.serve(feed, models, _folder(spark, output), UNTIL_CAUGHT_UP, echo=echo)
 
 

@@ -1,7 +1,7 @@
 """Reports on past training runs: their grids, their progress and what they should have chosen.
 
 The prediction logs dwarf the search log, so they are always reduced to scores or counts first and
-joined afterwards. No table here has a bounded size, so none is broadcast by hand.
+joined afterwards. No table here has a bounded size, so none is broadcast unmeasured.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from pulsegrid.families import GRID_LISTS, HOLDOUT, KFOLD
 from pulsegrid.operators import folds, grids, metrics, selection
 from pulsegrid.operators.timing import with_elapsed_times
+from pulsegrid.session import broadcast_limit
 from pulsegrid.sources.tables import read_table
 from pulsegrid.training.settings_report import explain_searches
 
+_BYTES_PER_ID = 16
+
 
 def expand_param_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's parameter lists as its numbered grid of candidates."""
@@ -48,7 +51,13 @@ def tuning_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_missing_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes that a cross-validation fold lacks in its validation or its training part."""
-    return _tuned_by(KFOLD, folds.missing_classes(_validations(spark, data_dir)), data_dir)
+    validations = _validations(spark, data_dir)
+    searches = _searches(spark, data_dir).where(F.col("method") == KFOLD).select("search_id")
+    # Counting distinct beats is the costly step, so other searches are dropped before it, unless
+    # that would take a shuffle of the raw log.
+    if _BYTES_PER_ID * searches.count() <= broadcast_limit(spark):
+        return folds.missing_classes(validations.join(F.broadcast(searches), "search_id"))
+    return _tuned_by(KFOLD, folds.missing_classes(validations), data_dir)
 
 
 def holdout_grid_choice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,3 +18,8 @@ def session_builder(app_name: str = "pulsegrid") -> SparkSession.Builder:
         "spark.sql.session.timeZone": "UTC",
     }
     return SparkSession.builder.appName(app_name).config(map=settings)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the deployment allows a table to be broadcast; negative for never."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,18 +1,36 @@
-"""The settings that every stream of arriving files is read with."""
+"""How a stream takes in arriving files."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-# Bounds what a job caches at once, and the work that is lost when it is stopped.
-BYTES_PER_BATCH = 2**40
 
-# By default a file stream ignores files a week older than the newest that it has seen.
-_NEVER_TOO_OLD = "36500d"
+@dataclass(frozen=True)
+class Arrivals:
+    """Each file is read once, and whole. Files beyond a batch's limit wait for a later batch.
+
+    Attributes:
+        bytes_per_core: The limit of a batch, for each core of the cluster.
+        files_per_batch: A limit to use in place of that.
+        memory_days: Spark remembers the names of files up to this much older than the newest, and
+            ignores any that are older still. By default none is ignored; where dates can be trusted,
+            a few days bound the memory of a job that runs for years.
+    """
+
+    bytes_per_core: int
+    files_per_batch: int | None = None
+    memory_days: int = 36_500
+
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        reader = spark.readStream.option("maxFileAge", f"{self.memory_days}d")
+        if self.files_per_batch:
+            return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        cores = spark.sparkContext.defaultParallelism
+        return reader.option("maxBytesPerTrigger", self.bytes_per_core * cores)
 
 
-def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes each file once, whatever its date, and a backlog in bounded batches."""
-    reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD)
-    if files_per_batch is None:
-        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.option("maxFilesPerTrigger", files_per_batch)
+# Bounds what a load caches at once, and the work that is lost when it is stopped.
+BULK = Arrivals(bytes_per_core=2**30)
+# About a second of work, so that a backlog neither slows the pace nor delays a stop.
+PROMPT = Arrivals(bytes_per_core=4 * 2**20)

@@ -1,31 +1,43 @@
-"""The live feed, from any transport, as a stream with the columns of the `live_lines` table."""
+"""The live feed, from any transport, as a stream with a `line` of samples in each row."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.sources.arrivals import arriving_files
+from pulsegrid.sources.arrivals import PROMPT, Arrivals
 from pulsegrid.sources.storage import require_visible_files
 from pulsegrid.sources.tables import SCHEMAS
+from pulsegrid.sources.text_folder import stream_lines
 
 DEFAULT_HOST, DEFAULT_PORT = "localhost", 9999
 
 
-def folder_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files that a receiver drops into a folder. They can be replayed after a stop."""
+def folder_feed(spark: SparkSession, folder: str, arrivals: Arrivals = PROMPT) -> DataFrame:
+    """Parquet files of `live_lines` that a receiver drops into a folder. They can be replayed."""
     require_visible_files(spark, folder)
-    return arriving_files(spark, files_per_batch).schema(SCHEMAS["live_lines"]).parquet(folder)
+    return arrivals.reader(spark).schema(SCHEMAS["live_lines"]).parquet(folder)
+
+
+def text_feed(spark: SparkSession, folder: str, arrivals: Arrivals = PROMPT) -> DataFrame:
+    """Plain text files with one beat per line. They can be replayed too."""
+    return stream_lines(spark, folder, arrivals)
 
 
 def socket_feed(
     spark: SparkSession, host: str = DEFAULT_HOST, port: int = DEFAULT_PORT
 ) -> DataFrame:
-    """Text lines from a TCP connection.
+    """Text lines from a TCP connection, with the columns of `live_lines`.
 
-    A socket names no sender, numbers no line and cannot be replayed, so it suits a console
-    preview rather than a job that must not lose a line.
+    A socket names no sender and cannot be replayed, so it suits a console preview rather than a job
+    that must not lose a line.
     """
-    reader = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True)
-    return reader.load().select(
+    # Spark would deal the lines out over its partitions, and so lose their order of arrival.
+    options = {"host": host, "port": port, "includeTimestamp": True, "numPartitions": 1}
+    return anonymous_feed(spark.readStream.format("socket").options(**options).load())
+
+
+def anonymous_feed(lines: DataFrame) -> DataFrame:
+    """A stream of `value` and `timestamp` as a feed. Serving numbers its lines as they come."""
+    return lines.select(
         F.lit(None).cast("bigint").alias("line_id"),
         F.lit(None).cast("bigint").alias("monitor_id"),
         F.lit(None).cast("timestamp").alias("sent_at"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.inference import Classifier
-from pulsegrid.sources.storage import exists, staged
+from pulsegrid.sources.storage import exists, list_names, modified_at, staged
 from pulsegrid.sources.tables import SCHEMAS, local_table, table_path
 
 # The most models held in memory and shipped to tasks at once: about 3 MB of heartbeat models.
@@ -51,9 +51,19 @@ class ModelStore:
         return cls(spark, table_path(data_dir, "saved_models"))
 
     def table(self) -> DataFrame:
-        """The store as it is now. The training settings are null where none were recorded."""
-        paths = [self.path] if exists(self.spark, self.path) else []
-        return self.spark.read.schema(_SCHEMA).parquet(*paths, recursiveFileLookup=True)
+        """The store as it is now. The training settings are null where none were recorded.
+
+        A path where there is nothing is an error, here and for every other reader.
+        """
+        return self.spark.read.schema(_SCHEMA).parquet(self._found(), recursiveFileLookup=True)
+
+    def has_model(self) -> bool:
+        """Whether a model has been published, for a job that may be the first to do so."""
+        return exists(self.spark, self.path) and not self.table().isEmpty()
+
+    def revision(self) -> tuple[list[str], int]:
+        """A value that changes with every release, found without reading any model."""
+        return list_names(self.spark, self.path), modified_at(self.spark, self._found())
 
     def get(self, model_id: int) -> SavedModel:
         """The model with that id."""
@@ -84,14 +94,16 @@ class ModelStore:
         where = F.lit(True) if moment_us is None else F.unix_micros("saved_at") < moment_us
         return self._load(where, ["saved_at", "model_id"], self.page_size)
 
-    def publish(self, classifier: Classifier, settings: Mapping[str, object]) -> int:
-        """Release a model with the settings that it was trained with, and return its id.
+    def publish(
+        self, classifier: Classifier, settings: Mapping[str, object], model_id: int | None = None
+    ) -> int:
+        """Release a model with its training settings. Returns its id, by default the next one.
 
         Readers see all of the model or nothing of it. Of two jobs that publish at the same moment,
         one gets a `FileExistsError`.
         """
-        last_id = self.table().agg(F.max("model_id")).first()[0]
-        model_id = 1 if last_id is None else last_id + 1
+        if model_id is None:
+            model_id = self.newest().model_id + 1 if self.has_model() else 1
         row = {
             **settings,
             **as_lists(classifier),
@@ -103,6 +115,11 @@ class ModelStore:
             local_table(self.spark, [row], _SCHEMA).write.parquet(folder)
         return model_id
 
+    def _found(self) -> str:
+        if not exists(self.spark, self.path):
+            raise FileNotFoundError(f"There is no model store at {self.path}")
+        return self.path
+
     def _load(self, where: Column, falling: list[str], count: int) -> list[SavedModel]:
         top = self.table().where(where).orderBy(*map(F.desc, falling)).limit(count)
         rows = top.select("model_id", F.unix_micros("saved_at"), "family", *ARRAYS).collect()
@@ -110,3 +127,19 @@ class ModelStore:
             SavedModel(model_id, saved_at_us, Classifier(family, *map(np.array, arrays)))
             for model_id, saved_at_us, family, *arrays in rows
         ]
+
+
+class ReleaseCache:
+    """A store's latest releases for a stream, read again only after the store has changed."""
+
+    def __init__(self, store: ModelStore):
+        self.page_size = store.page_size
+        self._store, self._revision, self._latest = store, None, []
+
+    def released_before(self, moment_us: int | None) -> list[SavedModel]:
+        """As `ModelStore.released_before`. Only lines older than a whole page need other pages."""
+        if moment_us is not None:
+            return self._store.released_before(moment_us)
+        if (revision := self._store.revision()) != self._revision:
+            self._revision, self._latest = revision, self._store.released_before(None)
+        return self._latest

@@ -9,7 +9,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -63,6 +63,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """What the folder holds, without hidden entries; nothing if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file or folder last changed, in milliseconds since the epoch."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def require_visible_files(spark: SparkSession, folder: str) -> None:
     """Refuse a local folder with names that Java, under an ASCII locale, would silently skip."""
     file_system, location = _locate(spark, folder)
@@ -106,10 +121,22 @@ def write_once(rows: DataFrame, path: str, partition_by: str | None = None) -> b
     return True
 
 
-def stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """`write_once`, then the table as read back."""
-    write_once(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+class OwnFolders:
+    """Writes tables and remembers them, so that it can never remove anything else."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._written = spark, set()
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        if write_once(rows, path):
+            self._written.add(path)
+
+    def remove(self, paths: Iterable[str]) -> None:
+        """Remove those of the folders that this object wrote, and leave the others."""
+        for path in filter(self._written.__contains__, paths):
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+            self._written.remove(path)
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:

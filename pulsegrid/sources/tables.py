@@ -9,8 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pulsegrid.shape import HEARTBEAT
-from pulsegrid.sources.arrivals import arriving_files
-from pulsegrid.sources.csv_folder import cells_schema
+from pulsegrid.sources.arrivals import BULK, Arrivals
+
+# The positional columns of a labelled file: one per sample, then the class.
+CELL_NAMES = [f"c{position}" for position in range(HEARTBEAT.width + 1)]
 
 MODEL_ARRAYS = (
     "weights array<array<double>>, bias array<double>, "
@@ -19,7 +21,7 @@ MODEL_ARRAYS = (
 
 SCHEMAS = {
     "csv_lines": "line_id bigint, file_name string, line_no bigint, line string",
-    "csv_cells": f"row_id bigint, file_name string, {cells_schema(HEARTBEAT)}",
+    "csv_cells": f"row_id bigint, file_name string, {' string, '.join(CELL_NAMES)} string",
     "beats": "beat_id bigint, record_id bigint, features array<float>, label double",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "live_lines": (
@@ -48,10 +50,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, arrivals: Arrivals = BULK
+) -> DataFrame:
     """The table as a stream: its present files, and any that are added to it later."""
     # The file source refuses a plain file but accepts a glob that matches one.
-    return arriving_files(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return arrivals.reader(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def local_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

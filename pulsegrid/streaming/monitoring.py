@@ -62,7 +62,7 @@ def preview_arrivals(classified: DataFrame, folder: str, pace: Pace = LIVE) -> D
 def count_classes(classified: DataFrame, folder: str, pace: Pace = LIVE) -> DataFrame:
     """The number of lines per monitor, minute of sending and predicted class."""
     minute = floor_time(F.col("sent_at"), 60).alias("minute_start")
-    lines = _attributed(classified).select("monitor_id", minute, "prediction", _one("n"))
+    lines = attributed(classified).select("monitor_id", minute, "prediction", _one("n"))
     keys = ["monitor_id", "minute_start", "prediction"]
     return merge_rows(lines, lambda rows: sum_columns(rows, keys, ["n"]), folder, pace)
 
@@ -76,7 +76,7 @@ def upsert_beats(classified: DataFrame, folder: str, pace: Pace = LIVE) -> DataF
         beats = rows.groupBy(*keys).agg(last, F.sum("n_lines").alias("n_lines"))
         return beats.select(*keys, "last.*", "n_lines")
 
-    lines = _attributed(classified).select(*keys, *copy, _one("n_lines"))
+    lines = attributed(classified).select(*keys, *copy, _one("n_lines"))
     return merge_rows(lines, merge, folder, pace)
 
 
@@ -84,7 +84,7 @@ def track_latest_beats(classified: DataFrame, folder: str, pace: Pace = LIVE) ->
     """A status board: each monitor's most recently sent beat, and how many lines it has sent."""
     latest = F.max(F.struct("sent_at", "line_id", "prediction"))
     fields = (latest[name].alias(name) for name in ("line_id", "sent_at", "prediction"))
-    monitors = _attributed(classified).groupBy("monitor_id")
+    monitors = attributed(classified).groupBy("monitor_id")
     board = monitors.agg(*fields, F.count("*").alias("n_lines"))
     return replace_rows(board, ["monitor_id"], folder, pace)
 
@@ -94,7 +94,7 @@ def track_delays(feed: DataFrame, folder: str, pace: Pace = LIVE) -> DataFrame:
     delay = micros_between(F.col("sent_at"), F.col("received_at"))
     quantiles = F.percentile_approx(delay, [0.5, 0.95], _QUANTILE_ACCURACY)
     delays = (
-        _attributed(feed)
+        attributed(feed)
         .groupBy("monitor_id")
         .agg(
             F.count("*").alias("n"),
@@ -106,7 +106,7 @@ def track_delays(feed: DataFrame, folder: str, pace: Pace = LIVE) -> DataFrame:
     return replace_rows(delays, ["monitor_id"], folder, pace)
 
 
-def _attributed(lines: DataFrame) -> DataFrame:
+def attributed(lines: DataFrame) -> DataFrame:
     """The lines that say who sent them and when."""
     return lines.where(F.col("monitor_id").isNotNull() & F.col("sent_at").isNotNull())
 

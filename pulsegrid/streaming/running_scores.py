@@ -1,36 +1,64 @@
 """Keeping each search's accuracy and weighted F1 current while its test predictions come in."""
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from pulsegrid.functions.f1 import f1_from_tallies
+from pulsegrid.functions.validity import is_known
+from pulsegrid.streaming.runner import LIVE, Pace
+from pulsegrid.streaming.sinks import replace_rows
 
-from pulsegrid.operators.metrics import count_pairs, overall_scores, sum_columns
-from pulsegrid.sources.keyed_table import KeyedTable, keep_newest
-from pulsegrid.sources.storage import cached
-from pulsegrid.streaming.runner import LIVE, Pace, run_batches
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_KEYS = ["search_id"]
+_CELL_KEYS = ["search_id", "label", "prediction"]
 _CELLS = "search_id bigint, label double, prediction double, n bigint"
+_TALLIES = "classes array<double>, tallies array<array<bigint>>"
 _SCORES = "search_id bigint, n bigint, accuracy double, f1 double"
 
 
 def track_scores(predictions: DataFrame, folder: str, pace: Pace = LIVE) -> DataFrame:
-    """Keep the table `scores` in `folder`, with one row per search, and return it.
+    """Keep a table in `folder` with one row per search, and return it.
 
-    F1 cannot be added up over batches, but confusion counts can. They accumulate in the table
-    `cells`, and only the searches that a batch touches are scored again.
+    F1 cannot be added up over batches, but the tallies of each class can. Spark's state store holds
+    those, so a batch touches only its own searches and never reads the table back. Each task counts
+    its rows first, so a search with most of them weighs no more on the shuffle than any other.
     """
-    spark = predictions.sparkSession
-    cells = KeyedTable(spark, f"{folder}/cells", _CELLS, _add_cells)
-    scores = KeyedTable(spark, f"{folder}/scores", _SCORES, keep_newest(_KEYS))
+    counted = predictions.where(is_known(F.col("label")) & is_known(F.col("prediction")))
+    cells = counted.select(*_CELL_KEYS).mapInArrow(_count_cells, _CELLS)
+    scores = cells.groupBy("search_id").applyInPandasWithState(
+        _update_search, _SCORES, _TALLIES, "update", GroupStateTimeout.NoTimeout
+    )
+    return replace_rows(scores, ["search_id"], folder, pace)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(count_pairs(batch, _KEYS)) as arrived:
-            cells.upsert(arrived, batch_id)
-            touched = cells.read().join(arrived.select(*_KEYS), _KEYS, "left_semi")
-            scores.upsert(overall_scores(touched, _KEYS), batch_id)
 
-    run_batches(predictions.select(*_KEYS, "label", "prediction"), update, folder, pace)
-    return scores.read()
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells = pa.table(batch).group_by(_CELL_KEYS, use_threads=False).aggregate([([], "count_all")])
+        yield from cells.rename_columns({"count_all": "n"}).select([*_CELL_KEYS, "n"]).to_batches()
 
 
-def _add_cells(rows: DataFrame) -> DataFrame:
-    return sum_columns(rows, [*_KEYS, "label", "prediction"], ["n"])
+def _update_search(
+    key: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """The state is a search's classes, and how often each was labelled, predicted and right."""
+    classes, tallies = state.get if state.exists else ([], np.zeros((0, 3), dtype=np.int64))
+    for cells in arrivals:
+        labels, predictions, n = (cells[name].to_numpy() for name in ("label", "prediction", "n"))
+        as_label = np.column_stack([n, 0 * n, n * (labels == predictions)])
+        additions = np.concatenate([tallies, as_label, np.outer(n, [0, 1, 0])])
+        classes, places = np.unique(np.concatenate([classes, labels, predictions]), return_inverse=True)
+        tallies = np.zeros((len(classes), 3), dtype=np.int64)
+        np.add.at(tallies, places, additions)
+    state.update((classes.tolist(), tallies.tolist()))
+    n, _, n_right = tallies.sum(axis=0)
+    scores = {"search_id": key, "n": [n], "accuracy": [n_right / n]}
+    yield pd.DataFrame(scores | {"f1": [f1_from_tallies(*tallies.T)]})

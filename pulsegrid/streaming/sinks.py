@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pulsegrid.sources.keyed_table import KeyedTable, Merge, keep_newest
+from pulsegrid.sources.batch_table import BatchTable, Merge, keep_newest
 from pulsegrid.sources.storage import read_or_empty
 from pulsegrid.streaming.runner import Pace, run_batches, run_stream
 
@@ -25,8 +25,8 @@ def merge_rows(stream: DataFrame, merge: Merge, folder: str, pace: Pace) -> Data
     This suits keys that contain a time. The table is the only state, so nothing piles up on the
     executors, and no watermark is needed that would drop late rows.
     """
-    table = KeyedTable(stream.sparkSession, f"{folder}/table", _ddl(stream), merge)
-    run_batches(stream, lambda batch, batch_id: table.upsert(merge(batch), batch_id), folder, pace)
+    with BatchTable(stream.sparkSession, f"{folder}/table", _ddl(stream), merge) as table:
+        run_batches(stream, lambda batch, batch_id: table.add(merge(batch), batch_id), folder, pace)
     return table.read()
 
 
@@ -35,15 +35,15 @@ def replace_rows(aggregate: DataFrame, keys: Sequence[str], folder: str, pace: P
 
     This suits keys that do not grow with time, since Spark keeps one state row for each.
     """
-    spark = aggregate.sparkSession
-    table = KeyedTable(spark, f"{folder}/table", _ddl(aggregate), keep_newest(keys))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not table.upsert(batch, batch_id):
+        if not table.add(batch, batch_id):
             # Spark's state only advances when the batch is computed, so a replay must still run.
             batch.write.format("noop").mode("append").save()
 
-    run_batches(aggregate, write, folder, pace)
+    spark = aggregate.sparkSession
+    with BatchTable(spark, f"{folder}/table", _ddl(aggregate), keep_newest(keys)) as table:
+        run_batches(aggregate, write, folder, pace)
     return table.read()
 
 

@@ -11,9 +11,6 @@ from pulsegrid.sources.tables import local_table
 from pulsegrid.training.settings import TrainingSettings
 from pulsegrid.training.trainer import FitRequest, Trainer
 
-# More distinct labels than this are ids or measurements, not classes.
-MAX_CLASSES = 10_000
-
 _SCHEMA = "family string, beat_id bigint, width int, n_classes int, label double, prediction double"
 
 
@@ -24,23 +21,23 @@ def commonest_width(vectors: DataFrame) -> int:
     return top["width"] if top else 0
 
 
-def distinct_labels(vectors: DataFrame) -> list[float]:
-    """The labels that occur, in ascending order."""
-    labels = vectors.select("label").distinct().orderBy("label").take(MAX_CLASSES + 1)
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"The label column has more than {MAX_CLASSES} distinct values.")
-    return [row["label"] for row in labels]
+def distinct_labels(vectors: DataFrame, most: int | None = None) -> list[float]:
+    """The labels that occur, in ascending order. More than `most`, if given, are an error."""
+    labels = vectors.select("label").distinct()
+    if most is not None and labels.count() > most:
+        raise ValueError(f"The label column has more than {most} distinct values.")
+    return sorted(row["label"] for row in labels.collect())
 
 
-def fit_and_predict_all_families(vectors: DataFrame) -> DataFrame:
+def fit_and_predict_all_families(vectors: DataFrame, max_classes: int | None = None) -> DataFrame:
     """Fit each family to the labelled vectors of the commonest width, and predict those vectors.
 
     Labels may be any numbers. The result has one row per family and vector, and none if fewer than
-    two classes occur.
+    two classes occur. `max_classes` guards against a label column that holds ids or measurements.
     """
     width, label = commonest_width(vectors), F.col("label")
     fit_on = vectors.where(is_known(label) & is_signal(F.col("features"), width))
-    labels = distinct_labels(fit_on)
+    labels = distinct_labels(fit_on, max_classes)
     if len(labels) < 2:
         return local_table(vectors.sparkSession, [], _SCHEMA)
 

@@ -4,12 +4,15 @@ A model of `basis @ (x - mean)` is a model of x with other first-layer weights a
 a fit can run in whichever coordinates suit the optimiser, and be translated back afterwards.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from pulsegrid.functions.expressions import doubles
 from pulsegrid.functions.inference import Classifier, change_basis
 
 # Directions with less than this share of the average variance are mostly noise. They are kept, but
@@ -19,10 +22,24 @@ _DAMPING = 0.01
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """The mean of some signals, and the sample covariance of their positions."""
+    """The number and mean of some signals, and the summed products of their deviations from it."""
 
+    n: int
     mean: np.ndarray
-    covariance: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def pool(cls, parts: Sequence["Moments"]) -> "Moments":
+        """The moments of the signals of all parts together."""
+        sizes = np.array([part.n for part in parts])
+        offsets = np.array([part.mean - parts[0].mean for part in parts])
+        centre = sizes @ offsets / sizes.sum()
+        between = (offsets - centre).T * sizes @ (offsets - centre)
+        return cls(int(sizes.sum()), parts[0].mean + centre, sum(p.scatter for p in parts) + between)
+
+    @property
+    def covariance(self) -> np.ndarray:
+        return self.scatter / max(self.n - 1, 1)
 
     @property
     def deviation(self) -> np.ndarray:
@@ -37,8 +54,11 @@ class Coordinates:
     basis: np.ndarray
 
     def of(self, features: Column) -> Column:
-        """The signal in these coordinates, as an MLlib vector."""
-        return array_to_vector(change_basis(features, self.mean, self.basis))
+        """The signal in these coordinates, as an MLlib vector. Only a rotation leaves the JVM."""
+        if np.count_nonzero(self.basis) > np.count_nonzero(self.basis.diagonal()):
+            return array_to_vector(change_basis(features, self.mean, self.basis))
+        mean, scale = doubles(self.mean), doubles(self.basis.diagonal())
+        return array_to_vector(F.transform(features, lambda x, j: (x - mean[j]) * scale[j]))
 
     def restore(self, model: Classifier) -> Classifier:
         """A model fitted in these coordinates, as the same function of the plain signal."""

@@ -2,6 +2,7 @@
 
 Each function takes rows with a `features` vector and a class `label`, some iteration limits and
 MLlib's own parameters. It yields a solution per limit, lowest first, until one has converged.
+Each limit is fitted from the start, so its model does not depend on which others are asked for.
 """
 
 from collections.abc import Collection, Iterator, Sequence
@@ -55,20 +56,15 @@ def fit_softmax(
 def fit_network(
     rows: DataFrame, layers: Layers, limits: Collection[int], **params
 ) -> Iterator[Solution]:
-    """A network with a sigmoid hidden layer. Each higher limit carries on from the one before."""
+    """A network with a sigmoid hidden layer."""
     estimator = MultilayerPerceptronClassifier(layers=list(layers), **params)
-    tolerance, earlier = estimator.getTol(), []
     for max_iter in sorted(limits):
-        fitted = estimator.setMaxIter(max_iter - len(earlier)).fit(rows)
-        objectives = earlier + fitted.summary().objectiveHistory
-        solution = _solution(_unpack(fitted.weights.toArray(), layers), objectives, max_iter)
+        fitted = estimator.setMaxIter(max_iter).fit(rows)
+        model = _unpack(fitted.weights.toArray(), layers)
+        solution = _solution(model, fitted.summary().objectiveHistory, max_iter)
         yield solution
         if solution.converged:
             return
-        earlier = objectives[:-1]
-        # MLlib's tolerance is relative to the loss at which a fit starts.
-        estimator.setTol(tolerance * objectives[0] / max(objectives[-1], tolerance))
-        estimator.setInitialWeights(fitted.weights)
 
 
 def _unpack(packed: np.ndarray, layers: Layers) -> Classifier:

@@ -40,10 +40,10 @@ _NOISE = 1e-12
 
 
 class Plane(NamedTuple):
-    """Separates the class `label` from the rest, on all beats outside the fold `held_out`.
+    """Separates the class `label` from the rest, on all beats that are not `held_out`.
 
     It minimises their mean hinge loss plus `reg_param` times half the squared weights of the
-    standardised samples.
+    samples, as standardised over those same beats.
     """
 
     label: int
@@ -55,16 +55,19 @@ def fit_planes(
     data: TrainingSet, planes: Sequence[Plane], limits: Collection[int], tolerance: float
 ) -> Iterator[list[Solution]]:
     """Where each of the planes stands at each iteration limit, lowest first."""
-    coordinates = standardised(data.moments)
-    size = len(coordinates.mean) + 1
-    planes_per_pass = min(_MOST_PLANES_PER_PASS, math.ceil(_MOST_BYTES_PER_PASS / _n_bytes(size)))
-    descents = [_Descent(p, data.class_counts(p.held_out), size, tolerance) for p in planes]
+    coordinates = {own: standardised(data.moments(own)) for own in {p.held_out for p in planes}}
+    descents = [
+        _Descent(plane, data.class_counts(plane.held_out), coordinates[plane.held_out], tolerance)
+        for plane in planes
+    ]
+    n_bytes = _n_bytes(len(descents[0].trial))
+    planes_per_pass = min(_MOST_PLANES_PER_PASS, math.ceil(_MOST_BYTES_PER_PASS / n_bytes))
     for limit in sorted(limits):
         while moving := [d for d in descents if not d.converged and d.iterations < limit]:
             for group in batched(moving, planes_per_pass):
-                for descent, *sums in zip(group, *_measure(data, coordinates, group), strict=True):
+                for descent, *sums in zip(group, *_measure(data, group), strict=True):
                     descent.advance(HingeSums(*(total / descent.n_beats for total in sums)))
-        solutions = [descent.solution(coordinates, limit) for descent in descents]
+        solutions = [descent.solution(limit) for descent in descents]
         yield solutions
         if all(solution.converged for solution in solutions):
             return
@@ -79,8 +82,11 @@ class _Descent:
         iterations: The steps taken. The first pass only measures the start.
     """
 
-    def __init__(self, plane: Plane, class_counts: dict[int, int], size: int, tolerance: float):
-        self.plane, self.n_beats = plane, sum(class_counts.values())
+    def __init__(
+        self, plane: Plane, class_counts: dict[int, int], coordinates: Coordinates, tolerance: float
+    ):
+        self.plane, self.coordinates, self.n_beats = plane, coordinates, sum(class_counts.values())
+        size = len(coordinates.mean) + 1
         self.trial, self.softness = np.zeros(size), 1.0
         self.best, self.objective = self.trial, np.inf
         self.iterations, self.converged = -1, False
@@ -90,9 +96,8 @@ class _Descent:
         self._tolerance = tolerance
         self._ridge = np.append(np.full(size - 1, plane.reg_param), 0.0)
         self._damping = _FIRST_DAMPING
-        # The last point that was taken, and the smooth objective with its derivatives there.
+        # The last point that was taken, and the smooth objective there.
         self._origin, self._loss_to_beat = self.trial, np.inf
-        self._gradient, self._hessian = np.zeros(size), np.zeros((size, size))
 
     def advance(self, means: HingeSums) -> None:
         """Take the trial unless it raised the smooth loss, and choose the next one."""
@@ -101,23 +106,23 @@ class _Descent:
         if means.hinge + penalty < self.objective:
             self.best, self.objective = self.trial, means.hinge + penalty
         if means.smooth[0] + penalty <= self._loss_to_beat * (1 + _NOISE):
-            self._take_trial(means, penalty)
-            step = self._newton_step(self._gradient, self._damping)
+            step = self._take_trial(means, penalty)
         else:
             self._damping *= _DAMPING_RISE
             step = (self.trial - self._origin) * _RETREAT
         self.trial = self._origin + step
         self.converged |= self.objective == 0
 
-    def solution(self, coordinates: Coordinates, limit: int) -> Solution:
+    def solution(self, limit: int) -> Solution:
         """The best plane so far, as a model of the plain signal with a single row."""
-        model = coordinates.restore(Classifier(SVM, self.best[None, :-1], self.best[-1:]))
+        model = self.coordinates.restore(Classifier(SVM, self.best[None, :-1], self.best[-1:]))
         return Solution(model, float(self.objective), self.iterations, limit)
 
-    def _take_trial(self, means: HingeSums, penalty: float) -> None:
+    def _take_trial(self, means: HingeSums, penalty: float) -> np.ndarray:
+        """The next step. The curvature is used up here, so no plane keeps a matrix."""
         upper = np.zeros((len(self.trial),) * 2)
         upper[np.triu_indices_from(upper)] = means.curvature
-        self._origin, self._hessian = self.trial, upper + np.triu(upper, 1).T + np.diag(self._ridge)
+        self._origin, hessian = self.trial, upper + np.triu(upper, 1).T + np.diag(self._ridge)
         least_damping = max(_LEAST_DAMPING * upper.diagonal().max(), _NOISE)
         self._damping = max(self._damping / _DAMPING_FALL, least_damping)
         losses, gradients = means.smooth + penalty, means.gradients + self._ridge * self.trial
@@ -127,28 +132,39 @@ class _Descent:
         else:
             # The minimum may be 0 and lie at infinity, so only a step's actual promise is counted.
             damping, scale = self._damping, self._constant_loss
-        gain = -gradients[0] @ self._newton_step(gradients[0], damping)
+        gain = -gradients[0] @ _newton_step(hessian, gradients[0], damping)
         self.converged = gain + means.gap <= self._tolerance * scale
 
         halvings = int(gain <= _GAIN_PER_GAP * means.gap)
         self.softness /= 2**halvings
-        self._loss_to_beat, self._gradient = losses[halvings], gradients[halvings]
+        self._loss_to_beat = losses[halvings]
+        return _newton_step(hessian, gradients[halvings], self._damping)
 
-    def _newton_step(self, gradient: np.ndarray, damping: float) -> np.ndarray:
-        return -np.linalg.solve(self._hessian + damping * np.eye(len(gradient)), gradient)
 
+def _newton_step(hessian: np.ndarray, gradient: np.ndarray, damping: float) -> np.ndarray:
+    return -np.linalg.solve(hessian + damping * np.eye(len(gradient)), gradient)
 
-def _measure(data: TrainingSet, coordinates: Coordinates, group: Sequence[_Descent]) -> HingeSums:
+
+def _measure(data: TrainingSet, group: Sequence[_Descent]) -> HingeSums:
     """One pass over the beats, which gives the sums for each plane's trial."""
-    mean, scale = coordinates.mean, coordinates.basis.diagonal()
     trials = np.array([descent.trial for descent in group])
     softness = np.array([descent.softness for descent in group])
-    planes = [(descent.plane.label, descent.plane.held_out) for descent in group]
-
-    def summary(signals: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> HingeSums:
-        inputs = np.column_stack([(signals - mean) * scale, np.ones(len(signals))])
-        sides = [np.where(labels == own, 1.0, -1.0) * (folds != spared) for own, spared in planes]
-        return hinge_sums(inputs, np.array(sides), trials, softness)
+    classes = np.array([descent.plane.label for descent in group])
+    # Planes that hold out the same beats see the others in the same coordinates.
+    views = []
+    for held_out, own in {d.plane.held_out: d.coordinates for d in group}.items():
+        members = np.flatnonzero([descent.plane.held_out == held_out for descent in group])
+        views.append((members, data.training_parts(held_out), own.mean, own.basis.diagonal()))
+    order = np.argsort(np.concatenate([members for members, *_ in views]))
+
+    def summary(signals: np.ndarray, labels: np.ndarray, parts: np.ndarray) -> list[np.ndarray]:
+        sums = []
+        for members, is_trained_on, mean, scale in views:
+            rows = is_trained_on[parts]
+            inputs = np.column_stack([(signals[rows] - mean) * scale, np.ones(rows.sum())])
+            sides = np.where(labels[rows] == classes[members, None], 1.0, -1.0)
+            sums.append(hinge_sums(inputs, sides, trials[members], softness[members]))
+        return [np.concatenate(pieces)[order] for pieces in zip(*sums)]
 
     return HingeSums(*data.total(summary, len(trials) * _n_bytes(trials.shape[1])))
 

@@ -1,8 +1,8 @@
 """The settings that all fits of a training job have in common."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pulsegrid.operators.splits import DEFAULT_SEED
+from pulsegrid.operators.splits import DEFAULT_SEED, N_FOLDS, TEST_SHARE, TRAIN_RATIO
 from pulsegrid.shape import HEARTBEAT, SignalShape
 
 
@@ -14,8 +14,10 @@ class TrainingSettings:
         shape: The length of the signals and the number of classes.
         hidden_units: The size of the network's one hidden layer.
         seed: Drives the splits and the network's starting weights.
-        tolerance: MLlib's convergence tolerance for the models that are kept.
-        candidate_tolerance: The same for a search's candidates, which are only ranked.
+        test_share: The share of the beats on which the tuned models are compared.
+        train_ratio: The share of the others that hold-out tuning fits its candidates to.
+        n_folds: The folds of a cross-validation.
+        tolerance: MLlib's convergence tolerance, for candidates and kept models alike.
         svm_tolerance: The share of its objective that a separating plane may have left to gain.
         max_concurrent_fits: The most MLlib fits that run side by side.
         cache_bytes_per_core: The executor memory that those fits may fill. MLlib caches a copy of
@@ -25,12 +27,27 @@ class TrainingSettings:
     shape: SignalShape = HEARTBEAT
     hidden_units: int = 8
     seed: int = DEFAULT_SEED
+    test_share: float = TEST_SHARE
+    train_ratio: float = TRAIN_RATIO
+    n_folds: int = N_FOLDS
     tolerance: float = 1e-6
-    candidate_tolerance: float = 1e-4
     svm_tolerance: float = 1e-3
     max_concurrent_fits: int = 10
     cache_bytes_per_core: int = 512 * 2**20
 
+    def __post_init__(self):
+        for name in ("test_share", "train_ratio"):
+            if not 0 < getattr(self, name) < 1:
+                raise ValueError(f"{name} must lie strictly between 0 and 1.")
+        if self.n_folds < 2:
+            raise ValueError("n_folds must be at least 2.")
+
+    @property
+    def decisive(self) -> dict[str, object]:
+        """The settings that results depend on, unlike those that only share out the cluster."""
+        resources = "max_concurrent_fits", "cache_bytes_per_core"
+        return {name: value for name, value in asdict(self).items() if name not in resources}
+
     @property
     def layers(self) -> tuple[int, int, int]:
         """The network's number of inputs, hidden units and outputs."""

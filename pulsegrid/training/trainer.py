@@ -5,8 +5,8 @@ steps. A `Trainer` cuts it in five ways, none of which narrows the search:
 
 * Grid points that pose the same problem are solved once.
 * A fit that converged also answers every other iteration limit that it did not reach.
-* Searches share their fits: hold-out tuning is one fold of cross-validation, and both often end
-  with the same refit.
+* Searches share their fits: an 80/20 split is one of five folds, and both methods often end with
+  the same refit.
 * Fits run in well-conditioned coordinates.
 * All of a search's SVMs share each pass.
 """
@@ -21,7 +21,7 @@ from operator import call
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from pulsegrid.families import DEFAULT_MAX_ITER, FAMILIES, LOGISTIC, NETWORK, SVM, GridPoint
 from pulsegrid.functions.inference import Classifier
@@ -41,7 +41,7 @@ _PARTIALS_PER_MERGE = 64
 
 
 class FitRequest(NamedTuple):
-    """One model to fit: on all beats, or on all but the fold `held_out`."""
+    """One model to fit: on all beats, or on all but those that are `held_out`."""
 
     family: str
     point: GridPoint = GridPoint()
@@ -56,10 +56,11 @@ class Fit(NamedTuple):
 
 
 class Trainer:
-    """Fits models to usable beats with a unique `beat_id`, `features` and a `label`.
+    """Fits models to usable beats with a `beat_id`, `features` and a `label`.
 
     Different families may be fitted from different threads at the same time. With a `folder`, every
-    finished fit is kept there for a later trainer on the same beats and settings.
+    finished fit is kept there for a later trainer on the same beats and settings. `fold` deals the
+    beats into folds by another rule than chance.
 
     Attributes:
         data: The beats, with their folds and class counts.
@@ -70,9 +71,10 @@ class Trainer:
         beats: DataFrame,
         settings: TrainingSettings = DEFAULT_SETTINGS,
         folder: str | None = None,
+        fold: Column | None = None,
     ):
         self.settings = settings
-        self.data = TrainingSet(beats, settings)
+        self.data = TrainingSet(beats, settings, fold)
         self._journal = Journal(beats.sparkSession, folder)
         self._concurrency = self.data.concurrent_fits()
         self._slots = threading.Semaphore(self._concurrency)
@@ -89,8 +91,7 @@ class Trainer:
                 if not self._journal.recall(problem, _max_iter(request)):
                     limits[problem].add(_max_iter(request))
         planes = {problem: limits.pop(problem) for problem in list(limits) if problem.family == SVM}
-        side_by_side = min(len(limits), self._concurrency)
-        jobs = [partial(self._solve, problem, own, side_by_side) for problem, own in limits.items()]
+        jobs = [partial(self._solve, problem, own) for problem, own in limits.items()]
         if planes:
             jobs.append(partial(self._solve_planes, planes, set().union(*planes.values())))
         map_concurrently(self.data.beats.sparkSession, call, jobs, self._concurrency)
@@ -143,21 +144,18 @@ class Trainer:
         for solutions in fit_planes(self.data, list(planes.values()), limits, tolerance):
             self._journal.record(list(zip(planes, solutions, strict=True)))
 
-    def _solve(self, problem: Problem, limits: set[int], side_by_side: int) -> None:
+    def _solve(self, problem: Problem, limits: set[int]) -> None:
         family, reg_param, elastic_net, held_out, classes = problem
         settings, data = self.settings, self.data
         # A network fitted to decorrelated beats converges sooner too, but learns their noise.
         decorrelate = family == LOGISTIC and reg_param == 0
         rows, coordinates = data.vectors(decorrelated if decorrelate else centred, held_out)
-        n_scores = settings.hidden_units if family == NETWORK else len(classes)
-        partitions = data.partitions(n_scores, side_by_side)
-        rows = rows.coalesce(partitions)
 
-        params = {"tol": settings.tolerance if held_out is None else settings.candidate_tolerance}
+        params = {"tol": settings.tolerance}
         if family == NETWORK:
             solutions = fit_network(rows, settings.layers, limits, seed=settings.seed, **params)
         else:
-            depth = max(2, math.ceil(math.log(partitions, _PARTIALS_PER_MERGE)))
+            depth = max(2, math.ceil(math.log(data.n_partitions, _PARTIALS_PER_MERGE)))
             params.update(regParam=reg_param, elasticNetParam=elastic_net, aggregationDepth=depth)
             solutions = fit_softmax(rows, classes, limits, **params)
         with self._slots:

@@ -2,149 +2,147 @@
 
 import math
 import threading
-from collections.abc import Callable, Hashable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.families import KFOLD
 from pulsegrid.operators.array_sum import Arrays, sum_over_batches
-from pulsegrid.operators.splits import N_FOLDS, fold_of
-from pulsegrid.shape import SignalShape
-from pulsegrid.sources.storage import checkpoint
+from pulsegrid.operators.splits import with_folds
+from pulsegrid.sources.storage import cached, checkpoint
 from pulsegrid.training.conditioning import Coordinates, Moments
 from pulsegrid.training.settings import TrainingSettings
 
 Conditioning = Callable[[Moments], Coordinates]
 Summary = Callable[[np.ndarray, np.ndarray, np.ndarray], Arrays]
 
+# In place of a fold's number, this holds out the validation set of hold-out tuning.
+VALIDATION_SET = -1
+
 _BYTES_PER_SAMPLE = 8
 _MOST_BYTES_PER_PARTITION = 128 * 2**20
-_FEWEST_BEATS_PER_PARTITION = 2000
-# A shuffle spreads a few files over all cores and makes fits independent of the file layout. Beyond
-# about a terabyte it costs more than that is worth, and the scan's own splits are even enough.
-_MOST_SHUFFLED_PARTITIONS = 10_000
-# A task that emits megabytes of sums works through this many partitions first.
-_PARTITIONS_PER_SUM = 8
-# In multiplications. Sharing an MLlib pass between tasks adds a stage that merges their gradients,
-# which takes longer than a smaller pass, and launching a task takes longer than a smaller task.
-_SMALLEST_SHARED_PASS = 20_000_000
-_SMALLEST_TASK = 5_000_000
-# Among more beats than this, chance leaves no fold empty.
-_FEW_BEATS = 1000
+# Launching a task and merging its result take about as long as a pass over this much.
+_BYTES_PER_LAUNCH = 4 * 2**20
+# A task that emits megabytes of sums works through at least this much first, where there is more.
+_BYTES_PER_SUM = 2**30
 
 
 class TrainingSet:
-    """Usable beats with a unique `beat_id`, `features` and a `label`. Thread-safe.
+    """Usable beats with a `beat_id`, `features` and a `label`. Thread-safe.
+
+    They are dealt into folds at random, unless `fold` says how. Wherever a method takes `held_out`,
+    that is a fold, `VALIDATION_SET` or None, and its beats have no influence on the result.
 
     Attributes:
-        beats: A checkpointed copy of the beats in even partitions, each with its `fold`. So no fit
-            repeats the screening, a lost executor costs only a re-read, and neither a large file
-            nor a large class holds up a pass.
+        beats: The one checkpointed copy of the beats, each with its `fold` and whether it
+            `validates`. Their partitions and order follow from their ids and number alone, so a fit
+            is the same for any file layout and on any cluster.
         n_beats: Their number.
+        n_partitions: The tasks that share each pass; at least two.
     """
 
-    def __init__(self, beats: DataFrame, settings: TrainingSettings):
-        self._settings, self._made, self._lock = settings, {}, threading.RLock()
-        folded, self._counts = _deal(beats.select("beat_id", "features", "label"), settings)
-        self.n_beats = int(self._counts.sum())
-        self._n_bytes = self.n_beats * settings.shape.width * _BYTES_PER_SAMPLE
-        self._cores = beats.sparkSession.sparkContext.defaultParallelism
-        self._partitions = self._partitions_for(self.n_beats // _FEWEST_BEATS_PER_PARTITION)
-        if self._partitions <= _MOST_SHUFFLED_PARTITIONS:
-            folded = folded.repartition(self._partitions, "beat_id").sortWithinPartitions("beat_id")
-        self.beats = checkpoint(folded)
-
-    @property
-    def moments(self) -> Moments:
-        """The statistics of the samples in all folds. They owe nothing to the labels."""
-        return self._once("moments", self._measure_moments)
+    def __init__(self, beats: DataFrame, settings: TrainingSettings, fold: Column | None = None):
+        self._settings, self._lock, self._part_moments = settings, threading.Lock(), {}
+        given = {} if fold is None else {"fold": fold, "validates": fold == 0}
+        with cached(beats.withColumns(given).select("beat_id", "features", "label", *given)) as rows:
+            self.n_beats = rows.count()
+            self._n_bytes = max(self.n_beats, 1) * settings.shape.width * _BYTES_PER_SAMPLE
+            self.n_partitions = self._n_tasks(_MOST_BYTES_PER_PARTITION)
+            spread = rows.repartition(self.n_partitions, "beat_id")
+            kept = checkpoint(spread.sortWithinPartitions("beat_id"))
+        if fold is None:
+            kept = with_folds(kept, settings.n_folds, settings.train_ratio, settings.seed)
+        # Every held-out set is made of whole parts, so counts and moments are kept by part.
+        self.beats = kept.withColumn("part", 2 * F.col("fold") + F.col("validates").cast("int"))
+        self._counts, self._first_ids = self._count_parts()
+
+    def validation_sets(self, method: str) -> list[int]:
+        """What a tuning method holds out in turn."""
+        if method == KFOLD:
+            return list(range(self._settings.n_folds))
+        # Where the validation set is the first fold, the two methods share their fits.
+        differences = self.training_parts(VALIDATION_SET) != self.training_parts(0)
+        return [VALIDATION_SET if self._counts[differences].any() else 0]
+
+    def training_parts(self, held_out: int | None) -> np.ndarray:
+        """For each `part`, whether its beats are trained on."""
+        folds, validates = np.divmod(np.arange(2 * self._settings.n_folds), 2)
+        return validates == 0 if held_out == VALIDATION_SET else folds != held_out
+
+    def is_held_out(self, held_out: int | None) -> Column:
+        """True for the `beats` that are not trained on."""
+        return F.col("part").isin(np.flatnonzero(~self.training_parts(held_out)).tolist())
 
     def class_counts(self, held_out: int | None = None) -> dict[int, int]:
-        """The number of beats of each class that occurs outside the held-out fold."""
-        counts = self._counts.sum(axis=0) - (0 if held_out is None else self._counts[held_out])
+        """The number of training beats of each class that occurs."""
+        counts = self._counts[self.training_parts(held_out)].sum(axis=0)
         return {label: int(n) for label, n in enumerate(counts) if n}
 
-    def partitions(self, n_scores: int, n_fits: int) -> int:
-        """How many tasks should share an MLlib pass with `n_scores` weighted sums per beat.
-
-        The `n_fits` fits that run side by side divide the cores between them.
-        """
-        work = self.n_beats * self._settings.shape.width * n_scores
-        worthwhile = work // _SMALLEST_TASK if work >= _SMALLEST_SHARED_PASS else 1
-        return self._partitions_for(min(worthwhile, self._cores // n_fits))
+    def moments(self, held_out: int | None = None) -> Moments:
+        """The statistics of the training beats' samples. One pass serves every `held_out`."""
+        with self._lock:
+            self._part_moments = self._part_moments or self._measure_parts()
+        is_trained_on = self.training_parts(held_out)
+        return Moments.pool([own for part, own in self._part_moments.items() if is_trained_on[part]])
 
     def concurrent_fits(self) -> int:
         """How many MLlib fits can hold their copy of the beats in memory at the same time."""
-        copies = self._cores * self._settings.cache_bytes_per_core // max(self._n_bytes, 1)
+        cores = self.beats.sparkSession.sparkContext.defaultParallelism
+        copies = cores * self._settings.cache_bytes_per_core // self._n_bytes
         return max(1, min(self._settings.max_concurrent_fits, copies))
 
     def total(self, summary: Summary, n_bytes: int) -> Arrays:
-        """One pass that adds up `summary(signals, labels, folds)`, of about `n_bytes`, by batch."""
+        """One pass that adds up `summary(signals, labels, parts)`, of about `n_bytes`, by batch."""
 
         def summarise(batch: pa.RecordBatch) -> Arrays:
             signals = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-            return summary(signals, batch["label"].to_numpy(), batch["fold"].to_numpy())
+            return summary(signals, batch["label"].to_numpy(), batch["part"].to_numpy())
 
-        n_tasks = max(min(self._partitions, self._cores), self._partitions // _PARTITIONS_PER_SUM)
-        return sum_over_batches(self.beats.drop("beat_id"), summarise, n_tasks, n_bytes)
+        rows = self.beats.select("features", "label", "part")
+        return sum_over_batches(rows, summarise, self._n_tasks(_BYTES_PER_SUM), n_bytes)
 
     def vectors(
         self, conditioning: Conditioning, held_out: int | None
     ) -> tuple[DataFrame, Coordinates]:
-        """The beats outside the held-out fold as MLlib vectors, and the coordinates of those."""
-
-        def convert() -> tuple[DataFrame, Coordinates]:
-            coordinates = conditioning(self.moments)
-            features = coordinates.of(F.col("features")).alias("features")
-            return checkpoint(self.beats.select("fold", "label", features)), coordinates
-
-        rows, coordinates = self._once(conditioning, convert)
-        return rows if held_out is None else rows.where(F.col("fold") != held_out), coordinates
-
-    def _partitions_for(self, worthwhile_tasks: int) -> int:
-        needed = math.ceil(self._n_bytes / _MOST_BYTES_PER_PARTITION)
-        return max(1, needed, min(worthwhile_tasks, self._cores))
-
-    def _once[Made](self, key: Hashable, make: Callable[[], Made]) -> Made:
-        with self._lock:
-            if key not in self._made:
-                self._made[key] = make()
-            return self._made[key]
-
-    def _measure_moments(self) -> Moments:
-        # Measuring from one of the beats keeps the sums small, and those of a constant exactly 0.
-        origin = np.array(self.beats.first()["features"])
-
-        def power_sums(signals: np.ndarray, *_) -> Arrays:
-            offsets = signals - origin
-            return offsets.sum(axis=0), offsets.T @ offsets
-
-        sums, products = self.total(power_sums, _BYTES_PER_SAMPLE * origin.size**2)
-        scatter = products - np.outer(sums, sums) / self.n_beats
-        return Moments(origin + sums / self.n_beats, scatter / max(self.n_beats - 1, 1))
-
-
-def _deal(beats: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, np.ndarray]:
-    """The beats with a `fold`, and their number by fold and class."""
-    folded = beats.withColumn("fold", fold_of(settings.seed))
-    counts = _count_by_fold(folded, settings.shape)
-    if counts.sum(axis=1).all():
-        return folded, counts
-    if counts.sum() > _FEW_BEATS:
-        raise ValueError("A fold is empty although there are many beats: beat_id must be unique.")
-    # These few beats are dealt out in turn instead, so that every fold gets some.
-    turn = F.row_number().over(Window.orderBy("fold", "beat_id")) - 1
-    folded = folded.withColumn("fold", turn % N_FOLDS)
-    return folded, _count_by_fold(folded, settings.shape)
-
-
-def _count_by_fold(folded: DataFrame, shape: SignalShape) -> np.ndarray:
-    counts = np.zeros((N_FOLDS, shape.n_classes), dtype=np.int64)
-    # Any row beyond one per fold and class has a label that is no class.
-    for fold, label, n in folded.groupBy("fold", "label").count().take(counts.size + 1):
-        if label not in shape.classes:
-            raise ValueError(f"The label {label} is no class. Screen the beats before training.")
-        counts[fold, int(label)] = n
-    return counts
+        """The training beats as MLlib vectors, and the coordinates of those."""
+        coordinates = conditioning(self.moments(held_out))
+        features = coordinates.of(F.col("features")).alias("features")
+        return self.beats.where(~self.is_held_out(held_out)).select("label", features), coordinates
+
+    def _n_tasks(self, most_bytes: int) -> int:
+        """The square root balances the cost of launching tasks against the length of each."""
+        balanced = math.ceil(math.sqrt(self._n_bytes / _BYTES_PER_LAUNCH))
+        return 1 + balanced + self._n_bytes // most_bytes
+
+    def _count_parts(self) -> tuple[np.ndarray, dict[int, int]]:
+        """The number of beats by part and class, and the lowest id of each part that has any."""
+        shape, first_ids = self._settings.shape, {}
+        counts = np.zeros((2 * self._settings.n_folds, shape.n_classes), dtype=np.int64)
+        cells = self.beats.groupBy("part", "label").agg(F.count("*"), F.min("beat_id"))
+        # Any row beyond one per part and class has a label that is no class.
+        for part, label, n, first_id in cells.take(counts.size + 1):
+            if label not in shape.classes:
+                raise ValueError(f"The label {label} is no class. Screen the beats before training.")
+            counts[part, int(label)] = n
+            first_ids[part] = min(first_id, first_ids.get(part, first_id))
+        return counts, first_ids
+
+    def _measure_parts(self) -> dict[int, Moments]:
+        # Measuring from one of a part's beats keeps the sums small, and a constant's exactly 0.
+        firsts = self.beats.where(F.col("beat_id").isin(list(self._first_ids.values())))
+        origins = sorted(firsts.groupBy("part").agg(F.min("features")).collect())
+        origins = {part: np.array(features) for part, features in origins}
+
+        def power_sums(signals: np.ndarray, _, parts: np.ndarray) -> Arrays:
+            offsets = [signals[parts == part] - origin for part, origin in origins.items()]
+            return np.array([o.sum(axis=0) for o in offsets]), np.array([o.T @ o for o in offsets])
+
+        n_bytes = len(origins) * _BYTES_PER_SAMPLE * self._settings.shape.width**2
+        moments = {}
+        for (part, origin), sums, products in zip(origins.items(), *self.total(power_sums, n_bytes)):
+            n = int(self._counts[part].sum())
+            moments[part] = Moments(n, origin + sums / n, products - np.outer(sums, sums) / n)
+        return moments

@@ -1,21 +1,28 @@
 """The whole application on small made-up signals, from CSV files to served predictions."""
 
 from dataclasses import replace
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from pulsegrid import cli
 from pulsegrid.families import FAMILIES, HOLDOUT, KFOLD, LOGISTIC, METHODS, NETWORK, SVM, Grid
+from pulsegrid.functions.inference import Classifier
 from pulsegrid.plans import application
 from pulsegrid.sources.feeds import folder_feed
 from pulsegrid.sources.model_store import ModelStore
+from pulsegrid.sources.provenance import StaleOutputError
 from pulsegrid.streaming.runner import BACKLOG
+from pulsegrid.streaming.serving import FeedServer
 from pulsegrid.training import comparison
+from pulsegrid.training.recordings import validate_by_recording
 from pulsegrid.training.search import Search
 from pulsegrid.training.settings import TrainingSettings
 from pulsegrid.training.trainer import Trainer
 from tests import made_up
-from tests.made_up import TINY, as_line, separable_beats
+from tests.compare import matrix_f1
+from tests.made_up import TINY, as_line, beats_table, separable_beats
 
 LIVE_LABELS = [2, 0, 1] * 4
 SHORT_GRID = Grid(max_iters=(15,))
@@ -51,7 +58,7 @@ def test_a_restart_serves_new_lines_without_training_again(spark, run, tmp_path,
     served = application.train_and_serve(run, folder_feed(spark, feed_folder), BACKLOG).collect()
     assert [row.prediction for row in sorted(served)] == LIVE_LABELS * 2
     assert spark.read.parquet(f"{run.output}/load/quarantine").count() == 1
-    assert spark.read.parquet(f"{run.output}/serving/quarantine").count() == 2
+    assert FeedServer(spark, f"{run.output}/serving").quarantine().count() == 2
 
     # Every search is perfect on these beats, so the tie rules decide.
     report = spark.read.parquet(f"{run.output}/tuning/report").collect()
@@ -73,9 +80,12 @@ def test_resumed_tuning_keeps_its_split_and_its_finished_searches(spark, run, mo
     run = replace(run, searches=[Search(LOGISTIC, method, SHORT_GRID) for method in METHODS])
     with pytest.raises(InterruptedError):
         application.train_champion(spark, run)
-    assert ModelStore(spark, f"{run.output}/models").newest() is None
+    assert not ModelStore(spark, f"{run.output}/models").has_model()
 
-    application.train_champion(spark, replace(run, settings=TrainingSettings(TINY, seed=99)))
+    for other in ({"settings": TrainingSettings(TINY, seed=99)}, {"csv_folder": run.output}):
+        with pytest.raises(StaleOutputError):
+            application.train_champion(spark, replace(run, **other))
+    application.train_champion(spark, run)
     assert started == [KFOLD, HOLDOUT, HOLDOUT]
     tested = spark.read.parquet(f"{run.output}/tuning/searches/*/test_predictions")
     assert {count for _, count in tested.groupBy("beat_id").count().collect()} == {2}
@@ -90,6 +100,56 @@ def test_the_command_line_trains_reports_and_serves(spark, run, tmp_path, capsys
     assert printed.endswith(f"UTC: {' '.join(map(str, LIVE_LABELS))}\n")
 
 
+def test_an_empty_load_leaves_the_folder_fit_for_a_later_run(spark, run, tmp_path):
+    (tmp_path / "later").mkdir()
+    searches = [Search(SVM, HOLDOUT, SHORT_GRID)]
+    waiting = replace(run, csv_folder=f"{tmp_path}/later", searches=searches)
+    with pytest.raises(ValueError, match="no valid beats"):
+        application.train_champion(spark, waiting)
+    (tmp_path / "later" / "beats.csv").write_text(Path(run.csv_folder, "beats.csv").read_text())
+    assert application.train_champion(spark, waiting).first().n_usable == 160
+
+
+def test_the_callers_shares_and_folds_are_used_and_reported(spark, run, capsys):
+    options = "--width 4 --classes 3 --families svm --test-share 0.4 --train-ratio 0.5 --n-folds 3"
+    cli.main(["train", run.csv_folder, run.output, *options.split()])
+    holdout, kfold = sorted(spark.read.parquet(f"{run.output}/tuning/report").collect())
+    assert holdout.n_test == np.sum(holdout.dense_confusion) == pytest.approx(64, abs=16)
+    assert holdout.validation_sizes == [pytest.approx((160 - holdout.n_test) / 2, abs=12)]
+    assert (len(kfold.validation_sizes), sum(kfold.validation_sizes)) == (3, 160 - kfold.n_test)
+    printed = capsys.readouterr().out
+    for setting in ("test_share = 0.4 (default 0.1)", "train_ratio = 0.5", "n_folds = 3 (default 5)"):
+        assert setting in printed
+
+
+@pytest.mark.parametrize("weights, serving", [(np.zeros((3, 4)), 8), (np.eye(3, 4), 7)])
+def test_a_challenger_is_released_only_if_it_does_better(spark, run, tmp_path, weights, serving):
+    ModelStore(spark, f"{tmp_path}/served").publish(Classifier(SVM, weights, np.zeros(3)), {}, 7)
+    archive = beats_table(spark, [*separable_beats(LIVE_LABELS), {"beat_id": 99, "label": 1.0}])
+    for _ in range(2):
+        rows = application.retrain_and_promote(
+            run.csv_folder, archive, f"{tmp_path}/served", run.output, run.settings
+        )
+    rows = sorted(rows.select("model_id", "role", "n_valid", "n_usable", "serving").collect())
+    assert rows == [(7, "incumbent", 160, 12, serving == 7), (8, "challenger", 160, 12, serving == 8)]
+    assert ModelStore(spark, f"{run.output}/models").table().select("model_id").collect() == [(serving,)]
+
+
+def test_a_recording_is_judged_by_models_that_never_saw_it(spark):
+    # Only recording 0 has class 2, so no model that is tested on it can know that class.
+    beats = separable_beats([0, 1] * 40 + [2] * 10)
+    beats = [b | {"record_id": 0 if b["label"] == 2 else 1 + b["beat_id"] // 20} for b in beats]
+    table = beats_table(spark, [*beats, beats[0] | {"beat_id": -1, "record_id": None}])
+    settings = TrainingSettings(TINY, n_folds=2)
+    rows = validate_by_recording(table, settings).collect()
+    for family in FAMILIES:
+        own = sorted(row for row in rows if row.family == family)
+        assert [(row.n, row.accuracy) for row in own] == [(10, 0)] + [(20, 1)] * 4
+        assert sorted(row.fold for row in own) == [0, 0, 0, 1, 1]
+        assert own[0].family_f1 == pytest.approx(matrix_f1(np.sum([r.confusion for r in own], axis=0)))
+    assert validate_by_recording(table.where("record_id = 1"), settings).collect() == []
+
+
 def test_the_command_line_saves_a_named_query(spark, hostile_warehouse, tmp_path):
     cli.main(["query", "beats_training_check", hostile_warehouse, "--save", f"{tmp_path}/states"])
     assert sum(row.n_beats for row in spark.read.parquet(f"{tmp_path}/states").collect()) == 300
@@ -98,5 +158,7 @@ def test_the_command_line_saves_a_named_query(spark, hostile_warehouse, tmp_path
 def test_the_command_line_hands_a_job_its_folder(spark, hostile_warehouse, tmp_path):
     cli.main(["query", "csv_rejected_lines", hostile_warehouse, "--output", str(tmp_path)])
     assert not spark.read.parquet(f"{tmp_path}/quarantine").isEmpty()
+    with pytest.raises(SystemExit, match="needs --output"):
+        cli.main(["query", "svm_fit_predict", hostile_warehouse])
     with pytest.raises(SystemExit, match="takes no --output"):
         cli.main(["query", "csv_file_audit", hostile_warehouse, "--output", str(tmp_path)])

@@ -77,6 +77,23 @@ def test_a_load_that_would_miss_accented_names_is_refused(csv_folder, loader, mo
         loader.load_folder(str(csv_folder))
 
 
-def test_a_scan_cuts_an_overlong_line_to_size(spark, csv_folder):
-    scanned = deliveries.scan_csv_folder(spark, str(csv_folder), TINY).collect()
-    assert sorted(scanned) == sorted([*BEATS, ("no extension", [1.0, 2.0, 3.0, 4.0], 1.0)])
+def test_a_scan_accounts_for_every_line(spark, csv_folder):
+    scanned = deliveries.scan_csv_folder(spark, str(csv_folder), TINY)
+    assert sorted(scanned.where("is_valid").select("file_name", "features", "label").collect()) == BEATS
+    reasons = dict(scanned.where("NOT is_valid").select("line", "reason").collect())
+    assert len(reasons) == 9 and reasons["1,2,3,4,1,9"] == "width"
+
+
+def test_ids_and_line_numbers_do_not_depend_on_how_files_are_cut(spark, tmp_path):
+    lines = [f"{place // 2},0,0,0,1" if place % 50 else "bad" for place in range(1, 301)]
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "long.csv").write_text("\n".join(lines))
+    loads = []
+    for split_bytes in ("300", "128m"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        loader = CsvLoader(session, f"{tmp_path}/{split_bytes}", TINY)
+        loader.load_folder(f"{tmp_path}/csv")
+        assert sorted(row.line_no for row in loader.quarantine().collect()) == [*range(50, 301, 50)]
+        loads.append(sorted(loader.beats().collect()))
+    assert loads[0] == loads[1] and len({beat.beat_id for beat in loads[0]}) == 294

@@ -1,16 +1,18 @@
 """What has to hold on a cluster: lean plans, no task for a whole hot key, and harmless retries."""
 
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from pulsegrid.families import LOGISTIC, SVM
+from pulsegrid.families import FAMILIES, LOGISTIC, SVM, GridPoint
 from pulsegrid.operators.skew import with_group_extremes
 from pulsegrid.plans import archive, deliveries, evaluation, saved_models, search_log
 from pulsegrid.training import training_set
+from pulsegrid.training.conditioning import centred
 from pulsegrid.training.settings import TrainingSettings
 from pulsegrid.training.trainer import FitRequest, Trainer
 from tests.made_up import TINY, beats_table, separable_beats
@@ -100,7 +102,27 @@ def test_a_hot_group_is_spread_over_all_tasks(large):
     assert max(n_rows for _, n_rows in tasks) < 24_000 / 5
 
 
-def test_fits_are_the_same_without_a_shuffle_and_when_every_task_fails_once(spark, monkeypatch):
+def test_fold_coverage_takes_one_scan_of_the_log(plan_of):
+    assert len(re.findall(r"FileScan parquet \[[^\]]*label#", plan_of(search_log.fold_missing_classes))) == 1
+
+
+def test_a_trainer_reads_once_checkpoints_once_and_scales_in_the_jvm(spark, monkeypatch, capsys):
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    n_read, checkpoint = spark.sparkContext.accumulator(0), Mock(wraps=training_set.checkpoint)
+    monkeypatch.setattr(training_set, "checkpoint", checkpoint)
+    beats = beats_table(spark, separable_beats([0, 1, 2] * 10))
+    trainer = Trainer(beats.mapInArrow(counted, beats.schema), TrainingSettings(TINY))
+    trainer.fit_all([FitRequest(family, GridPoint(max_iter=2), 1) for family in FAMILIES])
+    trainer.data.vectors(centred, 1)[0].explain()
+    assert (n_read.value, checkpoint.call_count) == (30, 1)
+    assert not re.search("Python|Exchange", capsys.readouterr().out)
+
+
+def test_fits_are_the_same_when_every_task_fails_once(spark):
     def fail_first_attempts(batches):
         for batch in batches:
             yield batch
@@ -113,7 +135,6 @@ def test_fits_are_the_same_without_a_shuffle_and_when_every_task_fails_once(spar
 
     beats = beats_table(spark, separable_beats([0, 1, 2] * 30, noise=0.8)).coalesce(3)
     undisturbed = fit(beats)
-    monkeypatch.setattr(training_set, "_MOST_SHUFFLED_PARTITIONS", 0)
     disturbed = fit(beats.mapInArrow(fail_first_attempts, beats.schema))
     for first, second in zip(undisturbed, disturbed, strict=True):
         assert np.allclose(first.model.weights, second.model.weights, atol=1e-3)

@@ -59,3 +59,10 @@ def test_draws_for_other_seeds_and_purposes_are_independent(spark):
     counts = both.groupBy(splits.fold_of(seed=1)).count().collect()
     assert len(counts) == splits.N_FOLDS
     assert all(is_plausible(count, 200_000, 0.1 * 0.1 * 0.2) for _, count in counts)
+
+
+@pytest.mark.parametrize("n_groups", [1, 2, 7, 20_003])
+def test_groups_are_dealt_into_folds_that_differ_by_at_most_one(spark, n_groups):
+    groups = spark.range(n_groups)
+    sizes = dict(groups.groupBy(splits.group_fold(groups).alias("fold")).count().collect())
+    assert set(sizes) <= set(range(5)) and np.ptp([sizes.get(fold, 0) for fold in range(5)]) <= 1

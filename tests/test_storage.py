@@ -1,6 +1,5 @@
 """All-or-nothing writes, the keyed table and the model store."""
 
-import shutil
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,10 +11,11 @@ from pulsegrid.families import FAMILIES
 from pulsegrid.functions.inference import Classifier
 from pulsegrid.operators import parsing, scoring
 from pulsegrid.operators.metrics import sum_columns
-from pulsegrid.plans import archive, evaluation, live_sql
+from pulsegrid.plans import archive, deliveries, evaluation, live_sql, saved_models, tuning
 from pulsegrid.sources import storage
-from pulsegrid.sources.keyed_table import KeyedTable, keep_newest
+from pulsegrid.sources.batch_table import BatchTable, keep_newest
 from pulsegrid.sources.model_store import ARRAYS, ModelStore
+from pulsegrid.sources.provenance import StaleOutputError
 from pulsegrid.sources.tables import local_table, read_table
 from tests import made_up
 from tests.compare import assert_matches_sql
@@ -61,21 +61,36 @@ def test_the_first_writer_wins(spark, tmp_path):
     ],
     ids=["sums", "newest"],
 )
-def test_keyed_table_needs_only_its_current_folders(spark, tmp_path, merge, expected):
-    table = KeyedTable(spark, f"{tmp_path}/table", COUNTS, merge)
-    assert table.read().collect() == []
-    for version in range(18):
-        assert table.upsert(counts(spark, {version % 2: version}))
-    assert not table.upsert(counts(spark, {0: 1000}), version=17)
+def test_a_table_combines_its_folders_and_removes_only_its_own(spark, tmp_path, merge, expected):
+    for batch_ids in (range(2), range(2, 18)):
+        with BatchTable(spark, str(tmp_path), COUNTS, merge) as table:
+            for batch_id in batch_ids:
+                assert table.add(counts(spark, {batch_id % 2: batch_id}))
+            assert not table.add(counts(spark, {0: 1000}), batch_id=1)
     assert dict(table.read().collect()) == expected
+    left_by_first_run = [Path(folder).name for folder in table.covered_folders()]
+    assert left_by_first_run == ["batches-0-0-level-0", "batches-1-1-level-0"]
+    assert len(storage.list_names(spark, str(tmp_path))) <= 5
 
-    current = [Path(folder) for folder in table.current_folders()]
-    assert [folder.name for folder in current] == ["version=17", "version=16", "version=15"]
-    for folder in current:
-        shutil.copytree(folder, tmp_path / "retained" / folder.name)
-    retained = KeyedTable(spark, f"{tmp_path}/retained", COUNTS, merge)
-    retained.upsert(counts(spark, {2: 5}))
-    assert dict(retained.read().collect()) == expected | {2: 5}
+
+@pytest.mark.parametrize(
+    "job", [archive.holdout_split, deliveries.csv_rejected_lines, tuning.svm_family_report]
+)
+def test_an_output_folder_is_refused_for_other_input(
+    spark, empty_warehouse, hostile_warehouse, tmp_path, job
+):
+    for _ in range(2):
+        job(spark, empty_warehouse, str(tmp_path))
+    with pytest.raises(StaleOutputError):
+        job(spark, hostile_warehouse, str(tmp_path))
+
+
+@pytest.mark.parametrize("query", [saved_models.score_beats_svm, saved_models.csv_to_confusion])
+def test_a_missing_model_store_is_an_error(spark, tmp_path, query):
+    for name in ("beats", "csv_lines"):
+        made_up.write_table(tmp_path / f"{name}.parquet", name, [])
+    with pytest.raises(FileNotFoundError, match="no model store"):
+        query(spark, str(tmp_path))
 
 
 def test_a_later_report_replaces_only_its_own_searches(spark, tmp_path):
@@ -91,7 +106,7 @@ def test_a_later_report_replaces_only_its_own_searches(spark, tmp_path):
 
 def test_published_models_come_back_exactly(spark, tmp_path):
     store = ModelStore(spark, f"{tmp_path}/models")
-    assert store.newest() is None
+    assert not store.has_model()
     for model_id, family in enumerate(FAMILIES, start=1):
         row = made_up.model_row(model_id, family, made_up.START)
         model = Classifier(family, *(np.array(row[name]) for name in ARRAYS))

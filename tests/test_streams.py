@@ -4,20 +4,28 @@ import os
 import time
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pulsegrid.plans import deliveries, deliveries_sql, live, live_sql
-from pulsegrid.sources.feeds import folder_feed, socket_feed
+from pulsegrid.sources.arrivals import Arrivals
+from pulsegrid.sources.batch_table import FAN_IN, BatchTable
+from pulsegrid.sources.feeds import anonymous_feed, folder_feed, socket_feed, text_feed
 from pulsegrid.sources.model_store import ModelStore
-from pulsegrid.sources.tables import SCHEMAS, table_path
+from pulsegrid.sources.tables import SCHEMAS, local_table, stream_table, table_path
 from pulsegrid.streaming import serving
+from pulsegrid.streaming.episodes import EpisodeTracker
 from pulsegrid.streaming.runner import BACKLOG, LIVE, Pace
+from pulsegrid.streaming.running_scores import track_scores
 from tests import made_up
 from tests.compare import assert_matches_sql, run_sql
 
 TABLES = made_up.hostile_tables()
+ONE_BY_ONE = Arrivals(0, files_per_batch=1)
+VALID_LINE = made_up.as_line([0.5] * 187)
 JOBS = {
     deliveries.stream_csv_arrivals: ("csv_lines", deliveries_sql.CLASS_TOTALS),
     live.stream_running_scores: ("test_predictions", live_sql.RUNNING_SCORES),
@@ -29,6 +37,7 @@ JOBS = {
     live.stream_beat_upsert: ("live_lines", live_sql.LAST_COPIES),
     live.stream_monitor_latest: ("live_lines", live_sql.LATEST_BEATS),
     live.stream_model_rollover: ("live_lines", live_sql.PREDICTIONS_BY_RELEASE),
+    live.stream_abnormal_episodes: ("live_lines", live_sql.ABNORMAL_EPISODES),
 }
 
 
@@ -55,7 +64,7 @@ def feed(spark, tmp_path):
         path = tmp_path / "feed" / f"{part}.parquet"
         made_up.write_table(path, "live_lines", rows)
         os.utime(path, (time.time() + part,) * 2)
-    return folder_feed(spark, f"{tmp_path}/feed", files_per_batch=1)
+    return folder_feed(spark, f"{tmp_path}/feed", ONE_BY_ONE)
 
 
 def assert_served_once(server: serving.FeedServer, data_dir: str) -> None:
@@ -79,14 +88,14 @@ def test_a_crash_and_restart_lose_and_repeat_nothing(spark, hostile_warehouse, t
 def test_serving_resumes_between_its_two_writes(
     spark, hostile_warehouse, store, feed, tmp_path, monkeypatch
 ):
-    def fail_on_last_quarantine(rows, table, batch_id):
-        if table.endswith("quarantine") and batch_id == 2:
+    def fail_on_last_quarantine(table, rows, batch_id):
+        if "reason" in rows.columns and batch_id == 2:
             raise OSError("the disk is full")
-        append_batch(rows, table, batch_id)
+        add(table, rows, batch_id)
 
-    server, append_batch = serving.FeedServer(spark, f"{tmp_path}/output"), serving.append_batch
-    with monkeypatch.context() as patch:
-        patch.setattr(serving, "append_batch", fail_on_last_quarantine)
+    server, add = serving.FeedServer(spark, f"{tmp_path}/output"), BatchTable.add
+    with monkeypatch.context() as failing:
+        failing.setattr(BatchTable, "add", fail_on_last_quarantine)
         with pytest.raises(StreamingQueryException, match="the disk is full"):
             server.serve(feed, store, BACKLOG)
     server.serve(feed, store, BACKLOG)
@@ -140,3 +149,84 @@ def test_a_socket_feed_has_the_columns_of_a_folder_feed(spark):
     feed = socket_feed(spark)
     assert feed.isStreaming
     assert ", ".join(map(" ".join, feed.dtypes)) == SCHEMAS["live_lines"]
+
+
+def test_lines_without_ids_are_numbered_and_a_bad_batch_shows_its_time(spark, store, tmp_path, capsys):
+    server = serving.FeedServer(spark, f"{tmp_path}/output", echo=True)
+    (tmp_path / "feed").mkdir()
+    raw = spark.readStream.text(f"{tmp_path}/feed").withColumn("timestamp", F.lit(made_up.START))
+    for name, lines in (("a", [VALID_LINE, "1,2", VALID_LINE]), ("b", ["1,2"])):
+        (tmp_path / "feed" / name).write_text("\n".join(lines))
+        server.serve(anonymous_feed(raw), store, BACKLOG)
+    assert sorted(row.line_id for row in server.predictions().collect()) == [0, 2]
+    _, last = capsys.readouterr().out.splitlines()
+    assert last.startswith("Batch 1 at ") and last.endswith(" UTC:")
+
+
+def test_a_backlog_of_text_files_stops_on_time_resumes_and_leaves_few_folders(spark, store, tmp_path):
+    (tmp_path / "feed").mkdir()
+    for number in range(36):
+        (tmp_path / "feed" / f"{number}.txt").write_text(f"{VALID_LINE}\r\n{VALID_LINE}")
+    (tmp_path / "feed" / "odd.txt").write_text(f"\n{VALID_LINE}\n1,2\n")
+    server = serving.TextServer(spark, f"{tmp_path}/output")
+    feed = text_feed(spark, f"{tmp_path}/feed", Arrivals(bytes_per_core=1))
+    server.serve(feed, store, Pace(time_limit_s=1.5))
+    assert server.predictions().select("batch_id").distinct().count() <= 4
+
+    server.serve(feed, store, BACKLOG)
+    expected = [(f"{number}.txt", line_no) for number in range(36) for line_no in (1, 2)]
+    assert sorted(row[:2] for row in server.predictions().collect()) == sorted([*expected, ("odd.txt", 2)])
+    faults = sorted(row[:4] for row in server.quarantine().collect())
+    assert faults == [("odd.txt", 1, "", "blank"), ("odd.txt", 3, "1,2", "width")]
+    assert len(list((tmp_path / "output" / "predictions").iterdir())) < FAN_IN
+
+
+def test_running_scores_never_read_their_history(spark, hostile_warehouse, tmp_path):
+    for part in range(4):
+        deliver(tmp_path, "test_predictions", part, TABLES["test_predictions"][part::4])
+    predictions = stream_table(spark, str(tmp_path), "test_predictions", ONE_BY_ONE)
+    with patch.object(BatchTable, "_read", autospec=True, side_effect=BatchTable._read) as read:
+        scores = track_scores(predictions, f"{tmp_path}/output", BACKLOG)
+    assert read.call_count == 1
+    assert_matches_sql(scores, live_sql.RUNNING_SCORES, hostile_warehouse)
+
+
+def test_models_are_read_again_only_after_a_release(spark, feed, tmp_path):
+    def release_after_second_batch(table, rows, batch_id):
+        add(table, rows, batch_id)
+        if batch_id == 1:
+            deliver(tmp_path, "saved_models", 1, TABLES["saved_models"][1:])
+
+    deliver(tmp_path, "saved_models", 0, TABLES["saved_models"][:1])
+    growing, add = ModelStore.in_warehouse(spark, str(tmp_path)), BatchTable.add
+    with (
+        patch.object(ModelStore, "_load", autospec=True, side_effect=ModelStore._load) as load,
+        patch.object(BatchTable, "add", release_after_second_batch),
+    ):
+        served = serving.serve_with_rollover(feed, growing, f"{tmp_path}/output", BACKLOG)
+    assert load.call_count == 2
+    assert dict(served.groupBy("batch_id").max("model_id").collect()) == {0: 1, 2: 9}
+
+
+def test_late_lines_extend_join_split_and_remove_episodes(spark, tmp_path):
+    def episodes_after(turn: int, predictions: dict[int, float]) -> list[tuple]:
+        received_at = made_up.START + timedelta(hours=turn)
+        lines = [
+            {"monitor_id": 1, "sent_at": made_up.START + timedelta(seconds=second), "line_id": 0}
+            | {"received_at": received_at, "prediction": prediction}
+            for second, prediction in predictions.items()
+        ]
+        local_table(spark, lines, schema).write.mode("append").parquet(f"{tmp_path}/feed")
+        tracker.track(spark.readStream.schema(schema).parquet(f"{tmp_path}/feed"), BACKLOG)
+        start = made_up.START.timestamp()
+        return [
+            (row.started_at.timestamp() - start, row.ended_at.timestamp() - start, row.class_counts)
+            for row in sorted(tracker.episodes().collect())
+        ]
+
+    schema = f"{SCHEMAS['live_lines']}, prediction double"
+    tracker = EpisodeTracker(spark, f"{tmp_path}/output")
+    first = {0: 0, 1: 1, 2: 1, 3: 2, 4: 0, 59: 3, 60: 3, 300: 4, 301: 0, 302: 1, 900: 1}
+    assert episodes_after(0, first) == [(1, 3, [0, 2, 1, 0, 0]), (59, 300, [0, 0, 0, 2, 1])]
+    assert episodes_after(1, {4: 1, 301: 2}) == [(1, 900, [0, 5, 2, 2, 1])]
+    assert episodes_after(2, {3: 0, 30: 0, 200: 0}) == [(300, 900, [0, 2, 1, 0, 1])]

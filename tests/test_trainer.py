@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,9 +15,11 @@ from pulsegrid.families import FAMILIES, HOLDOUT, KFOLD, LOGISTIC, NETWORK, SVM,
 from pulsegrid.functions.hinge import HingeSums, hinge_sums
 from pulsegrid.operators.array_sum import FAN_IN, MOST_BYTES_COLLECTED, sum_over_batches
 from pulsegrid.training import estimators, training_set
+from pulsegrid.training.conditioning import centred
 from pulsegrid.training.search import Search, tune, validate
 from pulsegrid.training.settings import TrainingSettings
 from pulsegrid.training.trainer import FitRequest, Trainer
+from pulsegrid.training.training_set import VALIDATION_SET
 from tests.compare import columns, softmax
 from tests.made_up import TINY, beats_table, separable_beats
 
@@ -61,12 +64,28 @@ def test_a_plane_reaches_a_minimum_that_lies_on_the_hinge_itself(spark):
     assert fit.objectives[1] == pytest.approx(2 / (187 * 10), rel=2e-3)
 
 
-def test_a_held_out_fold_does_not_touch_its_planes(spark):
+@pytest.mark.parametrize("held_out", [2, VALIDATION_SET])
+def test_held_out_beats_do_not_shape_their_candidates(spark, held_out):
+    def candidates(beats: list[dict]) -> list[np.ndarray]:
+        requests = [FitRequest(f, GridPoint(1.0, max_iter=10), held_out) for f in FAMILIES]
+        requests.append(FitRequest(LOGISTIC, GridPoint(0.0, max_iter=10), held_out))
+        fits = trainer_on(spark, beats, settings).fit_all(requests)
+        return [fit.model.scores(SIGNALS) for fit in fits]
+
+    settings = TrainingSettings(TINY, train_ratio=0.7)
+    data = trainer_on(spark, OVERLAPPING, settings).data
+    victim = data.beats.where(data.is_held_out(held_out)).agg(F.min("beat_id")).first()[0]
+    altered = [*OVERLAPPING]
+    altered[victim] = altered[victim] | {"features": [100.0] * TINY.width}
+    assert np.array_equal(candidates(OVERLAPPING), candidates(altered))
+
+
+def test_a_penalised_candidate_is_the_model_of_its_training_folds(spark):
     whole = trainer_on(spark, OVERLAPPING)
-    (shared,) = whole.fit_all([FitRequest(SVM, held_out=2)])
-    alone = Trainer(whole.data.beats.where("fold != 2"), SETTINGS).fit(SVM)
-    assert shared.objectives == pytest.approx(alone.objectives, rel=2e-3)
-    assert shared.objectives != pytest.approx(whole.fit(SVM).objectives, rel=2e-2)
+    (shared,) = whole.fit_all([FitRequest(SVM, GridPoint(1.0), held_out=2)])
+    alone = Trainer(whole.data.beats.where("fold != 2"), SETTINGS).fit(SVM, GridPoint(1.0))
+    assert shared.objectives == pytest.approx(alone.objectives, rel=1e-5)
+    assert shared.objectives != pytest.approx(whole.fit(SVM, GridPoint(1.0)).objectives, rel=1e-2)
 
 
 def test_hinge_derivatives_match_finite_differences():
@@ -96,7 +115,7 @@ def test_many_partial_sums_are_merged_in_a_tree(spark):
 def test_moments_survive_a_large_offset_and_a_constant_position(spark):
     signals = (SIGNALS * [1, 0, 1, 1] + [1e6, 0.1, 0, 0]).astype("float32").astype(float)
     beats = [beat | {"features": list(signal)} for beat, signal in zip(OVERLAPPING, signals)]
-    moments = trainer_on(spark, beats).data.moments
+    moments = trainer_on(spark, beats).data.moments()
     assert moments.mean == pytest.approx(signals.mean(axis=0), rel=1e-12)
     assert moments.covariance == pytest.approx(np.cov(signals.T), rel=1e-10)
     assert moments.deviation[1] == 0
@@ -113,7 +132,7 @@ def test_an_unpacked_network_predicts_like_mllibs(spark):
 
 
 def test_cross_validation_scores_like_mllibs(spark):
-    trainer = trainer_on(spark, OVERLAPPING, TrainingSettings(TINY, candidate_tolerance=1e-6))
+    trainer = trainer_on(spark, OVERLAPPING)
     validation = validate(trainer, Search(LOGISTIC, KFOLD, Grid(reg_params=(1.0, 0.0))))
     estimator = LogisticRegression()
     mllib = CrossValidator(
@@ -200,6 +219,42 @@ def test_a_network_does_not_depend_on_the_order_of_its_beats(spark):
     assert np.array_equal(first.model.hidden_weights, second.model.hidden_weights)
 
 
+def test_a_network_point_is_the_same_alone_in_a_grid_and_after_a_resume(spark, tmp_path):
+    def longest(limits: list[int], folder: str | None = None) -> np.ndarray:
+        requests = [FitRequest(NETWORK, GridPoint(max_iter=limit), held_out=0) for limit in limits]
+        trainer = Trainer(beats_table(spark, OVERLAPPING), SETTINGS, folder)
+        return trainer.fit_all(requests)[-1].model.hidden_weights
+
+    longest([5], f"{tmp_path}/fits")
+    alone, beside, resumed = longest([15]), longest([5, 15]), longest([5, 15], f"{tmp_path}/fits")
+    assert np.array_equal(alone, beside) and np.array_equal(alone, resumed)
+
+
+def test_fits_do_not_depend_on_the_cores_and_are_never_one_task(spark, monkeypatch):
+    scores = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        trainer = trainer_on(spark, OVERLAPPING)
+        assert trainer.data.vectors(centred, 0)[0].rdd.getNumPartitions() == 2
+        scores.append([model.scores(SIGNALS) for model in fit_each_family(trainer)])
+    assert np.array_equal(*scores)
+
+
+@pytest.mark.parametrize("n_beats", [2, 5, 9])
+def test_no_fold_or_side_is_empty_while_beats_last(spark, n_beats):
+    beats = trainer_on(spark, OVERLAPPING[:n_beats]).data.beats.collect()
+    assert {beat.fold for beat in beats} == set(range(min(n_beats, 5)))
+    assert {beat.validates for beat in beats} == {True, False}
+
+
+@pytest.mark.parametrize(
+    "setting", [{"test_share": 0}, {"test_share": float("nan")}, {"train_ratio": 1}, {"n_folds": 1}]
+)
+def test_impossible_splits_are_refused(setting):
+    with pytest.raises(ValueError, match=next(iter(setting))):
+        TrainingSettings(**setting)
+
+
 def test_unscreened_labels_and_unknown_names_are_refused(spark):
     with pytest.raises(ValueError, match="no class"):
         trainer_on(spark, [OVERLAPPING[0] | {"label": 1.5}])

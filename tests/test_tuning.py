@@ -95,7 +95,7 @@ def test_searches_without_beats_save_no_model(spark, empty_warehouse, tmp_path):
     assert tuning.refit_champion(spark, empty_warehouse).collect() == []
     scores = tuning.svm_holdout_search(spark, empty_warehouse, str(tmp_path))
     assert [(row.n_usable, row.f1) for row in scores.collect()] == [(0, 0.0)] * 4
-    assert ModelStore(spark, f"{tmp_path}/models").newest() is None
+    assert not ModelStore(spark, f"{tmp_path}/models").has_model()
 
 
 def test_every_search_has_its_settings_explained(spark, sample_warehouse):
