@@ -30,6 +30,8 @@ _PADDING_WORDS = 50
 # The log-likelihood ratio from which a term's excess in toxic documents is not put down to chance.
 _LEAST_EVIDENCE = 3.0
 _LEAST_LIFT = 0.5
+# An unlabelled document is a likely case if it comes this far from no evidence towards the cut.
+_LIKELY_FROM = 2 / 3
 _STEPS, _STEP_SIZE, _MOMENTUM, _SCALE_MEMORY = 600, 0.1, 0.9, 0.99
 
 
@@ -68,7 +70,6 @@ def fit_toxicity_model(
     max_confirmed: int = 10_000,
     max_unlabelled: int = 30_000,
     max_terms: int = 2000,
-    sensitivity: float = 1.5,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the `documents` whose `doc_id` is `confirmed` toxic, and from all as unlabelled.
@@ -78,8 +79,8 @@ def fit_toxicity_model(
     most clearly commoner in the confirmed ones. Null ids are skipped and a repeated id is one
     example. Without any confirmed document, the model finds nothing toxic.
 
-    The fit raises weights no further than its own examples need, which leaves new documents with a
-    little less evidence just short. `sensitivity` multiplies the weights to give those some room.
+    A fit raises weights no further than its positives need, which leaves weaker cases just short.
+    So it is done twice, the second time with the likely cases among the unlabelled as positives.
     """
     if not 0 < prior < 1:
         raise ValueError(f"The prior must lie strictly between 0 and 1, not at {prior}.")
@@ -106,8 +107,10 @@ def fit_toxicity_model(
     matrix = SparseRows(len(table), rows_of(offsets), columns, values)
     # Weight comes cheap to terms with strong evidence, so doubtful ones only explain what is left.
     penalties = np.array(list(evidence.values())) ** -2.0
-    weights, bias = minimise_risk(matrix, table["toxic"].to_numpy(), prior, penalties)
-    return ToxicityModel(terms, sensitivity * weights, bias)
+    is_confirmed = table["toxic"].to_numpy()
+    weights, bias = minimise_risk(matrix, is_confirmed, ~is_confirmed, prior, penalties)
+    is_likely = is_confirmed | (matrix.times(weights) > _LIKELY_FROM * abs(bias))
+    return ToxicityModel(terms, *minimise_risk(matrix, is_likely, ~is_confirmed, prior, penalties))
 
 
 def fit_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -121,16 +124,20 @@ def fit_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def minimise_risk(
-    examples: SparseRows, is_positive: np.ndarray, prior: float, penalties: np.ndarray
+    examples: SparseRows,
+    is_positive: np.ndarray,
+    is_unlabelled: np.ndarray,
+    prior: float,
+    penalties: np.ndarray,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias with the least non-negative risk under the sigmoid loss, by Adam.
 
-    Rows that are not positive are unlabelled. Weights stay at or above 0, so that no amount of
-    harmless words cancels a toxic one. `penalties` are their L2 costs, in errors on single examples.
+    Weights stay at or above 0, so that no amount of harmless words cancels a toxic one. `penalties`
+    are their L2 costs, in errors on single examples.
     """
     n_columns = len(penalties)
     positive_share = prior * is_positive / is_positive.sum()
-    negative_share = ~is_positive / (~is_positive).sum() - positive_share
+    negative_share = is_unlabelled / is_unlabelled.sum() - positive_share
     point = np.append(np.zeros(n_columns), -1.0)
     velocity, scale = np.zeros_like(point), np.zeros_like(point)
     for step in range(1, _STEPS + 1):
