@@ -64,8 +64,8 @@ class Bm25Index:
             cells = np.repeat(rows_of(own) * self._n_blocks, lengths) + self._blocks[places]
             is_live = np.bincount(cells, self._block_maxima[places]) >= threshold - _ROUNDING
             for query in np.unique(np.flatnonzero(is_live) // self._n_blocks) + part.start:
-                for item, score in self.search(terms[offsets[query] : offsets[query + 1]], threshold):
-                    yield query, item, score
+                found = self.search(terms[offsets[query] : offsets[query + 1]], threshold)
+                yield from ((query, item, score) for item, score in found)
 
     def search(self, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
         """Each item that scores at least the threshold for the distinct terms, and its score."""

@@ -35,7 +35,7 @@ def store(records: DataFrame, folder: str) -> None:
         payloads = lookup(payloads, counts.where("count > 1"), "digest", "left", _DIGEST_ROW_BYTES)
         # Only payloads that occur more than once have to meet their copies.
         single = payloads.where("count IS NULL AND payload IS NOT NULL").drop("count")
-        agreed = _verified(F.min("payload"), F.min("payload").eqNullSafe(F.max("payload")), "differ")
+        agreed = _verified(F.min("payload"), F.min("payload") == F.max("payload"), "differ")
         shared = payloads.where("count > 1").groupBy("digest").agg(agreed.alias("payload"))
         single.union(shared).write.parquet(f"{staging}/payloads", compression="zstd")
 

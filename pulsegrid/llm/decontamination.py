@@ -1,8 +1,8 @@
 """Finding the training documents that leak benchmark items.
 
 The items are indexed for BM25 by their pairs of consecutive words. Every passage of every document
-queries that index, and each item above the threshold is then verified: how much of its question, and
-of its answer, does the passage repeat? Case, punctuation and spacing are ignored.
+queries that index, and each item above the threshold is then verified: how much of its question,
+and of its answer, does the passage repeat? Case, punctuation and spacing are ignored.
 """
 
 import math
@@ -72,7 +72,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     That passage starts at `first_word`, and has a BM25 `score`, a `question_overlap` and an
     `answer_overlap`: the share of that part's words that lie in phrases which the passage repeats.
     Items have an `item_id`, a `question` and an `answer`. A part that is null or has no words has a
-    null overlap, and the other decides alone. Null texts leak nothing, and repeated rows add nothing.
+    null overlap, and the other decides alone. Null texts leak nothing, and repeated rows add
+    nothing.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     parts = [readable(part).alias(part) for part in ("question", "answer")]
@@ -118,7 +119,8 @@ class _LeakFinder:
     """The index of some items, with their words for verification. It travels to the tasks."""
 
     def __init__(self, items: pa.Table, rules: LeakRules):
-        texts = pc.binary_join_element_wise(items["question"], items["answer"], " ").combine_chunks()
+        parts = (items[part].combine_chunks() for part in ("question", "answer"))
+        texts = pc.binary_join_element_wise(*parts, " ")
         is_telling = pa.array(plain_words(texts).counts >= rules.min_item_words)
         items, words = items.filter(is_telling), plain_words(texts.filter(is_telling))
         self._rules, self._item_ids = rules, items["item_id"].to_pylist()

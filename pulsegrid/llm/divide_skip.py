@@ -35,8 +35,8 @@ class InvertedIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The `wanted` sets that hold at least `least` of the distinct terms, and how many each.
 
-        A set that misses too many of the short lists cannot make up for it in the long ones. So only
-        the short lists are merged, and the long ones are probed for the sets that come out.
+        A set that misses too many of the short lists cannot make up for it in the long ones. So
+        only the short lists are merged, and the long ones are probed for the sets that come out.
         """
         lists = np.searchsorted(self._terms, terms)
         lists = lists[self._terms.take(lists, mode="clip") == terms]

@@ -43,8 +43,8 @@ def nearest_codes(
     among the codes finds itself. Only codes of equal length are compared, so a query may find fewer
     than `k`. Rows without an id or code are skipped; a repeated id counts once, by its least code.
 
-    The codes are hashed into shards by id, so equal codes spread evenly. Each task indexes one shard
-    and answers one block of queries, and only `k` rows per query leave it.
+    The codes are hashed into shards by id, so equal codes spread evenly. Each task indexes one
+    shard and answers one block of queries, and only `k` rows per query leave it.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

@@ -1,8 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Two sets are similar if they overlap in some T shingles, where T follows from their sizes. Tasks find
-such sets by T-occurrence search in inverted lists (`divide_skip`). The steps around that bring sets
-together that could be similar, without losing any such pair:
+Two sets are similar if they overlap in some T shingles, where T follows from their sizes. Tasks
+find such sets by T-occurrence search in inverted lists (`divide_skip`). The steps around that bring
+sets together that could be similar, without losing any such pair:
 
 1. Documents with equal sets are represented by the one with the lowest id.
 2. A set is dismissed if too many of its shingles occur nowhere else.
@@ -148,7 +148,7 @@ def _linkable_sets(documents: DataFrame, catalogue: DataFrame, similarity: Simil
 
 
 def _group_members(documents: DataFrame, catalogue: DataFrame, similarity: Similarity) -> DataFrame:
-    """`_linkable_sets`, once per group, with the group's `anchor` and `n_chunks` and their `chunk`."""
+    """`_linkable_sets`, once per group, with its `anchor` and `n_chunks` and their `chunk`."""
     sets, (least, whole) = _linkable_sets(documents, catalogue, similarity), similarity.ratio
     shortest_lists = F.slice("shingles", 1, (_slack(similarity) - _n_private() + 1).cast("int"))
     entries = sets.select(
@@ -187,7 +187,7 @@ def _own_chunks(members: DataFrame) -> DataFrame:
 
 
 def _strays(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The `component` of each member of a cut group. It `asks` unless that is the group's largest."""
+    """The `component` of each member of a cut group. It `asks` unless that is the largest."""
     cut = members.where("n_chunks > 1").select("anchor", "doc_id")
     cut = cut.join(components.toDF("doc_id", "component"), "doc_id", "left")
     cut = checkpoint(cut.withColumn("component", F.coalesce("component", "doc_id")))
@@ -231,7 +231,8 @@ def _search_tile(tile: pa.Table, ratio: tuple[int, int], all_pairs: bool) -> pa.
     for asker in askers[np.argsort(-np.diff(offsets)[askers] / sizes[askers])]:
         own, has_asked[asker] = shingles[offsets[asker] : offsets[asker + 1]], True
         needed = -(-least * (sizes[asker] + sizes[indexed]) // (least + whole))
-        is_new = ids[indexed] > ids[asker] if all_pairs else components[indexed] != components[asker]
+        is_apart = components[indexed] != components[asker]
+        is_new = ids[indexed] > ids[asker] if all_pairs else is_apart
         wanted = is_new & ~has_asked[indexed] & (np.minimum(len(own), n_shared) >= needed)
         if not wanted.any():
             continue

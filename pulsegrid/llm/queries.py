@@ -49,7 +49,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    documents = read_table(spark, data_dir, "documents")
+    pieces = token_pieces(documents, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

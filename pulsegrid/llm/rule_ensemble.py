@@ -75,8 +75,8 @@ def fit_rule_ensemble(
     """Fit to 0/1 labels, under an L1 `penalty` per unit of mean log loss.
 
     A lasso rests on a single rule if that happens to fit all examples. So the result is the mean of
-    `n_fits`, each with its own `n_trees` over a random two thirds of the statistics, or all if those
-    are few. Without examples of both labels there are no rules, only the smoothed base rate.
+    `n_fits`, each with its own `n_trees` over a random two thirds of the statistics, or all if
+    those are few. Without examples of both labels there are no rules, only the smoothed base rate.
     """
     base = float(np.log((labels.sum() + 0.25) / (len(labels) - labels.sum() + 0.25)))
     if len(set(labels)) < 2:

@@ -95,8 +95,8 @@ def rebalance(
 
 def with_shards(documents: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add `size`, `virtual_slot` and `shard` to every row, in place of columns of those names."""
-    slotted = documents.withColumns({"size": record_size(), "virtual_slot": slot_map.virtual_slot()})
-    return slotted.withColumn("shard", slot_map.shard(F.col("virtual_slot")))
+    rows = documents.withColumns({"size": record_size(), "virtual_slot": slot_map.virtual_slot()})
+    return rows.withColumn("shard", slot_map.shard(F.col("virtual_slot")))
 
 
 def with_positions(sharded: DataFrame) -> DataFrame:

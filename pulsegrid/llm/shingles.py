@@ -49,9 +49,9 @@ def set_summary(text: Column, n_words: int) -> Column:
 def count_private_shingles(documents: DataFrame, n_words: int, n_shingles: int) -> DataFrame:
     """`n_private` per `doc_id`: how many of its shingles certainly occur in no other row.
 
-    This is the one step that moves all `n_shingles` shingles of the corpus, so they travel in packed
-    blocks, and as only 32 bits besides their bucket. A collision makes a private shingle look
-    shared, which costs later work but never a link. Documents without any get no row.
+    This is the one step that moves all `n_shingles` shingles of the corpus, so they travel in
+    packed blocks, and as only 32 bits besides their bucket. A collision makes a private shingle
+    look shared, which costs later work but never a link. Documents without any get no row.
     """
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(partitions, -(-n_shingles // _SHINGLES_PER_BUCKET))

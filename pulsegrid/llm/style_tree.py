@@ -7,8 +7,8 @@ important node are removed. See Yi, Liu and Li, "Eliminating Noisy Information i
 Mining" (2003).
 
 Entropy cannot expose reader comments or rotating adverts, which vary like articles do, nor anything
-on a host with a page or two. So importance is also discounted where the markup itself marks a branch
-as lying outside the article.
+on a host with a page or two. So importance is also discounted where the markup itself marks a
+branch as lying outside the article.
 """
 
 from collections import Counter
@@ -29,6 +29,7 @@ from pulsegrid.sources.storage import checkpoint
 _ATTENUATION = 0.9
 _MOSTLY_LINKS = 0.8
 _ROOT = 0
+_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 _OBSERVATION = ("site", "node", "feature", "length", "n_pages")
 
 
@@ -91,7 +92,7 @@ def extract_main_text(
 
 
 def _with_site(pages: DataFrame, *others: Column) -> DataFrame:
-    host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)", 1)
+    host = F.regexp_extract(F.lower("url"), _HOST, 1)
     site = F.when(host != "", F.xxhash64(host))
     return pages.select(*others, site.alias("site"), readable("html").alias("html"))
 
@@ -168,7 +169,8 @@ def _marked_branches(page: Page) -> set[Element]:
     """A mark on a wrapper around the title and most of the text describes the layout only."""
     sizes, titled = _branch_sizes(page.elements)
     wrappers = {element for element in titled if 2 * sizes[element] > sizes[page.elements[0]]}
-    return _branches(page, {element for element in page.elements if element.is_furniture} - wrappers)
+    marked = {element for element in page.elements if element.is_furniture}
+    return _branches(page, marked - wrappers)
 
 
 def _branch_sizes(elements: list[Element]) -> tuple[dict[Element, int], set[Element]]:

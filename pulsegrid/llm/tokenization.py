@@ -21,6 +21,7 @@ from pulsegrid.llm.words import readable
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _MOST_CACHED_BYTES = 96 * 2**20
 _BYTES_PER_CACHE_ENTRY = 150
 
@@ -57,7 +58,7 @@ def token_pieces(
     new_encoder = partial(_Encoder, definition, _never_merges_across_words(json.loads(definition)))
     cut = partial(_cut_documents, new_encoder, max_tokens, end_id)
     texts = documents.select(documents["doc_id"].cast("bigint"), readable("text").alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def _cut_documents(
@@ -90,8 +91,6 @@ class _Encoder:
     """A tokenizer that encodes each distinct word once, where that cannot change the ids."""
 
     def __init__(self, definition: str, by_word: bool):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -105,7 +104,8 @@ class _Encoder:
         content, text_offsets = from_blobs(texts, np.uint8)
         cuts = _word_starts(content, text_offsets) if self._by_word else np.unique(text_offsets)
         chunks = to_blobs(content, cuts).view(pa.string()).dictionary_encode()
-        ids, offsets = from_blobs(self._encode_each(chunks.dictionary).take(chunks.indices), np.uintc)
+        encoded = self._encode_each(chunks.dictionary).take(chunks.indices)
+        ids, offsets = from_blobs(encoded, np.uintc)
         return ids, offsets[np.searchsorted(cuts, text_offsets)]
 
     def _encode_each(self, chunks: pa.Array) -> pa.Array:

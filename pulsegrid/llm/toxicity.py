@@ -120,7 +120,8 @@ def fit_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     labels = labels.where("toxic IN (0, 1)").join(documents.select("doc_id"), "doc_id", "semi")
     n_toxic, n_labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-    return fit_toxicity_model(documents, labels.where("toxic = 1"), (n_toxic + 1) / (n_labelled + 2))
+    prior = (n_toxic + 1) / (n_labelled + 2)
+    return fit_toxicity_model(documents, labels.where("toxic = 1"), prior)
 
 
 def minimise_risk(
@@ -179,11 +180,12 @@ def _telling_terms(
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         words, toxic = plain_words(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
-        entries, rows = np.divmod(distinct(words.ids * np.int64(len(batch)) + words.rows), len(batch))
+        n_texts = np.int64(len(batch))
+        entries, rows = np.divmod(distinct(words.ids * n_texts + words.rows), n_texts)
         for terms in _terms_of(words.vocabulary):
             terms = terms.dictionary_encode()
             held = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[entries]
-            held, holders = np.divmod(distinct((held * len(batch) + rows)[held >= 0]), len(batch))
+            held, holders = np.divmod(distinct((held * n_texts + rows)[held >= 0]), n_texts)
             counts = np.bincount(2 * held + toxic[holders], minlength=2 * len(terms.dictionary))
             columns = [terms.dictionary, counts[1::2], counts[::2]]
             yield pa.record_batch(columns, ["term", "positive", "unlabelled"])
