@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the warehouse's documents. Each leaves a new Parquet table in `output`."""
+    """Apply the stages to the warehouse's documents. Each leaves a new table in `output`."""
     output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
