@@ -211,7 +211,9 @@ def _training_options(parser: argparse.ArgumentParser) -> None:
 def _feed_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("feed_folder", help="where Parquet files of live lines arrive")
     parser.add_argument("--text", action="store_true", help="the files are plain lines instead")
-    parser.add_argument("--bytes-per-core", type=int, default=PROMPT.bytes_per_core, help="per batch")
+    parser.add_argument(
+        "--bytes-per-core", type=int, default=PROMPT.bytes_per_core, help="the limit of a batch"
+    )
     parser.add_argument("--files-per-batch", type=int, help="a limit in place of --bytes-per-core")
     parser.add_argument(
         "--memory-days", type=int, default=PROMPT.memory_days, help="ignore and forget older files"

@@ -22,7 +22,7 @@ def weighted_f1(matrices: np.ndarray) -> np.ndarray:
 
 
 def f1_from_tallies(labelled: np.ndarray, predicted: np.ndarray, correct: np.ndarray) -> np.ndarray:
-    """Weighted F1 from how often each class, on the last axis, was labelled, predicted and right."""
+    """Weighted F1 from how often each class (the last axis) was labelled, predicted and right."""
     class_f1 = 2 * correct / np.maximum(labelled + predicted, 1)
     return (labelled * class_f1).sum(axis=-1) / np.maximum(labelled.sum(axis=-1), 1)
 

@@ -82,7 +82,8 @@ SELECT line_id, model_id, family, prediction FROM valid_lines LEFT JOIN predicte
 
 ABNORMAL_EPISODES = f"""
 WITH beats AS (
-    SELECT *, count(*) FILTER (prediction = 0) OVER (PARTITION BY monitor_id ORDER BY sent_at) AS run
+    SELECT *,
+           count(*) FILTER (prediction = 0) OVER (PARTITION BY monitor_id ORDER BY sent_at) AS run
     FROM ({LAST_COPIES}))
 SELECT monitor_id, min(sent_at) AS started_at, max(sent_at) AS ended_at, count(*) AS n_beats,
        [{", ".join(f"count(*) FILTER (prediction = {k})" for k in range(5))}] AS class_counts

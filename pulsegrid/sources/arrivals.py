@@ -14,8 +14,8 @@ class Arrivals:
         bytes_per_core: The limit of a batch, for each core of the cluster.
         files_per_batch: A limit to use in place of that.
         memory_days: Spark remembers the names of files up to this much older than the newest, and
-            ignores any that are older still. By default none is ignored; where dates can be trusted,
-            a few days bound the memory of a job that runs for years.
+            ignores any that are older still. By default none is ignored; where dates can be
+            trusted, a few days bound the memory of a job that runs for years.
     """
 
     bytes_per_core: int

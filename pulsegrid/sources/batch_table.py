@@ -48,8 +48,8 @@ class BatchTable:
 
     Each batch adds a folder, all or nothing. Beside the stream, every 16 folders are combined into
     one, and readers skip the folders that another covers. A writer removes the covered folders that
-    it wrote itself; `covered_folders` lists the few that earlier runs left. A table has one writer at
-    a time, which uses it as a context manager.
+    it wrote itself; `covered_folders` lists the few that earlier runs left. A table has one writer
+    at a time, which uses it as a context manager.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None):
@@ -71,7 +71,7 @@ class BatchTable:
             self._own.remove(self.covered_folders())
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> bool:
-        """Add a batch, by default after the last one. A replay changes nothing and returns False."""
+        """Add a batch, by default the next. A replay changes nothing and returns False."""
         batch_id = self._last_batch_id + 1 if batch_id is None else batch_id
         if batch_id <= self._last_batch_id:
             return False

@@ -1,4 +1,4 @@
-"""Making sure that a folder's earlier results are only reused for the inputs that they came from."""
+"""Making sure that a folder's earlier results are only reused for the inputs they came from."""
 
 import json
 from typing import NamedTuple

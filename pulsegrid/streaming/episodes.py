@@ -26,8 +26,8 @@ _BEATS = (
     "line_id bigint, prediction double"
 )
 _RUNS = (
-    "monitor_id bigint, minute_start timestamp, is_abnormal boolean, opens boolean, closes boolean, "
-    "started_at timestamp, ended_at timestamp, n_beats bigint, class_counts array<bigint>"
+    "monitor_id bigint, minute_start timestamp, started_at timestamp, ended_at timestamp, "
+    "is_abnormal boolean, opens boolean, closes boolean, n_beats bigint, class_counts array<bigint>"
 )
 # Up to this many minutes are named in the scan of the beats, which then skips all other files.
 _MOST_LISTED_MINUTES = 1000
@@ -111,7 +111,8 @@ def _newest_minutes(runs: DataFrame) -> DataFrame:
 
 
 def _in_minutes_of(beats: DataFrame, arrived: DataFrame) -> DataFrame:
-    minutes = arrived.select(F.unix_micros("minute_start")).distinct().take(_MOST_LISTED_MINUTES + 1)
+    touched = arrived.select(F.unix_micros("minute_start")).distinct()
+    minutes = touched.take(_MOST_LISTED_MINUTES + 1)
     if len(minutes) <= _MOST_LISTED_MINUTES:
         listed = ", ".join(f"timestamp_micros({micros}L)" for (micros,) in minutes)
         beats = beats.where(f"minute_start IN ({listed or 'NULL'})")

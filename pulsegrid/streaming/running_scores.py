@@ -42,8 +42,9 @@ def track_scores(predictions: DataFrame, folder: str, pace: Pace = LIVE) -> Data
 
 def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cells = pa.table(batch).group_by(_CELL_KEYS, use_threads=False).aggregate([([], "count_all")])
-        yield from cells.rename_columns({"count_all": "n"}).select([*_CELL_KEYS, "n"]).to_batches()
+        groups = pa.table(batch).group_by(_CELL_KEYS, use_threads=False)
+        cells = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
+        yield from cells.select([*_CELL_KEYS, "n"]).to_batches()
 
 
 def _update_search(
@@ -55,7 +56,7 @@ def _update_search(
         labels, predictions, n = (cells[name].to_numpy() for name in ("label", "prediction", "n"))
         as_label = np.column_stack([n, 0 * n, n * (labels == predictions)])
         additions = np.concatenate([tallies, as_label, np.outer(n, [0, 1, 0])])
-        classes, places = np.unique(np.concatenate([classes, labels, predictions]), return_inverse=True)
+        classes, places = np.unique_inverse(np.concatenate([classes, labels, predictions]))
         tallies = np.zeros((len(classes), 3), dtype=np.int64)
         np.add.at(tallies, places, additions)
     state.update((classes.tolist(), tallies.tolist()))

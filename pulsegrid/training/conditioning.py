@@ -35,7 +35,8 @@ class Moments:
         offsets = np.array([part.mean - parts[0].mean for part in parts])
         centre = sizes @ offsets / sizes.sum()
         between = (offsets - centre).T * sizes @ (offsets - centre)
-        return cls(int(sizes.sum()), parts[0].mean + centre, sum(p.scatter for p in parts) + between)
+        within = sum(part.scatter for part in parts)
+        return cls(int(sizes.sum()), parts[0].mean + centre, within + between)
 
     @property
     def covariance(self) -> np.ndarray:

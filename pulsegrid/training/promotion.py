@@ -17,8 +17,8 @@ from pulsegrid.training.settings import DEFAULT_SETTINGS, TrainingSettings
 from pulsegrid.training.trainer import Trainer
 
 _COMPARISON = (
-    f"role string, model_id bigint, family string, n_valid bigint, n_usable bigint, {MODEL_ARRAYS}, "
-    f"f1 double, serving boolean, method string, {POINT_SCHEMA}"
+    "role string, model_id bigint, family string, n_valid bigint, n_usable bigint, "
+    f"{MODEL_ARRAYS}, f1 double, serving boolean, method string, {POINT_SCHEMA}"
 )
 
 
@@ -31,9 +31,9 @@ def challenge(
 ) -> DataFrame:
     """Tune a challenger on the delivered beats, and compare it with the incumbent on the archive.
 
-    Writes the two-row `comparison` in `folder`, and then publishes the model marked `serving` in the
-    store `models` there. The incumbent stays on a tie. Without an incumbent, or with no beats on
-    either side, there are no rows and nothing is written. A rerun finishes what is missing.
+    Writes the two-row `comparison` in `folder`, and then publishes the model marked `serving` in
+    the store `models` there. The incumbent stays on a tie. Without an incumbent, or with no beats
+    on either side, there are no rows and nothing is written. A rerun finishes what is missing.
     """
     spark, path = archive.sparkSession, f"{folder}/comparison"
     inputs = {"delivery": fingerprint(delivery), "archive": fingerprint(archive)}

@@ -28,8 +28,8 @@ def validate_by_recording(
 ) -> DataFrame:
     """Each family's results on each `record_id` of the usable beats, and its F1 over all of them.
 
-    Models are unpenalised, with the default iteration limit. Beats without a recording are left out,
-    and fewer than two recordings give no rows.
+    Models are unpenalised, with the default iteration limit. Beats without a recording are left
+    out, and fewer than two recordings give no rows.
     """
     beats = beats.where(F.col("record_id").isNotNull())
     recordings = checkpoint(beats.select("record_id").distinct())
@@ -41,11 +41,13 @@ def validate_by_recording(
     fits = iter(Trainer(beats, settings, fold=fold).fit_all(requests))
     panels = [[next(fits).model for _ in FAMILIES] for _ in folds]
 
-    predictions = predict_routed(F.col("features"), F.array_position(F.lit(folds), fold) - 1, panels)
-    votes = beats.select("record_id", "label", F.posexplode(predictions).alias("place", "prediction"))
+    turn = F.array_position(F.lit(folds), fold) - 1
+    predictions = F.posexplode(predict_routed(F.col("features"), turn, panels))
+    votes = beats.select("record_id", "label", predictions.alias("place", "prediction"))
     family = F.get(F.lit(list(FAMILIES)), "place")
     cells = checkpoint(count_pairs(votes, ["place", "record_id"]).withColumn("family", family))
-    overall = overall_scores(sum_columns(cells, ["family", "label", "prediction"], ["n"]), ["family"])
+    pooled = sum_columns(cells, ["family", "label", "prediction"], ["n"])
+    overall = overall_scores(pooled, ["family"])
     results = cells.groupBy("family", "record_id", fold.alias("fold")).agg(
         F.sum("n").alias("n"),
         dense_confusion(settings.shape).alias("confusion"),

@@ -47,7 +47,8 @@ class TrainingSet:
     def __init__(self, beats: DataFrame, settings: TrainingSettings, fold: Column | None = None):
         self._settings, self._lock, self._part_moments = settings, threading.Lock(), {}
         given = {} if fold is None else {"fold": fold, "validates": fold == 0}
-        with cached(beats.withColumns(given).select("beat_id", "features", "label", *given)) as rows:
+        rows = beats.withColumns(given).select("beat_id", "features", "label", *given)
+        with cached(rows):
             self.n_beats = rows.count()
             self._n_bytes = max(self.n_beats, 1) * settings.shape.width * _BYTES_PER_SAMPLE
             self.n_partitions = self._n_tasks(_MOST_BYTES_PER_PARTITION)
@@ -85,8 +86,8 @@ class TrainingSet:
         """The statistics of the training beats' samples. One pass serves every `held_out`."""
         with self._lock:
             self._part_moments = self._part_moments or self._measure_parts()
-        is_trained_on = self.training_parts(held_out)
-        return Moments.pool([own for part, own in self._part_moments.items() if is_trained_on[part]])
+        is_used = self.training_parts(held_out)
+        return Moments.pool([own for part, own in self._part_moments.items() if is_used[part]])
 
     def concurrent_fits(self) -> int:
         """How many MLlib fits can hold their copy of the beats in memory at the same time."""
@@ -125,7 +126,7 @@ class TrainingSet:
         # Any row beyond one per part and class has a label that is no class.
         for part, label, n, first_id in cells.take(counts.size + 1):
             if label not in shape.classes:
-                raise ValueError(f"The label {label} is no class. Screen the beats before training.")
+                raise ValueError(f"The label {label} is no class. Screen the beats first.")
             counts[part, int(label)] = n
             first_ids[part] = min(first_id, first_ids.get(part, first_id))
         return counts, first_ids
@@ -141,8 +142,8 @@ class TrainingSet:
             return np.array([o.sum(axis=0) for o in offsets]), np.array([o.T @ o for o in offsets])
 
         n_bytes = len(origins) * _BYTES_PER_SAMPLE * self._settings.shape.width**2
-        moments = {}
-        for (part, origin), sums, products in zip(origins.items(), *self.total(power_sums, n_bytes)):
+        totals, moments = self.total(power_sums, n_bytes), {}
+        for (part, origin), sums, products in zip(origins.items(), *totals):
             n = int(self._counts[part].sum())
             moments[part] = Moments(n, origin + sums / n, products - np.outer(sums, sums) / n)
         return moments

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -10,14 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pulsegrid.plans.common_sql import SCREENED_BEATS
-from pulsegrid.sources.tables import SCHEMAS, table_path
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

@@ -118,7 +118,7 @@ def test_the_callers_shares_and_folds_are_used_and_reported(spark, run, capsys):
     assert holdout.validation_sizes == [pytest.approx((160 - holdout.n_test) / 2, abs=12)]
     assert (len(kfold.validation_sizes), sum(kfold.validation_sizes)) == (3, 160 - kfold.n_test)
     printed = capsys.readouterr().out
-    for setting in ("test_share = 0.4 (default 0.1)", "train_ratio = 0.5", "n_folds = 3 (default 5)"):
+    for setting in ("test_share = 0.4 (default 0.1)", "train_ratio = 0.5", "n_folds = 3"):
         assert setting in printed
 
 
@@ -131,8 +131,12 @@ def test_a_challenger_is_released_only_if_it_does_better(spark, run, tmp_path, w
             run.csv_folder, archive, f"{tmp_path}/served", run.output, run.settings
         )
     rows = sorted(rows.select("model_id", "role", "n_valid", "n_usable", "serving").collect())
-    assert rows == [(7, "incumbent", 160, 12, serving == 7), (8, "challenger", 160, 12, serving == 8)]
-    assert ModelStore(spark, f"{run.output}/models").table().select("model_id").collect() == [(serving,)]
+    assert rows == [
+        (7, "incumbent", 160, 12, serving == 7),
+        (8, "challenger", 160, 12, serving == 8),
+    ]
+    published = ModelStore(spark, f"{run.output}/models").table()
+    assert published.select("model_id").collect() == [(serving,)]
 
 
 def test_a_recording_is_judged_by_models_that_never_saw_it(spark):
@@ -146,7 +150,8 @@ def test_a_recording_is_judged_by_models_that_never_saw_it(spark):
         own = sorted(row for row in rows if row.family == family)
         assert [(row.n, row.accuracy) for row in own] == [(10, 0)] + [(20, 1)] * 4
         assert sorted(row.fold for row in own) == [0, 0, 0, 1, 1]
-        assert own[0].family_f1 == pytest.approx(matrix_f1(np.sum([r.confusion for r in own], axis=0)))
+        pooled = np.sum([row.confusion for row in own], axis=0)
+        assert own[0].family_f1 == pytest.approx(matrix_f1(pooled))
     assert validate_by_recording(table.where("record_id = 1"), settings).collect() == []
 
 

@@ -79,7 +79,8 @@ def test_a_load_that_would_miss_accented_names_is_refused(csv_folder, loader, mo
 
 def test_a_scan_accounts_for_every_line(spark, csv_folder):
     scanned = deliveries.scan_csv_folder(spark, str(csv_folder), TINY)
-    assert sorted(scanned.where("is_valid").select("file_name", "features", "label").collect()) == BEATS
+    beats = scanned.where("is_valid").select("file_name", "features", "label")
+    assert sorted(beats.collect()) == BEATS
     reasons = dict(scanned.where("NOT is_valid").select("line", "reason").collect())
     assert len(reasons) == 9 and reasons["1,2,3,4,1,9"] == "width"
 

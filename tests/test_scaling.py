@@ -103,7 +103,8 @@ def test_a_hot_group_is_spread_over_all_tasks(large):
 
 
 def test_fold_coverage_takes_one_scan_of_the_log(plan_of):
-    assert len(re.findall(r"FileScan parquet \[[^\]]*label#", plan_of(search_log.fold_missing_classes))) == 1
+    plan = plan_of(search_log.fold_missing_classes)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*label#", plan)) == 1
 
 
 def test_a_trainer_reads_once_checkpoints_once_and_scales_in_the_jvm(spark, monkeypatch, capsys):

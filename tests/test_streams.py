@@ -151,7 +151,9 @@ def test_a_socket_feed_has_the_columns_of_a_folder_feed(spark):
     assert ", ".join(map(" ".join, feed.dtypes)) == SCHEMAS["live_lines"]
 
 
-def test_lines_without_ids_are_numbered_and_a_bad_batch_shows_its_time(spark, store, tmp_path, capsys):
+def test_lines_without_ids_are_numbered_and_a_bad_batch_shows_its_time(
+    spark, store, tmp_path, capsys
+):
     server = serving.FeedServer(spark, f"{tmp_path}/output", echo=True)
     (tmp_path / "feed").mkdir()
     raw = spark.readStream.text(f"{tmp_path}/feed").withColumn("timestamp", F.lit(made_up.START))
@@ -163,7 +165,7 @@ def test_lines_without_ids_are_numbered_and_a_bad_batch_shows_its_time(spark, st
     assert last.startswith("Batch 1 at ") and last.endswith(" UTC:")
 
 
-def test_a_backlog_of_text_files_stops_on_time_resumes_and_leaves_few_folders(spark, store, tmp_path):
+def test_a_text_backlog_stops_on_time_resumes_and_leaves_few_folders(spark, store, tmp_path):
     (tmp_path / "feed").mkdir()
     for number in range(36):
         (tmp_path / "feed" / f"{number}.txt").write_text(f"{VALID_LINE}\r\n{VALID_LINE}")
@@ -175,7 +177,8 @@ def test_a_backlog_of_text_files_stops_on_time_resumes_and_leaves_few_folders(sp
 
     server.serve(feed, store, BACKLOG)
     expected = [(f"{number}.txt", line_no) for number in range(36) for line_no in (1, 2)]
-    assert sorted(row[:2] for row in server.predictions().collect()) == sorted([*expected, ("odd.txt", 2)])
+    served = sorted(row[:2] for row in server.predictions().collect())
+    assert served == sorted([*expected, ("odd.txt", 2)])
     faults = sorted(row[:4] for row in server.quarantine().collect())
     assert faults == [("odd.txt", 1, "", "blank"), ("odd.txt", 3, "1,2", "width")]
     assert len(list((tmp_path / "output" / "predictions").iterdir())) < FAN_IN
