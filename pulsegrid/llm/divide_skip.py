@@ -19,7 +19,7 @@ _PROBE_COST = 0.0085
 
 
 class InvertedIndex:
-    """For each term, the rising list of the sets that hold it. Sets are the rows of a ragged array."""
+    """For each term, the rising list of the sets, or rows of a ragged array, that hold it."""
 
     def __init__(self, terms: np.ndarray, offsets: np.ndarray):
         order = np.argsort(terms, kind="stable")

@@ -30,9 +30,9 @@ def inside(passage: str, before: int = 70) -> str:
 @pytest.mark.parametrize("threshold", [0.1, 0.4, 1.0])
 def test_pruning_skips_no_item_above_the_threshold(threshold, monkeypatch):
     def weights(item: np.ndarray) -> dict[int, float]:
-        damping = 1.2 * (0.25 + 0.75 * len(item) / np.mean(list(map(len, items))))
+        norm = 1.2 * (0.25 + 0.75 * len(item) / np.mean(list(map(len, items))))
         return {
-            term: math.log1p((150 - holders[term] + 0.5) / (holders[term] + 0.5)) * n / (n + damping)
+            term: math.log1p((150 - holders[term] + 0.5) / (holders[term] + 0.5)) * n / (n + norm)
             for term, n in Counter(item).items()
         }
 
