@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -103,11 +103,13 @@ def predict_routed(
 
 def change_basis(features: Column, origin: np.ndarray, basis: np.ndarray) -> Column:
     """The signal x as `basis @ (x - origin)`."""
+    # A fit sends its input's plan along with every step, so the matrix is kept out of the plan.
+    shared = SparkSession.active().sparkContext.broadcast(basis)
 
     @F.arrow_udf("array<double>")
     def project_signals(lists: pa.Array) -> pa.Array:
-        signals, usable = _to_matrix(lists, basis.shape[1])
-        return _with_gaps(_to_lists((signals - origin) @ basis.T), usable)
+        signals, usable = _to_matrix(lists, len(origin))
+        return _with_gaps(_to_lists((signals - origin) @ shared.value.T), usable)
 
     return project_signals(features)
 
