@@ -129,7 +129,8 @@ class _Reader(HTMLParser):
         if holder is None or tag in _UNSEEN or values and _is_hidden(values):
             holder = None
         else:
-            names = _name_words(values) if values else []
+            # Within a listing, names such as "comment" only colour the code.
+            names = _name_words(values) if values and not self._n_open["pre"] else []
             is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
             if is_furniture or tag in _BLOCKS:
                 self.end_block()

@@ -17,10 +17,12 @@ MARKED_PAGE = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style>
 <nav><a href=/>Home</a></nav><div id=cookieNotice>Cookies!</div><!-- a note -->
 <article><h1>Fish &amp;\n chips</h1><p><b>Un</b>broken<br>caf&eacute;&#33; &lt;p&gt;<p>Second
  paragraph of the story, which is rather long.<div class="ad">Buy</div><ul><li>One<li>Two</ul>
+<pre><span class="comment"># Code</span></pre>
 <span hidden>Unseen</span><form><button>Send</button></form></article><aside>More</aside>
 <section class=comments><article>First!</article></section><footer>&copy;</footer></div>"""
 MARKED_TEXT = (
     "Fish & chips Unbroken café! <p> Second paragraph of the story, which is rather long. One Two"
+    " # Code"
 )
 
 
