@@ -31,7 +31,7 @@ def pack(
     Pieces have a `doc_id`, a `piece` number and a `length` from 1 to `max_tokens`; any other length
     is an error. Other columns are carried along, and repeated rows each get their own place.
 
-    Pieces are hashed into pools of about `pieces_per_pool`, which tasks pack independently. Every
+    Pieces are hashed into pools of about `pieces_per_pool`, and a task packs one pool. Every
     pool has the whole corpus's mix of lengths, so only its last sequence is lost to the division.
     """
     pieces = checkpoint(pieces.drop("sequence_id", "offset"))
@@ -54,7 +54,8 @@ def pack(
         return pool.append_column("offset", pa.array(offsets))
 
     n_pools = max(1, math.ceil(n_pieces / pieces_per_pool))
-    pooled = pieces.withColumn("_pool", F.pmod(F.xxhash64(*_IDENTITY), F.lit(n_pools)))
+    pool = F.pmod(F.xxhash64(*_IDENTITY), F.lit(n_pools)).cast("int")
+    pooled = pieces.withColumn("_pool", pool).repartitionById(n_pools, "_pool")
     schema = StructType(pooled.drop("_pool").schema.fields)
     schema = schema.add("sequence_id", "long").add("offset", "long")
     return pooled.groupBy("_pool").applyInArrow(pack_pool, schema)
