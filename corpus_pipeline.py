@@ -43,7 +43,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token `ids` of every piece, with its place in a sequence of 2,048 tokens."""
     pieces = token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    # These pieces carry their tokens, so a pool of this size takes at most 32 MB.
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), pieces_per_pool=4096)
 
 
 STAGES = [
