@@ -45,7 +45,7 @@ class Similarity:
 
     n_words: int = 5
     threshold: float = 0.8
-    chunk_shingles: int = 250_000
+    chunk_shingles: int = 50_000
 
     def __post_init__(self):
         if self.n_words < 1 or not 0 < self.threshold <= 1:
