@@ -15,7 +15,10 @@ from pulsegrid.llm.quality import GOOD_FROM, fit_quality_model, quality_score
 from pulsegrid.llm.tables import read_table
 from pulsegrid.llm.tokenization import token_pieces
 from pulsegrid.llm.toxicity import TOXIC_FROM, fit_from_labels
-from pulsegrid.sources.storage import scratch_folder, staged
+from pulsegrid.sources.provenance import claim_folder, fingerprint
+from pulsegrid.sources.storage import exists, scratch_folder, write_once
+
+_INPUTS = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,12 +60,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the warehouse's documents. Each leaves a new table in `output`."""
+    """Apply the stages to the warehouse's documents. Each leaves a Parquet table in `output`.
+
+    The same `output` resumes after the last finished stage, unless the tables have changed.
+    """
     output = output or scratch_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    tables = {name: read_table(spark, sf_dir, name) for name in _INPUTS}
+    claim_folder(spark, output, **{name: fingerprint(rows) for name, rows in tables.items()})
+    docs = tables["documents"]
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        with staged(spark, f"{output}/{name}") as folder:
-            result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
+        if not exists(spark, f"{output}/{name}"):
+            write_once(stage(spark, docs, sf_dir), f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
