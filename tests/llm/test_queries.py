@@ -4,12 +4,15 @@ import html
 import math
 import re
 import zlib
+from unittest.mock import Mock, patch
 
 import pandas as pd
 import pytest
 
 import corpus_pipeline
 from pulsegrid.llm import queries, queries_sql
+from pulsegrid.llm.__main__ import main
+from pulsegrid.llm.sharding import SlotMap
 from pulsegrid.llm.tables import SCHEMAS, read_table
 from pulsegrid.sources.tables import table_path
 from tests.compare import assert_matches_sql
@@ -97,6 +100,21 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_warehouse, tables
     assert set(packed.doc_id) == set(clean.doc_id)
 
 
+def test_a_stopped_pipeline_repeats_no_finished_stage(spark, sample_warehouse, tmp_path):
+    first, second = Mock(side_effect=[spark.range(2)]), Mock(side_effect=[OSError, spark.range(0)])
+    with patch.object(corpus_pipeline, "STAGES", [("first", first), ("second", second)]):
+        with pytest.raises(OSError):
+            corpus_pipeline.run(spark, sample_warehouse, str(tmp_path))
+        assert corpus_pipeline.run(spark, sample_warehouse, str(tmp_path)).collect() == []
+    assert first.call_count == 1 and second.call_args.args[1].count() == 2
+
+
+def test_the_command_line_saves_a_result_and_what_it_keeps(spark, sample_warehouse, tmp_path):
+    main(["sharded_documents", sample_warehouse, str(tmp_path)])
+    assert pd.read_parquet(tmp_path / "result").shard.nunique() == 40
+    assert SlotMap.load(spark, f"{tmp_path}/kept").n_shards == 40
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_none(spark, sample_warehouse, name, stage):
     rows = read_table(spark, sample_warehouse, "documents").take(120)
