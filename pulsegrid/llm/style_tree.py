@@ -6,9 +6,8 @@ importance is the entropy of its presentation and content across pages. Branches
 important node are removed. See Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data
 Mining" (2003).
 
-Entropy cannot expose reader comments or rotating adverts, which vary like articles do, nor anything
-on a host with a page or two. So importance is also discounted where the markup itself marks a
-branch as lying outside the article.
+Entropy cannot expose reader comments, which vary like articles do, nor anything on a host with only
+a few pages. So a branch also goes if the markup itself sets it apart from the article.
 """
 
 from collections import Counter
@@ -27,6 +26,8 @@ from pulsegrid.sources.storage import checkpoint
 
 # The paper's factor by which each further style of a node shifts weight from its parts to itself.
 _ATTENUATION = 0.9
+# Inside a marked article, it takes this much more certainty to remove a branch.
+_ARTICLE_BENEFIT = 4
 _MOSTLY_LINKS = 0.8
 _ROOT = 0
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
@@ -48,19 +49,20 @@ def learn_style_trees(
     seen = seen.groupBy(*_OBSERVATION[:-1]).agg(F.sum("n_pages").alias("n"))
     is_style, n, length = F.col("length") == 0, F.col("n"), F.col("length")
     n_pages = F.sum(F.when(is_style, n))
-
-    def importance(weight: Column) -> Column:
-        """1 if no two pages have a feature in common, and 0 if they all have the same."""
-        spread = F.try_divide(F.sum(weight * n * F.log(n)), F.sum(weight * n) * F.log(n_pages))
-        return F.round(1 - spread, 9)
-
+    # The entropy of a node's styles, relative to that of a different style on every page.
+    presentation = 1 - F.sum(F.when(is_style, n * F.log(n))) / (n_pages * F.log(n_pages))
+    # A block on n pages has the entropy log n over them. Each occurrence counts exp(-entropy), so
+    # the block counts once: rotating texts fade as a site grows, and copies cost only their share.
+    novelty = F.sum(length) / F.sum(F.when(~is_style, length * n))
+    content = F.coalesce((novelty * n_pages - 1) / (n_pages - 1), F.lit(1.0))
+    is_known = n_pages >= max(min_pages, 2)
     nodes = seen.groupBy("site", "node").agg(
         n_pages.alias("n_pages"),
         F.count_if(is_style).alias("n_styles"),
-        importance(is_style.cast("double")).alias("presentation"),
-        F.coalesce(importance(length.cast("double")), F.lit(1.0)).alias("content"),
+        F.when(is_known, F.round(presentation, 9)).alias("presentation"),
+        F.when(is_known, F.round(content, 9)).alias("content"),
     )
-    nodes = checkpoint(nodes.where(F.col("n_pages") >= max(min_pages, 2)))
+    nodes = checkpoint(nodes.where("content IS NOT NULL"))
     sites = nodes.where(F.col("node") == _ROOT).select("site", F.col("n_pages").alias("site_pages"))
     nodes = lookup(nodes, sites, "site").where(F.col("n_pages") >= min_share * F.col("site_pages"))
     tree = F.collect_list(F.struct("node", "n_styles", "presentation", "content"))
@@ -70,15 +72,14 @@ def learn_style_trees(
 def extract_main_text(
     pages: DataFrame,
     trees: DataFrame | None = None,
-    threshold: float = 0.25,
-    furniture_weight: float = 0.0,
+    threshold: float = 0.5,
+    use_markup: bool = True,
 ) -> DataFrame:
     """The `page_id`, `url` and main `text` of every row: its kept blocks, joined by a space.
 
     `trees` are learned from the pages themselves by default. A branch goes if nothing in it reaches
-    `threshold` times the importance of the page's most important text, so copies of a page do not
-    erase each other. Branches that the markup sets apart from the article have their importance
-    multiplied by `furniture_weight`; at 1, entropy decides alone.
+    `threshold` times the importance of the page's main text, so copies of a page do not erase each
+    other. Without `use_markup`, entropy decides alone.
 
     Null HTML gives an empty text. A page without a host is judged by its markup. Repeated rows each
     get a result.
@@ -87,7 +88,7 @@ def extract_main_text(
     tree_bytes = (F.size("tree") + 1) * NARROW_ROW_BYTES
     rows = _with_site(pages, F.col("page_id").cast("bigint"), F.col("url"))
     rows = lookup(rows, trees.select("site", "tree"), "site", "left", tree_bytes)
-    pruner = _Pruner(threshold, furniture_weight)
+    pruner = _Pruner(threshold, use_markup)
     return rows.mapInArrow(pruner.extract, "page_id bigint, url string, text string")
 
 
@@ -115,7 +116,7 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @dataclass(frozen=True)
 class _Pruner:
     threshold: float
-    furniture_weight: float
+    use_markup: bool
 
     def extract(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,19 +130,22 @@ class _Pruner:
                 yield rows.select(["page_id", "url"]).append_column("text", texts)
 
     def _main_text(self, page: Page, tree: dict[int, dict]) -> str:
-        furniture, importance, peak = _furniture(page), {}, {}
+        importance, peak = {}, {}
         for element in reversed(page.elements):
             filled = [child for child in element.children if child in importance]
             if filled or element.n_characters:
-                own = _composite(element, tree.get(element.key), [importance[c] for c in filled])
-                importance[element] = own * (self.furniture_weight if element in furniture else 1)
+                parts = [importance[child] for child in filled]
+                importance[element] = _composite(element, tree.get(element.key), parts)
                 peak[element] = max([importance[element], *(peak[child] for child in filled)])
-        blocks = [
-            (element, text)
-            for element, text in page.blocks
-            if self.furniture_weight or element not in furniture
-        ]
-        least = self.threshold * max((importance[element] for element, _ in blocks), default=0)
+
+        furniture, has_article = _furniture(page) if self.use_markup else (set(), False)
+        blocks = [(element, text) for element, text in page.blocks if element not in furniture]
+        # The main text is that of the node with the most importance times length.
+        masses = Counter()
+        for element, text in blocks:
+            masses[element.key, importance[element]] += importance[element] * len(text)
+        _, main = max(masses, key=masses.get, default=(_ROOT, 0))
+        least = self.threshold * main / (_ARTICLE_BENEFIT if has_article else 1)
         return " ".join(text for element, text in blocks if peak[element] >= least)
 
 
@@ -154,15 +158,15 @@ def _composite(element: Element, node: dict | None, parts: list[float]) -> float
     return (1 - share) * node["presentation"] + share * sum(parts) / len(parts)
 
 
-def _furniture(page: Page) -> set[Element]:
-    """The elements that the markup sets apart from the page's article."""
+def _furniture(page: Page) -> tuple[set[Element], bool]:
+    """The elements that the markup sets apart from the article, and whether it marks that too."""
     marked = _marked_branches(page)
     sizes, titled = _branch_sizes([element for element in page.elements if element not in marked])
     for tag in ("article", "main"):
         landmarks = {element for element in sizes if element.tag == tag and sizes[element]}
         if landmarks & titled or 3 * sum(map(sizes.get, landmarks)) > sizes[page.elements[0]]:
-            return marked | (set(page.elements) - _branches(page, landmarks))
-    return marked | {e for e in page.elements if e.n_linked > _MOSTLY_LINKS * e.n_characters}
+            return marked | (set(page.elements) - _branches(page, landmarks)), True
+    return marked | {e for e in page.elements if e.n_linked > _MOSTLY_LINKS * e.n_characters}, False
 
 
 def _marked_branches(page: Page) -> set[Element]:

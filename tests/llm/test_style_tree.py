@@ -57,7 +57,13 @@ def test_entropy_alone_removes_each_sites_template(spark, request, is_large):
     if is_large:
         request.getfixturevalue("nothing_is_small")
     (big, first), (small, second) = unmarked_site("a.test", 60, 0), unmarked_site("b.test", 3, 100)
-    assert texts_of(spark, big + small, furniture_weight=1) == first + second
+    assert texts_of(spark, big + small, use_markup=False) == first + second
+
+
+def test_rotating_adverts_are_removed_without_any_markup(spark):
+    rows, expected = unmarked_site("a.test", 90, 0)
+    rows = [(i, url, f"{html}<div>Made-up advert number {i % 10}</div>") for i, url, html in rows]
+    assert texts_of(spark, rows) == expected
 
 
 def test_a_learned_tree_serves_later_pages(spark):
@@ -72,7 +78,7 @@ def test_importance_is_the_entropy_over_a_hosts_pages(spark):
     root, paragraph = sorted(site.tree)
     entropy = -sum(share * math.log(share, 4) for share in (0.5, 0.25, 0.25))
     assert (root.n_styles, root.presentation) == (1, 0)
-    assert paragraph[1:] == (3, pytest.approx(entropy), pytest.approx(entropy))
+    assert paragraph[1:] == (3, pytest.approx(entropy), pytest.approx((3 - 1) / (4 - 1)))
 
 
 def test_markup_decides_where_a_host_has_nothing_to_compare(spark):
