@@ -11,14 +11,13 @@ sets together that could be similar, without losing any such pair:
 4. Each such list goes to the group of its most central member, so near copies, which share dozens
    of lists, meet in one group or a few.
 5. A large group is cut into chunks. Its copies link up within those, through the central member.
-   Only the sets that then remain outside its largest component are searched for in every chunk.
+   Only the sets that then remain outside its largest component search the rest of the group.
 
 A task never holds more than two chunks, however many documents are alike.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +27,22 @@ from pyspark.sql import functions as F
 from pulsegrid.llm.arrays import from_lists, offsets_of, places_in
 from pulsegrid.llm.components import connected_components
 from pulsegrid.llm.divide_skip import InvertedIndex
-from pulsegrid.llm.joins import broadcast_if_small, lookup, salted_join, without_documents
+from pulsegrid.llm.joins import (
+    NARROW_ROW_BYTES,
+    broadcast_if_small,
+    lookup,
+    salted_join,
+    without_documents,
+)
 from pulsegrid.llm.shingles import count_private_shingles, set_summary, shingle_set
 from pulsegrid.sources.storage import checkpoint
 
 # What a set weighs in a chunk beyond its shingles, which bounds the number of short ones there.
 _SET_OVERHEAD = 100
+# The share by which the reaches of the sets in one band may differ.
+_BAND_WIDTH = 0.02
+# Whether a set could link with any of some others, given their least size and greatest reach.
+_IN_REACH = "reach >= smallest AND size <= farthest"
 
 
 @dataclass(frozen=True)
@@ -64,14 +73,17 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     nothing. Rows without an id are skipped, and a repeated id counts once, by its largest set.
     """
     catalogue = _catalogue(documents, similarity)
-    members = _group_members(documents, catalogue, similarity)
-    search = partial(_search, similarity=similarity, all_pairs=False)
-    links = search(_own_chunks(members)).select("doc_id", "other_id")
-    components = connected_components(links)
+    sets = _linkable_sets(documents, catalogue, similarity)
+    members = _group_members(sets, similarity)
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        return _search(sets, tiles, similarity, all_pairs=False).select("doc_id", "other_id")
+
+    components = connected_components(links_in(_own_chunks(members)))
     strays = _strays(members, components)
     if not strays.where("asks").isEmpty():
-        links = search(_all_chunks(strays, members, similarity)).select("doc_id", "other_id")
-        components = connected_components(links.union(components))
+        later_links = links_in(_reachable_chunks(strays, similarity))
+        components = connected_components(later_links.union(components))
 
     components = components.toDF("representative", "component")
     return lookup(catalogue, components, "representative", "left").select(
@@ -100,9 +112,9 @@ def similar_pairs(
     Unlike `near_duplicate_groups`, this result may grow with the square of a group's size.
     """
     catalogue = _catalogue(documents, similarity)
-    members = _group_members(documents, catalogue, similarity)
-    apart = members.selectExpr("anchor", "doc_id", "doc_id AS component", "true AS asks")
-    links = _search(_all_chunks(apart, members, similarity), similarity, all_pairs=True)
+    sets = _linkable_sets(documents, catalogue, similarity)
+    apart = _group_members(sets, similarity).selectExpr("*", "doc_id AS component", "true AS asks")
+    links = _search(sets, _reachable_chunks(apart, similarity), similarity, all_pairs=True)
     return links.distinct(), catalogue.select("doc_id", "representative")
 
 
@@ -147,9 +159,12 @@ def _linkable_sets(documents: DataFrame, catalogue: DataFrame, similarity: Simil
     return checkpoint(sets.where(_n_private() <= _slack(similarity)))
 
 
-def _group_members(documents: DataFrame, catalogue: DataFrame, similarity: Similarity) -> DataFrame:
-    """`_linkable_sets`, once per group, with its `anchor` and `n_chunks` and their `chunk`."""
-    sets, (least, whole) = _linkable_sets(documents, catalogue, similarity), similarity.ratio
+def _group_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's `doc_id`, `size` and `reach`, once for each group that it belongs to.
+
+    A group has an `anchor`, which is its most central member, an `anchor_size` and `n_chunks`.
+    """
+    least, whole = similarity.ratio
     shortest_lists = F.slice("shingles", 1, (_slack(similarity) - _n_private() + 1).cast("int"))
     entries = sets.select(
         "doc_id",
@@ -160,60 +175,80 @@ def _group_members(documents: DataFrame, catalogue: DataFrame, similarity: Simil
     # Sets that first meet in a list share at most the shingles from there on. That suffices only
     # with a partner of up to this size.
     reach = F.expr(f"(n_shared - place) * {least + whole} div {least} - size")
+    most_central = F.min(F.struct(-F.col("n_shared") / F.col("size"), "doc_id", "size"))
     lists = entries.groupBy("shingle").agg(
         F.count("*").alias("count"),
         F.min("size").alias("smallest"),
         F.max(reach).alias("farthest"),
-        F.min_by("doc_id", F.struct(-F.col("n_shared") / F.col("size"), "doc_id")).alias("anchor"),
+        most_central["doc_id"].alias("anchor"),
+        most_central["size"].alias("anchor_size"),
     )
     lists = checkpoint(lists.where("count > 1 AND smallest <= farthest"))
-    entries = salted_join(entries, lists, "shingle", counts=lists)
-    entries = entries.where((reach >= F.col("smallest")) & (F.col("size") <= F.col("farthest")))
-    members = entries.select("anchor", F.explode(F.array("doc_id", "anchor")).alias("doc_id"))
-    members = checkpoint(members.distinct().join(sets.select("doc_id", "size"), "doc_id"))
+    entries = salted_join(entries, lists, "shingle", counts=lists).withColumn("reach", reach)
+    members = entries.where(_IN_REACH).groupBy("anchor", "anchor_size", "doc_id", "size")
+    members = checkpoint(members.agg(F.max("reach").alias("reach")))
     groups = members.groupBy("anchor").agg(
         _n_chunks(similarity).alias("n_chunks"), F.count("*").alias("n")
     )
-    members = lookup(members.drop("size"), groups.where("n > 1").drop("n"), "anchor")
-    return sets.join(broadcast_if_small(members.withColumn("chunk", _own("n_chunks"))), "doc_id")
+    return checkpoint(lookup(members, groups.where("n > 1").drop("n"), "anchor"))
 
 
 def _own_chunks(members: DataFrame) -> DataFrame:
     """Tiles in which the sets of one chunk, and the group's anchor, search each other."""
-    chunks = F.when(F.col("doc_id") == F.col("anchor"), _all("n_chunks"))
-    tiles = members.withColumn("chunk", F.explode(chunks.otherwise(F.array("chunk"))))
-    roles = {"asks": F.lit(True), "indexed": F.lit(True), "component": F.col("doc_id")}
-    return tiles.withColumns({**roles, "batch": F.lit(0)})
+    tile = F.struct("anchor", _own("n_chunks")).alias("tile")
+    tiles = members.select(tile, F.explode(F.array("doc_id", "anchor")).alias("doc_id")).distinct()
+    return tiles.selectExpr("*", "doc_id AS component", "true AS asks", "true AS indexed")
 
 
 def _strays(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The `component` of each member of a cut group. It `asks` unless that is the largest."""
-    cut = members.where("n_chunks > 1").select("anchor", "doc_id")
-    cut = cut.join(components.toDF("doc_id", "component"), "doc_id", "left")
-    cut = checkpoint(cut.withColumn("component", F.coalesce("component", "doc_id")))
+    """The members of cut groups with their `component`. Each `asks` unless that is the largest."""
+    cut = members.where("n_chunks > 1").join(components.toDF("doc_id", "joined"), "doc_id", "left")
+    cut = cut.withColumn("component", F.coalesce("joined", "doc_id"))
     sizes = cut.groupBy("anchor", "component").count()
     largest = F.max_by("component", F.struct("count", "component")).alias("largest")
     cut = lookup(cut, sizes.groupBy("anchor").agg(largest), "anchor")
-    return cut.selectExpr("anchor", "doc_id", "component", "component != largest AS asks")
+    return checkpoint(cut.selectExpr(*members.columns, "component", "component != largest AS asks"))
 
 
-def _all_chunks(roles: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which each batch of the sets that `asks` searches each chunk of their group."""
-    members = members.join(broadcast_if_small(roles), ["anchor", "doc_id"])
-    batches = members.where("asks").groupBy("anchor").agg(_n_chunks(similarity).alias("n_batches"))
-    members = lookup(members, batches, "anchor")
-    asking = members.where("asks").withColumn("chunk", F.explode(_all("n_chunks")))
-    asking = asking.withColumns({"batch": _own("n_batches"), "indexed": F.lit(False)})
-    indexed = members.withColumn("batch", F.explode(_all("n_batches")))
-    return asking.unionByName(indexed.withColumns({"asks": F.lit(False), "indexed": F.lit(True)}))
+def _reachable_chunks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which each member that `asks` searches all members of its group within its reach.
+
+    Copies that are too heavily edited to link with their original reach only the few members that
+    are shorter. So those who ask are sorted into bands by reach, each with its own chunks.
+    """
+    level = F.floor(F.log(F.col("reach") / F.col("anchor_size")) / _BAND_WIDTH)
+    members = members.drop("n_chunks")
+    askers = members.where("asks").withColumn("band", F.struct("anchor", level.alias("level")))
+    bands = askers.groupBy("anchor", "band").agg(
+        F.min("size").alias("smallest"),
+        F.max("reach").alias("farthest"),
+        _n_chunks(similarity).alias("n_batches"),
+    )
+    listed = F.collect_list(F.struct(*bands.drop("anchor").columns)).alias("bands")
+    row_bytes = (F.size("bands") + 1) * NARROW_ROW_BYTES
+    partners = lookup(members, bands.groupBy("anchor").agg(listed), "anchor", row_bytes=row_bytes)
+    partners = partners.select(*members.columns, F.inline("bands")).where(_IN_REACH)
+    layout = partners.groupBy("band", "n_batches").agg(_n_chunks(similarity).alias("n_chunks"))
+
+    roles = askers.selectExpr("band", "doc_id", "component", "true AS asks")
+    roles = roles.union(partners.selectExpr("band", "doc_id", "component", "false"))
+    chunks = F.when(F.col("asks"), _all("n_chunks")).otherwise(F.array(_own("n_chunks")))
+    batches = F.when(F.col("asks"), F.array(_own("n_batches"))).otherwise(_all("n_batches"))
+    tiles = lookup(roles, layout, "band").withColumn("chunk", F.explode(chunks))
+    return tiles.withColumn("batch", F.explode(batches)).selectExpr(
+        "struct(band, chunk, batch) AS tile", "doc_id", "component", "asks", "NOT asks AS indexed"
+    )
 
 
-def _search(tiles: DataFrame, similarity: Similarity, all_pairs: bool) -> DataFrame:
+def _search(
+    sets: DataFrame, tiles: DataFrame, similarity: Similarity, all_pairs: bool
+) -> DataFrame:
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, similarity.ratio, all_pairs)
 
+    filled = sets.join(broadcast_if_small(tiles, 2 * NARROW_ROW_BYTES), "doc_id")
     schema = "doc_id bigint, other_id bigint, jaccard double"
-    return tiles.groupBy("anchor", "chunk", "batch").applyInArrow(search_tile, schema)
+    return filled.groupBy("tile").applyInArrow(search_tile, schema)
 
 
 def _search_tile(tile: pa.Table, ratio: tuple[int, int], all_pairs: bool) -> pa.Table:

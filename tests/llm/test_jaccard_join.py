@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pulsegrid.llm import jaccard_join
 from pulsegrid.llm.arrays import offsets_of
 from pulsegrid.llm.divide_skip import InvertedIndex, merge_skip
 from pulsegrid.llm.jaccard_join import (
@@ -31,6 +33,7 @@ def corpus(seed: int) -> dict[int, str | None]:
     texts = [original] * 8 + [original.upper(), original.replace(" ", "\t\r\n")]
     texts += [edited(chance, text, chance.randint(1, 4)) for text in (original, lost) * 30]
     texts += [f"{prose(chance, chance.randint(0, 14))} {passage}" for _ in range(30)]
+    texts += [" ".join(text.split()[: chance.randint(70, 89)]) for text in texts[5:45:2]]
     texts += [link := edited(chance, link, 1) for _ in range(25)]
     texts += [prose(chance, chance.randint(1, 60)) for _ in range(30)]
     texts += [None, None, "", " \n", "a b", "A  b", "a b c", "é b", "É b", "a\xa0b"]
@@ -77,6 +80,18 @@ def test_cut_groups_and_salted_joins_lose_no_link(spark, nothing_is_small):
     assert_groups(spark, corpus(2), Similarity(4, 0.85, chunk_shingles=900))
 
 
+def test_the_work_on_one_huge_group_follows_its_size(spark):
+    chance = random.Random(7)
+    original = prose(chance, 100)
+    texts = [original, *(edited(chance, original, chance.randint(1, 3)) for _ in range(3000))]
+    texts += [text.rsplit(" ", 5)[0] for text in texts[:30]]
+    with patch.object(jaccard_join, "_search", wraps=jaccard_join._search) as search:
+        near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(4, 0.85))
+    tiles = [call.args[1].groupBy("tile").count().collect() for call in search.call_args_list]
+    sizes = [size for own in tiles for _, size in own]
+    assert len(tiles) == 2 and sum(sizes) < 3 * len(texts) and max(sizes) < 700
+
+
 def test_all_links_between_different_sets_are_listed(spark):
     texts, similarity = corpus(3), Similarity(3, 0.75, chunk_shingles=2000)
     sets, links = links_of(texts, similarity)
