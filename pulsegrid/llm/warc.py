@@ -21,6 +21,8 @@ _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)[ \t]*\r$", re.IGNORECASE | re.MULTILINE)
 _GZIP_MAGIC = b"\x1f\x8b"
+# Three times as fast as the default level, for files that are a few percent larger.
+_QUICK_GZIP = {"zlib.compress.level": "FOUR"}
 _DIGEST_ROW_BYTES = 256
 _RECORDS_PER_BATCH = 256
 
@@ -131,7 +133,7 @@ def write_files(records: DataFrame, folder: str, records_per_file: int = 5000) -
     """Write the non-null `record`s as gzipped WARC files into a new folder, all or nothing."""
     # The text writer copies bytes unchanged, and its line separator restores each record's trailer.
     body = F.substring("record", F.lit(1), F.length("record") - len(_BLANK_LINE))
-    writer = records.select(body.cast("string")).dropna().write
+    writer = records.select(body.cast("string")).dropna().write.options(**_QUICK_GZIP)
     with staged(records.sparkSession, folder) as staging:
         writer.option("maxRecordsPerFile", records_per_file).text(staging, "gzip", _BLANK_LINE)
 
