@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.expressions import computed_once
-from pulsegrid.llm.joins import lookup, salted_join
-from pulsegrid.llm.warc import split_records
-from pulsegrid.sources.storage import staged
+from pulsegrid.llm import warc
+from pulsegrid.llm.joins import salted_join
+from pulsegrid.llm.key_filter import sift
+from pulsegrid.sources.storage import checkpoint, staged
 
 _HEADERS = "header binary, trailer binary, digest binary"
 _PAYLOADS = "digest binary, payload binary"
-_DIGEST_ROW_BYTES = 128
 
 
 def store(records: DataFrame, folder: str) -> None:
@@ -26,18 +26,30 @@ def store(records: DataFrame, folder: str) -> None:
     compared byte for byte before one stands in for the others; a difference is an error.
     """
     spark = records.sparkSession
-    parts = split_records(records.select(computed_once(F.col("record")).alias("record")))
+    parts = warc.split_records(records.select(computed_once(F.col("record")).alias("record")))
     parts = parts.withColumn("digest", _digest())
     with staged(spark, folder) as staging:
         parts.drop("payload").write.parquet(f"{staging}/headers", compression="zstd")
-        counts = _headers(spark, staging).groupBy("digest").count()
-        payloads = parts.select("digest", "payload")
-        payloads = lookup(payloads, counts.where("count > 1"), "digest", "left", _DIGEST_ROW_BYTES)
-        # Only payloads that occur more than once have to meet their copies.
-        single = payloads.where("count IS NULL AND payload IS NOT NULL").drop("count")
-        agreed = _verified(F.min("payload"), F.min("payload") == F.max("payload"), "differ")
-        shared = payloads.where("count > 1").groupBy("digest").agg(agreed.alias("payload"))
-        single.union(shared).write.parquet(f"{staging}/payloads", compression="zstd")
+        repeated = _headers(spark, staging).groupBy("digest").count().where("count > 1")
+        payloads = _distinct_payloads(parts, checkpoint(repeated)).where("payload IS NOT NULL")
+        payloads.write.parquet(f"{staging}/payloads", compression="zstd")
+
+
+def store_pages(pages: DataFrame, folder: str, captured_at: str = warc.EPOCH) -> None:
+    """Write the archive that `store` makes of `warc.page_records`, without assembling the records.
+
+    Headers are worked out from digests and sizes, so no page takes part in a join.
+    """
+    spark, captures = pages.sparkSession, warc.page_captures(pages)
+    repeated = warc.repeated_payloads(captures)
+    with staged(spark, folder) as staging:
+        headers = warc.record_parts(captures, repeated, captured_at).drop("payload")
+        headers.write.parquet(f"{staging}/headers", compression="zstd")
+        # Revisit records share the empty payload with the empty pages.
+        empty = _headers(spark, staging).where(F.col("digest") == warc.EMPTY_DIGEST)
+        empty = empty.select("digest", F.lit(b"").alias("payload")).distinct()
+        payloads = _distinct_payloads(captures.where("size > 0"), repeated).union(empty)
+        payloads.write.parquet(f"{staging}/payloads", compression="zstd")
 
 
 def restore(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +62,13 @@ def restore(spark: SparkSession, folder: str) -> DataFrame:
     return parts.select(F.concat("header", payload, "trailer").alias("record"))
 
 
+def _distinct_payloads(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each `digest` and `payload` once. Only those that may be `repeated` meet their copies."""
+    shared, single = sift(rows.select("digest", "payload"), repeated.select("digest"))
+    agreed = _verified(F.min("payload"), F.min("payload").eqNullSafe(F.max("payload")), "differ")
+    return single.union(shared.groupBy("digest").agg(agreed.alias("payload")))
+
+
 def _headers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_HEADERS).parquet(f"{folder}/headers")
 

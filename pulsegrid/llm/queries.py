@@ -60,8 +60,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     `output` keeps the content-addressed `archive` and the `files`.
     """
     output = output or scratch_folder(spark, "pages")
-    records = warc.page_records(read_table(spark, data_dir, "pages"))
-    content_archive.store(records, f"{output}/archive")
+    content_archive.store_pages(read_table(spark, data_dir, "pages"), f"{output}/archive")
     warc.write_files(content_archive.restore(spark, f"{output}/archive"), f"{output}/files")
     return warc.describe_pages(warc.read_files(spark, f"{output}/files"))
 

@@ -1,6 +1,7 @@
 """WARC 1.1 records as a binary column: making them from pages, reading them, and their files."""
 
 import gzip
+import hashlib
 import io
 import re
 from collections.abc import Iterator
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from pulsegrid.llm.joins import lookup
 from pulsegrid.sources.storage import checkpoint, staged
 
+EPOCH = "1970-01-01T00:00:00Z"
+EMPTY_DIGEST = hashlib.sha256(b"").digest()
+
 _LINE_END, _BLANK_LINE = "\r\n", "\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The digits of base 32 as Spark's `conv` writes them, and as RFC 4648 does.
@@ -27,28 +31,49 @@ _DIGEST_ROW_BYTES = 256
 _RECORDS_PER_BATCH = 256
 
 
-def page_records(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z") -> DataFrame:
+def page_records(pages: DataFrame, captured_at: str = EPOCH) -> DataFrame:
     """One `record` for every row of `page_id`, `url` and `html`, with the HTML as its payload.
 
     Of pages with equal payloads, that with the largest id is a response, and the others are revisit
     records that refer to it and leave the payload out. A null id ranks lowest, null HTML is empty,
     a null URL is `about:blank`, and a repeated row gives the same record again.
     """
+    captures = page_captures(pages)
+    parts = record_parts(captures, repeated_payloads(captures), captured_at)
+    return parts.select(F.concat("header", "payload", "trailer").alias("record"))
+
+
+def page_captures(pages: DataFrame) -> DataFrame:
+    """Each page's `payload` with its SHA-256 `digest`, and all that a header says about it."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captures = pages.select("page_id", _target_uri().alias("uri"), payload.alias("payload"))
-    captures = captures.withColumns({"content": F.sha2("payload", 256), "sha1": F.sha1("payload")})
-    captures = captures.withColumn("name", F.md5(F.concat_ws(" ", "page_id", "uri", "content")))
+    captures = captures.withColumns(
+        {"sha256": F.sha2("payload", 256), "sha1": F.sha1("payload"), "size": F.length("payload")}
+    )
+    name = F.md5(F.concat_ws(" ", "page_id", "uri", "sha256"))
+    return captures.withColumns({"name": name, "digest": F.unhex("sha256")}).drop("sha256")
+
+
+def repeated_payloads(captures: DataFrame) -> DataFrame:
+    """The `digest` of each payload that several captures share, and the `original` among those."""
     latest = F.max(F.struct("page_id", "name", "uri")).alias("original")
-    repeated = captures.groupBy("content").agg(latest, F.count("*").alias("n")).where("n > 1")
+    payloads = captures.groupBy("digest").agg(latest, F.count("*").alias("n"))
+    return checkpoint(payloads.where("n > 1").drop("n"))
+
+
+def record_parts(captures: DataFrame, repeated: DataFrame, captured_at: str) -> DataFrame:
+    """The `header`, `payload` and `trailer` of each capture's record, and that payload's `digest`.
+
+    No other column needs the payload after the join, so a caller who drops it shuffles none.
+    """
     row_bytes = F.octet_length("original.uri") + _DIGEST_ROW_BYTES
-    captures = lookup(captures, repeated.drop("n"), "content", "left", row_bytes)
+    captures = lookup(captures, repeated, "digest", "left", row_bytes)
 
     revisits = F.coalesce(F.col("original.name") != F.col("name"), F.lit(False))
     http_header = _header(
         "HTTP/1.1 200 OK",
-        {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")},
+        {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")},
     )
-    body = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
     fields = {
         "WARC-Type": F.when(revisits, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(F.col("name")),
@@ -61,10 +86,14 @@ def page_records(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z") ->
         "WARC-Refers-To-Date": F.when(revisits, captured_at),
         "Page-ID": F.col("page_id"),
         "Content-Type": "application/http; msgtype=response",
-        "Content-Length": F.length(http_header) + F.length(body),
+        "Content-Length": F.length(http_header) + F.when(revisits, 0).otherwise(F.col("size")),
     }
-    record = F.concat(_header("WARC/1.1", fields), http_header, body, F.lit(_BLANK_LINE.encode()))
-    return captures.select(record.alias("record"))
+    return captures.select(
+        F.concat(_header("WARC/1.1", fields), http_header).alias("header"),
+        F.when(revisits, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
+        F.lit(_BLANK_LINE.encode()).alias("trailer"),
+        F.when(revisits, F.lit(EMPTY_DIGEST)).otherwise(F.col("digest")).alias("digest"),
+    )
 
 
 def split_records(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import re
 from collections import Counter
 
 import pytest
@@ -72,6 +73,23 @@ def test_an_archive_keeps_each_payload_once_and_restores_every_byte(spark, tmp_p
     assert len(payloads) == len(set(payloads)) and TRICKY.encode() in payloads
 
 
+@pytest.mark.parametrize("rows", [PAGES, PAGES[:2], PAGES[:1], []])
+def test_pages_stored_directly_give_the_archive_of_their_records(spark, tmp_path, rows):
+    content_archive.store(warc.page_records(pages(spark, rows)), f"{tmp_path}/records")
+    content_archive.store_pages(pages(spark, rows), f"{tmp_path}/pages")
+    for name in ("headers", "payloads"):
+        expected = Counter(spark.read.parquet(f"{tmp_path}/records/{name}").collect())
+        assert Counter(spark.read.parquet(f"{tmp_path}/pages/{name}").collect()) == expected
+
+
+def test_headers_are_made_without_shuffling_payloads(spark, nothing_is_small, capsys):
+    captures = warc.page_captures(pages(spark).checkpoint())
+    parts = warc.record_parts(captures, warc.repeated_payloads(captures), warc.EPOCH)
+    parts.drop("payload").explain("formatted")
+    exchanged = re.findall(r"\) \w*Exchange\nInput .*", capsys.readouterr().out)
+    assert exchanged and not any("payload" in columns for columns in exchanged)
+
+
 def test_files_give_back_the_same_records(spark, tmp_path, written):
     warc.write_files(records(spark, [*written, None]), f"{tmp_path}/files", records_per_file=3)
     (tmp_path / "files" / "plain.warc").write_bytes(b"".join(written))
