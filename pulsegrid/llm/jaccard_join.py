@@ -31,6 +31,7 @@ from pulsegrid.llm.joins import (
     NARROW_ROW_BYTES,
     broadcast_if_small,
     lookup,
+    only_matching,
     salted_join,
     without_documents,
 )
@@ -146,8 +147,7 @@ def _linkable_sets(documents: DataFrame, catalogue: DataFrame, similarity: Simil
     hopeless = (F.col("n_private") > _slack(similarity)) & (F.col("n_rows") == 1)
     hopeful = catalogue.where("doc_id = representative AND size > 0")
     hopeful = hopeful.join(private, "doc_id", "left").where(~hopeless.eqNullSafe(True))
-    keys = ["doc_id", "text_hash"]
-    texts = texts.join(broadcast_if_small(hopeful.select(*keys)), keys, "semi")
+    texts = only_matching(texts, hopeful.select("doc_id", "text_hash"))
 
     sets = checkpoint(texts.select("doc_id", shingle_set(F.col("text"), n_words).alias("set")))
     size = F.size("set").cast("bigint").alias("size")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.llm.key_filter import sift
 from pulsegrid.sources.storage import checkpoint
 
 MOST_BROADCAST_BYTES = 16 * 2**20
@@ -21,13 +22,30 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int = NARROW_ROW_BY
     return F.broadcast(table) if _is_small(table, row_bytes) else table
 
 
+def only_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal one of the `keys` in all its columns.
+
+    If the keys outgrow a broadcast, hardly any but the matching rows are shuffled.
+    """
+    keys = checkpoint(keys)
+    if _is_small(keys, NARROW_ROW_BYTES):
+        return rows.join(F.broadcast(keys), keys.columns, "semi")
+    candidates, _ = sift(rows, keys)
+    return candidates.join(keys, keys.columns, "semi")
+
+
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows, with their columns in order, whose `doc_id` is not among the unwanted ones.
 
-    A null among those stands for the rows without an id.
+    A null among those stands for the rows without an id. If they outgrow a broadcast, the documents
+    are read twice, so that hardly any of those that stay are shuffled.
     """
-    unwanted = broadcast_if_small(unwanted.select("doc_id")).alias("unwanted")
-    return documents.alias("kept").join(unwanted, F.expr("kept.doc_id <=> unwanted.doc_id"), "anti")
+    unwanted = checkpoint(unwanted.select("doc_id")).alias("unwanted")
+    is_unwanted = F.expr("kept.doc_id <=> unwanted.doc_id")
+    if _is_small(unwanted, NARROW_ROW_BYTES):
+        return documents.alias("kept").join(F.broadcast(unwanted), is_unwanted, "anti")
+    suspects, cleared = sift(documents, unwanted)
+    return cleared.union(suspects.alias("kept").join(unwanted, is_unwanted, "anti"))
 
 
 def lookup(

@@ -1,11 +1,12 @@
 """Joins under skew, and connected components."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import joins
+from pulsegrid.llm import joins, key_filter
 from pulsegrid.llm.components import connected_components
 from tests.llm.brute_force import lowest_in_reach
 from tests.llm.made_up import table
@@ -37,6 +38,30 @@ def test_a_table_is_broadcast_only_if_it_measures_small(large, capsys):
         assert ("Broadcast" in capsys.readouterr().out) == expected
 
 
+@pytest.mark.parametrize("most_blocks, most_mistaken", [(key_filter.MOST_BLOCKS, 400), (1, 80_000)])
+def test_sifting_misses_no_match_even_if_the_filter_is_full(
+    large, monkeypatch, most_blocks, most_mistaken
+):
+    monkeypatch.setattr(key_filter, "MOST_BLOCKS", most_blocks)
+    candidates, others = key_filter.sift(large.range(100_000), large.range(0, 100_000, 5))
+    n_candidates, n_matches = candidates.selectExpr("count(*)", "count_if(id % 5 = 0)").first()
+    assert n_matches == 20_000 and n_candidates - n_matches <= most_mistaken
+    assert n_candidates + others.count() == 100_000
+
+
+@pytest.mark.parametrize("ids", [[2, 2, 9, None], [1], []])
+def test_documents_are_chosen_by_more_ids_than_fit_a_broadcast(large, monkeypatch, ids):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", -1)
+    rows = [("a", 1, "x"), ("a", 1, "x"), ("b", 2, None), (None, 3, "z"), ("d", None, "y")]
+    documents = table(large, rows, "block string, doc_id int, bitmap string")
+    documents = documents.select("block", "doc_id", "bitmap")
+    keys = table(large, zip(ids), "doc_id bigint").select("doc_id")
+    kept = joins.without_documents(documents, keys).collect()
+    assert Counter(kept) == Counter(row for row in rows if row[1] not in ids)
+    matching = joins.only_matching(documents, keys).select(*documents.columns).collect()
+    assert Counter(matching) == Counter(row for row in rows if row[1] and row[1] in ids)
+
+
 def test_components_of_chains_stars_and_noise(spark):
     chance = random.Random(1)
     chain = chance.sample(range(-30, 30), 40)
