@@ -29,7 +29,7 @@ from pulsegrid.llm.components import connected_components
 from pulsegrid.llm.divide_skip import InvertedIndex
 from pulsegrid.llm.joins import (
     NARROW_ROW_BYTES,
-    broadcast_if_small,
+    fetch,
     lookup,
     only_matching,
     salted_join,
@@ -246,7 +246,7 @@ def _search(
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, similarity.ratio, all_pairs)
 
-    filled = sets.join(broadcast_if_small(tiles, 2 * NARROW_ROW_BYTES), "doc_id")
+    filled = fetch(tiles, sets, "doc_id", 2 * NARROW_ROW_BYTES)
     schema = "doc_id bigint, other_id bigint, jaccard double"
     return filled.groupBy("tile").applyInArrow(search_tile, schema)
 

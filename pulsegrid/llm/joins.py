@@ -62,6 +62,18 @@ def lookup(
     return salted_join(rows, table, key, rows.groupBy(key).count(), how)
 
 
+def fetch(requests: DataFrame, table: DataFrame, key: str, request_bytes: int) -> DataFrame:
+    """Give narrow requests their key's one wide row of the table.
+
+    The requests are broadcast if they measure small. Else a key with many requests is salted, so
+    that no single task makes all the copies of its row.
+    """
+    requests = checkpoint(requests)
+    if _is_small(requests, request_bytes):
+        return F.broadcast(requests).join(table, key)
+    return salted_join(requests, table, key, requests.groupBy(key).count())
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, counts: DataFrame, how: str = "inner"
 ) -> DataFrame:

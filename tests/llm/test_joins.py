@@ -32,6 +32,15 @@ def test_a_key_with_most_rows_is_spread_over_all_tasks(large, monkeypatch):
     assert (sum(sizes), sum(matches)) == (60_000, 55_000) and max(sizes) < 60_000 / 4
 
 
+def test_the_copies_of_a_much_requested_row_are_made_by_all_tasks(large, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", 100)
+    requests = large.range(60_000).select("id", F.greatest("id", F.lit(50_000)).alias("key"))
+    wide = large.range(50_000, 60_000).selectExpr("id AS key", "sequence(id, id + 9) AS values")
+    fetched = joins.fetch(requests, wide, "key", request_bytes=16).where("values[0] = key")
+    _, sizes = zip(*fetched.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 4
+
+
 def test_a_table_is_broadcast_only_if_it_measures_small(large, capsys):
     for row_bytes, expected in ((8, True), (joins.MOST_BROADCAST_BYTES, False)):
         large.range(9).join(joins.broadcast_if_small(large.range(3), row_bytes), "id").explain()
