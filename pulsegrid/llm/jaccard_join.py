@@ -95,13 +95,18 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, unchanged, of the lowest id in each group, and all rows without an id."""
+    """One row, unchanged, of the lowest id in each group, and all rows without an id.
+
+    Of the rows with one id, that with the largest set stays, since it was the one compared.
+    """
     groups = near_duplicate_groups(documents, similarity)
     kept = without_documents(documents, groups.where("doc_id != component_id"))
-    if documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").count():
-        single = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-        return single.union(kept.where("doc_id IS NULL"))
-    return kept
+    repeated = documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
+    repeated = checkpoint(repeated.select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    chosen = _one_row_per_id(only_matching(kept, repeated), similarity)
+    return without_documents(kept, repeated).unionByName(chosen)
 
 
 def similar_pairs(
@@ -134,6 +139,14 @@ def _catalogue(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return checkpoint(rows.select("doc_id", "size", "text_hash", "n_rows", representative))
 
 
+def _one_row_per_id(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows whose texts are in the catalogue. The other columns decide between equal texts."""
+    row, summary = F.struct("*"), set_summary(F.col("text"), similarity.n_words)
+    rank = F.struct(summary.alias("set"), F.xxhash64("text"), F.xxhash64(F.to_json(row)))
+    ranked = documents.select("doc_id", row.alias("row"), rank.alias("rank"))
+    return ranked.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
+
+
 def _texts(documents: DataFrame) -> DataFrame:
     columns = F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash")
     return documents.select(*columns).where("doc_id IS NOT NULL")

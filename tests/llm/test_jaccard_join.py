@@ -21,7 +21,7 @@ from pulsegrid.llm.jaccard_join import (
 )
 from pulsegrid.llm.shingles import count_private_shingles
 from tests.llm import brute_force
-from tests.llm.made_up import documents, edited, prose
+from tests.llm.made_up import documents, edited, prose, table
 
 SETS = st.lists(st.sets(st.integers(0, 25), min_size=1), min_size=1, max_size=12)
 
@@ -136,3 +136,15 @@ def test_an_empty_table_has_no_groups(spark):
 def test_a_threshold_of_zero_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         Similarity(threshold=0)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_the_row_that_stays_of_a_repeated_id_is_the_one_that_was_compared(spark, order):
+    chance = random.Random(5)
+    short, long = prose(chance, 20), prose(chance, 60)
+    rows = [(short, 1), (short, 2), (long, 2), (long, 2), (None, 2), (short, None), (short, None)]
+    given = table(spark, rows[::order], "text string, doc_id bigint").coalesce(1)
+    kept = drop_near_duplicates(given)
+    assert kept.columns == given.columns
+    expected = [(short, 1), (long, 2), (short, None), (short, None)]
+    assert Counter(kept.select("text", "doc_id").collect()) == Counter(expected)
