@@ -72,6 +72,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the folder's files that end in `old` another ending, which Spark's writers cannot."""
+    stems = [name.removesuffix(old) for name in list_names(spark, folder) if name.endswith(old)]
+    for stem in stems:
+        file_system, location = _locate(spark, f"{folder}/{stem}")
+        if not file_system.rename(location.suffix(old), location.suffix(new)):
+            raise OSError(f"Could not rename {folder}/{stem}{old}")
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When the file or folder last changed, in milliseconds since the epoch."""
     file_system, location = _locate(spark, path)

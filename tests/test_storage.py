@@ -145,3 +145,15 @@ def test_a_store_of_several_pages_gives_the_same_results(spark, tmp_path):
     scored = scoring.with_model_in_force(lines, paged, "received_at")
     result = scored.select("line_id", "model_id", "family", "prediction")
     assert_matches_sql(result, live_sql.PREDICTIONS_BY_RELEASE, data_dir)
+
+
+def test_only_files_with_the_old_suffix_get_the_new_one(spark, tmp_path):
+    for name in ("a.txt", "b.txt.txt", "c.csv", "_hidden.txt"):
+        (tmp_path / name).write_text(name)
+    storage.change_suffix(spark, str(tmp_path), ".txt", ".log")
+    assert {path.read_text(): path.name for path in tmp_path.iterdir()} == {
+        "a.txt": "a.log",
+        "b.txt.txt": "b.txt.log",
+        "c.csv": "c.csv",
+        "_hidden.txt": "_hidden.txt",
+    }
