@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.expressions import computed_once
 from pulsegrid.llm.joins import lookup
-from pulsegrid.sources.storage import checkpoint, staged
+from pulsegrid.sources.storage import change_suffix, checkpoint, staged
 
 EPOCH = "1970-01-01T00:00:00Z"
 EMPTY_DIGEST = hashlib.sha256(b"").digest()
@@ -26,7 +27,7 @@ _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)[ \t]*\r$", re.IGNORECASE | re.MULTILINE)
 _GZIP_MAGIC = b"\x1f\x8b"
 # Three times as fast as the default level, for files that are a few percent larger.
-_QUICK_GZIP = {"zlib.compress.level": "FOUR"}
+_GZIP_LEVEL = 4
 _DIGEST_ROW_BYTES = 256
 _RECORDS_PER_BATCH = 256
 
@@ -159,12 +160,18 @@ def describe_pages(records: DataFrame) -> DataFrame:
 
 
 def write_files(records: DataFrame, folder: str, records_per_file: int = 5000) -> None:
-    """Write the non-null `record`s as gzipped WARC files into a new folder, all or nothing."""
-    # The text writer copies bytes unchanged, and its line separator restores each record's trailer.
-    body = F.substring("record", F.lit(1), F.length("record") - len(_BLANK_LINE))
-    writer = records.select(body.cast("string")).dropna().write.options(**_QUICK_GZIP)
+    """Write the non-null `record`s as `.warc.gz` files into a new folder, all or nothing.
+
+    Each record is a gzip member of its own, as the standard recommends, so that an index can point
+    into a file.
+    """
+    members = records.select(computed_once(F.col("record")).alias("record")).dropna()
+    members = members.mapInArrow(_pack_records, "member binary")
+    writer = members.select(F.col("member").cast("string")).write
     with staged(records.sparkSession, folder) as staging:
-        writer.option("maxRecordsPerFile", records_per_file).text(staging, "gzip", _BLANK_LINE)
+        # The text writer copies bytes unchanged. Its line separator completes each member.
+        writer.option("maxRecordsPerFile", records_per_file).text(staging, "none", lineSep="\0")
+        change_suffix(records.sparkSession, staging, ".txt", ".warc.gz")
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,6 +180,23 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(_unpack_files, "record binary")
 
 
+def _pack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for records in batched(batch["record"], _RECORDS_PER_BATCH):
+            members = [_open_ended_member(record.as_py()) for record in records]
+            yield pa.record_batch({"member": pa.array(members, pa.binary())})
+
+
+def _open_ended_member(record: bytes) -> bytes:
+    """The gzipped record, short of a final zero byte.
+
+    A member ends in the highest byte of its size. From 16 MB up that is no zero, so an empty member
+    follows.
+    """
+    member = gzip.compress(record, _GZIP_LEVEL, mtime=0)
+    return member[:-1] if member.endswith(b"\0") else member + _open_ended_member(b"")
+
+
 def _unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):

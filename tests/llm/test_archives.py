@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -97,6 +98,22 @@ def test_files_give_back_the_same_records(spark, tmp_path, written):
     assert contents(warc.read_files(spark, f"{tmp_path}/files")) == Counter(written * 3)
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path, written):
+    block = b"made up " * 2**21
+    huge = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+    values = [huge, *written]
+    warc.write_files(records(spark, values).coalesce(1), f"{tmp_path}/files")
+    (file,) = (tmp_path / "files").glob("part-*")
+    rest, members = file.read_bytes(), []
+    while rest:
+        inflater = zlib.decompressobj(wbits=31)
+        members.append(inflater.decompress(rest))
+        assert inflater.eof
+        rest = inflater.unused_data
+    assert file.name.endswith(".warc.gz") and Counter(filter(None, members)) == Counter(values)
+    assert contents(warc.read_files(spark, f"{tmp_path}/files")) == Counter(values)
+
+
 def test_a_file_that_was_cut_off_is_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(OTHER_RECORDS[0][:-3])
     with pytest.raises(PythonException, match="cut.warc has a record of the wrong length"):
