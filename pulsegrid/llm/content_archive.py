@@ -17,6 +17,8 @@ from pulsegrid.sources.storage import checkpoint, staged
 
 _HEADERS = "header binary, trailer binary, digest binary"
 _PAYLOADS = "digest binary, payload binary"
+# An archive is written once and kept, so it is worth more effort than the default level.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "7"}
 
 
 def store(records: DataFrame, folder: str) -> None:
@@ -29,10 +31,10 @@ def store(records: DataFrame, folder: str) -> None:
     parts = warc.split_records(records.select(computed_once(F.col("record")).alias("record")))
     parts = parts.withColumn("digest", _digest())
     with staged(spark, folder) as staging:
-        parts.drop("payload").write.parquet(f"{staging}/headers", compression="zstd")
+        _write(parts.drop("payload"), f"{staging}/headers")
         repeated = _headers(spark, staging).groupBy("digest").count().where("count > 1")
         payloads = _distinct_payloads(parts, checkpoint(repeated)).where("payload IS NOT NULL")
-        payloads.write.parquet(f"{staging}/payloads", compression="zstd")
+        _write(payloads, f"{staging}/payloads")
 
 
 def store_pages(pages: DataFrame, folder: str, captured_at: str = warc.EPOCH) -> None:
@@ -44,12 +46,12 @@ def store_pages(pages: DataFrame, folder: str, captured_at: str = warc.EPOCH) ->
     repeated = warc.repeated_payloads(captures)
     with staged(spark, folder) as staging:
         headers = warc.record_parts(captures, repeated, captured_at).drop("payload")
-        headers.write.parquet(f"{staging}/headers", compression="zstd")
+        _write(headers, f"{staging}/headers")
         # Revisit records share the empty payload with the empty pages.
         empty = _headers(spark, staging).where(F.col("digest") == warc.EMPTY_DIGEST)
         empty = empty.select("digest", F.lit(b"").alias("payload")).distinct()
         payloads = _distinct_payloads(captures.where("size > 0"), repeated).union(empty)
-        payloads.write.parquet(f"{staging}/payloads", compression="zstd")
+        _write(payloads, f"{staging}/payloads")
 
 
 def restore(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +71,10 @@ def _distinct_payloads(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     return single.union(shared.groupBy("digest").agg(agreed.alias("payload")))
 
 
+def _write(rows: DataFrame, path: str) -> None:
+    rows.write.options(**_COMPRESSION).parquet(path)
+
+
 def _headers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_HEADERS).parquet(f"{folder}/headers")
 
