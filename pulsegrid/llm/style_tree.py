@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pulsegrid.llm.arrays import text_steps
 from pulsegrid.llm.dom import Element, Page, fingerprint, parse
 from pulsegrid.llm.joins import NARROW_ROW_BYTES, lookup
-from pulsegrid.llm.words import readable
+from pulsegrid.llm.words import readable, text_function
 from pulsegrid.sources.storage import checkpoint
 
 # The paper's factor by which each further style of a node shifts weight from its parts to itself.
@@ -32,17 +32,17 @@ _MOSTLY_LINKS = 0.8
 _ROOT = 0
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 _OBSERVATION = ("site", "node", "feature", "length", "n_pages")
+_NODE = ("node", "n_styles", "presentation", "content")
+# A tree of up to this many nodes travels whole with each page, which saves parsing it once more.
+_WHOLE_TREE_NODES = 512
 
 
-def learn_style_trees(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.01
-) -> DataFrame:
-    """Merge all pages of each host, given as `url` and `html`, into a row of `site` and `tree`.
+def learn_style_trees(pages: DataFrame, min_pages: int = 3) -> DataFrame:
+    """Merge all pages of each host, given as `url` and `html`, into a row per `site` and `node`.
 
-    `site` is a hash of the host. The tree lists each `node` with its `n_styles` and the importance,
-    from 0 to 1, of its `presentation` and its `content`. A node on fewer than `min_pages`, or than
-    `min_share` of the host's pages, is no part of a template and is left out. That keeps a tree
-    within `1 / min_share` times the size of an average page. Hosts are never gathered in one task.
+    `site` is a hash of the host. A node has its `n_styles` and the importance, from 0 to 1, of its
+    `presentation` and its `content`. Every node on at least `min_pages` is listed, however small a
+    part of its host they are. Hosts are never gathered in one task.
     """
     known = _with_site(pages).where("site IS NOT NULL").select("site", "html")
     seen = known.mapInArrow(_observe, ", ".join(f"{name} bigint" for name in _OBSERVATION))
@@ -57,16 +57,11 @@ def learn_style_trees(
     content = F.coalesce((novelty * n_pages - 1) / (n_pages - 1), F.lit(1.0))
     is_known = n_pages >= max(min_pages, 2)
     nodes = seen.groupBy("site", "node").agg(
-        n_pages.alias("n_pages"),
         F.count_if(is_style).alias("n_styles"),
         F.when(is_known, F.round(presentation, 9)).alias("presentation"),
         F.when(is_known, F.round(content, 9)).alias("content"),
     )
-    nodes = checkpoint(nodes.where("content IS NOT NULL"))
-    sites = nodes.where(F.col("node") == _ROOT).select("site", F.col("n_pages").alias("site_pages"))
-    nodes = lookup(nodes, sites, "site").where(F.col("n_pages") >= min_share * F.col("site_pages"))
-    tree = F.collect_list(F.struct("node", "n_styles", "presentation", "content"))
-    return nodes.groupBy("site").agg(tree.alias("tree"))
+    return checkpoint(nodes.where("content IS NOT NULL"))
 
 
 def extract_main_text(
@@ -85,9 +80,19 @@ def extract_main_text(
     get a result.
     """
     trees = learn_style_trees(pages) if trees is None else trees
-    tree_bytes = (F.size("tree") + 1) * NARROW_ROW_BYTES
+    large = trees.groupBy("site").agg((F.count("*") > _WHOLE_TREE_NODES).alias("is_large"))
+    large = large.where("is_large")
     rows = _with_site(pages, F.col("page_id").cast("bigint"), F.col("url"))
-    rows = lookup(rows, trees.select("site", "tree"), "site", "left", tree_bytes)
+    rows = lookup(rows, large, "site", "left")
+    # Pages of a host whose hashes collide get each other's nodes as well, which does no harm.
+    tree_key = F.concat_ws(":", "site", F.when(F.col("is_large"), F.xxhash64("html")))
+    rows = rows.withColumn("tree_key", tree_key)
+
+    whole = lookup(trees, large, "site", "left").where("is_large IS NULL")
+    whole = whole.select(F.col("site").cast("string").alias("tree_key"), *_NODE)
+    nodes = whole.union(_own_nodes(rows.where("is_large"), trees))
+    needed = nodes.groupBy("tree_key").agg(F.collect_list(F.struct(*_NODE)).alias("tree"))
+    rows = lookup(rows, needed, "tree_key", "left", (F.size("tree") + 1) * NARROW_ROW_BYTES)
     pruner = _Pruner(threshold, use_markup)
     return rows.mapInArrow(pruner.extract, "page_id bigint, url string, text string")
 
@@ -98,6 +103,21 @@ def _with_site(pages: DataFrame, *others: Column) -> DataFrame:
     return pages.select(*others, site.alias("site"), readable("html").alias("html"))
 
 
+def _own_nodes(pages: DataFrame, trees: DataFrame) -> DataFrame:
+    """For each `tree_key`, the nodes of its host's tree that occur on its page."""
+    keys = text_function(_node_keys, "array<bigint>", F.col("html"))
+    pages = checkpoint(pages.select("tree_key", "site", keys.alias("keys")).distinct())
+    wanted = pages.select("tree_key", "site", F.explode("keys").alias("node"))
+    place = F.struct("site", "node").alias("place")
+    found = lookup(wanted.select("tree_key", place), trees.select(place, *_NODE), "place")
+    return found.select("tree_key", *_NODE)
+
+
+def _node_keys(htmls: pa.Array) -> pa.Array:
+    keys = [sorted({element.key for element in parse(html).elements}) for html in htmls.to_pylist()]
+    return pa.array(keys, pa.list_(pa.int64()))
+
+
 def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """On how many pages each node has each block of text, and each style, whose length is 0."""
     for batch in batches:
@@ -122,10 +142,10 @@ class _Pruner:
         for batch in batches:
             for step in text_steps(batch["html"]):
                 rows, trees, texts = batch[step], {}, []
-                for site, html, tree in zip(rows["site"].to_pylist(), rows["html"], rows["tree"]):
-                    if site not in trees:
-                        trees[site] = {node["node"]: node for node in tree.as_py() or []}
-                    texts.append(self._main_text(parse(html.as_py()), trees[site]))
+                for key, html, tree in zip(rows["tree_key"].tolist(), rows["html"], rows["tree"]):
+                    if key not in trees:
+                        trees[key] = {node["node"]: node for node in tree.as_py() or []}
+                    texts.append(self._main_text(parse(html.as_py()), trees[key]))
                 texts = pa.array(texts, pa.string())
                 yield rows.select(["page_id", "url"]).append_column("text", texts)
 

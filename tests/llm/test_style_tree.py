@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pulsegrid.llm import style_tree
 from pulsegrid.llm.dom import parse
 from pulsegrid.llm.style_tree import extract_main_text, learn_style_trees
 from tests.llm.made_up import prose, table
@@ -60,6 +61,24 @@ def test_entropy_alone_removes_each_sites_template(spark, request, is_large):
     assert texts_of(spark, big + small, use_markup=False) == first + second
 
 
+def test_the_template_of_a_small_section_of_a_large_host_is_removed(spark):
+    section, expected = unmarked_site("a.test", 9, 0)
+    others = [(i, "//a.test", f"<p>Story {i}") for i in range(9, 1200)]
+    assert texts_of(spark, section + others, use_markup=False)[:9] == expected
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_pages_get_their_own_nodes_of_a_large_tree(spark, request, monkeypatch, is_large):
+    if is_large:
+        request.getfixturevalue("nothing_is_small")
+    monkeypatch.setattr(style_tree, "_WHOLE_TREE_NODES", 3)
+    rows, expected = unmarked_site("a.test", 30, 0)
+    rows += [(i, "//b.test", f"<div>Home</div><p>Story {i}") for i in range(30, 35)]
+    rows.append((35, None, "Story 35"))
+    expected += [f"Story {i}" for i in range(30, 36)]
+    assert texts_of(spark, rows, use_markup=False) == expected
+
+
 def test_rotating_adverts_are_removed_without_any_markup(spark):
     rows, expected = unmarked_site("a.test", 90, 0)
     rows = [(i, url, f"{html}<div>Made-up advert number {i % 10}</div>") for i, url, html in rows]
@@ -74,11 +93,11 @@ def test_a_learned_tree_serves_later_pages(spark):
 
 def test_importance_is_the_entropy_over_a_hosts_pages(spark):
     bodies = ["<p>aa", "<p>aa", "<p><b>bb", "<p><i>cc"]
-    (site,) = learn_style_trees(pages(spark, [(0, "//a.test", body) for body in bodies])).collect()
-    root, paragraph = sorted(site.tree)
+    nodes = learn_style_trees(pages(spark, [(0, "//a.test", body) for body in bodies])).collect()
+    root, paragraph = sorted(nodes)
     entropy = -sum(share * math.log(share, 4) for share in (0.5, 0.25, 0.25))
     assert (root.n_styles, root.presentation) == (1, 0)
-    assert paragraph[1:] == (3, pytest.approx(entropy), pytest.approx((3 - 1) / (4 - 1)))
+    assert paragraph[2:] == (3, pytest.approx(entropy), pytest.approx((3 - 1) / (4 - 1)))
 
 
 def test_markup_decides_where_a_host_has_nothing_to_compare(spark):
