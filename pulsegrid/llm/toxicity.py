@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.arrays import distinct, from_lists, rows_of, text_batches
+from pulsegrid.llm.joins import only_matching
 from pulsegrid.llm.sampling import draw, with_texts
 from pulsegrid.llm.words import plain_words, readable, text_function
 
@@ -69,33 +70,32 @@ def fit_toxicity_model(
     prior: float,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 30_000,
-    max_terms: int = 2000,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the `documents` whose `doc_id` is `confirmed` toxic, and from all as unlabelled.
 
-    `prior` is the share of all documents believed to be toxic. The fit sees the whole `text` of a
-    random `max_confirmed` and `max_unlabelled` documents, through the `max_terms` terms that are
-    most clearly commoner in the confirmed ones. Null ids are skipped and a repeated id is one
-    example. Without any confirmed document, the model finds nothing toxic.
+    `prior` is the share of all documents believed to be toxic. Terms are counted in all documents,
+    and every one that is clearly commoner in the confirmed ones is used. Their weights are fitted
+    on the whole `text` of a random `max_confirmed` and `max_unlabelled` documents, of which a
+    repeated id is one. Null ids are skipped. Without any confirmed document, nothing is toxic.
 
     A fit raises weights no further than its positives need, which leaves weaker cases just short.
     So it is done twice, the second time with the likely cases among the unlabelled as positives.
     """
     if not 0 < prior < 1:
         raise ValueError(f"The prior must lie strictly between 0 and 1, not at {prior}.")
-    ids = documents.select("doc_id").dropna().distinct()
+    documents = documents.select("doc_id", readable("text").alias("text")).dropna(subset="doc_id")
+    toxic = only_matching(documents, confirmed.select("doc_id").distinct())
+    if toxic.isEmpty():
+        return ToxicityModel([], np.zeros(0), -np.inf)
+    evidence = _telling_terms(toxic, documents, prior)
+    terms = list(evidence)
+
+    ids = documents.select("doc_id").distinct()
     positives = ids.join(confirmed.select("doc_id"), "doc_id", "semi")
     positives = draw(positives, max_confirmed, "confirmed", seed).withColumn("toxic", F.lit(True))
     unlabelled = draw(ids, max_unlabelled, "unlabelled", seed).withColumn("toxic", F.lit(False))
     examples = with_texts(positives.union(unlabelled), documents)
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    if True not in sizes:
-        return ToxicityModel([], np.zeros(0), -np.inf)
-
-    examples = examples.withColumn("text", readable("text"))
-    evidence = _telling_terms(examples, sizes[True], sizes[False], prior, max_terms)
-    terms = list(evidence)
     cells = text_function(
         partial(_density_lists, terms), "columns array<bigint>, values array<double>", F.col("text")
     )
@@ -156,10 +156,11 @@ def minimise_risk(
     return point[:-1], float(point[-1])
 
 
-def _telling_terms(
-    examples: DataFrame, n_positive: int, n_unlabelled: int, prior: float, most: int
-) -> dict[str, float]:
-    """The terms whose documents are most evidently toxic, each with that evidence."""
+def _telling_terms(toxic: DataFrame, documents: DataFrame, prior: float) -> dict[str, float]:
+    """All terms whose documents are evidently toxic, each with that evidence, strongest first."""
+    n_positive, n_unlabelled = toxic.count(), documents.count()
+    examples = toxic.withColumn("toxic", F.lit(True))
+    examples = examples.unionByName(documents.withColumn("toxic", F.lit(False)))
     counts = examples.select("toxic", "text").mapInArrow(
         _count_documents, "term string, positive bigint, unlabelled bigint"
     )
@@ -174,7 +175,9 @@ def _telling_terms(
     least_share = prior + _LEAST_LIFT * (1 - prior)
     mostly_toxic = prior * positive / n_positive >= least_share * unlabelled / n_unlabelled
     telling = counts.where(mostly_toxic & (evidence >= _LEAST_EVIDENCE))
-    return dict(telling.orderBy(evidence.desc(), "term").select("term", evidence).take(most))
+    telling = telling.select("term", evidence.alias("evidence")).toArrow()
+    telling = telling.sort_by([("evidence", "descending"), ("term", "ascending")])
+    return dict(zip(telling["term"].to_pylist(), telling["evidence"].to_pylist()))
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

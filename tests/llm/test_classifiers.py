@@ -160,6 +160,25 @@ def test_unconfirmed_toxic_documents_are_found_without_any_harmless_example(spar
     assert [score >= TOXIC_FROM for score in scores] == expected
 
 
+def test_terms_are_chosen_on_all_documents_whatever_the_fit_samples(spark):
+    # Made-up words: each insult is in ten confirmed texts, and each topic in harmless ones too.
+    texts = [f"{INSULTS[i % 4]} t{i % 8}" for i in range(40)]
+    texts += [f"t{i % 8}" for i in range(160)] + ["ka"] * 800
+    corpus = documents(spark, enumerate(texts))
+    confirmed = corpus.where("doc_id < 40")
+    model = fit_toxicity_model(corpus, confirmed, 0.04, max_confirmed=3, max_unlabelled=30)
+    assert {term for term in model.terms if not term.endswith("-")} == set(INSULTS)
+
+
+def test_every_telling_term_gets_a_weight(spark):
+    # Made-up insults, 2,500 of them.
+    insults = [f"z{i:04}" for i in range(2500)]
+    corpus = documents(spark, enumerate([" ".join(insults)] * 10 + ["ka ko"] * 190))
+    model = fit_toxicity_model(corpus, corpus.where("doc_id < 10"), prior=0.05)
+    assert set(insults) <= set(model.terms)
+    assert len(model.weights) == len(model.terms)
+
+
 def test_the_risk_on_harmless_text_is_kept_from_going_negative():
     # Each example has a column of its own, so an unchecked fit would learn the positives by heart.
     examples = SparseRows(100, np.arange(100), np.arange(100), np.ones(100))
