@@ -5,6 +5,7 @@ ranges of item numbers, as in Dimopoulos, Nepomnyachiy and Suel (2013), so that
 queries can be added up at once before any cursor moves.
 """
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from operator import attrgetter
@@ -84,12 +85,21 @@ class Bm25Index:
             elif cursors[0].item < pivot:
                 target = pivot
             else:
-                if (score := sum(cursor.impact for cursor in leading)) >= threshold:
+                if (score := math.fsum(cursor.impact for cursor in leading)) >= threshold:
                     yield pivot, min(score, 1.0)
                 target = pivot + 1
             for cursor in leading:
                 cursor.skip_to(target)
 
+    def score(self, terms: np.ndarray, item: int) -> float:
+        """The item's score for the distinct terms, however low."""
+        impacts = []
+        for start, stop in zip(self._offsets[terms], self._offsets[terms + 1]):
+            place = bisect_left(self._items, item, start, stop)
+            if place < stop and self._items[place] == item:
+                impacts.append(self._impacts[place])
+        return min(math.fsum(impacts), 1.0)
+
     def _cursor(self, term: int) -> "_Cursor":
         postings = slice(*self._offsets[term : term + 2])
         blocks = slice(*self._block_offsets[term : term + 2])

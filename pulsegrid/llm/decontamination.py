@@ -2,7 +2,8 @@
 
 The items are indexed for BM25 by their pairs of consecutive words. Every passage of every document
 queries that index, and each item above the threshold is then verified: how much of its question,
-and of its answer, does the passage repeat? Case, punctuation and spacing are ignored.
+and of its answer, does the passage repeat? A long run of an item's words is a leak at any score, so
+such runs are looked up as well. Case, punctuation and spacing are ignored.
 """
 
 import math
@@ -11,13 +12,14 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pulsegrid.llm.arrays import distinct, offsets_of, ranges, rows_of, text_batches
+from pulsegrid.llm.arrays import distinct, offsets_of, places_in, ranges, rows_of, text_batches
 from pulsegrid.llm.bm25 import Bm25Index
 from pulsegrid.llm.joins import broadcast_if_small, without_documents
 from pulsegrid.llm.words import gram_hashes, plain_words, readable
@@ -44,6 +46,7 @@ class LeakRules:
         passage_words: The distance between passages. They overlap by the longest item's length, so
             that every copy of an item lies wholly within one.
         index_bytes: The text of the items that are indexed at a time. More take several passes.
+        min_run_words: This many consecutive words of an item leak it, at any score and overlap.
     """
 
     min_score: float = 0.3
@@ -52,6 +55,7 @@ class LeakRules:
     min_item_words: int = 4
     passage_words: int = 128
     index_bytes: int = 16 * 2**20
+    min_run_words: int = 13
 
 
 def as_completions(benchmark: DataFrame, answer_share: float = 0.25) -> DataFrame:
@@ -115,6 +119,21 @@ def decontaminate(
     return without_documents(documents, leakers)
 
 
+class _RunIndex:
+    """Which items hold each run of words. `runs` are the distinct hashes, named by their places."""
+
+    def __init__(self, hashes: np.ndarray, offsets: np.ndarray):
+        numbers, runs = pd.factorize(hashes)
+        self.runs, self._offsets = pd.Index(runs), offsets_of(np.bincount(numbers))
+        self._items = rows_of(offsets)[np.argsort(numbers)]
+
+    def search_all(self, runs: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each query and item that share a run. Queries are rows of distinct runs."""
+        for query in np.flatnonzero(np.diff(offsets)):
+            places, _ = places_in(self._offsets, runs[offsets[query] : offsets[query + 1]])
+            yield from ((query, item) for item in distinct(self._items[places]))
+
+
 class _LeakFinder:
     """The index of some items, with their words for verification. It travels to the tasks."""
 
@@ -127,6 +146,7 @@ class _LeakFinder:
         self._words, self._offsets = words.hashes, words.offsets
         self._question_lengths = plain_words(items["question"].combine_chunks()).counts
         self._index = Bm25Index(*gram_hashes(self._words, self._offsets, _TERM_WORDS))
+        self._runs = _RunIndex(*gram_hashes(self._words, self._offsets, rules.min_run_words))
         self._overlap = int(words.counts.max(initial=0))
         self._stride = max(rules.passage_words, self._overlap)
 
@@ -141,20 +161,34 @@ class _LeakFinder:
         passage_offsets = offsets_of(n_passages)
         rows = rows_of(passage_offsets)
         first_words = ranges(np.zeros_like(n_passages), n_passages) * self._stride
-        queries = self._queries(*gram_hashes(hashes, words.offsets, _TERM_WORDS), passage_offsets)
-        for passage, item, score in self._index.search_all(*queries, self._rules.min_score):
+        for passage, item, score, has_run in self._retrieve(hashes, words.offsets, passage_offsets):
             row, first_word = rows[passage], first_words[passage]
             text = hashes[words.offsets[row] : words.offsets[row + 1]]
             overlaps = self._overlaps(item, text[first_word:][: self._stride + self._overlap])
-            if self._is_leak(*overlaps):
+            if has_run or self._is_leak(*overlaps):
                 place = batch["doc_id"][row].as_py(), self._item_ids[item], first_word
                 yield dict(zip(_MATCH.names, (*place, round(score, 9), *overlaps)))
 
+    def _retrieve(
+        self, words: np.ndarray, offsets: np.ndarray, passage_offsets: np.ndarray
+    ) -> Iterator[tuple[int, int, float, bool]]:
+        """Each passage and item to verify, with their score and whether they share a long run."""
+        runs = gram_hashes(words, offsets, self._rules.min_run_words)
+        copied = set(self._runs.search_all(*self._queries(self._runs.runs, *runs, passage_offsets)))
+        pairs = gram_hashes(words, offsets, _TERM_WORDS)
+        terms, ends = self._queries(self._index.terms, *pairs, passage_offsets)
+        for passage, item, score in self._index.search_all(terms, ends, self._rules.min_score):
+            yield passage, item, score, (passage, item) in copied
+            copied.discard((passage, item))
+        for passage, item in copied:
+            own = terms[ends[passage] : ends[passage + 1]]
+            yield passage, item, self._index.score(own, item), True
+
     def _queries(
-        self, hashes: np.ndarray, offsets: np.ndarray, passage_offsets: np.ndarray
+        self, known: pd.Index, hashes: np.ndarray, offsets: np.ndarray, passage_offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The distinct indexed terms of each passage, from all terms of each text."""
-        terms, n_terms = self._index.terms.get_indexer(hashes), max(len(self._index.terms), 1)
+        terms, n_terms = known.get_indexer(hashes), max(len(known), 1)
         places = np.flatnonzero(terms >= 0)
         rows = np.searchsorted(offsets, places, "right") - 1
         turns, depths = np.divmod(places - offsets[rows], self._stride)

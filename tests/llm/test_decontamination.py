@@ -80,6 +80,17 @@ def test_overlap_of_question_and_answer_decides(spark):
     assert (rows[2].question_overlap, rows[2].answer_overlap, rows[3].score) == (1, 0, None)
 
 
+def test_a_long_run_leaks_however_small_a_part_of_its_item(spark):
+    short, long = ([f"w{n}x{i}" for i in range(n)] for n in (59, 200))
+    items = table(spark, enumerate(map(" ".join, (short, long))), "item_id bigint, text string")
+    runs = [short[:35], short[-36:], short[9:50], long[:119], long[144:157], long[50:62]]
+    texts = [inside(" ".join(run)) for run in runs]
+    texts += [inside(" ".join(long[-13:]), before) for before in range(185, 205)]
+    leaks = sorted(find_leaks(documents(spark, enumerate(texts)), as_completions(items)).collect())
+    assert [leak[:2] for leak in leaks] == [(i, int(i > 2)) for i in range(26) if i != 5]
+    assert [leak.score for leak in leaks[3:5]] == pytest.approx([118 / 199, 12 / 199])
+
+
 def test_odd_rows(spark):
     text = ITEMS[0][1]
     items = [(1, text, None), (1, text, None), (None, None, text), (2, None, None), (3, "ka", "ko")]
