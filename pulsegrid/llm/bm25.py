@@ -9,6 +9,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,27 +24,43 @@ _BOUNDS_PER_STEP = 2**20
 _ROUNDING = 1e-9
 
 
+class Collection(NamedTuple):
+    """The number of items, their total length in terms, and how many hold a term, by its hash."""
+
+    n_items: int
+    length: int
+    n_holders: pd.Series
+
+
 class Bm25Index:
     """Items are the rows of a ragged array of term hashes.
 
     An item's score is divided by its score for itself. So it runs from 0 to 1, and one threshold
-    suits long and short items alike.
+    suits long and short items alike. Items that are a part of a larger `collection` score as they
+    would in one index of it all.
 
     Attributes:
         terms: The distinct term hashes. Queries name terms by their places here.
     """
 
-    def __init__(self, hashes: np.ndarray, offsets: np.ndarray):
+    def __init__(
+        self, hashes: np.ndarray, offsets: np.ndarray, collection: Collection | None = None
+    ):
         self._n_items, lengths = len(offsets) - 1, np.diff(offsets)
-        numbers, terms = pd.factorize(hashes)
+        # Sorted, so that an item's weights add up in the same order in any index.
+        numbers, terms = pd.factorize(hashes, sort=True)
         self.terms = pd.Index(terms)
         postings, counts = np.unique(numbers * self._n_items + rows_of(offsets), return_counts=True)
         owners, self._items = np.divmod(postings, max(self._n_items, 1))
         n_holders = np.bincount(owners)
         self._offsets = offsets_of(n_holders)
 
-        rarity = np.log1p((self._n_items - n_holders + 0.5) / (n_holders + 0.5))
-        relative_length = lengths[self._items] * self._n_items / max(len(hashes), 1)
+        n_items, length = self._n_items, len(hashes)
+        if collection is not None:
+            n_items, length = collection.n_items, collection.length
+            n_holders = collection.n_holders.loc[self.terms].to_numpy()
+        rarity = np.log1p((n_items - n_holders + 0.5) / (n_holders + 0.5))
+        relative_length = lengths[self._items] * n_items / max(length, 1)
         weights = rarity[owners] * counts / (counts + _K1 * (1 - _B + _B * relative_length))
         self._impacts = weights / np.bincount(self._items, weights)[self._items]
 

@@ -9,7 +9,7 @@ such runs are looked up as well. Case, punctuation and spacing are ignored.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pulsegrid.llm.arrays import distinct, offsets_of, places_in, ranges, rows_of, text_batches
-from pulsegrid.llm.bm25 import Bm25Index
+from pulsegrid.llm.bm25 import Bm25Index, Collection
 from pulsegrid.llm.joins import broadcast_if_small, without_documents
-from pulsegrid.llm.words import gram_hashes, plain_words, readable
+from pulsegrid.llm.words import Words, gram_hashes, plain_words, readable
 from pulsegrid.sources.storage import checkpoint
 
 _TERM_WORDS, _PHRASE_WORDS = 2, 3
@@ -77,18 +77,15 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     `answer_overlap`: the share of that part's words that lie in phrases which the passage repeats.
     Items have an `item_id`, a `question` and an `answer`. A part that is null or has no words has a
     null overlap, and the other decides alone. Null texts leak nothing, and repeated rows add
-    nothing.
+    nothing. The result is the same however many indexes the items take.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     parts = [readable(part).alias(part) for part in ("question", "answer")]
     items = checkpoint(items.select(F.col("item_id").cast("bigint"), *parts).distinct())
-    size = F.octet_length("question") + F.octet_length("answer") + _ITEM_OVERHEAD_BYTES
-    n_indexes = max(1, math.ceil((items.agg(F.sum(size)).first()[0] or 0) / rules.index_bytes))
-    matches = []
-    for number in range(n_indexes):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)) == number)
-        finder = _LeakFinder(own.toArrow().sort_by("question"), rules)
-        matches.append(checkpoint(texts.mapInArrow(finder.scan, from_arrow_schema(_MATCH))))
+    matches = [
+        checkpoint(texts.mapInArrow(finder.scan, from_arrow_schema(_MATCH)))
+        for finder in _finders(items, rules)
+    ]
     best = F.max(F.struct(*_MEASURES, "first_word")).alias("best")
     leaks = reduce(DataFrame.union, matches).groupBy("doc_id", "item_id").agg(best)
     return leaks.select("doc_id", "item_id", "best.*")
@@ -119,6 +116,43 @@ def decontaminate(
     return without_documents(documents, leakers)
 
 
+def _finders(items: DataFrame, rules: LeakRules) -> Iterator["_LeakFinder"]:
+    """One finder per part of the items, each with the term weights and passages of the whole."""
+    size = F.octet_length("question") + F.octet_length("answer") + _ITEM_OVERHEAD_BYTES
+    n_indexes = max(1, math.ceil((items.agg(F.sum(size)).first()[0] or 0) / rules.index_bytes))
+    items = items.withColumn("part", F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)))
+    listed = items.mapInArrow(
+        partial(_list_terms, rules), "part bigint, n_words bigint, terms array<bigint>"
+    )
+    totals = listed.agg(F.count("*"), F.sum(F.size("terms")), F.max("n_words")).first()
+    n_items, length, longest = (total or 0 for total in totals)
+    terms = listed.select("part", F.explode(F.array_distinct("terms")).alias("term"))
+    terms = terms.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts"))
+    terms = checkpoint(terms)
+    for part in range(n_indexes):
+        own = terms.where(F.array_contains("parts", part)).select("term", "n").toArrow()
+        n_holders = pd.Series(own["n"].to_numpy(), own["term"].to_numpy().view(np.uint64))
+        rows = items.where(F.col("part") == part).toArrow().sort_by("question")
+        yield _LeakFinder(rows, rules, Collection(n_items, length, n_holders), longest)
+
+
+def _list_terms(rules: LeakRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        items, words = _telling_items(pa.table(batch), rules)
+        terms, offsets = gram_hashes(words.hashes, words.offsets, _TERM_WORDS)
+        lists = pa.ListArray.from_arrays(offsets, terms.view(np.int64))
+        columns = [items["part"].combine_chunks(), words.counts, lists]
+        yield pa.record_batch(columns, ["part", "n_words", "terms"])
+
+
+def _telling_items(items: pa.Table, rules: LeakRules) -> tuple[pa.Table, Words]:
+    """The items that are long enough to be reported, and their words."""
+    parts = (items[part].combine_chunks() for part in ("question", "answer"))
+    texts = pc.binary_join_element_wise(*parts, " ")
+    is_telling = pa.array(plain_words(texts).counts >= rules.min_item_words)
+    return items.filter(is_telling), plain_words(texts.filter(is_telling))
+
+
 class _RunIndex:
     """Which items hold each run of words. `runs` are the distinct hashes, named by their places."""
 
@@ -137,18 +171,14 @@ class _RunIndex:
 class _LeakFinder:
     """The index of some items, with their words for verification. It travels to the tasks."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules):
-        parts = (items[part].combine_chunks() for part in ("question", "answer"))
-        texts = pc.binary_join_element_wise(*parts, " ")
-        is_telling = pa.array(plain_words(texts).counts >= rules.min_item_words)
-        items, words = items.filter(is_telling), plain_words(texts.filter(is_telling))
+    def __init__(self, items: pa.Table, rules: LeakRules, collection: Collection, longest: int):
+        items, words = _telling_items(items, rules)
         self._rules, self._item_ids = rules, items["item_id"].to_pylist()
         self._words, self._offsets = words.hashes, words.offsets
         self._question_lengths = plain_words(items["question"].combine_chunks()).counts
-        self._index = Bm25Index(*gram_hashes(self._words, self._offsets, _TERM_WORDS))
+        self._index = Bm25Index(*gram_hashes(self._words, self._offsets, _TERM_WORDS), collection)
         self._runs = _RunIndex(*gram_hashes(self._words, self._offsets, rules.min_run_words))
-        self._overlap = int(words.counts.max(initial=0))
-        self._stride = max(rules.passage_words, self._overlap)
+        self._overlap, self._stride = longest, max(rules.passage_words, longest)
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The verified matches in batches of documents."""

@@ -61,6 +61,18 @@ def test_a_leak_is_found_wherever_the_passages_are_cut(spark):
     assert [leak[:5] for leak in sorted(leaks)] == [(i, i % 60, 1, 1, 1) for i in range(141)]
 
 
+def test_leaks_do_not_depend_on_the_number_of_indexes(spark):
+    chance = random.Random(2)
+    opening = prose(chance, 6)
+    rows = [(i, f"{opening} {question}", answer) for i, question, answer in ITEMS]
+    texts = [inside(edited(chance, " ".join(row[1:]), 7), before=9 * row[0]) for row in rows]
+    corpus = documents(spark, enumerate(texts))
+    items = table(spark, [*rows, (60, prose(chance, 300), "")], ITEM_ROWS)
+    whole = sorted(find_leaks(corpus, items).collect())
+    assert len(whole) > 30
+    assert sorted(find_leaks(corpus, items, LeakRules(index_bytes=6000)).collect()) == whole
+
+
 def test_overlap_of_question_and_answer_decides(spark):
     _, question, answer = max(ITEMS, key=lambda item: len(item[1]))
     words = f"{question} {answer}".split()
