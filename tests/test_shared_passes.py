@@ -73,3 +73,10 @@ def test_shared_fits_do_not_depend_on_the_cores(spark, monkeypatch):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         weights.append(trainer_on(spark).fit(NETWORK, GridPoint(max_iter=5)).model.hidden_weights)
     assert np.array_equal(*weights)
+
+
+def test_tuning_refits_its_winner_in_the_candidates_passes(spark, passes):
+    validation, model = tune(trainer_on(spark), Search(NETWORK, HOLDOUT, LIMITS))
+    assert 0 < passes.call_count <= ONE_FIT
+    alone = trainer_on(spark).fit(NETWORK, validation.best_point).model
+    assert np.array_equal(model.hidden_weights, alone.hidden_weights)
