@@ -80,3 +80,10 @@ def test_tuning_refits_its_winner_in_the_candidates_passes(spark, passes):
     assert 0 < passes.call_count <= ONE_FIT
     alone = trainer_on(spark).fit(NETWORK, validation.best_point).model
     assert np.array_equal(model.hidden_weights, alone.hidden_weights)
+
+
+def test_both_methods_of_a_family_take_the_passes_of_one_fit(spark, passes, tmp_path):
+    searches = [Search(NETWORK, method, LIMITS) for method in METHODS]
+    report = compare_searches(beats_table(spark, BEATS), searches, str(tmp_path), SHARED)
+    assert [row.n_usable for row in report.collect()] == [len(BEATS)] * 2
+    assert 0 < passes.call_count <= ONE_FIT
