@@ -87,3 +87,17 @@ def test_both_methods_of_a_family_take_the_passes_of_one_fit(spark, passes, tmp_
     report = compare_searches(beats_table(spark, BEATS), searches, str(tmp_path), SHARED)
     assert [row.n_usable for row in report.collect()] == [len(BEATS)] * 2
     assert 0 < passes.call_count <= ONE_FIT
+
+
+def test_folds_share_passes_but_no_held_out_beat(spark, passes):
+    requests = [FitRequest(NETWORK, GridPoint(max_iter=12), fold) for fold in range(5)]
+    trainer = trainer_on(spark)
+    before = trainer.fit_all(requests)
+    assert 0 < passes.call_count <= ONE_FIT
+    victim = trainer.data.beats.where("fold = 2").agg(F.min("beat_id")).first()[0]
+    altered = [*BEATS]
+    altered[victim] = altered[victim] | {"features": [3e38] * TINY.width}
+    after = trainer_on(spark, altered).fit_all(requests)
+    is_same = [np.array_equal(a.model.weights, b.model.weights) for a, b in zip(before, after)]
+    assert is_same == [False, False, True, False, False]
+    assert all(np.isfinite(fit.model.scores(SIGNALS)).all() for fit in after)
