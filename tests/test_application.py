@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from pulsegrid.sources.model_store import ModelStore
 from pulsegrid.sources.provenance import StaleOutputError
 from pulsegrid.streaming.runner import BACKLOG
 from pulsegrid.streaming.serving import FeedServer
-from pulsegrid.training import comparison
+from pulsegrid.training import comparison, softmax_models
 from pulsegrid.training.recordings import validate_by_recording
 from pulsegrid.training.search import Search
 from pulsegrid.training.settings import TrainingSettings
@@ -167,3 +168,13 @@ def test_the_command_line_hands_a_job_its_folder(spark, hostile_warehouse, tmp_p
         cli.main(["query", "svm_fit_predict", hostile_warehouse])
     with pytest.raises(SystemExit, match="takes no --output"):
         cli.main(["query", "csv_file_audit", hostile_warehouse, "--output", str(tmp_path)])
+
+
+def test_comparing_and_repeating_a_search_take_the_passes_of_two_fits(spark, run, monkeypatch):
+    passes = Mock(wraps=softmax_models.sum_over_tiles)
+    monkeypatch.setattr(softmax_models, "sum_over_tiles", passes)
+    searches = [Search(NETWORK, method, Grid(max_iters=(3, 6))) for method in METHODS]
+    run = replace(run, searches=searches, settings=replace(run.settings, shared_from_bytes=0))
+    assert application.train_champion(spark, run).count() == 2
+    assert ModelStore(spark, f"{run.output}/models").has_model()
+    assert 0 < passes.call_count <= 30
