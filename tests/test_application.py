@@ -178,3 +178,12 @@ def test_comparing_and_repeating_a_search_take_the_passes_of_two_fits(spark, run
     assert application.train_champion(spark, run).count() == 2
     assert ModelStore(spark, f"{run.output}/models").has_model()
     assert 0 < passes.call_count <= 30
+
+
+def test_a_champion_of_shared_passes_serves_the_feed(spark, run, tmp_path, monkeypatch):
+    monkeypatch.delattr(Trainer, "_solve")
+    searches = [Search(family, KFOLD, SHORT_GRID) for family in (LOGISTIC, NETWORK)]
+    run = replace(run, searches=searches, settings=replace(run.settings, shared_from_bytes=0))
+    deliver(f"{tmp_path}/feed", 0)
+    served = application.train_and_serve(run, folder_feed(spark, f"{tmp_path}/feed"), BACKLOG)
+    assert [row.prediction for row in sorted(served.collect())] == LIVE_LABELS
