@@ -101,3 +101,11 @@ def test_folds_share_passes_but_no_held_out_beat(spark, passes):
     is_same = [np.array_equal(a.model.weights, b.model.weights) for a, b in zip(before, after)]
     assert is_same == [False, False, True, False, False]
     assert all(np.isfinite(fit.model.scores(SIGNALS)).all() for fit in after)
+
+
+def test_a_validation_set_that_is_no_fold_shares_the_folds_passes(spark, passes, tmp_path):
+    settings = replace(SHARED, test_share=0.25, train_ratio=0.9, n_folds=3)
+    searches = [Search(NETWORK, method, LIMITS) for method in METHODS]
+    report = compare_searches(beats_table(spark, BEATS), searches, str(tmp_path), settings)
+    assert sorted(len(row.validation_sizes) for row in report.collect()) == [1, 3]
+    assert 0 < passes.call_count <= ONE_FIT
