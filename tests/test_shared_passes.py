@@ -109,3 +109,9 @@ def test_a_validation_set_that_is_no_fold_shares_the_folds_passes(spark, passes,
     report = compare_searches(beats_table(spark, BEATS), searches, str(tmp_path), settings)
     assert sorted(len(row.validation_sizes) for row in report.collect()) == [1, 3]
     assert 0 < passes.call_count <= ONE_FIT
+
+
+def test_a_published_winner_is_fitted_in_the_candidates_passes(spark, passes, tmp_path):
+    store = ModelStore(spark, f"{tmp_path}/models")
+    tune_and_publish(trainer_on(spark), Search(NETWORK, KFOLD, LIMITS), store)
+    assert store.has_model() and 0 < passes.call_count <= ONE_FIT
