@@ -115,3 +115,15 @@ def test_a_published_winner_is_fitted_in_the_candidates_passes(spark, passes, tm
     store = ModelStore(spark, f"{tmp_path}/models")
     tune_and_publish(trainer_on(spark), Search(NETWORK, KFOLD, LIMITS), store)
     assert store.has_model() and 0 < passes.call_count <= ONE_FIT
+
+
+def test_a_lasso_path_over_nearly_equal_samples_takes_few_passes(spark, passes):
+    blurred = SIGNALS + 3 * SIGNALS[:, :1]
+    beats = [beat | {"features": list(signal)} for beat, signal in zip(BEATS, blurred)]
+    points = [GridPoint(1.0, 1.0, None, 500), GridPoint(0.01, 1.0, None, 500), GridPoint(0.1, 0.5)]
+    requests = [FitRequest(LOGISTIC, point) for point in points]
+    shared, mllib = (trainer_on(spark, beats, own).fit_all(requests) for own in (SHARED, BY_MLLIB))
+    for found, expected in zip(shared, mllib, strict=True):
+        assert found.objectives == pytest.approx(expected.objectives, rel=1e-4)
+        assert np.array_equal(found.model.weights == 0, expected.model.weights == 0)
+    assert 0 < passes.call_count <= 40
