@@ -127,3 +127,10 @@ def test_a_lasso_path_over_nearly_equal_samples_takes_few_passes(spark, passes):
         assert found.objectives == pytest.approx(expected.objectives, rel=1e-4)
         assert np.array_equal(found.model.weights == 0, expected.model.weights == 0)
     assert 0 < passes.call_count <= 40
+
+
+def test_logistic_folds_score_like_mllibs(spark, passes):
+    search = Search.usual(LOGISTIC, KFOLD)
+    shared, mllib = (validate(trainer_on(spark, BEATS, own), search) for own in (SHARED, BY_MLLIB))
+    assert np.array_equal(shared.confusion, mllib.confusion)
+    assert 0 < passes.call_count <= 40
