@@ -134,3 +134,10 @@ def test_logistic_folds_score_like_mllibs(spark, passes):
     shared, mllib = (validate(trainer_on(spark, BEATS, own), search) for own in (SHARED, BY_MLLIB))
     assert np.array_equal(shared.confusion, mllib.confusion)
     assert 0 < passes.call_count <= 40
+
+
+def test_recordings_are_held_out_without_a_copy_per_fit(spark, monkeypatch):
+    monkeypatch.delattr(training_set.TrainingSet, "vectors")
+    beats = beats_table(spark, separable_beats([0, 1, 2] * 20))
+    rows = validate_by_recording(beats.withColumn("record_id", F.col("beat_id") % 5), SHARED)
+    assert [(row.n, row.accuracy) for row in rows.collect()] == [(12, 1.0)] * 15
