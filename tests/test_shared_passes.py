@@ -141,3 +141,15 @@ def test_recordings_are_held_out_without_a_copy_per_fit(spark, monkeypatch):
     beats = beats_table(spark, separable_beats([0, 1, 2] * 20))
     rows = validate_by_recording(beats.withColumn("record_id", F.col("beat_id") % 5), SHARED)
     assert [(row.n, row.accuracy) for row in rows.collect()] == [(12, 1.0)] * 15
+
+
+def test_logistic_fits_without_a_class_or_a_varying_sample_are_mllibs(spark, passes):
+    beats = [beat | {"features": [*beat["features"][:3], 7.0]} for beat in BEATS]
+    beats = [beat for beat in beats if beat["label"] != 1]
+    requests = [FitRequest(LOGISTIC, GridPoint(reg_param)) for reg_param in (1.0, 0.0)]
+    shared, mllib = (trainer_on(spark, beats, own).fit_all(requests) for own in (SHARED, BY_MLLIB))
+    for found, expected in zip(shared, mllib, strict=True):
+        assert found.objectives == pytest.approx(expected.objectives)
+        assert found.model.weights == pytest.approx(expected.model.weights, abs=1e-3)
+        assert not found.model.weights[1].any() and not found.model.weights[:, 3].any()
+    assert 0 < passes.call_count <= 25
