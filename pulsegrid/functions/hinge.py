@@ -17,6 +17,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Beyond this many times the softness, a beat adds next to nothing to the curvature. Leaving it out
 # there changes the length of a step slightly, but neither the loss nor its gradient.
 _BEND = 10
+# Odds from further away than this are lost in any sum, and underflowing ones slow the processor.
+_FARTHEST = 60
+# The beats near a margin are weighted in slices of this size, which stay in the processor's cache.
+_BYTES_PER_SLICE = 2**19
 
 
 class HingeSums(NamedTuple):
@@ -46,7 +50,7 @@ def hinge_sums(
     """
     shortfall = np.where(sides == 0, -np.inf, 1 - sides * (planes @ inputs.T))
     widths = np.stack([softness, softness / 2], axis=1)[:, :, None]
-    distance = np.abs(shortfall)[:, None] / widths
+    distance = np.minimum(np.abs(shortfall)[:, None] / widths, _FARTHEST)
     odds = np.exp(-distance)
     doubt = odds / (1 + odds)
 
@@ -57,9 +61,21 @@ def hinge_sums(
     gradients = np.tensordot(slopes, inputs, axes=1)
 
     bends = np.sqrt(doubt[:, 0] * (1 - doubt[:, 0]) / widths[:, 0]).astype(np.float32)
-    coarse, triangle = inputs.astype(np.float32), np.triu_indices(inputs.shape[1])
-    curvatures = []
-    for bend, near in zip(bends, distance[:, 0] < _BEND):
-        weighted = coarse[near] * bend[near, None]
-        curvatures.append((weighted.T @ weighted)[triangle])
-    return HingeSums(hinge, gap, smooth, gradients, np.array(curvatures))
+    bends[distance[:, 0] >= _BEND] = 0
+    # Planes that stand at the same place, as all do at the start, bend alike.
+    coarse, distinct = inputs.astype(np.float32), {bend.tobytes(): bend for bend in bends}
+    curvatures = {key: _curvature(coarse, bend) for key, bend in distinct.items()}
+    curvature = np.array([curvatures[bend.tobytes()] for bend in bends])
+    return HingeSums(hinge, gap, smooth, gradients, curvature)
+
+
+def _curvature(inputs: np.ndarray, bend: np.ndarray) -> np.ndarray:
+    """The upper triangle of the summed products of the inputs, each weighted by its `bend`."""
+    near, size = np.flatnonzero(bend), inputs.shape[1]
+    total, n_rows = np.zeros((size, size), np.float32), max(size, _BYTES_PER_SLICE // (4 * size))
+    for start in range(0, len(near), n_rows):
+        rows = near[start : start + n_rows]
+        weighted = inputs.take(rows, axis=0)
+        weighted *= bend[rows, None]
+        total += weighted.T @ weighted
+    return total[~np.tri(size, k=-1, dtype=bool)]

@@ -158,10 +158,13 @@ def _measure(data: TrainingSet, group: Sequence[_Descent]) -> HingeSums:
     order = np.argsort(np.concatenate([members for members, *_ in views]))
 
     def summary(signals: np.ndarray, labels: np.ndarray, parts: np.ndarray) -> list[np.ndarray]:
-        sums = []
+        sums, padded = [], np.ones((len(signals), trials.shape[1]))
+        padded[:, :-1], room = signals, np.empty_like(padded)
         for members, is_trained_on, mean, scale in views:
-            rows = is_trained_on[parts]
-            inputs = np.column_stack([(signals[rows] - mean) * scale, np.ones(rows.sum())])
+            rows = np.flatnonzero(is_trained_on[parts])
+            inputs = padded.take(rows, axis=0, out=room[: len(rows)], mode="clip")
+            inputs -= np.append(mean, 0)
+            inputs *= np.append(scale, 1)
             sides = np.where(labels[rows] == classes[members, None], 1.0, -1.0)
             sums.append(hinge_sums(inputs, sides, trials[members], softness[members]))
         return [np.concatenate(pieces)[order] for pieces in zip(*sums)]
