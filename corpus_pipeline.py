@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the warehouse folder.
 All but the last return some of their rows unchanged. Texts that are null or empty go with the
 low-quality ones, and a repeated row stays once.
+
+A stage lowers the session's size of Arrow batches, to compute its rows in. `run` restores it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.llm.decontamination import as_completions, decontaminate
 from pulsegrid.llm.jaccard_join import drop_near_duplicates
+from pulsegrid.llm.memory import BATCH_BYTES_SETTING, limit_batches
 from pulsegrid.llm.packing import END_OF_DOCUMENT, SEQUENCE_TOKENS, pack
 from pulsegrid.llm.quality import GOOD_FROM, fit_quality_model, quality_score
 from pulsegrid.llm.tables import read_table
@@ -23,28 +26,33 @@ _INPUTS = ("documents", "labels", "benchmark")
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the confirmed toxic documents finds toxic."""
+    limit_batches(spark)
     model = fit_from_labels(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score(F.col("text")) < TOXIC_FROM)
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what rules learned from the labelled documents do not find good."""
+    limit_batches(spark)
     model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality_score(model, F.col("text")) >= GOOD_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that is linked by 80% of its five-word shingles."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat an item of the benchmark."""
+    limit_batches(spark)
     return decontaminate(docs, as_completions(read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token `ids` of every piece, with its place in a sequence of 2,048 tokens."""
+    limit_batches(spark)
     pieces = token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     # These pieces carry their tokens, so a pool of this size takes at most 32 MB.
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), pieces_per_pool=4096)
@@ -67,9 +75,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or scratch_folder(spark, "corpus")
     tables = {name: read_table(spark, sf_dir, name) for name in _INPUTS}
     claim_folder(spark, output, **{name: fingerprint(rows) for name, rows in tables.items()})
-    docs = tables["documents"]
-    for name, stage in STAGES:
-        if not exists(spark, f"{output}/{name}"):
-            write_once(stage(spark, docs, sf_dir), f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+    docs, batch_bytes = tables["documents"], spark.conf.get(BATCH_BYTES_SETTING)
+    try:
+        for name, stage in STAGES:
+            if not exists(spark, f"{output}/{name}"):
+                write_once(stage(spark, docs, sf_dir), f"{output}/{name}")
+            docs = spark.read.parquet(f"{output}/{name}")
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, batch_bytes)
     return docs

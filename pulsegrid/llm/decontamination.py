@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pulsegrid.llm.arrays import distinct, offsets_of, places_in, ranges, rows_of, text_batches
 from pulsegrid.llm.bm25 import Bm25Index, Collection
 from pulsegrid.llm.joins import broadcast_if_small, without_documents
+from pulsegrid.llm.memory import releasing
 from pulsegrid.llm.words import Words, gram_hashes, plain_words, readable
 from pulsegrid.sources.storage import checkpoint
 
@@ -83,7 +84,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     parts = [readable(part).alias(part) for part in ("question", "answer")]
     items = checkpoint(items.select(F.col("item_id").cast("bigint"), *parts).distinct())
     matches = [
-        checkpoint(texts.mapInArrow(finder.scan, from_arrow_schema(_MATCH)))
+        checkpoint(texts.mapInArrow(releasing(finder.scan), from_arrow_schema(_MATCH)))
         for finder in _finders(items, rules)
     ]
     best = F.max(F.struct(*_MEASURES, "first_word")).alias("best")

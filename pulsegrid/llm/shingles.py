@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 
 from pulsegrid.llm.arrays import from_blobs, offsets_of, starts_run, text_batches, to_blobs
+from pulsegrid.llm.memory import releasing
 from pulsegrid.llm.words import gram_hashes, readable, spaced_words, text_function
 
 # A task that counts shingles holds this many, at about 50 bytes each.
@@ -59,13 +60,15 @@ def count_private_shingles(documents: DataFrame, n_words: int, n_shingles: int)
         documents.where("doc_id IS NOT NULL")
         .select("doc_id", readable("text").alias("text"))
         .mapInArrow(
-            partial(_deal_shingles, n_words, n_buckets),
+            releasing(partial(_deal_shingles, n_words, n_buckets)),
             "bucket int, keys binary, owners binary, repeated binary",
         )
         .repartitionById(n_buckets, "bucket")
-        .mapInArrow(partial(_find_private, n_buckets), "bucket int, owners binary, counts binary")
+        .mapInArrow(
+            releasing(partial(_find_private, n_buckets)), "bucket int, owners binary, counts binary"
+        )
         .repartitionById(n_buckets, "bucket")
-        .mapInArrow(_add_counts, "doc_id bigint, n_private bigint")
+        .mapInArrow(releasing(_add_counts), "doc_id bigint, n_private bigint")
     )
 
 

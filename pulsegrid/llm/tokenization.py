@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from pulsegrid.llm.arrays import from_blobs, offsets_of, ranges, rows_of, text_batches, to_blobs
+from pulsegrid.llm.memory import releasing
 from pulsegrid.llm.words import readable
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -58,7 +59,7 @@ def token_pieces(
     new_encoder = partial(_Encoder, definition, _never_merges_across_words(json.loads(definition)))
     cut = partial(_cut_documents, new_encoder, max_tokens, end_id)
     texts = documents.select(documents["doc_id"].cast("bigint"), readable("text").alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    return texts.mapInArrow(releasing(cut), _PIECES)
 
 
 def _cut_documents(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.llm.arrays import distinct, from_lists, rows_of, text_batches
 from pulsegrid.llm.joins import only_matching
+from pulsegrid.llm.memory import releasing
 from pulsegrid.llm.sampling import draw, with_texts
 from pulsegrid.llm.words import plain_words, readable, text_function
 
@@ -162,7 +163,7 @@ def _telling_terms(toxic: DataFrame, documents: DataFrame, prior: float) -> dict
     examples = toxic.withColumn("toxic", F.lit(True))
     examples = examples.unionByName(documents.withColumn("toxic", F.lit(False)))
     counts = examples.select("toxic", "text").mapInArrow(
-        _count_documents, "term string, positive bigint, unlabelled bigint"
+        releasing(_count_documents), "term string, positive bigint, unlabelled bigint"
     )
     counts = counts.groupBy("term").sum("positive", "unlabelled").toDF(*counts.columns)
     positive, unlabelled = F.col("positive"), F.col("unlabelled")

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.arrays import offsets_of, places_in, ranges, rows_of, text_steps
+from pulsegrid.llm.memory import release_memory
 
 _NOT_LETTERS = r"[^\p{L}\p{M}]+"
 _NOT_LETTERS_OR_DIGITS = r"[^\p{L}\p{M}\p{N}]+"
@@ -59,7 +60,9 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str, text: C
     @F.arrow_udf(returns)
     def compute_in_steps(texts: pa.Array) -> pa.Array:
         steps = list(text_steps(texts)) or [slice(0)]
-        return pa.concat_arrays([compute(texts[step]) for step in steps])
+        results = pa.concat_arrays([compute(texts[step]) for step in steps])
+        release_memory()
+        return results
 
     return compute_in_steps(readable(text))
 
