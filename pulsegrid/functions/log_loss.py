@@ -1,6 +1,7 @@
-"""What a tile of beats adds to the log loss of many softmax models, and to its gradient."""
+"""What tiles of beats add to the log loss of many softmax models, and to its gradient."""
 
 import sys
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark import cloudpickle
@@ -13,34 +14,48 @@ _LOWEST_LOG_ODDS = -40
 
 
 def log_loss_sums(
-    inputs: np.ndarray, labels: np.ndarray, first: np.ndarray, second: np.ndarray
+    tiles: Iterable[tuple[np.ndarray, np.ndarray]], first: np.ndarray, second: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each model's summed loss, and the gradients of its `first` and its `second` layer.
 
-    `inputs` has a column per beat that ends in 1. A layer has a matrix per model, whose last column
-    is the bias. Without rows in `second`, the first layer gives the class scores; otherwise it
-    feeds sigmoid units. Each model gets its own products, so no other affects its rounding.
-    """
-    scores, has_hidden_layer = first @ inputs, second.size > 0
-    if has_hidden_layer:
-        hidden = np.ones((len(first), second.shape[2], len(labels)), inputs.dtype)
-        hidden[:, :-1] = active = np.tanh(scores * 0.5) * 0.5 + 0.5
-        scores = second @ hidden
+    A tile is labels and inputs, which have a column per beat that ends in 1. A layer has a matrix
+    per model, whose last column is the bias. Without rows in `second`, the first layer gives the
+    class scores; otherwise it feeds sigmoid units.
 
-    targets = (labels == np.arange(scores.shape[1])[:, None]).astype(inputs.dtype)
+    All first layers are stacked into one matrix. For the few rows of a single model, BLAS takes
+    longer to load the inputs than to multiply them.
+    """
+    (n_models, n_units, height), has_hidden_layer = first.shape, second.size > 0
+    # sigmoid(z) is (tanh(z / 2) + 1) / 2. The weights take over all of that but the tanh.
+    gain, to_sigmoid = 0.5 if has_hidden_layer else 1.0, np.eye(second.shape[2]) / 2
+    to_sigmoid[:, -1] += 0.5
+    stacked = (gain * first).reshape(-1, height).astype(np.float32)
+    later = (second @ to_sigmoid).astype(np.float32)
+
+    losses, slopes, later_slopes = map(np.zeros, (n_models, stacked.shape, second.shape))
+    for labels, inputs in tiles:
+        units = (stacked @ inputs).reshape(n_models, n_units, -1)
+        if has_hidden_layer:
+            hidden = np.empty((n_models, n_units + 1, len(labels)), np.float32)
+            hidden[:, :-1], hidden[:, -1] = np.tanh(units, out=units), 1
+            loss, errors = _loss_and_errors(later @ hidden, labels)
+            later_slopes += errors @ hidden.mT
+            blame = later[:, :, :-1].mT @ errors
+            blame *= np.subtract(1, np.square(units, out=units), out=units)
+        else:
+            loss, blame = _loss_and_errors(units, labels)
+        losses += loss
+        slopes += blame.reshape(len(stacked), -1) @ inputs.T
+    return losses, gain * slopes.reshape(first.shape), later_slopes @ to_sigmoid.T
+
+
+def _loss_and_errors(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each model's summed loss, and its derivatives by the `scores`, which they overwrite."""
+    n_models, n_classes, n_beats = scores.shape
     scores -= scores.max(axis=1, keepdims=True)
-    odds = np.exp(np.maximum(scores, _LOWEST_LOG_ODDS))
+    own = scores.reshape(n_models, -1).take(labels * n_beats + np.arange(n_beats), axis=1)
+    odds = np.exp(np.maximum(scores, _LOWEST_LOG_ODDS, out=scores), out=scores)
     totals = odds.sum(axis=1)
-    losses = (np.log(totals) - (scores * targets).sum(axis=1)).sum(axis=1, dtype=np.float64)
-    errors = odds / totals[:, None] - targets
-    if not has_hidden_layer:
-        return losses, _outer_sums(errors, inputs), np.zeros_like(second)
-    blame = (second[:, :, :-1].mT @ errors) * active * (1 - active)
-    return losses, _outer_sums(blame, inputs), errors @ hidden.mT
-
-
-def _outer_sums(errors: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """`errors @ inputs.T`, a few rows at a time, for which BLAS does not copy `inputs` first."""
-    n_models, n_units, n_beats = errors.shape
-    n_rows = 4 if n_units % 4 == 0 else n_units
-    return (errors.reshape(-1, n_rows, n_beats) @ inputs.T).reshape(n_models, n_units, -1)
+    odds *= 1 / totals[:, None]
+    odds -= (labels == np.arange(n_classes, dtype=labels.dtype)[:, None]).astype(odds.dtype)
+    return (np.log(totals) - own).sum(axis=1, dtype=np.float64), odds

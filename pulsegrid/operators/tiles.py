@@ -19,16 +19,20 @@ from pyspark.sql import DataFrame, Row
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A tile stays in the processor's cache while one model after another works on it.
+# A tile stays in the processor's cache while the models work on it.
 _BYTES_PER_TILE = 384 * 2**10
+# A part's tiles follow each other in runs of up to this many, for which models are prepared once.
+_TILES_PER_RUN = 16
 _MOST_BYTES_PER_TASK = 2**29
 # The most partial sums that are added up in one place.
 _PARTIALS_PER_MERGE = 64
 # Multiples of this add up without rounding, and so to the same total in any order.
 _RESOLUTION = 2.0**-20
 
-# The beats' partition, their part, their labels, and a column of samples and a final 1 for each.
+# The beats' run, their part, their labels, and a column of samples and a final 1 for each.
 Tile = tuple[int, int, np.ndarray, np.ndarray]
+# The labels and columns of a tile.
+Beats = tuple[np.ndarray, np.ndarray]
 
 
 class Scale(NamedTuple):
@@ -43,39 +47,32 @@ def cache_tiles(beats: DataFrame, scales: Mapping[int, Scale], n_beats: int) ->
     height = len(next(iter(scales.values())).mean) + 1
     n_columns = max(1, _BYTES_PER_TILE // (4 * height * 16)) * 16
 
-    def pack(partition: int, part: int, rows: np.ndarray) -> pa.RecordBatch:
-        mean, deviation = scales[part]
-        inputs = np.ones((height, len(rows)), np.float32)
-        inputs[:-1] = ((rows[:, :-1] - mean) / np.where(deviation > 0, deviation, np.inf)).T
-        values = partition, part, rows[:, -1].astype(np.int32).tobytes(), inputs.tobytes()
-        return pa.record_batch([[v] for v in values], ["partition", "part", "labels", "inputs"])
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for partition, pieces in groupby(_pieces(batches), lambda piece: piece[0]):
-            waiting = defaultdict(lambda: np.empty((0, height)))
-            for _, part, rows in pieces:
-                rows = np.concatenate([waiting[part], rows])
-                *full, waiting[part] = np.split(rows, range(n_columns, len(rows) + 1, n_columns))
-                yield from (pack(partition, part, tile) for tile in full)
-            yield from (pack(partition, *rest) for rest in waiting.items() if len(rest[1]))
+        for run, (part, rows) in enumerate(_runs(batches, n_columns * _TILES_PER_RUN)):
+            for labels, inputs in _cut_run(rows, scales[part], n_columns):
+                values = run, part, labels.tobytes(), inputs.tobytes()
+                yield pa.record_batch([[v] for v in values], ["run", "part", "labels", "inputs"])
 
     def unpack(row: Row) -> Tile:
         inputs = np.frombuffer(row.inputs, np.float32).reshape(height, -1)
-        return row.partition, row.part, np.frombuffer(row.labels, np.int32), inputs
+        return row.run, row.part, np.frombuffer(row.labels, np.int32), inputs
 
     # A pass is short, so it runs in as few full waves of tasks as their memory allows.
     cores = beats.sparkSession.sparkContext.defaultParallelism
     n_tasks = cores * math.ceil(4 * height * n_beats / _MOST_BYTES_PER_TASK / cores)
     rows = beats.select("partition", "part", "features", "label").coalesce(n_tasks)
-    tiles = rows.mapInArrow(cut, "partition bigint, part bigint, labels binary, inputs binary")
+    tiles = rows.mapInArrow(cut, "run bigint, part bigint, labels binary, inputs binary")
     return tiles.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-def sum_over_tiles(tiles: RDD, summarise: Callable[[Iterator[Tile]], np.ndarray]) -> np.ndarray:
-    """The sum of what `summarise` makes of each partition's tiles, however tasks share them."""
+def sum_over_tiles(
+    tiles: RDD, summarise: Callable[[int, Iterator[Beats]], np.ndarray]
+) -> np.ndarray:
+    """The sum of what `summarise` makes of each run's part and tiles, however tasks share them."""
 
     def sum_task(own: Iterator[Tile]) -> Iterator[np.ndarray]:
-        sums = (summarise(group) for _, group in groupby(own, lambda tile: tile[0]))
+        runs = groupby(own, lambda tile: tile[:2])
+        sums = (summarise(part, (tile[2:] for tile in run)) for (_, part), run in runs)
         yield sum(np.rint(partial / _RESOLUTION) for partial in sums)
 
     partials = tiles.mapPartitions(sum_task)
@@ -84,6 +81,29 @@ def sum_over_tiles(tiles: RDD, summarise: Callable[[Iterator[Tile]], np.ndarray]
     return total * _RESOLUTION
 
 
+def _cut_run(rows: np.ndarray, scale: Scale, n_columns: int) -> Iterator[Beats]:
+    """Rows of samples and a label, in tiles of at most `n_columns` beats."""
+    mean, deviation = scale
+    for own in np.array_split(rows, math.ceil(len(rows) / n_columns)):
+        inputs = np.ones(own.shape[::-1], np.float32)
+        inputs[:-1] = ((own[:, :-1] - mean) / np.where(deviation > 0, deviation, np.inf)).T
+        yield own[:, -1].astype(np.int32), inputs
+
+
+def _runs(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each partition's rows by part, up to `n_rows` at a time, wherever the batches end."""
+    for _, pieces in groupby(_pieces(batches), lambda piece: piece[0]):
+        waiting = defaultdict(list)
+        for _, part, rows in pieces:
+            waiting[part].append(rows)
+            if (n_waiting := sum(map(len, waiting[part]))) > n_rows:
+                ends = range(n_rows, n_waiting, n_rows)
+                *full, rest = np.split(np.concatenate(waiting[part]), ends)
+                waiting[part] = [rest.copy()]
+                yield from ((part, run) for run in full)
+        yield from ((part, np.concatenate(rest)) for part, rest in waiting.items())
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
     """Each batch's rows by partition and part, as their samples followed by their label."""
     for batch in batches:

@@ -14,7 +14,7 @@ from pyspark import RDD
 from pulsegrid.families import NETWORK
 from pulsegrid.functions.inference import Classifier
 from pulsegrid.functions.log_loss import log_loss_sums
-from pulsegrid.operators.tiles import Tile, sum_over_tiles
+from pulsegrid.operators.tiles import Beats, sum_over_tiles
 from pulsegrid.training.conditioning import Coordinates, centred, decorrelated, rescaled
 from pulsegrid.training.estimators import Solution, starting_network
 from pulsegrid.training.journal import Problem
@@ -119,26 +119,19 @@ def _advance(data: TrainingSet, tiles: RDD, fits: Sequence[_Fit], n_classes: int
     trains_on = np.array([data.training_parts(fit.problem.held_out) for fit in fits])
     scales = {part: scale for part, scale in data.scales().items() if trains_on[:, part].any()}
 
-    def summarise(own: Iterator[Tile]) -> np.ndarray:
-        # Each part's tiles have their own scale, to which the models are moved and then back.
-        views, sums = {}, {}
-        for part, (mean, deviation) in scales.items():
-            members = trains_on[:, part]
+    def summarise(part: int, own: Iterator[Beats]) -> np.ndarray:
+        totals = np.zeros(len(first)), np.zeros_like(first), np.zeros_like(second)
+        if part in scales:
+            # Each part's tiles have their own scale, to which the models are moved and then back.
+            (mean, deviation), members = scales[part], trains_on[:, part]
             shift, moved = (mean - means[members])[:, None], first[members]
             moved[:, :, -1] += np.vecdot(moved[:, :, :-1], shift)
             moved[:, :, :-1] *= deviation
-            views[part] = shift, moved.astype(np.float32), second[members].astype(np.float32)
-            sums[part] = np.zeros(len(moved)), np.zeros_like(moved), np.zeros_like(second[members])
-        for _, part, labels, inputs in own:
-            if part in views:
-                for total, more in zip(sums[part], log_loss_sums(inputs, labels, *views[part][1:])):
-                    total += more
-        totals = np.zeros(len(first)), np.zeros_like(first), np.zeros_like(second)
-        for part, (_, slopes, _) in sums.items():
-            slopes[:, :, :-1] *= scales[part].deviation
-            slopes[:, :, :-1] += slopes[:, :, -1:] * views[part][0]
-            for total, more in zip(totals, sums[part]):
-                total[trains_on[:, part]] += more
+            losses, slopes, later_slopes = log_loss_sums(own, moved, second[members])
+            slopes[:, :, :-1] *= deviation
+            slopes[:, :, :-1] += slopes[:, :, -1:] * shift
+            for total, sums in zip(totals, (losses, slopes, later_slopes)):
+                total[members] = sums
         return np.hstack([total.reshape(len(first), -1) for total in totals])
 
     for fit, sums in zip(fits, sum_over_tiles(tiles, summarise), strict=True):
