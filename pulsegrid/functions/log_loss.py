@@ -18,9 +18,9 @@ def log_loss_sums(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each model's summed loss, and the gradients of its `first` and its `second` layer.
 
-    A tile is labels and inputs, which have a column per beat that ends in 1. A layer has a matrix
-    per model, whose last column is the bias. Without rows in `second`, the first layer gives the
-    class scores; otherwise it feeds sigmoid units.
+    A tile is labels and inputs, which have a column per beat: its leading samples, after which all
+    are 0, and a final 1. A layer has a matrix per model, whose last column is the bias. Without
+    rows in `second`, the first layer gives the class scores; otherwise it feeds sigmoid units.
 
     All first layers are stacked into one matrix. For the few rows of a single model, BLAS takes
     longer to load the inputs than to multiply them.
@@ -34,7 +34,9 @@ def log_loss_sums(
 
     losses, slopes, later_slopes = map(np.zeros, (n_models, stacked.shape, second.shape))
     for labels, inputs in tiles:
-        units = (stacked @ inputs).reshape(n_models, n_units, -1)
+        length = len(inputs) - 1
+        weights = np.concatenate([stacked[:, :length], stacked[:, -1:]], axis=1)
+        units = (weights @ inputs).reshape(n_models, n_units, -1)
         if has_hidden_layer:
             hidden = np.empty((n_models, n_units + 1, len(labels)), np.float32)
             hidden[:, :-1], hidden[:, -1] = np.tanh(units, out=units), 1
@@ -45,7 +47,9 @@ def log_loss_sums(
         else:
             loss, blame = _loss_and_errors(units, labels)
         losses += loss
-        slopes += blame.reshape(len(stacked), -1) @ inputs.T
+        more = blame.reshape(len(stacked), -1) @ inputs.T
+        slopes[:, :length] += more[:, :-1]
+        slopes[:, -1] += more[:, -1]
     return losses, gain * slopes.reshape(first.shape), later_slopes @ to_sigmoid.T
 
 

@@ -28,8 +28,11 @@ _MOST_BYTES_PER_TASK = 2**29
 _PARTIALS_PER_MERGE = 64
 # Multiples of this add up without rounding, and so to the same total in any order.
 _RESOLUTION = 2.0**-20
+# Samples whose mean is this near to 0 lose at most two bits by not being centred.
+_MOST_DEVIATIONS_OFF = 4
 
 # The beats' run, their part, their labels, and a column of samples and a final 1 for each.
+# Signals are padded to one width, so a tile leaves out the last samples that are 0 in all of them.
 Tile = tuple[int, int, np.ndarray, np.ndarray]
 # The labels and columns of a tile.
 Beats = tuple[np.ndarray, np.ndarray]
@@ -41,6 +44,11 @@ class Scale(NamedTuple):
     mean: np.ndarray
     deviation: np.ndarray
 
+    @classmethod
+    def keeping_zeros(cls, mean: np.ndarray, deviation: np.ndarray) -> "Scale":
+        """Subtracts only those means that would cost precision, so that padding stays 0."""
+        return cls(np.where(np.abs(mean) > _MOST_DEVIATIONS_OFF * deviation, mean, 0), deviation)
+
 
 def cache_tiles(beats: DataFrame, scales: Mapping[int, Scale], n_beats: int) -> RDD:
     """Every row's `features` and `label` in a tile of its `part`, until it is unpersisted."""
@@ -54,8 +62,8 @@ def cache_tiles(beats: DataFrame, scales: Mapping[int, Scale], n_beats: int) ->
                 yield pa.record_batch([[v] for v in values], ["run", "part", "labels", "inputs"])
 
     def unpack(row: Row) -> Tile:
-        inputs = np.frombuffer(row.inputs, np.float32).reshape(height, -1)
-        return row.run, row.part, np.frombuffer(row.labels, np.int32), inputs
+        labels, inputs = np.frombuffer(row.labels, np.int32), np.frombuffer(row.inputs, np.float32)
+        return row.run, row.part, labels, inputs.reshape(-1, len(labels))
 
     # A pass is short, so it runs in as few full waves of tasks as their memory allows.
     cores = beats.sparkSession.sparkContext.defaultParallelism
@@ -82,12 +90,16 @@ def sum_over_tiles(
 
 
 def _cut_run(rows: np.ndarray, scale: Scale, n_columns: int) -> Iterator[Beats]:
-    """Rows of samples and a label, in tiles of at most `n_columns` beats."""
-    mean, deviation = scale
-    for own in np.array_split(rows, math.ceil(len(rows) / n_columns)):
-        inputs = np.ones(own.shape[::-1], np.float32)
-        inputs[:-1] = ((own[:, :-1] - mean) / np.where(deviation > 0, deviation, np.inf)).T
-        yield own[:, -1].astype(np.int32), inputs
+    """Rows of samples and a label, in tiles of at most `n_columns` beats of similar length."""
+    mean, deviation = scale.mean, np.where(scale.deviation > 0, scale.deviation, np.inf)
+    is_set = rows[:, :-1] != mean
+    lengths = np.where(is_set.any(axis=1), len(mean) - is_set[:, ::-1].argmax(axis=1), 0)
+    order = np.argsort(lengths, kind="stable")
+    for own in np.split(order, range(n_columns, len(rows), n_columns)):
+        length = lengths[own[-1]]
+        inputs = np.ones((length + 1, len(own)), np.float32)
+        inputs[:-1] = ((rows[own, :length] - mean[:length]) / deviation[:length]).T
+        yield rows[own, -1].astype(np.int32), inputs
 
 
 def _runs(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[tuple[int, np.ndarray]]:

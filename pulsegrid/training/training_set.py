@@ -93,7 +93,8 @@ class TrainingSet:
 
     def scales(self) -> dict[int, Scale]:
         """How the `tiles` of each part hold its beats."""
-        return {part: Scale(own.mean, own.deviation) for part, own in self._by_part().items()}
+        parts = self._by_part().items()
+        return {part: Scale.keeping_zeros(own.mean, own.deviation) for part, own in parts}
 
     @contextmanager
     def tiles(self) -> Iterator[RDD]:
