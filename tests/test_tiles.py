@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from pulsegrid.families import LOGISTIC, NETWORK, GridPoint
+from pulsegrid.operators.tiles import sum_over_tiles
 from pulsegrid.training.settings import TrainingSettings
 from pulsegrid.training.trainer import Trainer
 from tests.compare import softmax
@@ -39,3 +41,20 @@ def test_tiles_leave_out_padding_but_no_sample(padded):
     for model, objectives in fits:
         chances = softmax(model.scores(signals))[np.arange(len(labels)), labels]
         assert objectives[0] == pytest.approx(-np.log(chances).mean(), rel=1e-5)
+
+
+def test_a_task_hands_in_its_sum_before_it_waits_for_the_end_of_its_input(padded, monkeypatch):
+    def never_ending(own):
+        yield from own
+        raise TimeoutError("made up for the test")
+
+    def first_results(partials):
+        return collect(partials.mapPartitions(lambda own: [next(own)]))
+
+    def count_beats(_, run):
+        return sum(len(labels) for labels, _ in run)
+
+    collect = RDD.collect
+    monkeypatch.setattr(RDD, "collect", first_results)
+    with padded.data.tiles() as tiles:
+        assert sum_over_tiles(tiles.mapPartitions(never_ending), count_beats) == 30_000
