@@ -1,5 +1,7 @@
 """How made-up beats are laid out in tiles, and what a pass over those costs."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark import RDD
@@ -58,3 +60,9 @@ def test_a_task_hands_in_its_sum_before_it_waits_for_the_end_of_its_input(padded
     monkeypatch.setattr(RDD, "collect", first_results)
     with padded.data.tiles() as tiles:
         assert sum_over_tiles(tiles.mapPartitions(never_ending), count_beats) == 30_000
+
+
+def test_workers_do_not_search_their_libraries_for_garbage_between_passes(padded):
+    with padded.data.tiles() as tiles:
+        n_runs, n_objects = sum_over_tiles(tiles, lambda *_: np.array([1, len(gc.get_objects())]))
+    assert n_objects / n_runs < 15_000
