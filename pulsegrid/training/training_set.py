@@ -31,6 +31,8 @@ _MOST_BYTES_PER_PARTITION = 128 * 2**20
 _BYTES_PER_LAUNCH = 4 * 2**20
 # A task that emits megabytes of sums works through at least this much first, where there is more.
 _BYTES_PER_SUM = 2**30
+# Beyond a few, partitions come in sets of this many, which has all the small divisors.
+_FEW_PARTITIONS, _PARTITIONS_PER_SET = 8, 24
 
 
 class TrainingSet:
@@ -55,7 +57,7 @@ class TrainingSet:
         with cached(rows):
             self.n_beats = rows.count()
             self._n_bytes = max(self.n_beats, 1) * settings.shape.width * _BYTES_PER_SAMPLE
-            self.n_partitions = self._n_tasks(_MOST_BYTES_PER_PARTITION)
+            self.n_partitions = _divisible(self._n_tasks(_MOST_BYTES_PER_PARTITION))
             spread = rows.repartition(self.n_partitions, "beat_id")
             kept = checkpoint(spread.sortWithinPartitions("beat_id"))
         if fold is None:
@@ -181,3 +183,14 @@ class TrainingSet:
             n = int(self._counts[part].sum())
             moments[part] = Moments(n, origin + sums / n, products - np.outer(sums, sums) / n)
         return moments
+
+
+def _divisible(n_partitions: int) -> int:
+    """At least as many partitions, in a number that most numbers of cores share evenly.
+
+    Every pass waits for the core with the most. They cannot be counted from the cores themselves,
+    or a fit would depend on the cluster.
+    """
+    if n_partitions <= _FEW_PARTITIONS:
+        return n_partitions
+    return _PARTITIONS_PER_SET * math.ceil(n_partitions / _PARTITIONS_PER_SET)

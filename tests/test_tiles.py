@@ -4,11 +4,12 @@ import gc
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, SparkContext
 from pyspark.sql import functions as F
 
 from pulsegrid.families import LOGISTIC, NETWORK, GridPoint
 from pulsegrid.operators.tiles import sum_over_tiles
+from pulsegrid.training import training_set
 from pulsegrid.training.settings import TrainingSettings
 from pulsegrid.training.trainer import Trainer
 from tests.compare import softmax
@@ -66,3 +67,13 @@ def test_workers_do_not_search_their_libraries_for_garbage_between_passes(padded
     with padded.data.tiles() as tiles:
         n_runs, n_objects = sum_over_tiles(tiles, lambda *_: np.array([1, len(gc.get_objects())]))
     assert n_objects / n_runs < 15_000
+
+
+def test_cores_get_even_shares_of_a_pass(padded, monkeypatch):
+    monkeypatch.setattr(training_set, "_MOST_BYTES_PER_PARTITION", 5 * 2**20)
+    data = Trainer(padded.data.beats).data
+    for cores in (4, 6):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with data.tiles() as tiles:
+            shares = tiles.map(lambda tile: len(tile[2])).glom().map(sum).collect()
+        assert sum(shares) == 30_000 and max(shares) < 1.1 * 30_000 / cores
