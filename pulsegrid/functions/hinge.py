@@ -6,6 +6,7 @@ A beat's shortfall is how far it is from clearing the margin, and its hinge loss
 """
 
 import sys
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +49,50 @@ def hinge_sums(
 
     `sides` has a row per plane that says where each beat belongs: 1, -1, or 0 to leave it out.
     """
+    *sums, bends = _sums_and_bends(inputs, sides, planes, softness)
+    return HingeSums(*sums, _upper(np.array(_curvatures(inputs.astype(np.float32), bends))))
+
+
+def tiled_hinge_sums(
+    tiles: Iterable[tuple[np.ndarray, np.ndarray]],
+    planes: np.ndarray,
+    softness: np.ndarray,
+    stretch: np.ndarray,
+    shift: np.ndarray,
+) -> HingeSums:
+    """`hinge_sums` over tiles, whose samples z each plane sees as `z * stretch + shift`.
+
+    A tile is sides and inputs, which have a column per beat: its leading samples, after which all
+    are 0, and a final 1. The planes are moved to the tiles' scale and their sums back, so no beat
+    is converted for any of them, and no padding is multiplied.
+    """
+    # With the bias first, the entries that a tile has are the leading ones.
+    (n_planes, size), weights = planes.shape, planes[:, :-1]
+    moved = np.column_stack([planes[:, -1] + np.vecdot(weights, shift), weights * stretch])
+    losses = [np.zeros(shape) for shape in (n_planes, n_planes, (n_planes, 2))]
+    gradients, squares = np.zeros((n_planes, 2, size)), np.zeros((n_planes, size, size), np.float32)
+    for sides, columns in tiles:
+        inputs, n = np.roll(columns, 1, axis=0).T.copy(), len(columns)
+        *sums, slopes, bends = _sums_and_bends(inputs.astype(float), sides, moved[:, :n], softness)
+        losses = list(map(np.add, losses, sums))
+        gradients[:, :, :n] += slopes
+        for square, more in zip(squares, _curvatures(inputs, bends)):
+            square[:n, :n] += more
+
+    def moved_back(sums: np.ndarray, plane: int) -> np.ndarray:
+        own_stretch, own_shift = stretch[plane].astype(sums.dtype), shift[plane].astype(sums.dtype)
+        return np.hstack([sums[:, 1:] * own_stretch + sums[:, :1] * own_shift, sums[:, :1]])
+
+    for plane in range(n_planes):
+        gradients[plane] = moved_back(gradients[plane], plane)
+        squares[plane] = moved_back(moved_back(squares[plane], plane).T, plane).T
+    return HingeSums(*losses, gradients, _upper(squares))
+
+
+def _sums_and_bends(
+    inputs: np.ndarray, sides: np.ndarray, planes: np.ndarray, softness: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """`hinge_sums`, but in place of the curvature the root of each beat's weight in it."""
     shortfall = np.where(sides == 0, -np.inf, 1 - sides * (planes @ inputs.T))
     widths = np.stack([softness, softness / 2], axis=1)[:, :, None]
     distance = np.minimum(np.abs(shortfall)[:, None] / widths, _FARTHEST)
@@ -62,20 +107,31 @@ def hinge_sums(
 
     bends = np.sqrt(doubt[:, 0] * (1 - doubt[:, 0]) / widths[:, 0]).astype(np.float32)
     bends[distance[:, 0] >= _BEND] = 0
-    # Planes that stand at the same place, as all do at the start, bend alike.
-    coarse, distinct = inputs.astype(np.float32), {bend.tobytes(): bend for bend in bends}
-    curvatures = {key: _curvature(coarse, bend) for key, bend in distinct.items()}
-    curvature = np.array([curvatures[bend.tobytes()] for bend in bends])
-    return HingeSums(hinge, gap, smooth, gradients, curvature)
+    return hinge, gap, smooth, gradients, bends
+
+
+def _curvatures(inputs: np.ndarray, bends: np.ndarray) -> list[np.ndarray]:
+    """Planes that stand at the same place, as all do at the start, bend alike."""
+    distinct = {bend.tobytes(): bend for bend in bends}
+    curvatures = {key: _curvature(inputs, bend) for key, bend in distinct.items()}
+    return [curvatures[bend.tobytes()] for bend in bends]
 
 
 def _curvature(inputs: np.ndarray, bend: np.ndarray) -> np.ndarray:
-    """The upper triangle of the summed products of the inputs, each weighted by its `bend`."""
+    """The summed products of the inputs, each weighted by its `bend`."""
     near, size = np.flatnonzero(bend), inputs.shape[1]
-    total, n_rows = np.zeros((size, size), np.float32), max(size, _BYTES_PER_SLICE // (4 * size))
-    for start in range(0, len(near), n_rows):
+    n_rows = max(size, _BYTES_PER_SLICE // (4 * size))
+
+    def products(start: int) -> np.ndarray:
         rows = near[start : start + n_rows]
         weighted = inputs.take(rows, axis=0)
         weighted *= bend[rows, None]
-        total += weighted.T @ weighted
-    return total[~np.tri(size, k=-1, dtype=bool)]
+        return weighted.T @ weighted
+
+    return sum(map(products, range(n_rows, len(near), n_rows)), products(0))
+
+
+def _upper(squares: np.ndarray) -> np.ndarray:
+    """The upper triangle of each matrix, row by row."""
+    places = np.flatnonzero(~np.tri(squares.shape[1], k=-1, dtype=bool))
+    return squares.reshape(len(squares), -1).take(places, axis=1)

@@ -25,8 +25,8 @@ _BYTES_PER_TILE = 384 * 2**10
 # A part's tiles follow each other in runs of up to this many, for which models are prepared once.
 _TILES_PER_RUN = 16
 _MOST_BYTES_PER_TASK = 2**29
-# The most partial sums that are added up in one place.
-_PARTIALS_PER_MERGE = 64
+# The most partial sums, and the most bytes of them, that are added up in one place.
+_PARTIALS_PER_MERGE, _BYTES_PER_MERGE = 64, 64 * 2**20
 # Multiples of this add up without rounding, and so to the same total in any order.
 _RESOLUTION = 2.0**-20
 # Samples whose mean is this near to 0 lose at most two bits by not being centred.
@@ -75,9 +75,12 @@ def cache_tiles(beats: DataFrame, scales: Mapping[int, Scale], n_beats: int) ->
 
 
 def sum_over_tiles(
-    tiles: RDD, summarise: Callable[[int, Iterator[Beats]], np.ndarray]
+    tiles: RDD, summarise: Callable[[int, Iterator[Beats]], np.ndarray], n_bytes: int = 1
 ) -> np.ndarray:
-    """The sum of what `summarise` makes of each run's part and tiles, however tasks share them."""
+    """The sum of what `summarise` makes of each run's part and tiles, however tasks share them.
+
+    Sums of many `n_bytes` are merged a few at a time, before they leave the executors.
+    """
 
     def sum_task(own: Iterator[Tile]) -> Iterator[np.ndarray]:
         _spare_loaded_modules()
@@ -88,7 +91,8 @@ def sum_over_tiles(
         deque(own, maxlen=0)
 
     partials = tiles.mapPartitions(sum_task)
-    depth = math.ceil(math.log(tiles.getNumPartitions(), _PARTIALS_PER_MERGE))
+    fan_in = max(2, min(_PARTIALS_PER_MERGE, _BYTES_PER_MERGE // n_bytes))
+    depth = math.ceil(math.log(tiles.getNumPartitions(), fan_in))
     total = partials.treeReduce(np.add, depth) if depth > 1 else sum(partials.collect())
     return total * _RESOLUTION
 

@@ -7,15 +7,19 @@ follows Chapelle, "Training a Support Vector Machine in the Primal" (2007).
 """
 
 import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 
 from pulsegrid.families import SVM
-from pulsegrid.functions.hinge import HingeSums, hinge_sums
+from pulsegrid.functions.hinge import HingeSums, hinge_sums, tiled_hinge_sums
 from pulsegrid.functions.inference import Classifier
+from pulsegrid.operators.tiles import Beats, sum_over_tiles
 from pulsegrid.training.conditioning import Coordinates, standardised
 from pulsegrid.training.estimators import Solution
 from pulsegrid.training.training_set import TrainingSet
@@ -62,15 +66,16 @@ def fit_planes(
     ]
     n_bytes = _n_bytes(len(descents[0].trial))
     planes_per_pass = min(_MOST_PLANES_PER_PASS, math.ceil(_MOST_BYTES_PER_PASS / n_bytes))
-    for limit in sorted(limits):
-        while moving := [d for d in descents if not d.converged and d.iterations < limit]:
-            for group in batched(moving, planes_per_pass):
-                for descent, *sums in zip(group, *_measure(data, group), strict=True):
-                    descent.advance(HingeSums(*(total / descent.n_beats for total in sums)))
-        solutions = [descent.solution(limit) for descent in descents]
-        yield solutions
-        if all(solution.converged for solution in solutions):
-            return
+    with _passes(data) as measure:
+        for limit in sorted(limits):
+            while moving := [d for d in descents if not d.converged and d.iterations < limit]:
+                for group in batched(moving, planes_per_pass):
+                    for descent, *sums in zip(group, *measure(group), strict=True):
+                        descent.advance(HingeSums(*(total / descent.n_beats for total in sums)))
+            solutions = [descent.solution(limit) for descent in descents]
+            yield solutions
+            if all(solution.converged for solution in solutions):
+                return
 
 
 class _Descent:
@@ -145,6 +150,41 @@ def _newton_step(hessian: np.ndarray, gradient: np.ndarray, damping: float) -> n
     return -np.linalg.solve(hessian + damping * np.eye(len(gradient)), gradient)
 
 
+@contextmanager
+def _passes(data: TrainingSet) -> Iterator[Callable[[Sequence[_Descent]], HingeSums]]:
+    """A way to measure trials. Many beats are converted to tiles once, and not in every pass."""
+    if data.is_worth_sharing():
+        with data.tiles() as tiles:
+            yield partial(_measure_tiles, data, tiles)
+    else:
+        yield partial(_measure, data)
+
+
+def _measure_tiles(data: TrainingSet, tiles: RDD, group: Sequence[_Descent]) -> HingeSums:
+    """`_measure`, over the beats' tiles."""
+    trials = np.array([descent.trial for descent in group])
+    softness = np.array([descent.softness for descent in group])
+    classes = np.array([descent.plane.label for descent in group])
+    means = np.array([descent.coordinates.mean for descent in group])
+    gains = np.array([descent.coordinates.basis.diagonal() for descent in group])
+    trains_on = np.array([data.training_parts(descent.plane.held_out) for descent in group])
+    scales, (n_planes, size) = data.scales(), trials.shape
+    *ends, n_sums = np.cumsum([1, 1, 2, 2 * size, size * (size + 1) // 2])
+
+    def summarise(part: int, own: Iterator[Beats]) -> np.ndarray:
+        totals, (mean, deviation) = np.zeros((n_planes, n_sums)), scales[part]
+        if (members := trains_on[:, part]).any():
+            sided = ((np.where(y == classes[members, None], 1.0, -1.0), z) for y, z in own)
+            stretch, shift = deviation * gains[members], (mean - means[members]) * gains[members]
+            sums = tiled_hinge_sums(sided, trials[members], softness[members], stretch, shift)
+            totals[members] = np.hstack([total.reshape(len(total), -1) for total in sums])
+        return totals
+
+    totals = sum_over_tiles(tiles, summarise, n_planes * n_sums * trials.itemsize)
+    hinge, gap, smooth, gradients, curvature = np.split(totals, ends, axis=1)
+    return HingeSums(hinge[:, 0], gap[:, 0], smooth, gradients.reshape(-1, 2, size), curvature)
+
+
 def _measure(data: TrainingSet, group: Sequence[_Descent]) -> HingeSums:
     """One pass over the beats, which gives the sums for each plane's trial."""
     trials = np.array([descent.trial for descent in group])

@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from pulsegrid.families import HOLDOUT, KFOLD, LOGISTIC, METHODS, NETWORK, Grid, GridPoint
+from pulsegrid.families import HOLDOUT, KFOLD, LOGISTIC, METHODS, NETWORK, SVM, Grid, GridPoint
 from pulsegrid.sources.model_store import ModelStore
 from pulsegrid.training import softmax_models, training_set
 from pulsegrid.training.comparison import compare_searches
@@ -71,7 +71,7 @@ def test_shared_fits_do_not_depend_on_the_cores(spark, monkeypatch):
     weights = []
     for cores in (1, 64):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        weights.append(trainer_on(spark).fit(NETWORK, GridPoint(max_iter=5)).model.hidden_weights)
+        weights.append(trainer_on(spark).fit(NETWORK, SVM, GridPoint(max_iter=5)).model.hidden_weights)
     assert np.array_equal(*weights)
 
 
@@ -90,7 +90,7 @@ def test_both_methods_of_a_family_take_the_passes_of_one_fit(spark, passes, tmp_
 
 
 def test_folds_share_passes_but_no_held_out_beat(spark, passes):
-    requests = [FitRequest(NETWORK, GridPoint(max_iter=12), fold) for fold in range(5)]
+    requests = [FitRequest(NETWORK, SVM, GridPoint(max_iter=12), fold) for fold in range(5)]
     trainer = trainer_on(spark)
     before = trainer.fit_all(requests)
     assert 0 < passes.call_count <= ONE_FIT
@@ -153,3 +153,15 @@ def test_logistic_fits_without_a_class_or_a_varying_sample_are_mllibs(spark, pas
         assert found.model.weights == pytest.approx(expected.model.weights, abs=1e-3)
         assert not found.model.weights[1].any() and not found.model.weights[:, 3].any()
     assert 0 < passes.call_count <= 25
+
+
+def test_planes_over_tiles_convert_no_beat_again_and_end_at_the_same_place(spark, monkeypatch):
+    beats = [b | {"features": [b["features"][0] + 50, *b["features"][1:3], 0.0]} for b in BEATS]
+    requests = [FitRequest(SVM, GridPoint(reg), fold) for reg in (1.0, 0.0) for fold in (1, None)]
+    expected = trainer_on(spark, beats, BY_MLLIB).fit_all(requests)
+    trainer = trainer_on(spark, beats)
+    trainer.data.moments()
+    monkeypatch.delattr(training_set.TrainingSet, "total")
+    for tiled, plain in zip(trainer.fit_all(requests), expected, strict=True):
+        assert tiled.objectives == pytest.approx(plain.objectives, rel=1e-5)
+        assert tiled.model.weights == pytest.approx(plain.model.weights, abs=1e-4)
