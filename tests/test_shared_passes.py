@@ -9,6 +9,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from pulsegrid.families import HOLDOUT, KFOLD, LOGISTIC, METHODS, NETWORK, SVM, Grid, GridPoint
+from pulsegrid.functions.inference import predict_routed
 from pulsegrid.sources.model_store import ModelStore
 from pulsegrid.training import softmax_models, training_set
 from pulsegrid.training.comparison import compare_searches
@@ -165,3 +166,18 @@ def test_planes_over_tiles_convert_no_beat_again_and_end_at_the_same_place(spark
     for tiled, plain in zip(trainer.fit_all(requests), expected, strict=True):
         assert tiled.objectives == pytest.approx(plain.objectives, rel=1e-5)
         assert tiled.model.weights == pytest.approx(plain.model.weights, abs=1e-4)
+
+
+def test_points_with_the_same_models_are_scored_once_and_all_reported(spark, monkeypatch):
+    trainer, search = trainer_on(spark), Search.usual(LOGISTIC, KFOLD)
+    scored = Mock(wraps=predict_routed)
+    monkeypatch.setattr("pulsegrid.training.search.predict_routed", scored)
+    found = validate(trainer, search).confusion
+    assert [len(panel) for panel in scored.call_args.args[2]] == [3] * 5
+    expected = np.zeros((8, 5, TINY.n_classes, TINY.n_classes))
+    for beat in trainer.data.beats.collect():
+        fits = trainer.fit_all([FitRequest(LOGISTIC, p, beat.fold) for p in search.grid.points()])
+        for counts, (model, _) in zip(expected, fits, strict=True):
+            prediction = model.scores(np.array([beat.features])).argmax()
+            counts[beat.fold, int(beat.label), prediction] += 1
+    assert np.array_equal(found, expected)
