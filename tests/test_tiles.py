@@ -77,3 +77,10 @@ def test_cores_get_even_shares_of_a_pass(padded, monkeypatch):
         with data.tiles() as tiles:
             shares = tiles.map(lambda tile: len(tile[2])).glom().map(sum).collect()
         assert sum(shares) == 30_000 and max(shares) < 1.1 * 30_000 / cores
+
+
+def test_all_tiles_are_cached_before_any_pass_can_start(padded, spark):
+    with padded.data.tiles() as tiles:
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        n_cached = sum(own.numCachedPartitions() for own in stored if own.id() == tiles.id())
+        assert n_cached == tiles.getNumPartitions()
