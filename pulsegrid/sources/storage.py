@@ -57,6 +57,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed once and kept as Parquet in the shared folder until the block ends.
+
+    Unlike `cached`, this suits rows that outgrow the executors' memory. Spark's cache does not
+    compress arrays, and reads a spilled partition back whole, into a heap that is full already.
+    """
+    spark = rows.sparkSession
+    own, path = OwnFolders(spark), scratch_folder(spark, "spool")
+    own.write(rows, path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        own.remove([path])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)

@@ -15,7 +15,7 @@ from pulsegrid.families import KFOLD
 from pulsegrid.operators.array_sum import Arrays, sum_over_batches
 from pulsegrid.operators.splits import with_folds
 from pulsegrid.operators.tiles import Scale, cache_tiles
-from pulsegrid.sources.storage import cached, checkpoint
+from pulsegrid.sources.storage import checkpoint, spooled
 from pulsegrid.training.conditioning import Coordinates, Moments
 from pulsegrid.training.settings import TrainingSettings
 
@@ -53,8 +53,8 @@ class TrainingSet:
         self._settings, self._lock, self._part_moments = settings, threading.Lock(), {}
         self._tiles, self._tile_users = None, 0
         given = {} if fold is None else {"fold": fold, "validates": fold == 0}
-        rows = beats.withColumns(given).select("beat_id", "features", "label", *given)
-        with cached(rows):
+        needed = beats.withColumns(given).select("beat_id", "features", "label", *given)
+        with spooled(needed) as rows:
             self.n_beats = rows.count()
             self._n_bytes = max(self.n_beats, 1) * settings.shape.width * _BYTES_PER_SAMPLE
             self.n_partitions = _divisible(self._n_tasks(_MOST_BYTES_PER_PARTITION))

@@ -123,6 +123,24 @@ def test_a_trainer_reads_once_checkpoints_once_and_scales_in_the_jvm(spark, monk
     assert not re.search("Python|Exchange", capsys.readouterr().out)
 
 
+def test_a_trainer_shuffles_its_beats_without_a_copy_in_executor_memory(spark, monkeypatch):
+    def in_memory() -> set[int]:
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {own.id() for own in stored if own.storageLevel().useMemory()}
+
+    def watched(rows):
+        kept = checkpoint(rows)
+        copies.append(in_memory() - earlier)
+        return kept
+
+    copies, earlier, checkpoint = [], in_memory(), training_set.checkpoint
+    monkeypatch.setattr(training_set, "checkpoint", watched)
+    beats = beats_table(spark, separable_beats([0, 1, 2] * 10) * 2)
+    data, names = Trainer(beats, TrainingSettings(TINY)).data, ["beat_id", "features", "label"]
+    assert copies == [set()]
+    assert sorted(data.beats.select(names).collect()) == sorted(beats.select(names).collect())
+
+
 def test_fits_are_the_same_when_every_task_fails_once(spark):
     def fail_first_attempts(batches):
         for batch in batches:

@@ -157,3 +157,14 @@ def test_only_files_with_the_old_suffix_get_the_new_one(spark, tmp_path):
         "c.csv": "c.csv",
         "_hidden.txt": "_hidden.txt",
     }
+
+
+@pytest.mark.parametrize("values", [[], [[0.1, None], [0.1, None], [], None]], ids=["none", "odd"])
+def test_spooled_rows_come_back_whole_and_leave_no_folder_even_after_an_error(spark, values):
+    rows = spark.createDataFrame([(value,) for value in values], "features array<float>")
+    folder = storage.shared_folder(spark)
+    earlier = storage.list_names(spark, folder)
+    with pytest.raises(ConnectionError), storage.spooled(rows) as kept:
+        assert sorted(kept.collect(), key=repr) == sorted(rows.collect(), key=repr)
+        raise ConnectionError("made up for the test")
+    assert storage.list_names(spark, folder) == earlier
