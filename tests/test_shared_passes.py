@@ -137,6 +137,16 @@ def test_logistic_folds_score_like_mllibs(spark, passes):
     assert 0 < passes.call_count <= 40
 
 
+def test_a_logistic_comparison_uses_every_beat_and_caches_no_table(spark, monkeypatch, tmp_path):
+    beats = beats_table(spark, BEATS)
+    for way_to_the_cache in ("persist", "cache"):
+        monkeypatch.setattr(type(beats), way_to_the_cache, Mock(side_effect=AssertionError))
+    searches = [Search.usual(LOGISTIC, method) for method in METHODS]
+    report = compare_searches(beats, searches, str(tmp_path), SHARED)
+    holdout, kfold = report.orderBy("method").collect()
+    assert holdout.n_usable == sum(kfold.validation_sizes) + kfold.n_test == len(BEATS)
+
+
 def test_recordings_are_held_out_without_a_copy_per_fit(spark, monkeypatch):
     monkeypatch.delattr(training_set.TrainingSet, "vectors")
     beats = beats_table(spark, separable_beats([0, 1, 2] * 20))
