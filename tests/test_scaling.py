@@ -8,11 +8,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from pulsegrid.families import FAMILIES, LOGISTIC, SVM, GridPoint
+from pulsegrid.families import FAMILIES, KFOLD, LOGISTIC, METHODS, SVM, Grid, GridPoint
+from pulsegrid.operators.metrics import count_pairs
 from pulsegrid.operators.skew import with_group_extremes
 from pulsegrid.plans import archive, deliveries, evaluation, saved_models, search_log
 from pulsegrid.training import training_set
+from pulsegrid.training.comparison import compare_searches
 from pulsegrid.training.conditioning import centred
+from pulsegrid.training.search import Search, validate
 from pulsegrid.training.settings import TrainingSettings
 from pulsegrid.training.trainer import FitRequest, Trainer
 from tests.made_up import TINY, beats_table, separable_beats
@@ -141,6 +144,45 @@ def test_a_trainer_shuffles_its_beats_without_a_copy_in_executor_memory(spark, m
     assert sorted(data.beats.select(names).collect()) == sorted(beats.select(names).collect())
 
 
+def test_beats_of_known_number_are_laid_out_alike_without_being_copied(spark, monkeypatch):
+    beats = beats_table(spark, separable_beats([0, 1, 2] * 10) * 2)
+    settings = TrainingSettings(TINY)
+    expected = Trainer(beats, settings).data.beats.rdd.glom().collect()
+    monkeypatch.delattr(training_set, "spooled")
+    assert Trainer(beats, settings, n_beats=60).data.beats.rdd.glom().collect() == expected
+    assert Trainer(beats, settings, n_beats=7).data.n_beats == 60
+
+
+@pytest.mark.parametrize("methods", [[KFOLD], METHODS])
+def test_a_further_search_takes_no_further_scan_of_the_beats(spark, tmp_path, methods):
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    n_read = spark.sparkContext.accumulator(0)
+    beats = beats_table(spark, separable_beats([0, 1, 2] * 20)).coalesce(1)
+    beats = beats.mapInArrow(counted, beats.schema)
+    searches = [Search(SVM, method, Grid(max_iters=(2,))) for method in methods]
+    report = compare_searches(beats, searches, str(tmp_path), TrainingSettings(TINY))
+    assert [row.n_usable for row in report.collect()] == [60] * len(methods)
+    # Once each for the fingerprint, the test beats and the others.
+    assert n_read.value == 3 * 60
+
+
+def test_scoring_more_folds_draws_a_beats_fold_no_more_often(spark, monkeypatch, capsys):
+    counted, n_draws = Mock(wraps=count_pairs), []
+    monkeypatch.setattr("pulsegrid.training.search.count_pairs", counted)
+    beats = beats_table(spark, separable_beats([0, 1, 2] * 10))
+    for n_folds in (2, 7):
+        trainer = Trainer(beats, TrainingSettings(TINY, n_folds=n_folds))
+        sizes = validate(trainer, Search(SVM, KFOLD, Grid(max_iters=(2,)))).sizes
+        assert [*enumerate(sizes)] == sorted(trainer.data.beats.groupBy("fold").count().collect())
+        counted.call_args.args[0].explain()
+        n_draws.append(capsys.readouterr().out.count("xxhash64"))
+    assert n_draws[0] == n_draws[1] > 0
+
+
 def test_fits_are_the_same_when_every_task_fails_once(spark):
     def fail_first_attempts(batches):
         for batch in batches:
